@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import measures
-from waybill.model import facts, fields, kpis, rates
+from waybill.model import changes, facts, fields, kpis, rates
 from waybill.model.marketplace import Marketplace
 from waybill.operators import timeseries
 from waybill.operators.dedupe import first_per_key
@@ -93,6 +93,11 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.supplier_scorecard(Marketplace(spark, data_dir).item_facts)
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed as status versions with validity periods, for as-of reporting."""
+    return changes.status_versions(read_input(spark, data_dir, "order_changes"))
+
+
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw item row typed, repeats included. Numbers that are invalid or too large are null."""
     return read_input(spark, data_dir, "raw_order_items").select(fields.typed(fields.ITEM_FIELDS))

@@ -55,10 +55,16 @@ def total_definitions() -> dict[str, dict[str, Column]]:
     }
 
 
+def measure(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Named aggregates of one table as rows of ``test`` and ``actual``, exact to the cent and from one pass."""
+    values = rows.agg(*[total.cast("decimal(18,2)").alias(test) for test, total in totals.items()])
+    return values.unpivot([], None, "test", "actual")
+
+
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The totals of the given tables as rows of ``test`` and ``actual``, from one pass over each table."""
+    """The control totals of the given tables."""
     definitions = total_definitions()
-    return union_all(_measure(rows, definitions[table]) for table, rows in tables.items())
+    return union_all(measure(rows, definitions[table]) for table, rows in tables.items())
 
 
 def reconcile(totals: DataFrame, expected: ExpectedTotals, tolerance: float = GATE_TOLERANCE) -> DataFrame:
@@ -119,8 +125,3 @@ def item_ledger(raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame)
         balances.append(F.sum(weight).alias(f"{account}_rows"))
         balances.append(money.total_or_zero(weight * F.col("price_brl")).alias(f"{account}_brl"))
     return entries.groupBy("seller_id").agg(*balances)
-
-
-def _measure(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    values = rows.agg(*[total.cast("decimal(18,2)").alias(test) for test, total in totals.items()])
-    return values.unpivot([], None, "test", "actual")

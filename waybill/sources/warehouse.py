@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import first_per_key
 from waybill.operators.joins import join_on_equal
+from waybill.session import map_concurrently
 from waybill.sources.files import StoragePath
 from waybill.sources.scratch import scratch_folder
 
@@ -91,6 +92,10 @@ class Warehouse:
         rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
         self._set_comment(table, doc.comment)
 
+    def replace_all(self, tables: Mapping[str, DataFrame], docs: Mapping[str, TableDoc] | None = None) -> None:
+        """Replace several tables side by side. None of them may be computed from another."""
+        map_concurrently(self.spark, lambda table: self.replace(table, tables[table], (docs or {}).get(table)), tables)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, in its own schema. Stored files stay as they are."""
         rows.select(self.read(table).columns).write.insertInto(self.name(table))
