@@ -1,7 +1,7 @@
 """Attaching master data to facts.
 
-The masters may repeat an id with different values. Each id is reduced to its least value before the join, so master
-data never multiplies a fact.
+The masters may repeat an id with different values. Each id is reduced to its least non-null value before the join, so
+master data never multiplies a fact.
 """
 
 from pyspark.sql import DataFrame
@@ -11,26 +11,32 @@ from waybill.operators.joins import lookup
 from waybill.settings import UNKNOWN
 
 
-def with_attribute(rows: DataFrame, master: DataFrame, key: str, attribute: str, name: str) -> DataFrame:
-    """Add the least non-null ``attribute`` that the master holds for each row's key, as column ``name``."""
-    return lookup(rows, master.groupBy(key).agg(F.min(attribute).alias(name)), key)
+def product_categories(products: DataFrame) -> DataFrame:
+    """One ``category`` per product id."""
+    return _least(products, "product_id", "category", "category")
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's ``category``, or "unknown"."""
-    return with_attribute(rows, products, "product_id", "category", "category").fillna({"category": UNKNOWN})
+    return lookup(rows, product_categories(products), "product_id").fillna({"category": UNKNOWN})
 
 
 def with_customer_state(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ``customer_state`` that the order goes to, or "unknown"."""
-    return with_attribute(rows, customers, "customer_id", "state", "customer_state").fillna({"customer_state": UNKNOWN})
+    states = _least(customers, "customer_id", "state", "customer_state")
+    return lookup(rows, states, "customer_id").fillna({"customer_state": UNKNOWN})
 
 
 def with_seller_state(rows: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add the ``seller_state`` that the item leaves from, or "unknown"."""
-    return with_attribute(rows, sellers, "seller_id", "state", "seller_state").fillna({"seller_state": UNKNOWN})
+    states = _least(sellers, "seller_id", "state", "seller_state")
+    return lookup(rows, states, "seller_id").fillna({"seller_state": UNKNOWN})
 
 
 def with_buyer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ``buyer``: the person behind the customer id, which is new for every order. Null if unknown."""
-    return with_attribute(rows, customers, "customer_id", "customer_unique_id", "buyer")
+    return lookup(rows, _least(customers, "customer_id", "customer_unique_id", "buyer"), "customer_id")
+
+
+def _least(master: DataFrame, key: str, attribute: str, name: str) -> DataFrame:
+    return master.groupBy(key).agg(F.min(attribute).alias(name))

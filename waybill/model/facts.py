@@ -12,7 +12,7 @@ from waybill.functions import flags, money
 from waybill.operators.joins import lookup
 from waybill.settings import CANCELED_STATUSES, COMPLAINT_MAX_SCORE, DELIVERED_STATUS
 
-ORDER_OUTCOME_COLUMNS = (
+ORDER_FACT_COLUMNS = (
     "order_id",
     "customer_id",
     "order_status",
@@ -26,6 +26,10 @@ ORDER_OUTCOME_COLUMNS = (
     "days_late",
     "review_score_min",
     "is_complaint",
+    "item_count",
+    "order_value_brl",
+    "order_value_eur",
+    "freight_brl",
 )
 
 ITEM_FACT_COLUMNS = (
@@ -91,13 +95,15 @@ def order_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.count("*").alias("item_count"), *totals)
 
 
+def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's totals, which are 0 when there is nothing to add. Both sides have one row per order."""
+    filled = {"item_count": F.zeroifnull("item_count"), **{name: money.or_zero(name) for name in ORDER_TOTALS}}
+    return orders.join(order_totals(items), "order_id", "left").withColumns(filled)
+
+
 def order_facts(outcomes: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order, with or without items. ``outcomes`` are orders with delivery and complaint measures."""
-    return outcomes.join(order_totals(items), "order_id", "left").select(
-        *ORDER_OUTCOME_COLUMNS,
-        F.zeroifnull("item_count").alias("item_count"),
-        *[money.or_zero(name).alias(name) for name in ORDER_TOTALS],
-    )
+    return with_totals(outcomes, items).select(*ORDER_FACT_COLUMNS)
 
 
 def item_facts(outcomes: DataFrame, items: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ class Marketplace:
         """Orders with their delivery and complaint measures."""
         return facts.with_complaints(self.deliveries, self.reviews)
 
+    @cached_property
+    def valued_orders(self) -> DataFrame:
+        """Orders with their delivery measures and totals."""
+        return facts.with_totals(self.deliveries, self.euro_sales)
+
     @cached_property
     def sales(self) -> DataFrame:
         """The item fact's rows, without EUR amounts or complaints."""
