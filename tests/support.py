@@ -3,7 +3,6 @@
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -36,18 +35,6 @@ def data_dir(scale):
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def arrow_table(schema, rows):
     """Rows are tuples in schema order, or dicts that leave out null columns."""
     struct = StructType.fromDDL(schema)

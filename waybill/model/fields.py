@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.money import AMOUNT
 from waybill.functions.parsing import parse_amount, parse_date_part, parse_int, parse_label, parse_timestamp
 
 
@@ -80,6 +81,11 @@ ORDER_SCHEMA = (
     "delivered_carrier_ts timestamp_ntz, delivered_customer_ts timestamp_ntz, estimated_delivery_date date"
 )
 MILESTONES = ("purchase_ts", "approved_ts", "delivered_carrier_ts", "delivered_customer_ts")
+
+ITEM_SCHEMA = (
+    "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_ts timestamp_ntz, "
+    f"price_brl {AMOUNT}, freight_brl {AMOUNT}"
+)
 ITEM_KEY = ("order_id", "order_item_id")
 
 

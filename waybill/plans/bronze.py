@@ -17,7 +17,7 @@ def load_bronze(warehouse: Warehouse, raw_dir: str, manifest: Sequence[Export] =
     require_files(spark, raw_dir, manifest)
 
     def load(export: Export) -> str:
-        warehouse.replace(export.table, read_export(spark, f"{raw_dir}/{export.file}", export.multi_line))
+        warehouse.replace(export.table, read_export(spark, f"{raw_dir}/{export.file}", **export.options))
         return export.table
 
     tables = map_concurrently(spark, load, manifest)

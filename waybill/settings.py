@@ -19,6 +19,12 @@ ANALYSIS_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 BASE_PERIOD = Period(date(2017, 1, 1), date(2017, 8, 31))
 CURRENT_PERIOD = Period(date(2018, 1, 1), date(2018, 8, 31))
 
+# The models learn from what was known before this day, and predict from it on.
+TRAINING_CUTOFF = date(2018, 5, 1)
+
+# The 78 weeks, Monday to Sunday, from which demand is forecast.
+DEMAND_HISTORY = Period(date(2017, 1, 2), date(2018, 7, 1))
+
 # Order statuses, after cleaning, that end an order.
 DELIVERED_STATUS = "delivered"
 CANCELED_STATUSES = ("canceled", "unavailable")

@@ -1,6 +1,7 @@
 """The marketplace's CSV exports: UTF-8 with a header, quoted where needed, inner quotes doubled."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,11 @@ PROVENANCE_COLUMNS = ("_source_file", "_ingested_at")
 
 
 class Export(NamedTuple):
-    """A manifest entry: a file, or a folder of files, and the table it is loaded into.
-
-    A file whose fields may hold line breaks can't be split, so one task reads it and a large export should arrive as
-    many files. Turn ``multi_line`` off for exports known to be free of them, and Spark splits the files itself.
-    """
+    """A manifest entry: a file or a folder of files, the table it is loaded into, and extra CSV reader options."""
 
     file: str
     table: str
-    multi_line: bool = True
+    options: Mapping[str, str | bool] = MappingProxyType({})
 
 
 MANIFEST = tuple(Export(f"{name}.csv", f"bronze_{name}") for name in EXPORT_COLUMNS)
@@ -43,9 +40,14 @@ def require_files(spark: SparkSession, raw_dir: str, manifest: Iterable[Export])
         raise FileNotFoundError(f"missing from {raw_dir}: {', '.join(missing)}")
 
 
-def read_export(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
-    """Every record as text, under the header's names and with its provenance. Only empty text becomes null."""
-    return with_provenance(spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(location))
+def read_export(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
+    """Every record as text, under the header's names and with its provenance. Only empty text becomes null.
+
+    A file whose fields may hold line breaks can't be split, so a large export should arrive as many files. For one
+    known to be free of them, pass ``multiLine=False`` and Spark splits it. If records end in CRLF, pass that as
+    ``lineSep``; otherwise a CRLF inside one of their fields is read as LF.
+    """
+    return with_provenance(spark.read.options(**CSV_DIALECT, multiLine=True).options(**options).csv(location))
 
 
 def write_export(rows: DataFrame, location: str) -> None:
@@ -55,4 +57,6 @@ def write_export(rows: DataFrame, location: str) -> None:
 
 def with_provenance(rows: DataFrame) -> DataFrame:
     """Stamp the rows of a file scan with the name of their file and the time of the load."""
-    return rows.withColumns({"_source_file": F.col("_metadata.file_name"), "_ingested_at": F.current_timestamp()})
+    # Spark reports the name URI-encoded but leaves "+" as it is, which the decoder would take for a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return rows.withColumns({"_source_file": name, "_ingested_at": F.current_timestamp()})

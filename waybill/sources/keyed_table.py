@@ -101,12 +101,6 @@ class KeyedTable:
         )
         self._commit(batch, signed.where(F.isnotnull("_row")).select(*self.keys, "_row.*", SIGN))
 
-    def add(self, batch: int, deltas: DataFrame, row_count: str) -> None:
-        """Add deltas to the stored sums. A key is deleted when its ``row_count`` column falls to zero."""
-        terms = deltas.select(self.columns).unionByName(self.matching(deltas))
-        sums = terms.groupBy(self.keys).agg(*[F.sum(name).alias(name) for name in self.values])
-        self.upsert(batch, sums, delete_if=F.col(row_count) == 0)
-
     def replace_groups(self, batch: int, groups: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``groups`` in its columns."""
         outdated = join_on_equal(self.read(), groups, groups.columns, "left_semi")
