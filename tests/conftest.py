@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import start_session
+from tests import odd_marketplace
+from tests.support import data_dir, start_session, write_inputs
 from waybill.sources.warehouse import Warehouse
 
 
@@ -12,3 +13,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory):
+    """Three data folders: realistic tables, hand-made edge cases, and tables without rows."""
+    return {
+        "sample": data_dir("sf0.01"),
+        "odd": write_inputs(tmp_path_factory.mktemp("odd"), **odd_marketplace.TABLES),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }

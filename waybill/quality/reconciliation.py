@@ -16,7 +16,7 @@ from waybill.operators.stacking import union_all
 from waybill.quality.history import HISTORY_TABLE
 from waybill.settings import GATE_TOLERANCE
 
-ExpectedTotals = Mapping[str, int | float | Decimal | None]
+ExpectedTotals = Mapping[str, int | float | Decimal | str | None]
 
 
 class GateError(RuntimeError):
