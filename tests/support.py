@@ -24,6 +24,8 @@ def start_session(folder):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -32,7 +32,8 @@ def segment_suppliers(item_facts: DataFrame, segments: int = 5, starts: int = 3)
     points = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(traits).transform(traits)
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=200, tol=0.005, solver="row").fit(points)
 
     models = map_concurrently(item_facts.sparkSession, cluster, range(starts))
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)

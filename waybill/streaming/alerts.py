@@ -53,7 +53,7 @@ class OverdueOrders(StreamJob):
     """
 
     # The clock's day. After a restart it is unknown, and the first batch reviews every order to recover it.
-    _today: date = date.min
+    _today: date | None = None
 
     @cached_property
     def _promises(self) -> KeyedTable:
@@ -86,16 +86,20 @@ class OverdueOrders(StreamJob):
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
         store_updates(self._promises, batch, updates)
-        is_recovering = self._today == date.min
-        changed = self._promises.read() if is_recovering else self._promises.changes(batch).select(self._promises.columns)
-        today = max(self._today, changed.agg(F.max("last_change_date")).first()[0] or date.min)
-        if today > self._today and not is_recovering:
-            fell_due = (F.col("promised_date") >= self._today) & (F.col("promised_date") < today)
-            changed = changed.union(self._promises.read().where(fell_due)).distinct()
-
+        orders, today = self._orders_to_review(batch)
         stayed_open = F.isnull("closed_ts") | (F.col("closed_ts").cast("date") > F.col("promised_date"))
         is_overdue = ((F.col("promised_date") < today) & stayed_open).eqNullSafe(True)
-        raised = changed.where(is_overdue)
-        withdrawn = self._alerts.matching(changed.where(~is_overdue)).withColumn("is_withdrawn", F.lit(True))
-        self._alerts.upsert(batch, raised.unionByName(withdrawn, allowMissingColumns=True), F.col("is_withdrawn"))
+        withdrawn = self._alerts.matching(orders.where(~is_overdue)).withColumn("is_withdrawn", F.lit(True))
+        verdicts = orders.where(is_overdue).unionByName(withdrawn, allowMissingColumns=True)
+        self._alerts.upsert(batch, verdicts, delete_if=F.col("is_withdrawn"))
         self._today = today
+
+    def _orders_to_review(self, batch: int) -> tuple[DataFrame, date | None]:
+        """The orders that the batch changed or whose promised day it ended, and the clock's day after the batch."""
+        promises = self._promises
+        orders = promises.changes(batch).select(promises.columns) if self._today else promises.read()
+        today = orders.agg(F.greatest(F.max("last_change_date"), F.lit(self._today))).first()[0]
+        if self._today and today > self._today:
+            fell_due = (F.col("promised_date") >= self._today) & (F.col("promised_date") < today)
+            orders = orders.union(promises.read().where(fell_due)).distinct()
+        return orders, today
