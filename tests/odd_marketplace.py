@@ -85,7 +85,11 @@ REVIEWS = [
 
 CHANGES = [
     change(1, "2018-07-01 08:00", order("only in feed", "created", "2018-07-01 08:00:00", promised=None), "insert"),
-    change(3, "2018-07-02 08:00", order("only in feed", "Shipped", handed_over="2018-07-02 08:00:00", promised="2018-07-10")),
+    change(
+        3,
+        "2018-07-02 08:00",
+        order("only in feed", "Shipped", handed_over="2018-07-02 08:00:00", promised="2018-07-10"),
+    ),
     change(2, "2018-07-02 08:00", order("only in feed", "approved", promised="2018-07-09"), arrived="2018-10-02"),
     change(4, "2018-07-03 08:00", order("plain", purchased="2018-04-02 09:00:00")),
     change(4, "2018-07-03 08:00", order("plain", purchased="2018-04-02 09:00:00")),
@@ -124,7 +128,9 @@ RESPONSES = [
     response("revision", feed_text({"2018-03-02": 4.1, "2019-01-02": 4.4}), fetched="2018-03-16 18:00:00"),
     response("early", feed_text({"2016-12-29": 3.4}), fetched="2016-12-30 18:00:00"),
     response("back-dated", feed_text({"2016-12-28": 3.3, "2016-12-29": 3.5}), fetched="2017-01-06 18:00:00"),
-    response("quoted", '\r\nTITLE,"OBS_VALUE",TIME_PERIOD\r\n"a, ""b""","2.5",2018-03-01\r\n\r\nc,"1,5",2018-03-02', "QAA"),
+    response(
+        "quoted", '\r\nTITLE,"OBS_VALUE",TIME_PERIOD\r\n"a, ""b""","2.5",2018-03-01\r\n\r\nc,"1,5",2018-03-02', "QAA"
+    ),
     response("bad day", feed_text({"2018-03-01": 4.0, "2018-02-30": 4.0})),
     response("short line", "OBS_VALUE,TIME_PERIOD\n4.0"),
     response("renamed", "TIME_PERIOD,VALUE\n2018-03-01,4.0"),
@@ -181,3 +187,6 @@ TABLES = {
     "rate_snapshot": RATES,
     "dq_history": HISTORY,
 }
+
+# CSV can't tell empty text from null, so tests that go through CSV files leave out the rows that have any.
+CSV_SAFE_TABLES = {table: [row for row in rows if "" not in row] for table, rows in TABLES.items()}

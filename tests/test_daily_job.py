@@ -37,8 +37,7 @@ STATEMENTS = {
     "gold_supplier_scorecard": "supplier_scorecard",
 }
 
-# CSV can't tell empty text from null, so the rows that have any are left out.
-TABLES = {table: [row for row in rows if "" not in row] for table, rows in odd_marketplace.TABLES.items()}
+TABLES = odd_marketplace.CSV_SAFE_TABLES
 
 
 def write_csv(path, header, rows):
@@ -49,7 +48,8 @@ def write_csv(path, header, rows):
 def land(folder):
     for export, header in EXPORT_COLUMNS.items():
         write_csv(folder / f"{export}.csv", header, TABLES[f"raw_{export}"])
-    write_csv(folder / SNAPSHOT_NAME, RATE_COLUMNS, [(*key, json.dumps(rate)) for *key, rate in TABLES["rate_snapshot"]])
+    rates = [(day, currency, json.dumps(rate)) for day, currency, rate in TABLES["rate_snapshot"]]
+    write_csv(folder / SNAPSHOT_NAME, RATE_COLUMNS, rates)
     (folder / "expected.json").write_text(json.dumps(EXPECTED))
     return folder
 

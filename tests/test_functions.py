@@ -36,6 +36,9 @@ PARSER_CASES = {
         " .5e1\n": Decimal("5.00"),
         "9999999999.994": Decimal("9999999999.99"),
         "9999999999.995": None,
+        "1e2147483647": None,
+        "1e-999999999": Decimal("0.00"),
+        "0e50": Decimal("0.00"),
         "1,50": None,
         "NaN": None,
         "٤": None,
@@ -68,10 +71,10 @@ def test_rates_ignore_unmeasurable_rows_and_round_half_up(spark):
 
 
 def test_durations_ignore_clock_changes(spark):
+    night = [(datetime(2018, 3, 10, 23), datetime(2018, 3, 11, 4))]
+    spans = [flags.seconds_between("a", "b"), flags.elapsed_days("a", "b"), flags.elapsed_days("b", "a")]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        night = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2018, 3, 10, 23), datetime(2018, 3, 11, 4))])
-        spans = night.select(flags.seconds_between("a", "b"), flags.elapsed_days("a", "b"), flags.elapsed_days("b", "a"))
-        assert tuple(spans.first()) == (5 * 3600, 1, None)
+        assert tuple(frame(spark, "a timestamp_ntz, b timestamp_ntz", night).select(spans).first()) == (18_000, 1, None)
 
 
 def test_periods_include_both_ends_and_weeks_start_on_monday(spark):

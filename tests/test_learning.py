@@ -53,10 +53,13 @@ def test_features_know_nothing_of_how_new_orders_went(spark, folders, features):
     is_old = F.col("purchase_ts").cast("date") < TRAINING_CUTOFF
     outcomes = ["order_status", "approved_ts", "delivered_carrier_ts", "delivered_customer_ts"]
     blind.orders = blind.orders.withColumns({name: F.when(is_old, F.col(name)) for name in outcomes})
-    assert_same_rows(*[rows.select("order_id", *delivery.FEATURES).collect() for rows in (order_features(blind), features)])
+    columns = ["order_id", *delivery.FEATURES]
+    assert_same_rows(order_features(blind).select(columns).collect(), features.select(columns).collect())
 
 
-@pytest.mark.parametrize("history", [[], [order("old")], [order("old"), order("slow", delivered="2018-04-01 10:00:00")]])
+@pytest.mark.parametrize(
+    "history", [[], [order("old")], [order("old"), order("slow", delivered="2018-04-01 10:00:00")]]
+)
 def test_every_new_order_gets_a_prediction_however_little_is_known(spark, tmp_path, history):
     new = [order(name, purchased="2018-05-01 00:00:00", promised=None, customer=None) for name in ("bare", "strange")]
     folder = write_inputs(tmp_path, raw_orders=history + new, raw_order_items=[item("strange", seller="unseen")])
@@ -130,7 +133,8 @@ def test_the_forecast_follows_growth_and_ignores_the_future(spark):
         for _ in range(share * (10 + week))
     ]
     products = frame(spark, "product_id string, category string", [("lamp", "lamps"), ("novelty", "toys")])
-    items = frame(spark, "product_id string, purchase_date date", [*sales, ("novelty", date(2018, 7, 2)), ("lamp", None)])
+    sales += [("novelty", date(2018, 7, 2)), ("lamp", None)]
+    items = frame(spark, "product_id string, purchase_date date", sales)
     forecast = demand.forecast(items, products)
     weeks = by_key(forecast, "category", "week_start")
     assert len(weeks) == 16 and weeks["unknown", date(2018, 7, 2)].actual_items == 88
@@ -184,5 +188,6 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     orders = [order(row[0]) for row in ordinary + planted[:-1]] + [order("transit", delivered="2018-09-09 16:00:00")]
     folder = write_inputs(tmp_path, raw_orders=orders, raw_order_items=[*ordinary, *planted, (None,) * 7])
     scores = by_key(queries.item_anomaly_scores(spark, folder), "order_id")
-    assert {name: row.main_reason for name, row in scores.items() if row.is_anomaly} == {row[0]: row[0] for row in planted}
+    reasons = {name: row.main_reason for name, row in scores.items() if row.is_anomaly}
+    assert reasons == {name: name for name, *_ in planted}
     assert (len(scores), scores[None].anomaly_score) == (205, 0)

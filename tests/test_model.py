@@ -84,7 +84,8 @@ def test_categories_fall_back_from_translation_to_override_to_unknown(market):
 
 
 def test_overrides_statuses_and_the_complaint_score_can_be_changed(market):
-    products = silver.products(market.read("raw_products"), market.read("raw_category_translation"), {"Brinquedos": "x"})
+    translation = market.read("raw_category_translation")
+    products = silver.products(market.read("raw_products"), translation, overrides={"Brinquedos": "x"})
     assert {("p5", "x"), ("p2", "unknown")} <= set(bag(products.select("product_id", "category")))
     outcomes = facts.with_complaints(facts.with_delivery(market.orders, ["created"]), market.reviews, max_score=3)
     outcomes = by_key(outcomes, "order_id")

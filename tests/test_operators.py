@@ -85,7 +85,8 @@ def test_forward_fill_covers_each_series_own_range(spark, observations):
 def test_daily_levels_hold_between_steps(spark):
     steps = [("a", day(0), 2), ("a", day(0), 1), ("a", day(3), -3), ("b", day(1), 7)]
     levels = daily_levels(frame(spark, "key string, day date, stock int", steps), ["key"], "day")
-    assert bag(levels) == bag([("a", day(0), 3), ("a", day(1), 3), ("a", day(2), 3), ("a", day(3), 0), ("b", day(1), 7)])
+    expected = [("a", day(number), stock) for number, stock in enumerate([3, 3, 3, 0])]
+    assert bag(levels) == bag([*expected, ("b", day(1), 7)])
 
 
 def test_running_totals_continue_across_slices_despite_ties(spark):
@@ -138,4 +139,5 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
     table = frame(spark, "one int, other int", [*links, *links[:5], (7000, 7000), (7001, None)])
-    assert bag(connected_components(table)) == bag((node, min(group)) for node, group in groups.items() if node > min(group))
+    expected = [(node, min(group)) for node, group in groups.items() if node > min(group)]
+    assert bag(connected_components(table)) == bag(expected)

@@ -18,7 +18,7 @@ def changes(spark, *rows):
 
 def test_late_and_replayed_changes_neither_undo_nor_revive(spark, tmp_path):
     book = OrderBook(spark, str(tmp_path))
-    book.seed(silver.orders(input_frame(spark, "raw_orders", [order("kept"), order("gone"), order("back"), order(None)])))
+    book.seed(silver.orders(input_frame(spark, "raw_orders", map(order, ["kept", "gone", "back", None]))))
     newer = changes(
         spark,
         change(5, "2018-07-02", order("kept", None)),

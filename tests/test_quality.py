@@ -10,7 +10,13 @@ from waybill.quality import checks, history, profiling, queries
 from waybill.quality.checks import Condition, Suite
 from waybill.quality.reconciliation import GateError, enforce, reconcile
 
-PARCELS = [("a", 1, 2, "north"), ("a", 5, 4, "north"), ("a", 5, 5, "east"), (None, None, 0, None), (None, -1, 9, "west")]
+PARCELS = [
+    ("a", 1, 2, "north"),
+    ("a", 5, 4, "north"),
+    ("a", 5, 5, "east"),
+    (None, None, 0, None),
+    (None, -1, 9, "west"),
+]
 
 
 @pytest.fixture
@@ -96,7 +102,8 @@ def test_the_gate_names_every_drifted_test_and_reports_failures_first(spark):
 
 def test_the_profile_is_exact_but_for_large_distinct_counts(spark):
     rows = [(f"id {number % 30_000}", ["", " ", "📦📦", None][number % 4], None) for number in range(40_000)]
-    profile = by_key(profiling.column_profile(frame(spark, "id string, note string, unused string", rows)), "column_name")
+    table = frame(spark, "id string, note string, unused string", rows)
+    profile = by_key(profiling.column_profile(table), "column_name")
     assert profile["id"].distinct_values == pytest.approx(30_000, rel=0.05)
     assert tuple(profile["note"]) == ("note", 40_000, 10_000, 2, 3)
     assert tuple(profile["unused"]) == ("unused", 40_000, 40_000, None, 0)

@@ -1,5 +1,3 @@
-from datetime import date
-
 import pytest
 
 from tests.rows import feed_text, rate, response

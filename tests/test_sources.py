@@ -74,7 +74,8 @@ def test_replace_swaps_data_schema_and_comments(spark, warehouse):
 
 
 def test_insert_new_never_updates_or_rewrites(spark, warehouse):
-    assert warehouse.insert_new("stock", frame(spark, STOCK, [("lamp", 2), ("lamp", 1), (None, 5)]), ["product"]) == (3, 2)
+    first = frame(spark, STOCK, [("lamp", 2), ("lamp", 1), (None, 5)])
+    assert warehouse.insert_new("stock", first, ["product"]) == (3, 2)
     first_files = set(warehouse.read("stock").inputFiles())
     more = frame(spark, STOCK, [("lamp", 9), (None, 9), ("rug", 4)])
     assert [warehouse.insert_new("stock", more, ["product"]) for _ in range(2)] == [(3, 1), (3, 0)]

@@ -19,8 +19,7 @@ from waybill.streaming.orders import LiveOrders, WeeklyCustomerKpis
 from waybill.streaming.revenue import SupplierRevenue
 from waybill.streaming.sources import change_stream, export_stream
 
-# CSV can't tell empty text from null, so the rows that have any are left out.
-TABLES = {table: [row for row in rows if "" not in row] for table, rows in odd_marketplace.TABLES.items()}
+TABLES = odd_marketplace.CSV_SAFE_TABLES
 
 # Each job, the tables that it reads as streams, and the SQL statement of its final result.
 JOBS = [
@@ -55,7 +54,8 @@ def crash_before_commit(folder, batch):
 def test_the_final_table_equals_the_batch_result(spark, tmp_path, job_type, tables, statement):
     inputs, folder = write_inputs(tmp_path, **TABLES), tmp_path / "job"
     market = Marketplace(spark, inputs)
-    static = [materialize(rows, "silver") for rows in (market.orders, market.daily_rates) if job_type is SupplierRevenue]
+    silver = [market.orders, market.daily_rates] if job_type is SupplierRevenue else []
+    static = [materialize(rows, "silver") for rows in silver]
     shuffled = {table: random.Random(5).sample(TABLES[table], len(TABLES[table])) for table in tables}
     for wave in range(3):
         # The last wave also sends the first one again.

@@ -1,8 +1,8 @@
 """The command line: the daily job, each of its stages alone, the rate export, the streams and the queries."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -29,8 +29,6 @@ from waybill.streaming.sources import change_stream, export_stream
 
 log = logging.getLogger(__name__)
 
-Arguments = argparse.Namespace
-
 # Each streaming job, and the options that name its inputs.
 STREAMS = {
     "bronze-items": (BronzeIngest, ["items"]),
@@ -68,58 +66,61 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _daily(arguments: Arguments) -> None:
+def _daily(arguments: Namespace) -> None:
     """Run all stages, from the raw files to the gate."""
     settings = _settings(arguments)
     run_daily(_warehouse(arguments), arguments.raw_dir, _expected(arguments), settings, arguments.hold_back_gold)
 
 
-def _bronze(arguments: Arguments) -> None:
+def _bronze(arguments: Namespace) -> None:
     """Load the CSV exports and the new exchange rates."""
     ingest(_warehouse(arguments), arguments.raw_dir, _settings(arguments))
 
 
-def _silver(arguments: Arguments) -> None:
+def _silver(arguments: Namespace) -> None:
     """Build the silver tables and record their quality checks."""
     build_silver(_warehouse(arguments), _settings(arguments))
 
 
-def _gold(arguments: Arguments) -> None:
+def _gold(arguments: Namespace) -> None:
     """Build the facts and the KPI tables."""
     build_gold(_warehouse(arguments), _settings(arguments))
 
 
-def _validate(arguments: Arguments) -> None:
+def _validate(arguments: Namespace) -> None:
     """Compare the stored tables' control totals with the expected ones."""
     expected = _expected(arguments)
     run_gate(_warehouse(arguments), expected, _settings(arguments)).show(len(expected), truncate=False)
 
 
-def _publish(arguments: Arguments) -> None:
+def _publish(arguments: Namespace) -> None:
     """Build gold aside, and publish it only if the gate passes."""
     publish_gold(_warehouse(arguments), _expected(arguments), _settings(arguments))
 
 
-def _totals(arguments: Arguments) -> None:
+def _totals(arguments: Namespace) -> None:
     """Print the stored tables' control totals in the format that --expected takes."""
     print(json.dumps(dict(stored_totals(_warehouse(arguments)).collect()), indent=2, default=str))
 
 
-def _export_rates(arguments: Arguments) -> None:
+def _export_rates(arguments: Namespace) -> None:
     """Write the feed's published rates as CSV snapshots."""
     responses = read_responses(build_session(), arguments.feed)
     export_snapshots(responses, arguments.out, arguments.currencies, Period(arguments.start, arguments.end))
 
 
-def _stream(arguments: Arguments) -> None:
+def _stream(arguments: Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()
-    job, inputs = STREAMS[arguments.job]
+    job_type, inputs = STREAMS[arguments.job]
+    job = job_type(spark, arguments.folder, arguments.interval, arguments.state_partitions)
     sources = [STREAM_INPUTS[name][1](spark, getattr(arguments, name)) for name in inputs]
-    job(spark, arguments.folder, arguments.interval, arguments.state_partitions).start(*sources).awaitTermination()
+    job.start(*sources).awaitTermination()
+    if arguments.show:
+        job.result().show(truncate=False)
 
 
-def _query(arguments: Arguments) -> None:
+def _query(arguments: Namespace) -> None:
     """Run a query over a folder of input tables."""
     result = all_queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.out:
@@ -128,30 +129,30 @@ def _query(arguments: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _list(_: Arguments) -> None:
+def _list(_: Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
         print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
-def _warehouse(arguments: Arguments) -> Warehouse:
+def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.schema, arguments.location)
 
 
-def _settings(arguments: Arguments) -> Settings:
+def _settings(arguments: Namespace) -> Settings:
     return Settings(Period(*arguments.rate_period), Period(*arguments.analysis_period))
 
 
-def _expected(arguments: Arguments) -> ExpectedTotals:
+def _expected(arguments: Namespace) -> ExpectedTotals:
     return json.loads(arguments.expected.read_text(encoding="utf-8"), parse_float=Decimal)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="waybill", description=__doc__)
     parser.add_argument("--quiet", action="store_true", help="skip the run log and the row counts that it needs")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[Arguments], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         subparser.set_defaults(run=run)
         return subparser
@@ -175,8 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    stage, raw, gate = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    stage, raw, gate = (ArgumentParser(add_help=False) for _ in range(3))
     stage.add_argument("--schema", required=True, help="catalog schema of the tables; created if absent")
     stage.add_argument("--location", help="folder of the schema; by default the catalog decides")
     for option, period in {"--rate-period": RATE_PERIOD, "--analysis-period": ANALYSIS_PERIOD}.items():
@@ -187,7 +188,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     return stage, raw, gate
 
 
-def _add_export_options(export: argparse.ArgumentParser) -> None:
+def _add_export_options(export: ArgumentParser) -> None:
     export.add_argument("--feed", required=True, help="Parquet folder of landed feed responses")
     export.add_argument("--out", required=True, help="folder of the snapshots")
     export.add_argument("--currencies", nargs="+", help="currency codes; by default all")
@@ -195,12 +196,13 @@ def _add_export_options(export: argparse.ArgumentParser) -> None:
     export.add_argument("--end", type=date.fromisoformat, default=RATE_PERIOD.end)
 
 
-def _add_stream_options(stream: argparse.ArgumentParser) -> None:
+def _add_stream_options(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(required=True, dest="job", metavar="job")
     for name, (job, inputs) in STREAMS.items():
         options = jobs.add_parser(name, help=job.__doc__.splitlines()[0])
         options.add_argument("--folder", required=True, help="shared folder for the job's checkpoint and tables")
         options.add_argument("--interval", help='such as "5 minutes"; without it the job ends once it has caught up')
         options.add_argument("--state-partitions", type=int, help="by default the session's shuffle partitions")
+        options.add_argument("--show", action="store_true", help="show the first rows of the job's table when it ends")
         for source in inputs:
             options.add_argument(f"--{source}", required=True, help=STREAM_INPUTS[source][0])

@@ -13,7 +13,9 @@ from waybill.functions.money import AMOUNT
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
 _INTEGER = r"\s*[+-]?\d+\s*"
-_NUMBER = r"\s*[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\s*"
+_MANTISSA = r"\s*[+-]?(?:\d++\.?\d*+|\.\d+)"
+_NUMBER = _MANTISSA + r"(?:[eE][+-]?\d+)?\s*"
+_MODERATE_NUMBER = _MANTISSA + r"(?:[eE][+-]?0*\d{1,3})?\s*"
 
 
 def _cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
@@ -43,7 +45,9 @@ def parse_int(text: ColumnOrName) -> Column:
 
 def parse_amount(text: ColumnOrName) -> Column:
     """An amount of money, rounded half up to cents. Exponents are allowed; commas and currency signs are not."""
-    return _cast_matching(text, _NUMBER, AMOUNT)
+    # Even try_cast raises on a decimal with a huge exponent. Such a number is either too large or as good as zero.
+    vanishing = F.when(_cast_matching(text, _NUMBER, "double") == 0, 0)
+    return F.coalesce(_cast_matching(text, _MODERATE_NUMBER, AMOUNT), vanishing)
 
 
 def parse_finite(text: ColumnOrName) -> Column:

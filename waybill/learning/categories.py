@@ -34,7 +34,9 @@ def propose_categories(item_facts: DataFrame, products: DataFrame, cutoff: date
     is_training = F.isnotnull("known_category") & (F.col("first_sale") < cutoff)
     training = profiles.where(is_training)
     categories = training.groupBy("known_category").agg(F.count("*").alias("products"), *map(_distribution, TRAITS))
-    model = categories.select(F.struct(F.collect_list(F.struct("*")).alias("categories"), F.sum("products").alias("size")))
+    model = categories.select(
+        F.struct(F.collect_list(F.struct("*")).alias("categories"), F.sum("products").alias("size"))
+    )
     ranges = (
         training.groupBy("seller_id", "known_category")
         .agg(F.count("*").alias("products"))

@@ -84,8 +84,9 @@ def promise_days(features: DataFrame) -> DataFrame:
         median = p90 = F.lit(0.0)
     else:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        residuals = model.transform(training).select((F.col("label") - F.col("prediction")).alias("residual"))
-        shifts = residuals.approxQuantile("residual", [0.5, 0.9], 0.001)
+        # Rounded residuals take a few thousand values at most, so their exact quantiles are cheap and repeatable.
+        residual = F.round(F.col("label") - F.col("prediction"), 3)
+        shifts = model.transform(training).agg(F.percentile(residual, [0.5, 0.9])).first()[0]
         median, p90 = (F.greatest(F.expm1(F.col("prediction") + shift), F.lit(0.0)) for shift in shifts)
         new = model.transform(new)
     return new.select("order_id", "lead_time_days", median.alias("median_days"), p90.alias("p90_days"))

@@ -30,7 +30,8 @@ def forecast(item_facts: DataFrame, products: DataFrame, history: Period = DEMAN
     last_week = history.end - timedelta(days=6)
     sold = item_facts.where(Period(history.start, history.end + timedelta(weeks=weeks)).contains("purchase_date"))
     ahead = (F.date_diff(week_of("purchase_date"), F.lit(last_week)) / 7).cast("int").alias("ahead")
-    demand = materialize(with_category(sold, products).groupBy("category", ahead).agg(F.count("*").alias("items")), "demand")
+    weekly = with_category(sold, products).groupBy("category", ahead).agg(F.count("*").alias("items"))
+    demand = materialize(weekly, "weekly-demand")
 
     past, volume = demand.where("ahead <= 0"), F.sum(F.col("items") * _recency(SHARE_HALF_LIFE)).alias("volume")
     market = past.select(F.struct(volume, *_trend_line(days // 7))).scalar()

@@ -94,6 +94,6 @@ def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:
         suppliers = suppliers.withColumn("effect", F.col("effect") - imbalance)
         previous = states.withColumnRenamed("effect", "previous")
         states = materialize(fit("customer_state", suppliers, "seller_id"), "state-effects")
-        moved = states.join(previous, "customer_state").where(F.abs(F.col("effect") - F.col("previous")) > SWEEP_TOLERANCE)
-        if moved.isEmpty():
+        has_moved = F.abs(F.col("effect") - F.col("previous")) > SWEEP_TOLERANCE
+        if states.join(previous, "customer_state").where(has_moved).isEmpty():
             return states

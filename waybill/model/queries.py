@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import measures
-from waybill.model import changes, facts, fields, kpis, rates
+from waybill.model import changes, facts, fields, kpis, rates, silver
 from waybill.model.marketplace import Marketplace
 from waybill.operators import timeseries
 from waybill.operators.dedupe import first_per_key
@@ -100,7 +100,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw item row typed, repeats included. Numbers that are invalid or too large are null."""
-    return read_input(spark, data_dir, "raw_order_items").select(fields.typed(fields.ITEM_FIELDS))
+    return silver.typed_items(read_input(spark, data_dir, "raw_order_items"))
 
 
 def safe_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,14 @@ def orders(raw_orders: DataFrame) -> DataFrame:
     return first_per_key(raw_orders.select(fields.typed(fields.ORDER_FIELDS)), ["order_id"])
 
 
+def typed_items(raw_items: DataFrame) -> DataFrame:
+    """Every item row typed, repeats included."""
+    return raw_items.select(fields.typed(fields.ITEM_FIELDS))
+
+
 def order_lines(raw_items: DataFrame) -> DataFrame:
     """One typed row per order and line number. Numbers are compared after typing, so ``01`` repeats ``1``."""
-    return first_per_key(raw_items.select(fields.typed(fields.ITEM_FIELDS)), fields.ITEM_KEY)
+    return first_per_key(typed_items(raw_items), fields.ITEM_KEY)
 
 
 def purchase_dates(clean_orders: DataFrame) -> DataFrame:

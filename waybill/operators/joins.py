@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``. A null key matches nothing."""
-    own = F.col(key)
-    matches = own.eqNullSafe(F.col("_other_key")) & own.isNotNull()
+    own, other = F.col(key), F.col("_other_key")
+    # Nulls are ruled out on the pair: a filter pushed into one input would keep it from sharing its shuffle.
+    matches = own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()
     return rows.join(table.withColumnRenamed(key, "_other_key"), matches, how).drop("_other_key")
 
 

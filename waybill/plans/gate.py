@@ -8,6 +8,7 @@ from waybill.plans.gold import GOLD_TABLES, build_gold
 from waybill.quality.history import HISTORY_TABLE, latest_run
 from waybill.quality.reconciliation import ExpectedTotals, control_totals, enforce, reconcile, total_definitions
 from waybill.settings import DEFAULTS, Settings
+from waybill.sources.inputs import no_rows
 from waybill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ def stored_totals(
     definitions = total_definitions()
     needed = [table for table, tests in definitions.items() if expected is None or tests.keys() & expected.keys()]
     if not needed:
-        raise ValueError(f"none of the expected tests is a control total: {sorted(expected)}")
+        return no_rows(warehouse.spark, "test string, actual decimal(18,2)")
     return control_totals({table: read(table) for table in needed})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import money
-from waybill.operators.stacking import union_all
+from waybill.operators.stacking import as_rows, union_all
 from waybill.sources.exports import PROVENANCE_COLUMNS
 from waybill.sources.warehouse import Warehouse
 
@@ -32,6 +32,30 @@ def describe(warehouse: Warehouse, tables: Sequence[str], *figures: Figure) -> D
     return union_all(map(describe_one, tables))
 
 
+def data_dictionary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """One row per column of the tables: its type, what the catalog says of it, and how many rows have a value."""
+
+    def entries(table: str) -> DataFrame:
+        rows, table_comment = warehouse.read(table), warehouse.comment(table)
+        filled = rows.agg(F.count("*").alias("_rows"), *[F.count(column).alias(column) for column in rows.columns])
+        return filled.select(
+            as_rows(
+                {
+                    "table_name": table,
+                    "table_comment": F.lit(table_comment).cast("string"),
+                    "column_name": column.name,
+                    "data_type": column.dataType.simpleString(),
+                    "column_comment": F.lit(column.metadata.get("comment")).cast("string"),
+                    "filled_rows": F.col(column.name),
+                    "total_rows": F.col("_rows"),
+                }
+                for column in rows.schema
+            )
+        )
+
+    return union_all(map(entries, tables))
+
+
 def log_row_counts(warehouse: Warehouse, tables: Sequence[str]) -> None:
     """Log how many rows each table holds. Nothing is counted when nobody listens."""
     if log.isEnabledFor(logging.INFO):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions import money
 from waybill.functions.periods import Period
+from waybill.model.queries import weekly_kpis
 from waybill.plans import inventory
-from waybill.plans.gold import build_gold
+from waybill.plans.gold import GOLD_DOCS, build_gold
 from waybill.plans.rates import export_snapshots
 from waybill.plans.silver import build_sales_tables, build_silver, inputs_as_bronze
 from waybill.settings import RATE_PERIOD
@@ -40,6 +41,13 @@ def gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     )
 
 
+def documented_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the weekly KPI table alone, with its comments, and return its data dictionary."""
+    warehouse, table = warehouse or Warehouse.temporary(spark), "gold_weekly_kpis"
+    warehouse.replace(table, weekly_kpis(spark, data_dir), GOLD_DOCS[table])
+    return inventory.data_dictionary(warehouse, [table])
+
+
 def rate_snapshot_export(
     spark: SparkSession,
     data_dir: str,

@@ -32,7 +32,8 @@ def record_run(warehouse: Warehouse, results: DataFrame, run_ts: datetime | None
     """Append check results to the history, leaving earlier runs as they are. Returns the rows stored for the run."""
     run_ts = run_ts or utc_now()
     warehouse.create_if_absent(HISTORY_TABLE, HISTORY_SCHEMA)
-    warehouse.append(HISTORY_TABLE, stamp(results, run_ts).repartition("run_ts"))
+    one_file_per_run = stamp(results, run_ts).repartition("run_ts")
+    warehouse.append(HISTORY_TABLE, one_file_per_run)
     return warehouse.read(HISTORY_TABLE).where(F.col("run_ts") == run_time(run_ts))
 
 

@@ -1,25 +1,27 @@
 """Checks, profiles and reconciliations as queries over a folder of input tables."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.model import fields, kpis
+from waybill.model import facts, fields, kpis
 from waybill.model.marketplace import Marketplace
 from waybill.model.rates import select_rates
 from waybill.operators.stacking import union_all
-from waybill.quality import checks, history, profiling, reconciliation
+from waybill.quality import change_feed, checks, history, profiling, reconciliation
 from waybill.quality.checks import CONSISTENCY, VALIDITY, Check, Condition, Suite, run_suites
 from waybill.quality.standard import marketplace_suites, quarantine_rows
 from waybill.settings import RATE_PERIOD, SALES_CURRENCY
 from waybill.sources.inputs import EXPORT_COLUMNS, read_input
+from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
-# The nightly run, in UTC, of the day on which the order export was taken.
-EXPORT_RUN_TIME = datetime(2018, 9, 17, 3)
+# The day on which the order export was taken, and that day's nightly run in UTC.
+EXPORT_DAY = date(2018, 9, 17)
+EXPORT_RUN_TIME = datetime.combine(EXPORT_DAY, time(3))
 
 QUARANTINE_TABLE = "dq_quarantine"
 
@@ -61,7 +63,8 @@ def check_results(spark: SparkSession, data_dir: str, run_ts: datetime | None =
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the order, item and review exports."""
-    tables = {name: read_input(spark, data_dir, name) for name in ("raw_orders", "raw_order_items", "raw_order_reviews")}
+    read = Marketplace(spark, data_dir).read
+    tables = {name: read(name) for name in ("raw_orders", "raw_order_items", "raw_order_reviews")}
     return _unnumbered(Suite(name, rows, list(map(checks.not_null, rows.columns))) for name, rows in tables.items())
 
 
@@ -102,10 +105,10 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-form rules across two tables: shipping limits that no supplier could meet, or that come too late to help."""
-    limit = F.col("shipping_limit_ts")
+    limit, promised_day = F.col("shipping_limit_ts"), F.col("estimated_delivery_date")
     rules = [
         Condition("Shipping limit before purchase", CONSISTENCY, limit < F.col("purchase_ts")),
-        Condition("Shipping limit after promised day", CONSISTENCY, limit.cast("date") > F.col("estimated_delivery_date")),
+        Condition("Shipping limit after promised day", CONSISTENCY, limit.cast("date") > promised_day),
     ]
     return _unnumbered([Suite("order_items", Marketplace(spark, data_dir).sales, rules)])
 
@@ -171,6 +174,26 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the order fact and both KPI tables add up to the item fact's rows and revenue, failures first."""
+    market = Marketplace(spark, data_dir)
+    item_facts = materialize(market.item_facts, "item-facts")
+    order_facts = facts.order_facts(market.outcomes, item_facts)
+    weekly, scorecard = kpis.weekly_kpis(order_facts, item_facts), kpis.supplier_scorecard(item_facts)
+    return reconciliation.cross_foot(item_facts, order_facts, weekly, scorecard)
+
+
+def change_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often twice the change feed delivers, per arrival day."""
+    return change_feed.latency(read_input(spark, data_dir, "order_changes"))
+
+
+def export_feed_drift(spark: SparkSession, data_dir: str, export_day: date = EXPORT_DAY) -> DataFrame:
+    """The orders on which the export disagrees with the change feed as it stood when the export was taken."""
+    market = Marketplace(spark, data_dir)
+    return change_feed.export_drift(market.orders, market.read("order_changes"), export_day)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item row and every cent between the raw export and the gold fact, per supplier."""
     market = Marketplace(spark, data_dir)
@@ -179,7 +202,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw values typing turns into null, per column, with the most common offender."""
-    return _per_table(spark, data_dir, PARSED_EXPORTS, lambda name, raw: profiling.cast_losses(raw, PARSED_EXPORTS[name]))
+    return _per_table(
+        spark, data_dir, PARSED_EXPORTS, lambda name, raw: profiling.cast_losses(raw, PARSED_EXPORTS[name])
+    )
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

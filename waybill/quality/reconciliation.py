@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import money
 from waybill.functions.measures import flag_rate, misses
-from waybill.model import fields, silver
+from waybill.model import silver
 from waybill.model.rates import with_euro_amounts
 from waybill.operators.joins import lookup
 from waybill.operators.stacking import union_all
@@ -99,12 +99,28 @@ def enforce(report: DataFrame) -> DataFrame:
     return evaluated
 
 
+def cross_foot(item_facts: DataFrame, order_facts: DataFrame, weekly: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Reconcile the coarser gold tables with the item fact. Unlike the gate, this needs no figures from outside."""
+    items, revenue = item_facts.agg(F.count("*"), money.total_or_zero("price_eur")).first()
+    coarser = {
+        "gold_fact_orders": order_facts.select("item_count", "order_value_eur"),
+        "gold_weekly_kpis": weekly.select("order_items", "revenue_eur"),
+        "gold_supplier_scorecard": scorecard.select("order_items", "revenue_eur"),
+    }
+    expected, totals = {}, []
+    for table, rows in coarser.items():
+        tests = {f"{table} items": items, f"{table} revenue EUR": revenue}
+        totals.append(measure(rows, dict(zip(tests, map(money.total_or_zero, rows.columns)))))
+        expected |= tests
+    return reconcile(union_all(totals), expected)
+
+
 def item_ledger(raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Where each supplier's raw item rows and BRL prices end up: discarded as repeats, without an order, or in gold.
 
     Discarded rows are the difference between the raw and the kept ones, so they never have to be singled out.
     """
-    raw = raw_items.select(fields.typed(fields.ITEM_FIELDS)).select("seller_id", "price_brl", F.lit("raw").alias("fate"))
+    raw = silver.typed_items(raw_items).select("seller_id", "price_brl", F.lit("raw").alias("fate"))
     known_orders = silver.purchase_dates(orders).withColumn("has_order", F.lit(True))
     kept = with_euro_amounts(lookup(silver.order_lines(raw_items), known_orders, "order_id"), daily_rates)
     fate = F.when(F.isnull("has_order"), "orphan").when(F.isnull("price_eur"), "unconverted").otherwise("converted")

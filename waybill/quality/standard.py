@@ -12,7 +12,12 @@ from waybill.quality.checks import COMPLETENESS, CONSISTENCY, VALIDITY, Check, C
 from waybill.settings import DELIVERED_STATUS, UNKNOWN
 
 # The column that tells a data owner which record of a checked table to look at.
-ENTITY_COLUMNS = {"orders": "order_id", "order_items": "order_id", "order_reviews": "review_id", "products": "product_id"}
+ENTITY_COLUMNS = {
+    "orders": "order_id",
+    "order_items": "order_id",
+    "order_reviews": "review_id",
+    "products": "product_id",
+}
 
 
 def order_conditions() -> list[Check]:

@@ -1,5 +1,6 @@
 """The dashboard cube, with exact distinct counts in every subtotal."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -46,31 +47,28 @@ def _supplier_cells(items: DataFrame) -> DataFrame:
         F.sum("handover_on_time").alias("on_time"),
         F.count("handover_on_time").alias("measured"),
     )
-    subsets = [[*subset, "seller_id"] for size in range(len(ATTRIBUTES) + 1) for subset in combinations(ATTRIBUTES, size)]
-    return finest.groupingSets(subsets, *ATTRIBUTES, "seller_id").agg(
+    return finest.groupingSets(_subsets(ATTRIBUTES, always=["seller_id"]), *ATTRIBUTES, "seller_id").agg(
         _rollup_id(*map(F.grouping, ATTRIBUTES)), *[F.sum(name).alias(name) for name in _SUMS]
     )
 
 
 def _order_cells(items: DataFrame) -> DataFrame:
     """The orders in each cell. An order has one quarter and one state, so its count adds up along those two."""
-    order = ["order_id", "quarter", "customer_state"]
+    additive = ["quarter", "customer_state"]
+    rollup_id = _rollup_id(F.grouping("quarter"), F.col("all_categories"), F.grouping("customer_state"))
     return (
-        items.groupingSets([[*order, "category"], order], *order, "category")
+        items.groupingSets(_subsets(["category"], always=["order_id", *additive]), "order_id", *ATTRIBUTES)
         .agg(F.grouping("category").alias("all_categories"))
         .groupBy(*ATTRIBUTES, "all_categories")
         .agg(F.count("*").alias("orders"))
-        .groupingSets(
-            [["category", "all_categories", *rest] for rest in ([], ["quarter"], ["customer_state"], order[1:])],
-            *ATTRIBUTES,
-            "all_categories",
-        )
-        .agg(
-            _rollup_id(F.grouping("quarter"), F.col("all_categories"), F.grouping("customer_state")),
-            F.sum("orders").alias("orders"),
-        )
+        .groupingSets(_subsets(additive, always=["category", "all_categories"]), *ATTRIBUTES, "all_categories")
+        .agg(rollup_id, F.sum("orders").alias("orders"))
     )
 
 
+def _subsets(optional: Sequence[str], always: Sequence[str]) -> list[list[str]]:
+    return [[*always, *chosen] for size in range(len(optional) + 1) for chosen in combinations(optional, size)]
+
+
 def _rollup_id(all_quarters: Column, all_categories: Column, all_states: Column) -> Column:
     return (all_quarters * 4 + all_categories * 2 + all_states).alias("rollup_id")

@@ -17,8 +17,8 @@ from waybill.settings import ANALYSIS_PERIOD
 
 def worst_weeks(order_facts: DataFrame, period: Period = ANALYSIS_PERIOD, count: int = 1) -> DataFrame:
     """The weeks of a period with the lowest on-time delivery; of equal ones, the earliest."""
-    weeks = order_facts.groupBy(purchase_week()).agg(*delivery_measures())
-    ranked = weeks.where(period.contains("week_start") & F.isnotnull("customer_otd")).orderBy("customer_otd", "week_start")
+    weeks = order_facts.groupBy(purchase_week()).agg(*delivery_measures()).where(period.contains("week_start"))
+    ranked = weeks.where(F.isnotnull("customer_otd")).orderBy("customer_otd", "week_start")
     return ranked.select("week_start", "orders", "customer_otd", "late_orders").limit(count)
 
 

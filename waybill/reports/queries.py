@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import dimensions, facts
+from waybill.model.changes import status_versions
 from waybill.model.marketplace import Marketplace
 from waybill.model.rates import latest_offers, with_euro_amounts
-from waybill.reports import cube, customers, delivery, estimates, products, revenue, suppliers
+from waybill.reports import cube, customers, delivery, estimates, lifecycle, products, revenue, suppliers
 from waybill.sources.inputs import read_input
 from waybill.sources.rate_feed import parse_responses
 
@@ -38,6 +39,12 @@ def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revision_impact(market.euro_sales, market.read("rate_snapshot"), revisions)
 
 
+def stale_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue was converted with a rate carried forward, and over how many days."""
+    market = Marketplace(spark, data_dir)
+    return revenue.by_rate_age(market.euro_sales, market.read("rate_snapshot"))
+
+
 def peak_revenue_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week with the most revenue, with its order count and on-time delivery."""
     market = Marketplace(spark, data_dir)
@@ -88,6 +95,22 @@ def category_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.category_leaders(market.euro_sales, market.products)
 
 
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated on few suppliers each category's monthly revenue is."""
+    market = Marketplace(spark, data_dir)
+    return suppliers.concentration(market.euro_sales, market.products)
+
+
+def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status, by the month in which they entered it."""
+    return lifecycle.time_in_status(status_versions(read_input(spark, data_dir, "order_changes")))
+
+
+def orders_by_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stood in each status at the end of each day of the change feed."""
+    return lifecycle.daily_census(status_versions(read_input(spark, data_dir, "order_changes")))
+
+
 def complaints_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What late deliveries cost in complaints, by length of the delay."""
     return customers.complaints_by_band(Marketplace(spark, data_dir).order_facts)

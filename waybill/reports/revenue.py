@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import money
 from waybill.functions.periods import Period
 from waybill.model.kpis import delivery_measures, purchase_month, purchase_week, sales_measures
-from waybill.model.rates import RATE_KEY, daily_sales_rates, fill_rates, with_rate
-from waybill.settings import ANALYSIS_PERIOD, BASE_PERIOD, CURRENT_PERIOD
+from waybill.model.rates import RATE_KEY, daily_sales_rates, fill_rates, select_rates, with_rate
+from waybill.settings import ANALYSIS_PERIOD, BASE_PERIOD, CURRENT_PERIOD, RATE_PERIOD, SALES_CURRENCY
 
 
 def period_totals(item_facts: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -88,6 +88,23 @@ def revision_impact(item_facts: DataFrame, rates: DataFrame, revisions: DataFram
     return months.withColumn("difference_eur", (F.col("restated_eur") - F.col("revenue_eur")).cast(money.TOTAL))
 
 
+def by_rate_age(item_facts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly items and revenue by how many days old the rate was that they were converted with; null for no rate.
+
+    Weekends make a rate up to two days old and holidays a little more. Anything beyond points to a gap in the feed.
+    """
+    series = Window.partitionBy("currency").orderBy("rate_date")
+    published_on = F.max(F.when(~F.col("is_filled"), F.col("rate_date"))).over(series)
+    ages = fill_rates(select_rates(rates, RATE_PERIOD, [SALES_CURRENCY])).select(
+        F.col("rate_date").alias("purchase_date"), F.date_diff("rate_date", published_on).alias("rate_age_days")
+    )
+    return (
+        item_facts.join(F.broadcast(ages), "purchase_date", "left")
+        .groupBy(purchase_month(), "rate_age_days")
+        .agg(*sales_measures(), money.total("price_brl").alias("revenue_brl"))
+    )
+
+
 def peak_weeks(order_facts: DataFrame, item_facts: DataFrame, count: int = 1) -> DataFrame:
     """The weeks with the most revenue, with their orders and on-time delivery; of equal ones, the earliest."""
     sales = item_facts.groupBy(purchase_week()).agg(*sales_measures()).where(F.isnotnull("revenue_eur"))

@@ -1,6 +1,6 @@
 WITH weeks AS (
-    SELECT coalesce(c.state, 'unknown') AS customer_state, CAST(date_trunc('week', purchase_date) AS DATE) AS week_start,
-           count(*) AS n, sum(delivery_on_time) AS k
+    SELECT coalesce(c.state, 'unknown') AS customer_state,
+           CAST(date_trunc('week', purchase_date) AS DATE) AS week_start, count(*) AS n, sum(delivery_on_time) AS k
     FROM fact_orders
     LEFT JOIN customer_attributes c USING (customer_id)
     WHERE purchase_date IS NOT NULL AND delivery_on_time IS NOT NULL

@@ -76,6 +76,26 @@ def category_leaders(item_facts: DataFrame, products: DataFrame, count: int = 3)
     )
 
 
+def concentration(item_facts: DataFrame, products: DataFrame) -> DataFrame:
+    """How much each category and month depends on few suppliers.
+
+    ``hhi`` is the Herfindahl-Hirschman index, the sum of squared revenue shares. Its inverse, ``effective_suppliers``,
+    is the number of equally large suppliers that would be as concentrated.
+    """
+    revenue = F.col("revenue_eur").cast("double")
+    hhi = F.sum(revenue * revenue) / F.pow(F.sum(revenue), 2)
+    return (
+        _supplier_revenues(item_facts, products)
+        .groupBy("category", "month")
+        .agg(
+            F.count("*").alias("suppliers"),
+            money.total("revenue_eur").alias("revenue_eur"),
+            hhi.alias("hhi"),
+            (1 / hhi).alias("effective_suppliers"),
+        )
+    )
+
+
 def _supplier_revenues(item_facts: DataFrame, products: DataFrame) -> DataFrame:
     sold = item_facts.dropna(subset=["seller_id", "purchase_date"]).where("price_eur > 0")
     return (

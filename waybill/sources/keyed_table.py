@@ -81,7 +81,8 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Store the rows, one per key. Where ``delete_if`` is true, the row's key is deleted instead."""
-        self._commit(batch, rows.withColumn(SIGN, F.lit(1) if delete_if is None else F.when(delete_if, -1).otherwise(1)))
+        sign = F.lit(1) if delete_if is None else F.when(delete_if, -1).otherwise(1)
+        self._commit(batch, rows.withColumn(SIGN, sign))
 
     def merge(self, batch: int, offers: DataFrame, winner: Column) -> None:
         """Let each key's offers compete with its stored row. ``winner`` aggregates their values to the one that stays.

@@ -26,36 +26,17 @@ def read_responses(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(location)
 
 
-def inspect_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its ``records`` and the ``reason`` why it is rejected, null if it isn't.
-
-    A missing or blank payload has no records but isn't rejected.
-    """
-    table = responses.withColumn("lines", F.transform(split_lines("payload"), split_fields))
-    header = F.get("lines", 0)
-    located = table.withColumns(
-        {"day_at": F.array_position(header, DAY_COLUMN), "rate_at": F.array_position(header, RATE_COLUMN)}
-    )
-    parsed = located.withColumn("records", F.transform(F.slice("lines", 2, F.array_size("lines")), _record))
-    absent = F.concat_ws(" and ", F.when(F.col("day_at") == 0, DAY_COLUMN), F.when(F.col("rate_at") == 0, RATE_COLUMN))
-    reason = F.when(absent != "", F.concat(F.lit("header lacks "), absent)).when(
-        F.exists("records", lambda record: record["rate_date"].isNull()), f"{DAY_COLUMN} is not a date"
-    )
-    return parsed.select(
-        "file_name", "fetched_at", F.upper("currency").alias("currency"), "records", reason.alias("reason")
-    )
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per numeric rate in the accepted responses. Overlapping responses offer the same day more than once."""
     accepted = F.when(F.isnull("reason"), F.col("records"))
-    offers = inspect_responses(responses).select("file_name", "fetched_at", "currency", F.inline(accepted))
+    offers = _inspect(responses).select("file_name", "fetched_at", "currency", F.inline(accepted))
     return offers.where(F.isnotnull("rate_per_eur"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that are rejected whole, each with its reason."""
-    return inspect_responses(responses).where(F.isnotnull("reason")).drop("records")
+    reason = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
+    return _inspect(responses).select("file_name", "fetched_at", "currency", reason)
 
 
 def log_rejections(responses: DataFrame) -> int:
@@ -88,6 +69,27 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return reader.csv(location)
 
 
+def _inspect(responses: DataFrame) -> DataFrame:
+    """Each response with its ``records`` and the ``reason`` why it is rejected, null if it isn't.
+
+    A missing or blank payload has no records but isn't rejected. Select from the result with a generator, not a filter:
+    Spark would inline all these steps into the filter, and split the payload anew for every record.
+    """
+    table = responses.withColumn("lines", F.transform(split_lines("payload"), split_fields))
+    header = F.get("lines", 0)
+    located = table.withColumns(
+        {"day_at": F.array_position(header, DAY_COLUMN), "rate_at": F.array_position(header, RATE_COLUMN)}
+    )
+    parsed = located.withColumn("records", F.transform(F.slice("lines", 2, F.array_size("lines")), _record))
+    absent = F.concat_ws(" and ", F.when(F.col("day_at") == 0, DAY_COLUMN), F.when(F.col("rate_at") == 0, RATE_COLUMN))
+    reason = F.when(absent != "", F.concat(F.lit("header lacks "), absent)).when(
+        F.exists("records", lambda record: record["rate_date"].isNull()), f"{DAY_COLUMN} is not a date"
+    )
+    return parsed.select(
+        "file_name", "fetched_at", F.upper("currency").alias("currency"), "records", reason.alias("reason")
+    )
+
+
 def _record(line: Column) -> Column:
     day, rate = (F.get(line, F.col(position).cast("int") - 1) for position in ("day_at", "rate_at"))
     return F.struct(parse_date(day).alias("rate_date"), parse_finite(rate).alias("rate_per_eur"))

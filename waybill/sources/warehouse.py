@@ -3,13 +3,17 @@
 Parquet has no transactions, so a schema supports one writer at a time.
 """
 
+import atexit
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +25,8 @@ from waybill.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_STAGING_SUFFIX = "_staging"
+
 
 @dataclass(frozen=True)
 class TableDoc:
@@ -40,8 +46,8 @@ class MergeReport(NamedTuple):
 class Warehouse:
     """The tables of one schema, which is created if it is absent.
 
-    Each table lives in the folder of its name under the schema's location. A session without a metastore therefore
-    finds the tables of an earlier one when it opens the same location.
+    Each table is written to the folder of its name under ``location``, by default the schema's own. A session without a
+    metastore therefore finds the tables of an earlier one when it opens the same location.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -56,8 +62,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty schema whose files last as long as the application."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        """A new, empty schema that lasts as long as the application."""
+        schema = f"scratch_{uuid.uuid4().hex}"
+        atexit.register(_drop_schemas, spark, schema, schema + _STAGING_SUFFIX)
+        return cls(spark, schema, scratch_folder(spark, "warehouse"))
 
     def name(self, table: str) -> str:
         """The table's name as the catalog knows it."""
@@ -118,7 +126,7 @@ class Warehouse:
     def new_release(self) -> "Warehouse":
         """A staging schema on a fresh folder, for tables that readers must not see before :meth:`publish`."""
         folder = self.root / "releases" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-        return Warehouse(self.spark, f"{self.schema}_staging", folder.location)
+        return Warehouse(self.spark, self.schema + _STAGING_SUFFIX, folder.location)
 
     def publish(self, release: "Warehouse", table: str) -> None:
         """Point a table at a release's files. No data is copied, and queries on the previous files run on."""
@@ -137,3 +145,10 @@ class Warehouse:
     def _set_comment(self, table: str, comment: str | None) -> None:
         if comment:
             self.spark.sql("COMMENT ON TABLE IDENTIFIER(:table) IS :text", {"table": self.name(table), "text": comment})
+
+
+def _drop_schemas(spark: SparkSession, *schemas: str) -> None:
+    """Keep scratch schemas from piling up in a metastore. That is only possible while the session still runs."""
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        for schema in schemas:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")

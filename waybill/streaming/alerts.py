@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.flags import seconds_between
-from waybill.model import fields
 from waybill.model.changes import COMMIT_ORDER, typed_changes
+from waybill.model.silver import typed_items
 from waybill.settings import CANCELED_STATUSES, DELIVERED_STATUS
 from waybill.sources.keyed_table import KeyedTable
 from waybill.streaming.job import StreamJob, store_updates
@@ -29,7 +29,7 @@ class LateHandovers(StreamJob):
         A stateful join can't be split at run time, so a huge order is spread beforehand. The price is that each
         handover is kept once per salt.
         """
-        items = raw_items.select(fields.typed(fields.ITEM_FIELDS)).select("order_id", "seller_id", "shipping_limit_ts")
+        items = typed_items(raw_items).select("order_id", "seller_id", "shipping_limit_ts")
         limits = first_sightings(items.dropna(subset=["order_id", "shipping_limit_ts"]))
         handovers = first_sightings(typed_changes(changes).select("order_id", "delivered_carrier_ts").dropna())
         alerts = (

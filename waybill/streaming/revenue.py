@@ -37,10 +37,10 @@ class SupplierRevenue(StreamJob):
         return RunningTotals(self.spark, f"{self.folder}/weeks", keys, dict.fromkeys(REVENUES.values(), money.TOTAL))
 
     def start(self, raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame) -> StreamingQuery:
-        """``orders`` and ``daily_rates`` are stored silver tables, and must not change while the job's folder is used."""
+        """``orders`` and ``daily_rates`` are stored silver tables that must stay the same from batch to batch."""
 
         def apply(items: DataFrame, batch: int) -> None:
-            self._lines.merge(batch, items.select(fields.typed(fields.ITEM_FIELDS)), first_row(self._lines.values))
+            self._lines.merge(batch, silver.typed_items(items), first_row(self._lines.values))
             dated = lookup(self._lines.changes(batch), silver.purchase_dates(orders).dropna(), "order_id", "inner")
             self._weeks.adjust(batch, with_euro_amounts(dated, daily_rates).select("*", purchase_week()))
 
@@ -48,6 +48,7 @@ class SupplierRevenue(StreamJob):
 
     def result(self) -> DataFrame:
         revenues = [
-            F.when(F.col(f"{amount}_count") > 0, F.col(f"{amount}_sum")).alias(name) for name, amount in REVENUES.items()
+            F.when(F.col(f"{amount}_count") > 0, F.col(f"{amount}_sum")).alias(name)
+            for name, amount in REVENUES.items()
         ]
         return self._weeks.read().select("seller_id", "week_start", F.col("rows").alias("order_items"), *revenues)

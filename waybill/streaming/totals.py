@@ -14,7 +14,9 @@ class RunningTotals:
     ``keys`` and ``measures`` map column names to the SQL types in which they are stored.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Mapping[str, str], measures: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Mapping[str, str], measures: Mapping[str, str]
+    ) -> None:
         columns = {**keys, "rows": "bigint"}
         for name, data_type in measures.items():
             columns |= {f"{name}_sum": data_type, f"{name}_count": "bigint"}
@@ -31,11 +33,9 @@ class RunningTotals:
         for name in self._measures:
             terms[f"{name}_sum"] = sign * F.zeroifnull(name)
             terms[f"{name}_count"] = sign * F.isnotnull(name).cast("int")
-        totals = (
-            movements.withColumns(terms)
-            .select(table.columns)
-            .unionByName(table.matching(movements))
-            .groupBy(table.keys)
-            .agg(*[F.sum(name).alias(name) for name in table.values])
-        )
-        table.upsert(batch, totals, delete_if=F.col("rows") == 0)
+        changes_something = F.greatest(*[F.col(name) != 0 for name in table.values])
+        deltas = self._sum(movements.withColumns(terms)).where(changes_something)
+        table.upsert(batch, self._sum(deltas.unionByName(table.matching(deltas))), delete_if=F.col("rows") == 0)
+
+    def _sum(self, terms: DataFrame) -> DataFrame:
+        return terms.groupBy(self._table.keys).agg(*[F.sum(name).alias(name) for name in self._table.values])
