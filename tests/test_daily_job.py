@@ -17,6 +17,9 @@ from waybill.plans.gate import stored_totals
 from waybill.plans.gold import GOLD_TABLES, analysis_weeks
 from waybill.plans.rates import RATE_TABLE
 from waybill.quality.history import HISTORY_TABLE
+from waybill.quality.standard import QUARANTINE_TABLE
+from waybill.settings import Settings
+from waybill.sources.exports import export_manifest
 from waybill.sources.inputs import EXPORT_COLUMNS
 from waybill.sources.warehouse import Warehouse
 
@@ -101,6 +104,31 @@ def test_printed_totals_pass_the_gate_until_one_is_changed(restarted, tmp_path,
     assert "drifted: late orders, revenue EUR" in caplog.text
 
 
+def test_the_quarantine_holds_as_many_rows_as_the_last_run_counted(restarted):
+    assert command("quarantine", restarted) == 0
+    assert restarted.read(QUARANTINE_TABLE).count() == stored_totals(restarted, {"DQ failed rows": 0}).tail(1)[0].actual
+
+
+def test_a_settings_file_names_the_exports_and_bounds_the_rates(warehouse, tmp_path):
+    (land(tmp_path) / "suppliers.txt").write_text("seller_id;seller_city;seller_state\ns9;Serra, Sul;xa\n")
+    settings = {
+        "export_files": {"sellers": "suppliers.txt"},
+        "csv_options": {"sellers": {"sep": ";", "multiLine": False}},
+        "rate_period": ["2018-03-06", "2018-03-07"],
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    assert command("bronze", warehouse, "--raw-dir", tmp_path, "--settings", tmp_path / "settings.json") == 0
+    assert warehouse.read("bronze_sellers").first()[:4] == ("s9", "Serra, Sul", "xa", "suppliers.txt")
+    assert warehouse.read(RATE_TABLE).count() == 2
+
+
+@pytest.mark.parametrize("settings", [{"misspelt": 1}, {"export_files": {"misspelt": "a.csv"}}])
+def test_a_misspelt_setting_is_refused(tmp_path, settings):
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="unknown .*misspelt$"):
+        export_manifest(Settings.from_file(tmp_path / "settings.json"))
+
+
 @pytest.mark.parametrize("missing", [["orders.csv", "sellers.csv"], [SNAPSHOT_NAME]])
 def test_nothing_is_loaded_when_inputs_are_missing(spark, warehouse, tmp_path, missing):
     land(tmp_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from waybill.operators.components import connected_components
 from waybill.operators.dedupe import first_per_key, latest_per_key, surplus_rows
-from waybill.operators.joins import join_on_equal, lookup
+from waybill.operators.joins import join_on_equal, lookup, lookup_in_place
 from waybill.operators.ordering import running_totals, top_per_group
 from waybill.operators.quantiles import quantile, with_cumulative_counts
 from waybill.operators.runs import collapse_runs
@@ -66,6 +66,13 @@ def test_null_keys_match_only_in_join_on_equal(spark):
     assert bag(join_on_equal(rows, names, ["key"])) == bag([(1, "one"), (None, "none")])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_both_lookups_give_the_same_rows(spark, how):
+    rows = frame(spark, "line int, key int", [(1, 1), (2, 1), (3, 2), (4, None)])
+    names = frame(spark, "key int, name string", [(1, "one"), (3, "unused"), (None, "none")])
+    assert bag(lookup_in_place(rows, names, "key", how)) == bag(lookup(rows, names, "key", how))
+
+
 @few_examples
 @given(st.dictionaries(st.tuples(KEYS, st.integers(0, 15)), st.sampled_from([None, math.nan, 0.0, 1.5]), min_size=8))
 def test_forward_fill_covers_each_series_own_range(spark, observations):

@@ -1,15 +1,20 @@
 from datetime import date, datetime
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import change, deletion, order
 from tests.support import bag, input_frame
+from waybill import cli
 from waybill.model import kpis, silver
 from waybill.model.changes import status_versions
 from waybill.model.marketplace import Marketplace
+from waybill.plans.intraday import Intraday
 from waybill.plans.order_book import OrderBook, first_inserts, register_orders
 from waybill.plans.scorecard import StoredScorecard
-from waybill.sources.keyed_table import KeyedTable
+from waybill.plans.silver import build_sales_tables, inputs_as_bronze
+from waybill.sources.inputs import input_location
 
 
 def changes(spark, *rows):
@@ -53,6 +58,7 @@ def test_a_refreshed_scorecard_equals_a_fresh_one_and_leaves_other_months_alone(
     book, scorecard = OrderBook(spark, str(tmp_path / "orders")), StoredScorecard(spark, location)
     book.seed(market.orders)
     scorecard.refresh(book, market.lines, market.reviews, market.daily_rates)
+    first_files = set(tmp_path.glob("scorecard/*/*.parquet"))
     for batch in ("change_id <= 5", "change_id > 5"):
         book.merge(market.read("order_changes").where(batch))
     for _ in range(2):
@@ -61,8 +67,23 @@ def test_a_refreshed_scorecard_equals_a_fresh_one_and_leaves_other_months_alone(
     market.orders = book.current()
     assert bag(scorecard.read()) == bag(kpis.supplier_scorecard(market.item_facts))
     assert scorecard.read().where(F.col("month") == date(2017, 3, 1)).isEmpty()
-    written = KeyedTable(spark, location, kpis.SCORECARD_SCHEMA, kpis.SCORECARD_KEY).changes(since=1)
-    assert {row.month for row in written.collect()} == {None, date(2017, 3, 1), date(2018, 3, 1), date(2018, 4, 1)}
+    rewritten = {file.parent.name for file in first_files ^ set(tmp_path.glob("scorecard/*/*.parquet"))}
+    touched = ["__HIVE_DEFAULT_PARTITION__", "2017-03-01", "2018-03-01", "2018-04-01"]
+    assert rewritten == {f"month={month}" for month in touched}
+
+
+def test_an_intraday_merge_that_broke_off_is_completed_by_the_next(spark, folders, warehouse):
+    market, intraday = Marketplace(spark, folders["odd"]), Intraday(warehouse)
+    build_sales_tables(warehouse, inputs_as_bronze(spark, folders["odd"]))
+    intraday.merge(changes(spark))
+    with mock.patch.object(kpis, "supplier_scorecard", side_effect=OSError("outage")), pytest.raises(OSError):
+        intraday.merge(market.read("order_changes"))
+    feed = input_location(folders["odd"], "order_changes")
+    assert cli.main(["--quiet", "merge-changes", "--schema", warehouse.schema, "--changes", feed]) == 0
+
+    market.orders = intraday.book.current()
+    assert market.orders.where("order_id = 'only in feed'").count() == 1
+    assert bag(intraday.scorecard.read()) == bag(kpis.supplier_scorecard(market.item_facts))
 
 
 def test_status_versions_follow_commit_order_and_keep_instant_ones(spark):

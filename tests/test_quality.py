@@ -9,6 +9,7 @@ from tests.support import bag, by_key, final_plan, frame
 from waybill.quality import checks, history, profiling, queries
 from waybill.quality.checks import Condition, Suite
 from waybill.quality.reconciliation import GateError, enforce, reconcile
+from waybill.quality.standard import QUARANTINE_TABLE
 
 PARCELS = [
     ("a", 1, 2, "north"),
@@ -78,7 +79,7 @@ def test_a_zoned_run_time_is_stored_in_utc(spark):
 
 def test_the_quarantine_table_holds_whole_rows(spark, folders, warehouse):
     queries.dq_quarantine(spark, folders["odd"], warehouse)
-    (failure,) = warehouse.read(queries.QUARANTINE_TABLE).where("check_id = 4 AND entity_id = 'undated'").collect()
+    (failure,) = warehouse.read(QUARANTINE_TABLE).where("check_id = 4 AND entity_id = 'undated'").collect()
     assert '"customer_id":"c1"' in failure.record and '"purchase_ts":null' in failure.record
 
 

@@ -5,9 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, final_plan
+from tests.support import assert_matches_sql, data_dir, final_plan
+from waybill.catalog import all_queries
+from waybill.crosscheck import duckdb_sql
 from waybill.model import facts, queries, silver
 from waybill.model.marketplace import Marketplace
+from waybill.operators import layout
+from waybill.operators.layout import Layout, choose_layout
+from waybill.plans.gold import build_gold
+from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.reports.queries import category_top_suppliers
 from waybill.session import session_settings
 
@@ -27,6 +33,20 @@ def market(spark):
         yield Marketplace(spark, data_dir("sf0.01"))
 
 
+@pytest.fixture
+def any_size_is_large(monkeypatch):
+    monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", 0)
+
+
+@pytest.fixture
+def always_bucketed(any_size_is_large, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_IMBALANCE", float("inf"))
+
+
+def order_shuffles(plan):
+    return len(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(?:order_id|_other_key)", plan))
+
+
 def scans(plan, table):
     return re.findall(rf"FileScan parquet \[([^\]]*)\].*{table}", plan)
 
@@ -56,3 +76,40 @@ def test_the_weekly_table_reads_each_input_once_and_broadcasts_only_the_rates(ma
     assert "review_comment_message" not in plan
     assert plan.count("BroadcastExchange") == 1
     assert "EqualTo(currency,BRL)" in plan
+
+
+def test_a_small_table_is_not_worth_measuring(market):
+    assert market.layout == Layout("order_id", buckets=None)
+
+
+@pytest.mark.parametrize("hot_key", ["one order", None])
+def test_items_are_bucketed_only_if_no_key_is_hot(market, any_size_is_large, hot_key):
+    items = market.read("raw_order_items")
+    assert choose_layout(items, "order_id").buckets == 8
+    a_third_hot = items.union(items).union(items.withColumn("order_id", F.lit(hot_key)))
+    assert choose_layout(a_third_hot, "order_id").buckets is None
+
+
+@pytest.mark.parametrize("query", [queries.fact_orders, queries.fact_order_items, queries.weekly_kpis])
+def test_even_orders_items_and_reviews_are_each_read_and_shuffled_once(market, any_size_is_large, query):
+    plan = re.sub("ReusedExchange.*", "", final_plan(query(market.spark, market.data_dir)))
+    assert (len(scans(plan, "raw_order")), order_shuffles(plan)) == (3, 3)
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_order_items", "fact_orders", "fact_order_items", "control_totals", "layer_reconciliation"]
+)
+def test_buckets_change_no_result(market, always_bucketed, folders, name):
+    assert_matches_sql(all_queries()[name](market.spark, folders["odd"]), folders["odd"], duckdb_sql(name))
+
+
+def test_gold_is_built_from_bucketed_silver_without_a_shuffle(market, any_size_is_large, warehouse):
+    build_sales_tables(warehouse, inputs_as_bronze(market.spark, market.data_dir))
+    orders, reviews, items = map(warehouse.read, ["silver_orders", "silver_order_reviews", "silver_order_items"])
+    assert [len(table.inputFiles()) for table in (orders, reviews, items)] == [8, 8, 8]
+    outcomes = facts.with_complaints(facts.with_delivery(orders), reviews)
+    item_facts = facts.item_facts(outcomes, items, warehouse.layout("silver_order_items", "order_id"))
+    assert "Exchange" not in final_plan(item_facts) + final_plan(facts.order_facts(outcomes, items))
+    build_gold(warehouse)
+    for fact in ("fact_orders", "fact_order_items"):
+        assert_matches_sql(warehouse.read(f"gold_{fact}"), market.data_dir, duckdb_sql(fact))

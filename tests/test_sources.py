@@ -99,6 +99,21 @@ def test_readers_see_a_release_only_once_it_is_published(spark, warehouse):
         assert (bag(warehouse.read("stock")), warehouse.comment("stock")) == (bag(rows), "released")
 
 
+def test_a_new_catalog_finds_what_was_last_published_or_replaced(spark, warehouse):
+    def seen_from(schema):
+        return Warehouse(spark, schema, warehouse.root.location).read("numbers").count()
+
+    warehouse.replace("numbers", spark.range(1))
+    for size, passes in [(2, True), (3, True), (4, False)]:
+        release = warehouse.new_release()
+        release.replace("numbers", spark.range(size))
+        if passes:
+            warehouse.publish(release, "numbers")
+    assert seen_from("after_publishing") == 3
+    warehouse.replace("numbers", spark.range(5))
+    assert seen_from("after_replacing") == 5
+
+
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     generator, expected = random.Random(4), {}
     table = KeyedTable(spark, str(tmp_path), STOCK, ["product"], snapshot_every=2)

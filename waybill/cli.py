@@ -13,11 +13,14 @@ from waybill.functions.periods import Period
 from waybill.plans.daily import ingest, run_daily
 from waybill.plans.gate import publish_gold, run_gate, stored_totals
 from waybill.plans.gold import build_gold
+from waybill.plans.intraday import Intraday
 from waybill.plans.rates import export_snapshots
-from waybill.plans.silver import build_silver
+from waybill.plans.silver import build_silver, stored_suites
 from waybill.quality.reconciliation import ExpectedTotals, GateError
+from waybill.quality.standard import quarantine
 from waybill.session import build_session
-from waybill.settings import ANALYSIS_PERIOD, RATE_PERIOD, Settings
+from waybill.settings import DEFAULTS, RATE_PERIOD, Settings
+from waybill.sources.inputs import CHANGE_SCHEMA
 from waybill.sources.rate_feed import read_responses
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.alerts import LateHandovers, OverdueOrders
@@ -103,6 +106,20 @@ def _totals(arguments: Namespace) -> None:
     print(json.dumps(dict(stored_totals(_warehouse(arguments)).collect()), indent=2, default=str))
 
 
+def _quarantine(arguments: Namespace) -> None:
+    """Store the silver rows that fail the standard checks, for their owners to repair."""
+    warehouse = _warehouse(arguments)
+    failures = quarantine(warehouse, stored_suites(warehouse))
+    failures.groupBy("check_id", "check_name").count().orderBy("check_id").show(truncate=False)
+
+
+def _merge_changes(arguments: Namespace) -> None:
+    """Bring the intraday orders and supplier scorecard up to date with a batch of the change feed."""
+    warehouse = _warehouse(arguments)
+    changes = warehouse.spark.read.schema(CHANGE_SCHEMA).parquet(arguments.changes)
+    Intraday(warehouse, arguments.name, _settings(arguments)).merge(changes)
+
+
 def _export_rates(arguments: Namespace) -> None:
     """Write the feed's published rates as CSV snapshots."""
     responses = read_responses(build_session(), arguments.feed)
@@ -140,7 +157,7 @@ def _warehouse(arguments: Namespace) -> Warehouse:
 
 
 def _settings(arguments: Namespace) -> Settings:
-    return Settings(Period(*arguments.rate_period), Period(*arguments.analysis_period))
+    return Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
 
 
 def _expected(arguments: Namespace) -> ExpectedTotals:
@@ -166,6 +183,10 @@ def _parser() -> ArgumentParser:
     command("validate", _validate, stage, gate)
     command("publish", _publish, stage, gate)
     command("totals", _totals, stage)
+    command("quarantine", _quarantine, stage)
+    merge = command("merge-changes", _merge_changes, stage)
+    merge.add_argument("--changes", required=True, help="Parquet file or folder of order changes")
+    merge.add_argument("--name", default="intraday", help="folder in the schema; a new one starts again from silver")
     _add_export_options(command("export-rates", _export_rates))
     _add_stream_options(command("stream", _stream))
     query = command("query", _query)
@@ -180,9 +201,7 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     stage, raw, gate = (ArgumentParser(add_help=False) for _ in range(3))
     stage.add_argument("--schema", required=True, help="catalog schema of the tables; created if absent")
     stage.add_argument("--location", help="folder of the schema; by default the catalog decides")
-    for option, period in {"--rate-period": RATE_PERIOD, "--analysis-period": ANALYSIS_PERIOD}.items():
-        ends = [period.start, period.end]
-        stage.add_argument(option, nargs=2, type=date.fromisoformat, default=ends, metavar=("START", "END"))
+    stage.add_argument("--settings", type=Path, help="JSON file of the settings that differ from the defaults")
     raw.add_argument("--raw-dir", required=True, help="folder with the CSV exports and the rate feed or its snapshot")
     gate.add_argument("--expected", required=True, type=Path, help="JSON file of expected control totals by test name")
     return stage, raw, gate

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import flags, money
-from waybill.operators.joins import lookup
+from waybill.model.silver import UNBUCKETED
+from waybill.operators.layout import Layout
 from waybill.settings import CANCELED_STATUSES, COMPLAINT_MAX_SCORE, DELIVERED_STATUS
 
 ORDER_FACT_COLUMNS = (
@@ -79,9 +80,9 @@ def with_complaints(orders: DataFrame, reviews: DataFrame, max_score: int = COMP
     return orders.join(verdicts, "order_id", "left")
 
 
-def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order(items: DataFrame, orders: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     """The items that have an order, with that order's columns and the supplier's handover measures."""
-    return lookup(items, orders, "order_id", "inner").withColumns(
+    return layout.lookup(items, orders, "inner").withColumns(
         {
             "handover_on_time": flags.met_deadline("delivered_carrier_ts", "shipping_limit_ts"),
             "seller_processing_days": flags.elapsed_days("approved_ts", "delivered_carrier_ts"),
@@ -106,6 +107,6 @@ def order_facts(outcomes: DataFrame, items: DataFrame) -> DataFrame:
     return with_totals(outcomes, items).select(*ORDER_FACT_COLUMNS)
 
 
-def item_facts(outcomes: DataFrame, items: DataFrame) -> DataFrame:
+def item_facts(outcomes: DataFrame, items: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     """One row per item that has an order. ``outcomes`` are orders with delivery and complaint measures."""
-    return with_order(items, outcomes).select(*ITEM_FACT_COLUMNS)
+    return with_order(items, outcomes, layout).select(*ITEM_FACT_COLUMNS)

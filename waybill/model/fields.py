@@ -82,6 +82,7 @@ ORDER_SCHEMA = (
 )
 MILESTONES = ("purchase_ts", "approved_ts", "delivered_carrier_ts", "delivered_customer_ts")
 
+ITEM_COLUMNS = tuple(field.name for field in ITEM_FIELDS)
 ITEM_SCHEMA = (
     "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_ts timestamp_ntz, "
     f"price_brl {AMOUNT}, freight_brl {AMOUNT}"

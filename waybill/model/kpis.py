@@ -8,7 +8,6 @@ from waybill.functions.measures import flag_rate, mean, misses
 from waybill.functions.periods import Period, month_of, week_of
 from waybill.settings import ANALYSIS_PERIOD
 
-SCORECARD_KEY = ("seller_id", "month")
 SCORECARD_SCHEMA = (
     f"seller_id string, month date, order_items bigint, revenue_eur {money.TOTAL}, supplier_otd double, "
     "late_handovers bigint, avg_seller_processing_days double, complaint_rate double"

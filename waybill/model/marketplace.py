@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import facts, rates, silver
+from waybill.operators.layout import Layout, choose_layout
 from waybill.sources.inputs import read_input
 
 
@@ -18,10 +19,21 @@ class Marketplace:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._inputs: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
-        """An input table as it stands."""
-        return read_input(self.spark, self.data_dir, table)
+        """An input table as it stands. Its files are listed only once."""
+        if table not in self._inputs:
+            self._inputs[table] = read_input(self.spark, self.data_dir, table)
+        return self._inputs[table]
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The lines of the given orders, each with its order's columns and the handover measures."""
+        return facts.with_order(self.lines, orders, self.layout)
+
+    @cached_property
+    def layout(self) -> Layout:
+        return choose_layout(self.read("raw_order_items"), "order_id")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -30,12 +42,12 @@ class Marketplace:
     @cached_property
     def lines(self) -> DataFrame:
         """Order lines in the sales currency only."""
-        return silver.order_lines(self.read("raw_order_items"))
+        return silver.order_lines(self.read("raw_order_items"), self.layout)
 
     @cached_property
     def items(self) -> DataFrame:
         """Order lines with EUR amounts, including the lines that have no order."""
-        return silver.order_items(self.lines, self.orders, self.daily_rates)
+        return silver.order_items(self.lines, self.orders, self.daily_rates, self.layout)
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -75,7 +87,7 @@ class Marketplace:
     @cached_property
     def sales(self) -> DataFrame:
         """The item fact's rows, without EUR amounts or complaints."""
-        return facts.with_order(self.lines, self.deliveries)
+        return self.lines_of(self.deliveries)
 
     @cached_property
     def euro_sales(self) -> DataFrame:
@@ -85,7 +97,7 @@ class Marketplace:
     @cached_property
     def reviewed_sales(self) -> DataFrame:
         """The item fact's rows, without EUR amounts."""
-        return facts.with_order(self.lines, self.outcomes)
+        return self.lines_of(self.outcomes)
 
     @cached_property
     def order_facts(self) -> DataFrame:

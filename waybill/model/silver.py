@@ -10,8 +10,12 @@ from waybill.model import fields
 from waybill.model.rates import with_euro_amounts
 from waybill.operators.dedupe import first_per_key
 from waybill.operators.joins import lookup
+from waybill.operators.layout import Layout
 from waybill.settings import CATEGORY_OVERRIDES, UNKNOWN
 
+# The layout of items that suits any data, because it lets an order of any size be split.
+UNBUCKETED = Layout("order_id")
+
 
 def orders(raw_orders: DataFrame) -> DataFrame:
     """One typed row per order. Among conflicting versions the choice doesn't depend on their order in the export."""
@@ -23,9 +27,9 @@ def typed_items(raw_items: DataFrame) -> DataFrame:
     return raw_items.select(fields.typed(fields.ITEM_FIELDS))
 
 
-def order_lines(raw_items: DataFrame) -> DataFrame:
+def order_lines(raw_items: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     """One typed row per order and line number. Numbers are compared after typing, so ``01`` repeats ``1``."""
-    return first_per_key(typed_items(raw_items), fields.ITEM_KEY)
+    return first_per_key(layout.arrange(typed_items(raw_items)), fields.ITEM_KEY)
 
 
 def purchase_dates(clean_orders: DataFrame) -> DataFrame:
@@ -33,9 +37,11 @@ def purchase_dates(clean_orders: DataFrame) -> DataFrame:
     return clean_orders.select("order_id", F.col("purchase_ts").cast("date").alias("purchase_date"))
 
 
-def order_items(lines: DataFrame, clean_orders: DataFrame, daily_rates: DataFrame) -> DataFrame:
+def order_items(
+    lines: DataFrame, clean_orders: DataFrame, daily_rates: DataFrame, layout: Layout = UNBUCKETED
+) -> DataFrame:
     """Order lines with their amounts in EUR at the purchase day's rate. Lines without an order stay, unconverted."""
-    dated = lookup(lines, purchase_dates(clean_orders), "order_id")
+    dated = layout.lookup(lines, purchase_dates(clean_orders))
     return with_euro_amounts(dated, daily_rates).drop("purchase_date")
 
 

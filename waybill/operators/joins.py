@@ -1,9 +1,12 @@
-"""Equi-joins shaped so that adaptive execution can split a hot key.
+"""Equi-joins to a table that has one row per key.
 
 Spark splits a skewed join partition only when both inputs come straight from a shuffle and no later operator relies
 on the join's partitioning. A plain join to a table that was just grouped by the same key reuses that grouping's
 partitioning and forfeits the split, and so does grouping by the key afterwards. A null-safe comparison is partitioned
 by its own expressions, which keeps the join apart from both neighbours.
+
+Null keys are ruled out on the joined pair. A filter on one side would be pushed down to that side's scan, which could
+then no longer be shared with the rest of the query.
 """
 
 from collections.abc import Sequence
@@ -11,17 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_OTHER_KEY = "_other_key"
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per ``key``. A null key matches nothing."""
-    own, other = F.col(key), F.col("_other_key")
-    # Nulls are ruled out on the pair: a filter pushed into one input would keep it from sharing its shuffle.
+    """Join ``rows`` to the ``table`` in a way that lets Spark split a hot key. A null key matches nothing."""
+    own, other = F.col(key), F.col(_OTHER_KEY)
     matches = own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()
-    return rows.join(table.withColumnRenamed(key, "_other_key"), matches, how).drop("_other_key")
+    return rows.join(table.withColumnRenamed(key, _OTHER_KEY), matches, how).drop(_OTHER_KEY)
+
+
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """The rows of :func:`lookup`, without moving a side that is already partitioned by ``key``. No key is split."""
+    renamed, matches = table.withColumnRenamed(key, _OTHER_KEY), F.col(key) == F.col(_OTHER_KEY)
+    if how == "inner":
+        # For an inner join, Spark would add a null filter to the table's scan by itself.
+        return rows.join(renamed, matches, "right").dropna(subset=[key, _OTHER_KEY]).drop(_OTHER_KEY)
+    return rows.join(renamed, matches, how).drop(_OTHER_KEY)
 
 
 def join_on_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per combination of ``keys``. Null keys are equal."""
+    """Like :func:`lookup`, for a table with one row per combination of ``keys``. Here null keys are equal."""
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

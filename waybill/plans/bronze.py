@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from waybill.plans.inventory import log_row_counts
 from waybill.session import map_concurrently
-from waybill.sources.exports import MANIFEST, Export, read_export, require_files
+from waybill.sources.exports import Export, read_export, require_files
 from waybill.sources.warehouse import Warehouse
 
 
-def load_bronze(warehouse: Warehouse, raw_dir: str, manifest: Sequence[Export] = MANIFEST) -> list[str]:
+def load_bronze(warehouse: Warehouse, raw_dir: str, manifest: Sequence[Export]) -> list[str]:
     """Replace each of the manifest's tables with its file, and return their names.
 
     Nothing is loaded unless every file is there, so that an incomplete delivery can't mix two days' exports.

@@ -12,7 +12,7 @@ from waybill.plans.silver import build_silver
 from waybill.quality.reconciliation import ExpectedTotals
 from waybill.session import run_concurrently
 from waybill.settings import DEFAULTS, SALES_CURRENCY, Settings
-from waybill.sources.exports import MANIFEST, require_files
+from waybill.sources.exports import export_manifest, require_files
 from waybill.sources.warehouse import Warehouse
 
 # Where the raw folder keeps the rate service's responses and their stand-in, beside the CSV exports.
@@ -29,12 +29,12 @@ class DailyRun(NamedTuple):
 
 def ingest(warehouse: Warehouse, raw_dir: str, settings: Settings = DEFAULTS) -> list[str]:
     """Load the exports and the new rate days. If any input is missing, nothing is loaded."""
-    spark = warehouse.spark
-    require_files(spark, raw_dir, MANIFEST)
+    spark, manifest = warehouse.spark, export_manifest(settings)
+    require_files(spark, raw_dir, manifest)
     rate_source = choose_source(spark, f"{raw_dir}/{FEED_NAME}", f"{raw_dir}/{SNAPSHOT_NAME}")
     tables, _ = run_concurrently(
         spark,
-        lambda: load_bronze(warehouse, raw_dir),
+        lambda: load_bronze(warehouse, raw_dir, manifest),
         lambda: load_rates(warehouse, rate_source, [SALES_CURRENCY], settings.rate_period),
     )
     return [*tables, RATE_TABLE]

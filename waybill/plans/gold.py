@@ -46,9 +46,10 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     deliveries = facts.with_delivery(warehouse.read("silver_orders"), settings.canceled_statuses)
     outcomes = facts.with_complaints(deliveries, warehouse.read("silver_order_reviews"), settings.complaint_max_score)
     items = warehouse.read("silver_order_items")
+    layout = warehouse.layout("silver_order_items", "order_id")
     fact_tables = {
         "gold_fact_orders": facts.order_facts(outcomes, items),
-        "gold_fact_order_items": facts.item_facts(outcomes, items),
+        "gold_fact_order_items": facts.item_facts(outcomes, items, layout),
     }
     target.replace_all(fact_tables, GOLD_DOCS)
 

@@ -1,39 +1,71 @@
 """A stored supplier scorecard that follows the order book month by month."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.functions import ColumnOrName
 from waybill.functions.periods import month_of
-from waybill.model import facts, kpis, silver
+from waybill.model import facts, kpis
 from waybill.model.rates import with_euro_amounts
-from waybill.operators.joins import join_on_equal
+from waybill.model.silver import UNBUCKETED
+from waybill.operators.layout import Layout
 from waybill.plans.order_book import OrderBook
 from waybill.settings import DEFAULTS, Settings
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.files import StoragePath
+from waybill.sources.inputs import no_rows
+from waybill.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredScorecard:
-    """The supplier scorecard, refreshed by rebuilding only the months that order changes touch."""
+    """The supplier scorecard as plain Parquet, partitioned by month so that a refresh rewrites only some months."""
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
-        self._table = KeyedTable(spark, location, kpis.SCORECARD_SCHEMA, kpis.SCORECARD_KEY)
+        self._empty = no_rows(spark, kpis.SCORECARD_SCHEMA)
+        self._root = StoragePath(spark, location)
+        self._finished_batches = self._root / "_batches"
         self._settings = settings
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._root.spark.read.schema(self._empty.schema).parquet(self._root.location).select(self._empty.columns)
 
-    def refresh(self, book: OrderBook, lines: DataFrame, reviews: DataFrame, daily_rates: DataFrame) -> None:
+    def refresh(
+        self, book: OrderBook, lines: DataFrame, reviews: DataFrame, daily_rates: DataFrame, layout: Layout = UNBUCKETED
+    ) -> None:
         """Catch up with every batch that the book has merged since the last refresh; the first refresh builds it all.
 
-        A change touches the month that its order leaves as well as the one it enters. The scorecard is stored under
-        the book's batch number, so a refresh that was missed or interrupted is made up for by the next.
+        A change touches the month that its order leaves as well as the one it enters. The book's batch number is noted
+        only when all months are written, so a refresh that was missed or interrupted is made up for by the next.
         """
-        first, last = self._table.last_batch() + 1, book.last_batch()
+        first, last = max(map(int, self._finished_batches.child_names()), default=-1) + 1, book.last_batch()
         if first > last:
             return
-        # One row per calendar month at most, which is small enough to broadcast.
-        months = silver.purchase_dates(book.movements(first)).select(kpis.purchase_month()).distinct().hint("broadcast")
-        orders = facts.with_delivery(book.current()).withColumn("month", month_of("purchase_date"))
-        touched = join_on_equal(orders, months, ["month"], "left_semi").drop("month")
-        outcomes = facts.with_complaints(touched, reviews, self._settings.complaint_max_score)
-        item_facts = with_euro_amounts(facts.with_order(lines, outcomes), daily_rates)
-        self._table.replace_groups(last, months, kpis.supplier_scorecard(item_facts))
+        months = _months_of(book.movements(first), "purchase_ts")
+        orders = facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))
+        outcomes = facts.with_complaints(orders, reviews, self._settings.complaint_max_score)
+        item_facts = with_euro_amounts(facts.with_order(lines, outcomes, layout), daily_rates)
+        self._replace_months(months, materialize(kpis.supplier_scorecard(item_facts), "scorecard-months"))
+        (self._finished_batches / str(last)).touch()
+        log.info("scorecard: %d months rebuilt for batches %d to %d", len(months), first, last)
+
+    def _replace_months(self, months: set[str], rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "month").write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._root.location, mode="overwrite")
+        # A dynamic overwrite skips the partitions that it has no rows for.
+        for emptied in months - _months_of(rows, "month"):
+            self._empty.drop("month").write.parquet((self._root / f"month={emptied}").location, mode="overwrite")
+
+
+def _partition_of(day: ColumnOrName) -> Column:
+    return F.coalesce(month_of(day).cast("string"), F.lit(_NULL_PARTITION))
+
+
+def _months_of(rows: DataFrame, day: str) -> set[str]:
+    """The partitions that the rows fall in. The calendar bounds their number."""
+    return {month for (month,) in rows.select(_partition_of(day)).distinct().collect()}

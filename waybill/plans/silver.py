@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import silver
 from waybill.model.rates import daily_sales_rates
+from waybill.operators.layout import choose_layout
 from waybill.plans.inventory import log_row_counts
 from waybill.plans.rates import RATE_TABLE
-from waybill.quality.checks import run_suites
+from waybill.quality.checks import Suite, run_suites
 from waybill.quality.history import HISTORY_TABLE, record_run, run_scores
 from waybill.quality.standard import standard_suites
-from waybill.session import map_concurrently
+from waybill.session import run_concurrently
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.inputs import EXPORT_COLUMNS, read_input
 from waybill.sources.warehouse import Warehouse
@@ -41,27 +42,35 @@ def build_silver(
     gate that decides how many failures are acceptable.
     """
     bronze = bronze or warehouse.read
-    sales, masters = map_concurrently(
-        warehouse.spark, lambda build: build(warehouse, bronze, settings), [build_sales_tables, build_master_tables]
+    sales, masters = run_concurrently(
+        warehouse.spark,
+        lambda: build_sales_tables(warehouse, bronze, settings),
+        lambda: build_master_tables(warehouse, bronze, settings),
     )
-    record_checks(warehouse, bronze, run_ts)
+    _log_score(record_run(warehouse, run_suites(stored_suites(warehouse, bronze)), run_ts))
     tables = [*sales, *masters, HISTORY_TABLE]
     log_row_counts(warehouse, tables)
     return tables
 
 
 def build_sales_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Settings = DEFAULTS) -> list[str]:
-    """Replace the silver tables that gold is built from. Items come last, as they need the stored orders and rates."""
-    independent = {
-        "silver_fx_daily": daily_sales_rates(bronze(RATE_TABLE), settings.rate_period),
-        "silver_orders": silver.orders(bronze("bronze_orders")),
-        "silver_order_reviews": silver.order_reviews(bronze("bronze_order_reviews")),
-    }
-    warehouse.replace_all(independent)
-    lines = silver.order_lines(bronze("bronze_order_items"))
-    items = silver.order_items(lines, warehouse.read("silver_orders"), warehouse.read("silver_fx_daily"))
-    warehouse.replace("silver_order_items", items)
-    return [*independent, "silver_order_items"]
+    """Replace the silver tables that gold is built from. Items come last, as they need the stored orders and rates.
+
+    Unless one order is huge, large orders, reviews and items are stored in the same buckets by order, so that the
+    checks and the gold stage join them without a shuffle.
+    """
+    raw_orders, raw_items, raw_reviews = map(bronze, ["bronze_orders", "bronze_order_items", "bronze_order_reviews"])
+    layout = choose_layout(raw_items, "order_id")
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace("silver_fx_daily", daily_sales_rates(bronze(RATE_TABLE), settings.rate_period)),
+        lambda: warehouse.replace("silver_orders", silver.orders(raw_orders), layout=layout),
+        lambda: warehouse.replace("silver_order_reviews", silver.order_reviews(raw_reviews), layout=layout),
+    )
+    lines = silver.order_lines(raw_items, layout)
+    items = silver.order_items(lines, warehouse.read("silver_orders"), warehouse.read("silver_fx_daily"), layout)
+    warehouse.replace("silver_order_items", items, layout=layout)
+    return ["silver_fx_daily", "silver_orders", "silver_order_reviews", "silver_order_items"]
 
 
 def build_master_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Settings = DEFAULTS) -> list[str]:
@@ -76,16 +85,19 @@ def build_master_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Se
     return list(masters)
 
 
-def record_checks(warehouse: Warehouse, bronze: BronzeReader, run_ts: datetime | None = None) -> None:
-    """Run the standard checks on the stored tables, append them to the history and log the run's quality score."""
-    suites = standard_suites(
+def stored_suites(warehouse: Warehouse, bronze: BronzeReader | None = None) -> list[Suite]:
+    """The standard checks over the stored silver tables."""
+    return standard_suites(
         orders=warehouse.read("silver_orders"),
         items=warehouse.read("silver_order_items"),
-        raw_reviews=bronze("bronze_order_reviews"),
+        reviews=warehouse.read("silver_order_reviews"),
+        raw_reviews=(bronze or warehouse.read)("bronze_order_reviews"),
         products=warehouse.read("silver_products"),
         sellers=warehouse.read("silver_sellers"),
     )
-    recorded = record_run(warehouse, run_suites(suites), run_ts)
+
+
+def _log_score(recorded: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         run = run_scores(recorded).first()
         log.info("quality score %s: %d of %d row checks failed", run.dq_score, run.failed_rows, run.checked_rows)

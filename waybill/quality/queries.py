@@ -13,18 +13,15 @@ from waybill.model.rates import select_rates
 from waybill.operators.stacking import union_all
 from waybill.quality import change_feed, checks, history, profiling, reconciliation
 from waybill.quality.checks import CONSISTENCY, VALIDITY, Check, Condition, Suite, run_suites
-from waybill.quality.standard import marketplace_suites, quarantine_rows
-from waybill.settings import RATE_PERIOD, SALES_CURRENCY
+from waybill.quality.standard import marketplace_suites, quarantine
+from waybill.settings import EXPORT_DAY, RATE_PERIOD, SALES_CURRENCY
 from waybill.sources.inputs import EXPORT_COLUMNS, read_input
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
-# The day on which the order export was taken, and that day's nightly run in UTC.
-EXPORT_DAY = date(2018, 9, 17)
+# The export day's nightly run, in UTC.
 EXPORT_RUN_TIME = datetime.combine(EXPORT_DAY, time(3))
 
-QUARANTINE_TABLE = "dq_quarantine"
-
 # The key that each export is meant to have.
 EXPORT_KEYS = {
     "raw_orders": ("order_id",),
@@ -152,9 +149,8 @@ def dq_regression_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the whole rows behind the standard checks' failures in a quarantine table, and list them."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.replace(QUARANTINE_TABLE, quarantine_rows(marketplace_suites(Marketplace(spark, data_dir))))
-    return warehouse.read(QUARANTINE_TABLE).select("check_id", "table_name", "entity_id", "order_item_id")
+    failures = quarantine(warehouse or Warehouse.temporary(spark), marketplace_suites(Marketplace(spark, data_dir)))
+    return failures.select("check_id", "table_name", "entity_id", "order_item_id")
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +193,7 @@ def export_feed_drift(spark: SparkSession, data_dir: str, export_day: date = EXP
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item row and every cent between the raw export and the gold fact, per supplier."""
     market = Marketplace(spark, data_dir)
-    return reconciliation.item_ledger(market.read("raw_order_items"), market.orders, market.daily_rates)
+    return reconciliation.item_ledger(market.read("raw_order_items"), market.orders, market.daily_rates, market.layout)
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

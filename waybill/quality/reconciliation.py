@@ -11,7 +11,7 @@ from waybill.functions import money
 from waybill.functions.measures import flag_rate, misses
 from waybill.model import silver
 from waybill.model.rates import with_euro_amounts
-from waybill.operators.joins import lookup
+from waybill.operators.layout import Layout
 from waybill.operators.stacking import union_all
 from waybill.quality.history import HISTORY_TABLE
 from waybill.settings import GATE_TOLERANCE
@@ -115,14 +115,16 @@ def cross_foot(item_facts: DataFrame, order_facts: DataFrame, weekly: DataFrame,
     return reconcile(union_all(totals), expected)
 
 
-def item_ledger(raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame) -> DataFrame:
+def item_ledger(
+    raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame, layout: Layout = silver.UNBUCKETED
+) -> DataFrame:
     """Where each supplier's raw item rows and BRL prices end up: discarded as repeats, without an order, or in gold.
 
     Discarded rows are the difference between the raw and the kept ones, so they never have to be singled out.
     """
     raw = silver.typed_items(raw_items).select("seller_id", "price_brl", F.lit("raw").alias("fate"))
     known_orders = silver.purchase_dates(orders).withColumn("has_order", F.lit(True))
-    kept = with_euro_amounts(lookup(silver.order_lines(raw_items), known_orders, "order_id"), daily_rates)
+    kept = with_euro_amounts(layout.lookup(silver.order_lines(raw_items, layout), known_orders), daily_rates)
     fate = F.when(F.isnull("has_order"), "orphan").when(F.isnull("price_eur"), "unconverted").otherwise("converted")
     entries = raw.unionByName(kept.select("seller_id", "price_brl", fate.alias("fate")))
 

@@ -10,6 +10,10 @@ from waybill.operators.stacking import union_all
 from waybill.quality import checks
 from waybill.quality.checks import COMPLETENESS, CONSISTENCY, VALIDITY, Check, Condition, Suite
 from waybill.settings import DELIVERED_STATUS, UNKNOWN
+from waybill.sources.warehouse import TableDoc, Warehouse
+
+QUARANTINE_TABLE = "dq_quarantine"
+QUARANTINE_DOC = TableDoc("One row per failure of a standard check.", {"record": "The whole failing row as JSON."})
 
 # The column that tells a data owner which record of a checked table to look at.
 ENTITY_COLUMNS = {
@@ -37,13 +41,18 @@ def order_conditions() -> list[Check]:
 
 
 def standard_suites(
-    orders: DataFrame, items: DataFrame, raw_reviews: DataFrame, products: DataFrame, sellers: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    raw_reviews: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
 ) -> list[Suite]:
-    """The standard checks over silver tables. Reviews are checked raw, because their summary hides repeated ids."""
+    """The standard checks over silver tables. Review ids are checked raw, because the summary hides their repeats."""
     order_checks = [
         *order_conditions(),
         checks.references("order_id", items).numbered(2, "Order without any item", COMPLETENESS),
-        checks.references("order_id", raw_reviews).numbered(3, "Order without review", COMPLETENESS),
+        checks.references("order_id", reviews).numbered(3, "Order without review", COMPLETENESS),
     ]
     item_checks = [
         Condition("Price missing or <= 0", VALIDITY, F.zeroifnull("price_brl") <= 0).numbered(9),
@@ -66,15 +75,16 @@ def standard_suites(
 def marketplace_suites(market: Marketplace) -> list[Suite]:
     """The standard checks over a folder of input tables."""
     raw_reviews = market.read("raw_order_reviews")
-    return standard_suites(market.orders, market.lines, raw_reviews, market.products, market.sellers)
+    return standard_suites(market.orders, market.lines, market.reviews, raw_reviews, market.products, market.sellers)
 
 
-def quarantine_rows(suites: Sequence[Suite]) -> DataFrame:
-    """Every failure of the standard suites in one layout, with the whole failing row as JSON in ``record``."""
-    return union_all(_quarantine_layout(suite) for suite in suites)
+def quarantine(warehouse: Warehouse, suites: Sequence[Suite]) -> DataFrame:
+    """Replace the quarantine table with every failure of the standard suites, and return it."""
+    warehouse.replace(QUARANTINE_TABLE, union_all(map(_quarantine_rows, suites)), QUARANTINE_DOC)
+    return warehouse.read(QUARANTINE_TABLE)
 
 
-def _quarantine_layout(suite: Suite) -> DataFrame:
+def _quarantine_rows(suite: Suite) -> DataFrame:
     row = F.col("row")
     line_number = row["order_item_id"] if "order_item_id" in suite.rows.columns else F.lit(None).cast("int")
     details = {

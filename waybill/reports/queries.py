@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.model import dimensions, facts
+from waybill.model import dimensions
 from waybill.model.changes import status_versions
 from waybill.model.marketplace import Marketplace
 from waybill.model.rates import latest_offers, with_euro_amounts
@@ -142,7 +142,7 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals by quarter, category and customer state, with every subtotal."""
     market = Marketplace(spark, data_dir)
     orders = dimensions.with_customer_state(market.deliveries, market.customers)
-    items = with_euro_amounts(facts.with_order(market.lines, orders), market.daily_rates)
+    items = with_euro_amounts(market.lines_of(orders), market.daily_rates)
     return cube.item_cube(dimensions.with_category(items, market.products))
 
 
@@ -150,7 +150,7 @@ def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active suppliers, products and buyers per week, month and year."""
     market = Marketplace(spark, data_dir)
     orders = dimensions.with_buyer(market.deliveries, market.customers)
-    return estimates.active_counts(facts.with_order(market.lines, orders))
+    return estimates.active_counts(market.lines_of(orders))
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Business constants, and the bundle of them that the jobs take."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields
 from datetime import date
+from pathlib import Path
 
 from waybill.functions.periods import Period
 
@@ -19,6 +21,9 @@ ANALYSIS_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 BASE_PERIOD = Period(date(2017, 1, 1), date(2017, 8, 31))
 CURRENT_PERIOD = Period(date(2018, 1, 1), date(2018, 8, 31))
 
+# The day on which the order export was taken.
+EXPORT_DAY = date(2018, 9, 17)
+
 # The models learn from what was known before this day, and predict from it on.
 TRAINING_CUTOFF = date(2018, 5, 1)
 
@@ -47,14 +52,30 @@ GATE_TOLERANCE = 0.005
 
 @dataclass(frozen=True)
 class Settings:
-    """What a deployment of the daily job may change."""
+    """What a deployment of the daily job may change.
+
+    ``export_files`` names the files of the exports that aren't called ``EXPORT.csv``, and ``csv_options`` holds extra
+    reader options, both by export.
+    """
 
     rate_period: Period = RATE_PERIOD
     analysis_period: Period = ANALYSIS_PERIOD
-    canceled_statuses: tuple[str, ...] = CANCELED_STATUSES
+    canceled_statuses: Sequence[str] = CANCELED_STATUSES
     complaint_max_score: int = COMPLAINT_MAX_SCORE
     category_overrides: Mapping[str, str] = field(default_factory=CATEGORY_OVERRIDES.copy)
     gate_tolerance: float = GATE_TOLERANCE
+    export_files: Mapping[str, str] = field(default_factory=dict)
+    csv_options: Mapping[str, Mapping[str, str | bool]] = field(default_factory=dict)
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> "Settings":
+        """The defaults with the values of a JSON object in their place. A period is a list of two ISO dates."""
+        values = json.loads(Path(path).read_text(encoding="utf-8"))
+        types = {setting.name: setting.type for setting in fields(cls)}
+        if unknown := values.keys() - types.keys():
+            raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
+        periods = {name: Period(*map(date.fromisoformat, values[name])) for name in values if types[name] is Period}
+        return cls(**values | periods)
 
 
 DEFAULTS = Settings()

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.settings import DEFAULTS, Settings
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import EXPORT_COLUMNS
 
@@ -30,7 +31,14 @@ class Export(NamedTuple):
     options: Mapping[str, str | bool] = MappingProxyType({})
 
 
-MANIFEST = tuple(Export(f"{name}.csv", f"bronze_{name}") for name in EXPORT_COLUMNS)
+def export_manifest(settings: Settings = DEFAULTS) -> list[Export]:
+    """The seven exports, under the file names and with the reader options of the settings."""
+    if unknown := {*settings.export_files, *settings.csv_options} - EXPORT_COLUMNS.keys():
+        raise ValueError(f"the settings name unknown exports: {', '.join(sorted(unknown))}")
+    return [
+        Export(settings.export_files.get(name, f"{name}.csv"), f"bronze_{name}", settings.csv_options.get(name, {}))
+        for name in EXPORT_COLUMNS
+    ]
 
 
 def require_files(spark: SparkSession, raw_dir: str, manifest: Iterable[Export]) -> None:

@@ -15,6 +15,11 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the location."""
+        return self._path().getName()
+
     def absolute(self) -> str:
         """The location with its scheme and full path."""
         return self._file_system().makeQualified(self._path()).toString()
@@ -29,7 +34,7 @@ class StoragePath:
         return [status.getPath().getName() for status in self._file_system().listStatus(self._path())]
 
     def touch(self) -> None:
-        """Create an empty file."""
+        """Create an empty file, and the folders above it."""
         self._file_system().createNewFile(self._path())
 
     def make_folder(self) -> None:

@@ -102,11 +102,6 @@ class KeyedTable:
         )
         self._commit(batch, signed.where(F.isnotnull("_row")).select(*self.keys, "_row.*", SIGN))
 
-    def replace_groups(self, batch: int, groups: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match a row of ``groups`` in its columns."""
-        outdated = join_on_equal(self.read(), groups, groups.columns, "left_semi")
-        self._commit(batch, rows.withColumn(SIGN, F.lit(1)).unionByName(outdated.withColumn(SIGN, F.lit(-1))))
-
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for whoever manages retention."""
         live = self._live_folders()

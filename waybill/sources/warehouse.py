@@ -4,6 +4,7 @@ Parquet has no transactions, so a schema supports one writer at a time.
 """
 
 import atexit
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import first_per_key
 from waybill.operators.joins import join_on_equal
+from waybill.operators.layout import Layout
 from waybill.session import map_concurrently
 from waybill.sources.files import StoragePath
 from waybill.sources.scratch import scratch_folder
@@ -27,6 +29,10 @@ log = logging.getLogger(__name__)
 
 _STAGING_SUFFIX = "_staging"
 
+# The schema's folder of releases, and the folder in which a table notes those that it was switched to.
+_RELEASES = "releases"
+_PUBLISHED = "_published"
+
 
 @dataclass(frozen=True)
 class TableDoc:
@@ -47,7 +53,8 @@ class Warehouse:
     """The tables of one schema, which is created if it is absent.
 
     Each table is written to the folder of its name under ``location``, by default the schema's own. A session without a
-    metastore therefore finds the tables of an earlier one when it opens the same location.
+    metastore therefore finds the tables of an earlier one when it opens the same location, though not their table
+    comments or buckets.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -78,10 +85,19 @@ class Warehouse:
         return self.spark.catalog.getTable(self.name(table)).description
 
     def read(self, table: str) -> DataFrame:
+        """The table's rows. One that only the file system knows yet is registered first."""
         if not self.exists(table) and (self.root / table).exists():
-            self.attach(table, self._folder(table))
+            release = max((self.root / table / _PUBLISHED).child_names(), default=None)
+            folder = self.root / _RELEASES / release if release else self.root
+            self.attach(table, (folder / table).location)
         return self.spark.table(self.name(table))
 
+    def layout(self, table: str, key: str) -> Layout:
+        """The buckets by ``key`` in which the table is stored, if any."""
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": self.name(table)})
+        details = json.loads(described.collect()[0][0])
+        return Layout(key, details["num_buckets"] if details.get("bucket_columns") == [key] else None)
+
     def attach(self, table: str, location: str, schema: StructType | None = None) -> None:
         """Register existing Parquet data as a table, without copying it."""
         location = StoragePath(self.spark, location).absolute()
@@ -92,12 +108,15 @@ class Warehouse:
             (self.root / table).make_folder()
             self.attach(table, self._folder(table), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def replace(self, table: str, rows: DataFrame, doc: TableDoc | None = None) -> None:
-        """Replace a table's data, schema and comments."""
+    def replace(self, table: str, rows: DataFrame, doc: TableDoc | None = None, layout: Layout | None = None) -> None:
+        """Replace a table's data, schema and comments. With a ``layout``, it is stored in that layout's buckets."""
         doc = doc or TableDoc()
         for column, comment in doc.columns.items():
             rows = rows.withMetadata(column, {"comment": comment})
-        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
+        writer = rows.write
+        if layout and layout.buckets:
+            writer = writer.bucketBy(layout.buckets, layout.key).sortBy(layout.key)
+        writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
         self._set_comment(table, doc.comment)
 
     def replace_all(self, tables: Mapping[str, DataFrame], docs: Mapping[str, TableDoc] | None = None) -> None:
@@ -125,12 +144,13 @@ class Warehouse:
 
     def new_release(self) -> "Warehouse":
         """A staging schema on a fresh folder, for tables that readers must not see before :meth:`publish`."""
-        folder = self.root / "releases" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        folder = self.root / _RELEASES / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
         return Warehouse(self.spark, self.schema + _STAGING_SUFFIX, folder.location)
 
     def publish(self, release: "Warehouse", table: str) -> None:
         """Point a table at a release's files. No data is copied, and queries on the previous files run on."""
         location, schema = release._folder(table), release.read(table).schema
+        (self.root / table / _PUBLISHED / release.root.name).touch()
         target = {"table": self.name(table)}
         if self.exists(table) and self.read(table).schema == schema:
             self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", {**target, "path": location})
