@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.rows import item, order, review
-from tests.support import assert_same_rows, by_key, frame, input_frame, write_inputs
+from tests.support import assert_same_rows, bag, by_key, frame, input_frame, write_inputs
 from waybill.learning import categories, complaints, delivery, demand, effects, queries, segments
 from waybill.model.marketplace import Marketplace
 from waybill.settings import DEMAND_HISTORY, TRAINING_CUTOFF
@@ -143,6 +143,15 @@ def test_the_forecast_follows_growth_and_ignores_the_future(spark):
     assert_same_rows(*[rows.drop("actual_items").collect() for rows in (without_future, forecast)])
 
 
+@pytest.mark.parametrize("weeks_before_the_end", [0, 3])
+def test_one_huge_order_does_not_move_the_forecast(spark, weeks_before_the_end):
+    steady = [("lamp", DEMAND_HISTORY.start + timedelta(weeks=week)) for week in range(78)] * 30
+    huge_order = [("rug", DEMAND_HISTORY.end - timedelta(weeks=weeks_before_the_end))] * 2000
+    products = frame(spark, "product_id string, category string", [("lamp", "lamps"), ("rug", "rugs")])
+    forecast = demand.forecast(frame(spark, "product_id string, purchase_date date", steady + huge_order), products)
+    assert bag(forecast.select("category", F.round("forecast_items", 6))) == {("lamps", 30): 8, ("rugs", 0): 8}
+
+
 def test_categories_of_new_products_are_predicted_without_being_seen(spark, folders):
     market = Marketplace(spark, folders["sample"])
     proposals = categories.propose_categories(market.sales, market.products).toPandas()
@@ -191,3 +200,10 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     reasons = {name: row.main_reason for name, row in scores.items() if row.is_anomaly}
     assert reasons == {name: name for name, *_ in planted}
     assert (len(scores), scores[None].anomaly_score) == (205, 0)
+
+
+def test_a_bulk_order_does_not_make_its_own_price_the_norm(spark, tmp_path):
+    ordinary = [item(f"o{number}", price="20.00") for number in range(10)]
+    bulk = [item("bulk", str(number), price="200.00") for number in range(100)]
+    scores = queries.item_anomaly_scores(spark, write_inputs(tmp_path, raw_order_items=ordinary + bulk))
+    assert bag(scores.where("is_anomaly").select("order_id")) == {("bulk",): 100}

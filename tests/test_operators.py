@@ -132,7 +132,7 @@ def test_runs_are_the_same_whether_or_not_a_key_is_sliced(spark, max_window_rows
         runs = [(value, len(list(run))) for value, run in groupby(values)]
         starts = [step // 50 for step in accumulate((size for _, size in runs[:-1]), initial=0)] + [None]
         expected += [(key, number + 1, *run, starts[number], starts[number + 1]) for number, run in enumerate(runs)]
-    table = frame(spark, "key string, time int, step int, value string", rows)
+    table = frame(spark, "key string, time int, step int, value string", rows + rows[::3])
     assert bag(collapse_runs(table, "key", ["time", "step"], "value", max_window_rows, slices=9)) == bag(expected)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame
 from waybill.functions.periods import Period
-from waybill.reports import cube, customers, delivery, products, revenue, suppliers
+from waybill.reports import cube, customers, delivery, products, revenue, stock, suppliers
 
 ITEM_FACTS = (
     "order_id string, seller_id string, product_id string, purchase_date date, price_brl decimal(12,2), "
-    "price_eur decimal(12,2), handover_on_time int"
+    "price_eur decimal(12,2), handover_on_time int, lead_time_days int, is_canceled int"
 )
 ORDER_FACTS = (
     "order_id string, customer_id string, purchase_date date, estimated_delivery_date date, delivered_date date, "
@@ -130,3 +130,37 @@ def test_growth_is_null_from_a_base_of_zero(spark):
         {"purchase_date": date(2018, 1, 1), "price_brl": 250},
     ]
     assert tuple(revenue.growth(items(spark, sales)).first()) == (100, 250, 0, 1, 150, None, None)
+
+
+def test_the_bridge_changes_units_then_price_then_rate(spark):
+    sales = [("kept", 2017, 30, 10), *[("kept", 2018, 36, 9)] * 2, ("old", 2017, 3, 1), (None, 2018, 8, 2)]
+    columns = ("product_id", "purchase_date", "price_brl", "price_eur")
+    facts = items(spark, [dict(zip(columns, (product, date(year, 5, 1), *prices))) for product, year, *prices in sales])
+    steps = revenue.bridge(facts, frame(spark, "product_id string, category string", []))
+    assert bag(steps) == bag([("unknown", 11, -1, 2, 10, 4, -6, 20)])
+
+
+def test_open_orders_count_for_the_days_they_have_waited(spark):
+    facts = [
+        *[{"delivered_date": march(1 + days), "lead_time_days": days} for days in (2, 6, 20)],
+        {"purchase_date": march(6)},
+        {"purchase_date": march(11)},
+        {"is_canceled": 1},
+        {"is_delivered": 1},
+    ]
+    curve = delivery.survival(orders(spark, facts), as_of=march(11))
+    assert bag(curve.select("days", "at_risk", "still_open", F.round("delivered_share", 9))) == bag(
+        [(2, 4, 0, 0.25), (4, 3, 1, 0.25), (6, 2, 0, 0.625), (9, 1, 1, 0.625)]
+    )
+
+
+def test_only_uneven_demand_needs_safety_stock_when_lead_times_are_steady(spark):
+    days = {"even": [1, 2, 3, 4], "lumpy": [1, 1, 3, 3]}
+    sales = [
+        {"product_id": name, "purchase_date": march(day), "lead_time_days": 9} for name in days for day in days[name]
+    ]
+    facts = items(spark, [*sales, {"product_id": "even", "is_canceled": 1}])
+    points = stock.reorder_points(facts, Period(march(1), march(4)), service_level=0.975)
+    assert bag(points.select("product_id", F.round("safety_stock", 2), "reorder_point")) == bag(
+        [("even", 0, 9), ("lumpy", 5.88, 15)]
+    )

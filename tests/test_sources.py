@@ -1,3 +1,4 @@
+import csv
 import random
 import threading
 from datetime import date
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_marketplace
-from tests.support import bag, frame, input_frame
+from tests.support import bag, final_plan, frame, input_frame
 from waybill.operators.dedupe import latest_row
-from waybill.session import run_concurrently
-from waybill.sources import rate_feed
+from waybill.session import run_concurrently, session_settings
+from waybill.sources import exports, rate_feed
 from waybill.sources.exports import PROVENANCE_COLUMNS, read_export, write_export
 from waybill.sources.keyed_table import KeyedTable
 from waybill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
@@ -20,12 +21,29 @@ from waybill.sources.warehouse import TableDoc, Warehouse
 STOCK = "product string, units int"
 
 
-def test_csv_keeps_every_value_as_it_is(spark, tmp_path):
-    # Made-up text from the characters that CSV readers tend to alter.
-    pieces = ['"', '"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "é", "📦", "#", "NULL", "left"]
+def awkward_rows(line_breaks=("\n", "\r\n", "\r")):
+    """Made-up text from the characters that CSV readers tend to alter."""
+    pieces = ['"', '"', ",", *line_breaks, "\\", " ", "\t", "é", "📦", "#", "NULL", "left"]
     generator = random.Random(3)
     rows = [tuple("".join(generator.choices(pieces, k=generator.randrange(5))) for _ in "ab") for _ in range(2000)]
-    rows += [("left", "right"), (None, None), ("x" * 100_000, "y")]
+    return [*rows, ("left", "right"), (None, None), ("x" * 100_000, "y")]
+
+
+def write_file(path, rows, record_end="\n"):
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=record_end).writerows([("left", "right"), *rows])
+
+
+@pytest.fixture
+def tiny_blocks(spark, monkeypatch):
+    """Makes a file of a few kilobytes count as large, and has Spark cut it into many blocks."""
+    monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        yield
+
+
+def test_csv_keeps_every_value_as_it_is(spark, tmp_path):
+    rows = awkward_rows()
     write_export(frame(spark, "left string, right string", rows).repartition(3), str(tmp_path / "export"))
     loaded = read_export(spark, str(tmp_path / "export"))
     assert bag(loaded.drop(*PROVENANCE_COLUMNS)) == bag((left or None, right or None) for left, right in rows)
@@ -48,6 +66,37 @@ def test_files_with_different_headers_fail_the_read(spark, tmp_path):
         read_export(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_large_files_are_split_without_breaking_a_record(spark, tmp_path, tiny_blocks, record_end):
+    spans_many_blocks = ('looks, like\n\n"a", record\r\n' * 500, "two\nfields")
+    files = {"a+b.csv": [*awkward_rows(), spans_many_blocks], "c.csv": awkward_rows()[:500], "small.csv": [("a", "b")]}
+    for name, rows in files.items():
+        write_file(tmp_path / name, rows, record_end)
+    assert bag(read_export(spark, str(tmp_path)).drop("_ingested_at")) == bag(
+        (left or None, right or None, name) for name, rows in files.items() for left, right in rows
+    )
+
+
+def test_a_large_file_without_broken_records_is_split_without_a_shuffle(spark, tmp_path, tiny_blocks):
+    rows = awkward_rows(line_breaks=())
+    write_file(tmp_path / "large.csv", rows)
+    loaded = read_export(spark, str(tmp_path)).drop(*PROVENANCE_COLUMNS)
+    assert bag(loaded) == bag((left or None, right or None) for left, right in rows)
+    assert "Exchange" not in final_plan(loaded) and loaded.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [('left,right\n5" disk,a\nb,c\n3" disk,d\n', "stray quote in"), ('right,left\n"a\nb",c\n', "another header")],
+)
+def test_a_malformed_large_file_fails_the_read(spark, tmp_path, tiny_blocks, text, error):
+    # The second file is broken on purpose.
+    write_file(tmp_path / "good.csv", [("a", "b")] * 5000)
+    (tmp_path / "malformed.csv").write_text(text + "a,b\n" * 500)
+    with pytest.raises(Exception, match=error):
+        read_export(spark, str(tmp_path)).collect()
+
+
 def test_each_response_is_judged_by_its_own_header_and_days(spark, caplog):
     responses = input_frame(spark, "rate_feed_files", odd_marketplace.RESPONSES)
     assert rate_feed.log_rejections(responses) == 4

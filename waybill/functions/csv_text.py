@@ -6,9 +6,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions import ColumnOrName
+from waybill.functions import ColumnOrName, as_column
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = _OPENED + '"'
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -22,6 +23,11 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.transform(fields, _unquote)
 
 
+def ends_in_quoted_field(line: ColumnOrName) -> Column:
+    """Whether a line is the well-formed start of a record whose last field goes on in the next line."""
+    return as_column(line).rlike(rf'\A(?:(?:{_QUOTED}|[^",]*+),)*+{_OPENED}\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

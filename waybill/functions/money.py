@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions import ColumnOrName
+from waybill.functions import ColumnOrName, as_column
 
 AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(22,2)"
@@ -14,6 +14,13 @@ def to_euro(amount: ColumnOrName, rate_per_eur: ColumnOrName) -> Column:
     return F.try_divide(amount, rate_per_eur).try_cast(AMOUNT)
 
 
+def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``amount * part / whole`` of non-negative numbers, exactly rounded half up to cents; null if the whole is 0."""
+    whole = F.nullifzero(whole)
+    cents = F.call_function("div", as_column(amount) * as_column(part) * 200 + whole, whole * 2)
+    return (cents.cast("decimal(20,0)") / 100).cast(TOTAL)
+
+
 def total(amount: ColumnOrName) -> Column:
     """The exact sum of the amounts; null when there are none."""
     return F.sum(amount).cast(TOTAL)

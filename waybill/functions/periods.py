@@ -20,6 +20,11 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before it starts on {self.start}")
 
+    @property
+    def days(self) -> int:
+        """The number of days in the period."""
+        return (self.end - self.start).days + 1
+
     @property
     def months(self) -> int:
         """The number of calendar months that the period touches."""

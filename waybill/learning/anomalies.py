@@ -99,8 +99,12 @@ def _days(start: str, end: str) -> Column:
 
 
 def _norms(measured: DataFrame) -> DataFrame:
-    """Size, median and spread per measure and peer group. A null peer stands for the whole market."""
-    values = measured.select(
+    """Size, median and spread per measure and peer group. A null peer stands for the whole market.
+
+    Equal units of an order count once. Otherwise a bulk order at a wrong price would make that price the norm.
+    """
+    units = measured.drop("order_item_id").distinct()
+    values = units.select(
         as_rows({"measure": name, "peer": F.col(peer), "value": F.col(name)} for name, peer in PEERS.items())
     )
     histograms = (

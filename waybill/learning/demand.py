@@ -1,12 +1,14 @@
 """Forecasting weekly item demand per category.
 
 A category's own weekly counts are noisy, while the market's total is steady. So the total gets a trend line, and each
-category gets its recent share of that line.
+category gets its recent share of that line. Neither learns from the spike of a promotion or of one huge order.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.periods import Period, week_of
@@ -21,11 +23,15 @@ SHARE_HALF_LIFE = 26
 # Each week ahead continues this fraction of the growth of the week before.
 TREND_DAMPING = 0.9
 
+# A week is a spike if it exceeds the median of the weeks around it by this factor, and by this many items besides.
+SPIKE_WINDOW_WEEKS = 9
+SPIKE_FACTOR = 2
+SPIKE_MIN_ITEMS = 20
+
 
 def forecast(item_facts: DataFrame, products: DataFrame, history: Period = DEMAND_HISTORY, weeks: int = 8) -> DataFrame:
     """The forecast and the actual demand of the weeks after ``history``, for every category sold within it."""
-    days = (history.end - history.start).days + 1
-    if history.start.weekday() != 0 or days % 7 or days < 14:
+    if history.start.weekday() != 0 or history.days % 7 or history.days < 14:
         raise ValueError("the history must run from a Monday to a Sunday and cover at least two weeks")
     last_week = history.end - timedelta(days=6)
     sold = item_facts.where(Period(history.start, history.end + timedelta(weeks=weeks)).contains("purchase_date"))
@@ -33,37 +39,40 @@ def forecast(item_facts: DataFrame, products: DataFrame, history: Period = DEMAN
     weekly = with_category(sold, products).groupBy("category", ahead).agg(F.count("*").alias("items"))
     demand = materialize(weekly, "weekly-demand")
 
-    past, volume = demand.where("ahead <= 0"), F.sum(F.col("items") * _recency(SHARE_HALF_LIFE)).alias("volume")
-    market = past.select(F.struct(volume, *_trend_line(days // 7))).scalar()
-    damped_weeks = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, "ahead")) / (1 - TREND_DAMPING)
-    market_items = F.greatest(F.col("market.level") + F.col("market.slope") * damped_weeks, F.lit(0.0))
+    past = demand.where("ahead <= 0")
+    market, spikes = _market_weeks(past, history.days // 7)
     return (
-        past.groupBy("category")
-        .agg(volume)
-        .withColumns({"market": market, "ahead": F.explode(F.sequence(F.lit(1), F.lit(weeks)))})
+        _category_shares(past, spikes)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .join(demand, ["category", "ahead"], "left")
         .select(
             "category",
             F.date_add(F.lit(last_week), F.col("ahead") * 7).alias("week_start"),
             F.zeroifnull("items").alias("actual_items"),
-            (market_items * F.col("volume") / F.col("market.volume")).alias("forecast_items"),
+            (F.col("share") * F.element_at(F.lit(_extrapolate(market, weeks)), F.col("ahead"))).alias("forecast_items"),
         )
     )
 
 
-def _recency(half_life: int) -> Column:
-    return F.pow(2.0, F.col("ahead") / half_life)
+def _market_weeks(past: DataFrame, history_weeks: int) -> tuple[pd.Series, list[int]]:
+    """The market's items in each week of the history, with spikes levelled, and the weeks that were spikes."""
+    totals = dict(past.groupBy("ahead").sum("items").collect())
+    observed = pd.Series({ahead: totals.get(ahead, 0) for ahead in range(1 - history_weeks, 1)}, dtype=float)
+    usual = observed.rolling(SPIKE_WINDOW_WEEKS, center=True, min_periods=1).median()
+    is_spike = observed > SPIKE_FACTOR * usual + SPIKE_MIN_ITEMS
+    return observed.mask(is_spike, usual), observed.index[is_spike].tolist()
+
 
+def _category_shares(past: DataFrame, spikes: list[int]) -> DataFrame:
+    weight = F.when(F.col("ahead").isin(spikes), 0).otherwise(F.pow(2.0, F.col("ahead") / SHARE_HALF_LIFE))
+    volume = F.sum(F.col("items") * weight)
+    volumes = past.groupBy("category").agg(volume.alias("volume"))
+    return volumes.select("category", F.zeroifnull(F.try_divide("volume", past.select(volume).scalar())).alias("share"))
 
-def _trend_line(history_weeks: int) -> tuple[Column, Column]:
-    """Aggregates: the last week's level and the slope of a recency-weighted least-squares line through the demand.
 
-    Both are weighted sums of the demand, so weeks without sales count as zero without having rows.
-    """
-    weights = {ahead: 2 ** (ahead / TREND_HALF_LIFE) for ahead in range(1 - history_weeks, 1)}
-    total = sum(weights.values())
-    centre = sum(ahead * weight for ahead, weight in weights.items()) / total
-    spread = sum((ahead - centre) ** 2 * weight for ahead, weight in weights.items())
-    weighted = F.col("items") * _recency(TREND_HALF_LIFE)
-    slope = F.sum(weighted * (F.col("ahead") - centre)) / spread
-    return (F.sum(weighted) / total - slope * centre).alias("level"), slope.alias("slope")
+def _extrapolate(market: pd.Series, weeks: int) -> list[float]:
+    """Continue a recency-weighted least-squares line through the market's weeks, at a fading slope."""
+    ahead = market.index.to_numpy()
+    slope, level = np.polyfit(ahead, market.to_numpy(), 1, w=np.sqrt(2 ** (ahead / TREND_HALF_LIFE)))
+    damped_weeks = np.cumsum(TREND_DAMPING ** np.arange(1, weeks + 1))
+    return np.maximum(level + slope * damped_weeks, 0).tolist()

@@ -1,9 +1,12 @@
 """The order system's change feed. Every change carries the whole order, and the one committed last decides."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model.fields import ORDER_FIELDS, typed
+from waybill.model.fields import ORDER_COLUMNS, ORDER_FIELDS, typed
+from waybill.operators.dedupe import latest_per_key
 from waybill.operators.runs import collapse_runs
 
 # The order in which an order's changes happened. The order in which they arrived never matters.
@@ -18,10 +21,23 @@ def typed_changes(changes: DataFrame) -> DataFrame:
     return changes.select(*typed(ORDER_FIELDS), "change_id", "commit_ts", "arrived_ts", is_deleted)
 
 
+def deciding_changes(changes: DataFrame, before: date | None = None) -> DataFrame:
+    """Each order's last change, deletes included: of all, or of those committed before a day."""
+    committed = changes.where(F.col("commit_ts").cast("date") < before) if before else changes
+    return latest_per_key(typed_changes(committed).drop("arrived_ts"), ["order_id"], COMMIT_ORDER)
+
+
+def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Silver orders as they stand after all the changes. Any change beats the exported row."""
+    deciding = deciding_changes(changes)
+    untouched = orders.join(deciding, "order_id", "left_anti")
+    return untouched.unionByName(deciding.where("NOT is_deleted").select(*ORDER_COLUMNS))
+
+
 def status_versions(changes: DataFrame) -> DataFrame:
     """Each order's statuses in turn, with the period in which each held. Changes that keep the status extend it."""
     status = F.when(F.col("is_deleted"), DELETED_STATUS).otherwise(F.col("order_status")).alias("order_status")
-    events = typed_changes(changes).select("order_id", *COMMIT_ORDER, status).distinct()
+    events = typed_changes(changes).select("order_id", *COMMIT_ORDER, status)
     return collapse_runs(events, "order_id", COMMIT_ORDER, "order_status").select(
         "order_id",
         F.col("run").cast("int").alias("version"),

@@ -1,5 +1,7 @@
 """The model's tables and business rules as queries over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from waybill.model import changes, facts, fields, kpis, rates, silver
 from waybill.model.marketplace import Marketplace
 from waybill.operators import timeseries
 from waybill.operators.dedupe import first_per_key
-from waybill.settings import ANALYSIS_PERIOD
+from waybill.settings import ANALYSIS_PERIOD, EXPORT_DAY
 from waybill.sources.inputs import read_input
 
 
@@ -98,6 +100,12 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_versions(read_input(spark, data_dir, "order_changes"))
 
 
+def orders_as_of(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+    """The change feed's orders as they stood when a day began, each with the change that made it so."""
+    deciding = changes.deciding_changes(read_input(spark, data_dir, "order_changes"), before=day)
+    return deciding.where("NOT is_deleted").drop("is_deleted")
+
+
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw item row typed, repeats included. Numbers that are invalid or too large are null."""
     return silver.typed_items(read_input(spark, data_dir, "raw_order_items"))

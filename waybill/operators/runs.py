@@ -22,21 +22,27 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per stretch of a key's rows over which ``value`` stays the same, nulls being equal.
 
-    ``order`` must have no ties within a key. The result has the key, the ``run`` number from 1, the value, the number
-    of ``run_rows``, and the leading order column at the ``run_start`` and at the key's ``next_start``.
+    Repeated rows count once, and ``order`` must have no other ties within a key. The result has the key, the ``run``
+    number from 1, the value, the number of ``run_rows``, and the leading order column at the ``run_start`` and at the
+    key's ``next_start``.
 
     Most keys fit one window. A key with more than ``max_window_rows`` rows is cut into ordered slices that are
     collapsed in parallel and then stitched together.
     """
     long_keys = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_window_rows).select(key)
-    if long_keys.isEmpty():
-        return _runs_within(rows, [key], order, value)
     long_keys = materialize(long_keys, "long-keys")
-    short = _runs_within(join_on_equal(rows, long_keys, [key], "left_anti"), [key], order, value)
-    sliced = ordered_slices(join_on_equal(rows, long_keys, [key], "left_semi"), [key, *order], slices)
+    if long_keys.isEmpty():
+        return _runs_of_short_keys(rows, key, order, value)
+    short = _runs_of_short_keys(join_on_equal(rows, long_keys, [key], "left_anti"), key, order, value)
+    sliced = ordered_slices(join_on_equal(rows, long_keys, [key], "left_semi").distinct(), [key, *order], slices)
     return short.unionByName(_stitch(_runs_within(sliced, [key, SLICE], order, value), key, value))
 
 
+def _runs_of_short_keys(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """One shuffle by key serves both the removal of repeats and the windows."""
+    return _runs_within(rows.repartition(key).distinct(), [key], order, value)
+
+
 def _runs_within(rows: DataFrame, partition: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     along = Window.partitionBy(*partition).orderBy(*order)
     starts_run = ~_same_as_previous(value, value, along)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.flags import seconds_between
-from waybill.model.changes import COMMIT_ORDER, typed_changes
-from waybill.operators.dedupe import latest_per_key
+from waybill.model.changes import deciding_changes
 from waybill.operators.quantiles import quantile, with_cumulative_counts
 
 
@@ -37,7 +36,6 @@ def export_drift(orders: DataFrame, changes: DataFrame, export_day: date) -> Dat
     Orders that the feed doesn't mention before that day can't be judged.
     """
     compared = [column for column in orders.columns if column != "order_id"]
-    committed = typed_changes(changes).where(F.col("commit_ts").cast("date") < export_day)
     exported = orders.select("order_id", F.struct(*compared).alias("exported"))
     is_deleted, is_exported = F.col("is_deleted"), F.isnotnull("exported")
     differing = F.concat_ws(",", *[F.when(~F.equal_null(name, f"exported.{name}"), name) for name in compared])
@@ -47,7 +45,7 @@ def export_drift(orders: DataFrame, changes: DataFrame, export_day: date) -> Dat
         .when(differing != "", "different")
     )
     return (
-        latest_per_key(committed, ["order_id"], COMMIT_ORDER)
+        deciding_changes(changes, before=export_day)
         .join(exported, "order_id", "left")
         .select(
             "order_id",

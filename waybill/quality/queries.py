@@ -7,11 +7,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.model import facts, fields, kpis
+from waybill.model import facts, fields, kpis, silver
+from waybill.model.changes import with_changes
 from waybill.model.marketplace import Marketplace
-from waybill.model.rates import select_rates
+from waybill.model.rates import select_rates, with_euro_amounts
 from waybill.operators.stacking import union_all
-from waybill.quality import change_feed, checks, history, profiling, reconciliation
+from waybill.quality import change_feed, checks, drift, history, profiling, reconciliation
 from waybill.quality.checks import CONSISTENCY, VALIDITY, Check, Condition, Suite, run_suites
 from waybill.quality.standard import marketplace_suites, quarantine
 from waybill.settings import EXPORT_DAY, RATE_PERIOD, SALES_CURRENCY
@@ -156,6 +157,10 @@ def dq_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 totals that the gate reconciles, worked out from the inputs without storing any layer."""
     market = Marketplace(spark, data_dir)
+    # Only the weekly table's rows are counted. A dated item shares its order's row, and a repeated one adds none.
+    undated_orders = market.deliveries.where(F.isnull("purchase_date"))
+    undated_items = facts.with_order(silver.typed_items(market.read("raw_order_items")), undated_orders)
+    weeks = kpis.weekly_kpis(market.outcomes, with_euro_amounts(undated_items, market.daily_rates))
     return reconciliation.control_totals(
         {
             "bronze_orders": market.read("raw_orders"),
@@ -164,7 +169,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             "bronze_fx_rates": select_rates(market.read("rate_snapshot"), RATE_PERIOD, [SALES_CURRENCY]),
             "gold_fact_orders": market.deliveries,
             "gold_fact_order_items": market.euro_sales,
-            "gold_weekly_kpis": kpis.weekly_kpis(market.outcomes, market.euro_sales),
+            "gold_weekly_kpis": weeks,
             history.HISTORY_TABLE: run_suites(marketplace_suites(market)),
         }
     )
@@ -190,6 +195,30 @@ def export_feed_drift(spark: SparkSession, data_dir: str, export_day: date = EXP
     return change_feed.export_drift(market.orders, market.read("order_changes"), export_day)
 
 
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the weekly table that move once the change feed is applied to the exported orders."""
+    market = Marketplace(spark, data_dir)
+
+    def weekly_table(orders: DataFrame) -> DataFrame:
+        deliveries = facts.with_delivery(orders)
+        items = with_euro_amounts(market.lines_of(deliveries), market.daily_rates)
+        return kpis.weekly_kpis(facts.with_complaints(deliveries, market.reviews), items)
+
+    current_orders = with_changes(market.orders, market.read("order_changes"))
+    return drift.restatements(weekly_table(market.orders), weekly_table(current_orders), ["week_start"])
+
+
+def order_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders beside what is usual for its weekday, to expose days that an export lost or doubled."""
+    return drift.daily_volumes(Marketplace(spark, data_dir).deliveries)
+
+
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much prices, freight and processing times shifted from each month to the next."""
+    measures = ["price_brl", "freight_brl", "seller_processing_days"]
+    return drift.monthly_shifts(Marketplace(spark, data_dir).sales, measures)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item row and every cent between the raw export and the gold fact, per supplier."""
     market = Marketplace(spark, data_dir)

@@ -1,5 +1,7 @@
 """Where deliveries run late, why, and how many are still open."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +114,30 @@ def backlog(order_facts: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFra
     )
 
 
+def survival(order_facts: DataFrame, as_of: date) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of each month's orders that arrive within so many ``days``.
+
+    The mean lead time of a recent month flatters it, as its slow orders haven't arrived yet. Here an order that is open
+    when the ``as_of`` day starts counts for the days it has waited. Canceled orders and those with an unusable delivery
+    time are left out. There is a row for each day count at which an order arrived or was last seen.
+    """
+    is_underway = F.isnull("delivered_date") & ~F.col("is_delivered").eqNullSafe(1)
+    is_usable = (is_underway | F.isnotnull("lead_time_days")) & ~F.col("is_canceled").eqNullSafe(1)
+    days_observed = F.date_diff(F.lit(as_of), "purchase_date") - 1
+    has_arrived = (F.col("lead_time_days") <= days_observed).eqNullSafe(True)
+    counts = (
+        order_facts.where(is_usable & (days_observed >= 0))
+        .groupBy(purchase_month(), F.least("lead_time_days", days_observed).alias("days"))
+        .agg(F.count_if(has_arrived).alias("delivered"), F.count_if(~has_arrived).alias("still_open"))
+    )
+    month = Window.partitionBy("month")
+    at_risk = F.sum(F.col("delivered") + F.col("still_open")).over(month.orderBy(F.desc("days")))
+    hazard = F.col("delivered") / F.col("at_risk")
+    share = F.when(hazard == 1, 1.0).otherwise(1 - F.exp(F.sum(F.log1p(-hazard)).over(month.orderBy("days"))))
+    curves = counts.select("month", "days", at_risk.alias("at_risk"), "delivered", "still_open")
+    return curves.withColumn("delivered_share", share)
+
+
 def control_chart(order_facts: DataFrame, customers: DataFrame, baseline_weeks: int = 8, sigmas: int = 3) -> DataFrame:
     """A p-chart of weekly on-time delivery per customer state, against that state's preceding weeks."""
     weeks = (

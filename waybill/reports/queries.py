@@ -1,12 +1,15 @@
 """The reports as queries over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import dimensions
 from waybill.model.changes import status_versions
 from waybill.model.marketplace import Marketplace
 from waybill.model.rates import latest_offers, with_euro_amounts
-from waybill.reports import cube, customers, delivery, estimates, lifecycle, products, revenue, suppliers
+from waybill.reports import cube, customers, delivery, estimates, lifecycle, products, revenue, stock, suppliers
+from waybill.settings import EXPORT_DAY
 from waybill.sources.inputs import read_input
 from waybill.sources.rate_feed import parse_responses
 
@@ -21,6 +24,12 @@ def growth_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.growth(Marketplace(spark, data_dir).euro_sales)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's year-on-year change in EUR revenue, split into assortment, volume, price and exchange rate."""
+    market = Marketplace(spark, data_dir)
+    return revenue.bridge(market.euro_sales, market.products)
+
+
 def period_average_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean published rate of each currency in the two compared periods."""
     return revenue.average_rates(read_input(spark, data_dir, "rate_snapshot"))
@@ -73,6 +82,11 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.backlog(Marketplace(spark, data_dir).valued_orders)
 
 
+def delivery_survival(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+    """The share of each month's orders delivered within so many days, allowing for those still on their way."""
+    return delivery.survival(Marketplace(spark, data_dir).deliveries, as_of)
+
+
 def otd_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which on-time delivery to a state left its normal range."""
     market = Marketplace(spark, data_dir)
@@ -132,6 +146,11 @@ def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.stock_classes(Marketplace(spark, data_dir).euro_sales)
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's reorder point and safety stock for a 95 percent service level, and the capital that it ties up."""
+    return stock.reorder_points(Marketplace(spark, data_dir).euro_sales)
+
+
 def daily_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily price level, with every product's last price carried through days without sales."""
     market = Marketplace(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import money
 from waybill.functions.periods import Period
+from waybill.model.dimensions import with_category
 from waybill.model.kpis import delivery_measures, purchase_month, purchase_week, sales_measures
 from waybill.model.rates import RATE_KEY, daily_sales_rates, fill_rates, select_rates, with_rate
 from waybill.settings import ANALYSIS_PERIOD, BASE_PERIOD, CURRENT_PERIOD, RATE_PERIOD, SALES_CURRENCY
@@ -34,6 +35,36 @@ def growth(item_facts: DataFrame, base: Period = BASE_PERIOD, current: Period =
     return totals.withColumns({"growth_brl_pct": in_brl, "growth_eur_pct": in_eur, "gap_points": in_brl - in_eur})
 
 
+def bridge(
+    item_facts: DataFrame, products: DataFrame, base: Period = BASE_PERIOD, current: Period = CURRENT_PERIOD
+) -> DataFrame:
+    """Each category's way from base to current EUR revenue in five steps, which add up to the cent.
+
+    A product sold in only one period is discontinued or introduced. For the others the units, the BRL price and the
+    exchange rate are brought from their base to their current values, one after the other.
+    """
+    sums = []
+    for name, period in {"base": base, "current": current}.items():
+        sums.append(F.count_if(period.contains("purchase_date")).alias(f"{name}_units"))
+        sums += [_total_within(period, f"price_{unit}").alias(f"{name}_{unit}") for unit in ("brl", "eur")]
+    compared = item_facts.where(base.contains("purchase_date") | current.contains("purchase_date"))
+    sales = compared.where("price_brl > 0 AND price_eur >= 0").groupBy("product_id").agg(*sums)
+    base_eur, current_eur = F.col("base_eur"), F.col("current_eur")
+    at_base_prices = money.prorate(base_eur, F.nullifzero("current_units"), "base_units")
+    at_base_rates = money.prorate(base_eur, "current_brl", "base_brl")
+    steps = {
+        "base_eur": base_eur,
+        "discontinued_eur": F.when(current_eur.isNull(), -base_eur),
+        "introduced_eur": F.when(base_eur.isNull(), current_eur),
+        "volume_effect_eur": at_base_prices - base_eur,
+        "price_effect_eur": at_base_rates - at_base_prices,
+        "rate_effect_eur": current_eur - at_base_rates,
+        "current_eur": current_eur,
+    }
+    totals = [money.total_or_zero(step).alias(name) for name, step in steps.items()]
+    return with_category(sales, products).groupBy("category").agg(*totals)
+
+
 def average_rates(rates: DataFrame, periods: Sequence[Period] = (BASE_PERIOD, CURRENT_PERIOD)) -> DataFrame:
     """Each currency's mean rate per period. Only published days count: filled ones would give Fridays triple weight."""
     starts = F.array_compact(F.array(*[F.when(period.contains("rate_date"), period.start) for period in periods]))

@@ -1,0 +1,5 @@
+SELECT product_id, i.purchase_date, price_eur, lead_time_days
+FROM fact_order_items i
+JOIN fact_orders o USING (order_id)
+WHERE product_id IS NOT NULL AND is_canceled IS DISTINCT FROM 1
+  AND i.purchase_date BETWEEN DATE '2018-01-01' AND DATE '2018-08-31'

@@ -4,12 +4,14 @@ from collections.abc import Iterable, Mapping
 from types import MappingProxyType
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import EXPORT_COLUMNS
+from waybill.sources.large_csv import has_odd_quotes, join_broken_records
 
 CSV_DIALECT = {
     "header": True,
@@ -22,6 +24,9 @@ CSV_DIALECT = {
 
 PROVENANCE_COLUMNS = ("_source_file", "_ingested_at")
 
+# Up to this size, a file is read whole by one task.
+MAX_UNSPLIT_BYTES = 512 * 2**20
+
 
 class Export(NamedTuple):
     """A manifest entry: a file or a folder of files, the table it is loaded into, and extra CSV reader options."""
@@ -51,11 +56,15 @@ def require_files(spark: SparkSession, raw_dir: str, manifest: Iterable[Export])
 def read_export(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
     """Every record as text, under the header's names and with its provenance. Only empty text becomes null.
 
-    A file whose fields may hold line breaks can't be split, so a large export should arrive as many files. For one
-    known to be free of them, pass ``multiLine=False`` and Spark splits it. If records end in CRLF, pass that as
-    ``lineSep``; otherwise a CRLF inside one of their fields is read as LF.
+    Large files are split over many tasks, at the price of a first pass that looks for line breaks inside fields. With
+    reader ``options`` that is left to the caller: ``multiLine=False`` promises that there are none, and saves the pass.
+    If the records of a small file end in CRLF, pass that as ``lineSep``, or a CRLF inside a field is read as LF.
     """
-    return with_provenance(spark.read.options(**CSV_DIALECT, multiLine=True).options(**options).csv(location))
+    records = spark.read.options(**CSV_DIALECT, multiLine=True).options(**options).csv(location)
+    if options or StoragePath(spark, location).size() <= MAX_UNSPLIT_BYTES:
+        return with_provenance(records)
+    is_large = F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES
+    return with_provenance(records.where(~is_large)).union(_read_split(spark, location, records.schema, is_large))
 
 
 def write_export(rows: DataFrame, location: str) -> None:
@@ -63,8 +72,19 @@ def write_export(rows: DataFrame, location: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(location)
 
 
-def with_provenance(rows: DataFrame) -> DataFrame:
+def with_provenance(rows: DataFrame, file_name: str = "_metadata.file_name") -> DataFrame:
     """Stamp the rows of a file scan with the name of their file and the time of the load."""
     # Spark reports the name URI-encoded but leaves "+" as it is, which the decoder would take for a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     return rows.withColumns({"_source_file": name, "_ingested_at": F.current_timestamp()})
+
+
+def _read_split(spark: SparkSession, location: str, schema: StructType, wanted_files: Column) -> DataFrame:
+    if spark.read.text(location).where(wanted_files & has_odd_quotes("value")).isEmpty():
+        return with_provenance(spark.read.schema(schema).options(**CSV_DIALECT).csv(location).where(wanted_files))
+    records = join_broken_records(spark.read.text(location, lineSep="\n").where(wanted_files))
+    fields = F.from_csv("record", schema.toDDL(), {"escape": CSV_DIALECT["escape"]})
+    is_expected_header = fields.eqNullSafe(F.struct(*[F.lit(name).alias(name) for name in schema.names]))
+    other_header = F.raise_error(F.concat("file_name", F.lit(" has another header than the export's other files")))
+    rows = records.where(F.when(~F.col("is_header"), True).when(is_expected_header, False).otherwise(other_header))
+    return with_provenance(rows.withColumn("fields", fields), "file_name").select("fields.*", *PROVENANCE_COLUMNS)

@@ -27,6 +27,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._file_system().getContentSummary(self._path()).getLength()
+
     def child_names(self) -> list[str]:
         """The names of a folder's entries; none if the folder is absent."""
         if not self.exists():
