@@ -9,6 +9,7 @@ import pytest
 from tests import odd_marketplace
 from tests.support import assert_matches_sql, bag, write_inputs
 from waybill import cli
+from waybill.catalog import all_queries
 from waybill.crosscheck import duckdb_sql
 from waybill.model import kpis
 from waybill.model.rates import RATE_COLUMNS
@@ -88,6 +89,18 @@ def test_a_restart_adds_a_run_to_the_history_but_no_rates(restarted, inputs):
     assert bag(restarted.read(RATE_TABLE).select("_source", "load_no")) == {("repo CSV", 1): 7}
 
 
+@pytest.mark.parametrize(
+    "name", ["fact_orders", "lane_performance", "kpi_cube", "control_totals", "duplicate_conflicts", "order_totals"]
+)
+def test_a_query_gives_the_same_rows_on_the_stored_tables(spark, restarted, inputs, name):
+    assert_matches_sql(all_queries()[name](spark, restarted), inputs, duckdb_sql(name))
+
+
+def test_the_query_command_reads_the_stored_history(spark, restarted, tmp_path):
+    assert command("query", restarted, "dq_score", "--out", tmp_path / "scores") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "scores")).select("checks")) == {(13,): 2}
+
+
 def test_gold_is_documented_and_reports_the_analysis_weeks_in_order(restarted):
     assert all(restarted.comment(table).startswith("One row per") for table in GOLD_TABLES)
     weeks = [str(week.week_start) for week in analysis_weeks(restarted).collect()]

@@ -57,12 +57,12 @@ def test_a_refreshed_scorecard_equals_a_fresh_one_and_leaves_other_months_alone(
     market, location = Marketplace(spark, folders["odd"]), str(tmp_path / "scorecard")
     book, scorecard = OrderBook(spark, str(tmp_path / "orders")), StoredScorecard(spark, location)
     book.seed(market.orders)
-    scorecard.refresh(book, market.lines, market.reviews, market.daily_rates)
+    scorecard.refresh(book, market)
     first_files = set(tmp_path.glob("scorecard/*/*.parquet"))
     for batch in ("change_id <= 5", "change_id > 5"):
         book.merge(market.read("order_changes").where(batch))
     for _ in range(2):
-        scorecard.refresh(book, market.lines, market.reviews, market.daily_rates)
+        scorecard.refresh(book, market)
 
     market.orders = book.current()
     assert bag(scorecard.read()) == bag(kpis.supplier_scorecard(market.item_facts))

@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, data_dir, final_plan
+from tests.support import assert_matches_sql, bag, data_dir, final_plan, frame
 from waybill.catalog import all_queries
 from waybill.crosscheck import duckdb_sql
 from waybill.model import facts, queries, silver
 from waybill.model.marketplace import Marketplace
-from waybill.operators import layout
+from waybill.operators import joins, layout
 from waybill.operators.layout import Layout, choose_layout
 from waybill.plans.gold import build_gold
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.reports.queries import category_top_suppliers
 from waybill.session import session_settings
+from waybill.sources.keyed_table import KeyedTable
 
 # Makes Spark treat the sample as it would treat large tables: nothing is small enough to broadcast or to leave skewed.
 AS_IF_LARGE = {
@@ -36,6 +37,7 @@ def market(spark):
 @pytest.fixture
 def any_size_is_large(monkeypatch):
     monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_PREFILTER_BYTES", 0)
 
 
 @pytest.fixture
@@ -113,3 +115,22 @@ def test_gold_is_built_from_bucketed_silver_without_a_shuffle(market, any_size_i
     build_gold(warehouse)
     for fact in ("fact_orders", "fact_order_items"):
         assert_matches_sql(warehouse.read(f"gold_{fact}"), market.data_dir, duckdb_sql(fact))
+
+
+@pytest.mark.parametrize(("limit", "remaining"), [(3, 3), (2, 1000)])
+def test_only_a_batch_of_checked_size_is_broadcast(market, any_size_is_large, monkeypatch, limit, remaining):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    candidates = joins.prefilter(market.spark.range(1000), market.spark.range(3), ["id"])
+    assert candidates.count() == remaining
+    assert ("BroadcastExchange" in final_plan(candidates)) == (limit == 3)
+
+
+def test_prefiltered_merges_tell_apart_keys_with_the_same_hash(spark, any_size_is_large, warehouse, tmp_path):
+    # Spark's hashes skip nulls, so (1, null) and (null, 1) collide.
+    schema, keys = "shelf int, slot int, units int", ["shelf", "slot"]
+    stored = frame(spark, schema, [(1, None, 5), (None, None, 6), (2, 2, 7)])
+    batch = frame(spark, schema, [(None, 1, 8), (None, None, 9)])
+    table = KeyedTable(spark, str(tmp_path), schema, keys)
+    table.upsert(0, stored)
+    assert bag(table.matching(batch)) == bag([(None, None, 6)])
+    assert [warehouse.insert_new("stock", rows, keys).inserted for rows in (stored, batch)] == [3, 1]

@@ -1,4 +1,4 @@
-"""Finding the library's queries by name. A query takes a session and a folder of input tables."""
+"""Finding the library's queries by name. A query takes a session and a source of tables."""
 
 import inspect
 from collections.abc import Callable
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.learning import queries as learning
 from waybill.model import queries as model
+from waybill.model.marketplace import Source
 from waybill.plans import queries as plans
 from waybill.quality import queries as quality
 from waybill.reports import queries as reports
 from waybill.sources import queries as sources
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

@@ -138,8 +138,8 @@ def _stream(arguments: Namespace) -> None:
 
 
 def _query(arguments: Namespace) -> None:
-    """Run a query over a folder of input tables."""
-    result = all_queries()[arguments.name](build_session(), arguments.data_dir)
+    """Run a query over a folder of input tables, or over the tables that the daily job stored."""
+    result = all_queries()[arguments.name](build_session(), arguments.data_dir or _warehouse(arguments))
     if arguments.out:
         result.write.parquet(arguments.out)
     else:
@@ -189,10 +189,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--name", default="intraday", help="folder in the schema; a new one starts again from silver")
     _add_export_options(command("export-rates", _export_rates))
     _add_stream_options(command("stream", _stream))
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--data-dir", required=True, help="folder with one TABLE.parquet per input table")
-    query.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
+    _add_query_options(command("query", _query))
     command("list", _list)
     return parser
 
@@ -215,6 +212,15 @@ def _add_export_options(export: ArgumentParser) -> None:
     export.add_argument("--end", type=date.fromisoformat, default=RATE_PERIOD.end)
 
 
+def _add_query_options(query: ArgumentParser) -> None:
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder with one TABLE.parquet per input table")
+    source.add_argument("--schema", help="catalog schema that the daily job has filled")
+    query.add_argument("--location", help="folder of the schema; by default the catalog decides")
+    query.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
+
+
 def _add_stream_options(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(required=True, dest="job", metavar="job")
     for name, (job, inputs) in STREAMS.items():

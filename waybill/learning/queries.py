@@ -1,62 +1,61 @@
-"""The models as queries over a folder of input tables."""
+"""The models as queries over a folder of input tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.learning import anomalies, categories, complaints, delivery, demand, effects, segments
 from waybill.model import fields
-from waybill.model.marketplace import Marketplace
-from waybill.sources.inputs import read_input
+from waybill.model.marketplace import Marketplace, Source, open_market
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_risk(spark: SparkSession, source: Source) -> DataFrame:
     """The probability, known at purchase time, that each new order misses its promised day."""
-    return delivery.late_risk(_order_features(Marketplace(spark, data_dir)))
+    return delivery.late_risk(_order_features(open_market(spark, source)))
 
 
-def delivery_promise_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_promise_model(spark: SparkSession, source: Source) -> DataFrame:
     """A typical lead time for each new order, and one that holds nine times in ten."""
-    return delivery.promise_days(_order_features(Marketplace(spark, data_dir)))
+    return delivery.promise_days(_order_features(open_market(spark, source)))
 
 
-def adjusted_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_lead_time(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers' lead times with the effect of the states they ship to taken out."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return effects.adjusted_lead_times(market.deliveries, market.lines, market.customers)
 
 
-def complaint_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """How much lateness, non-delivery and order size each raise the odds of a complaint."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     sizes = market.lines.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return complaints.odds_ratios(market.outcomes.join(sizes, "order_id", "left").fillna({"item_count": 0}))
 
 
-def review_text_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_text_complaints(spark: SparkSession, source: Source) -> DataFrame:
     """Complaints recognised from the comment, so that reviews without a readable score still count."""
-    return complaints.text_complaints(read_input(spark, data_dir, "raw_order_reviews"))
+    return complaints.text_complaints(open_market(spark, source).read("raw_order_reviews"))
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Eight weeks of forecast item demand for every product category, beside the actual demand."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return demand.forecast(market.sales, market.products)
 
 
-def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """A proposed category for new products and for those that lack one."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return categories.propose_categories(market.sales, market.products)
 
 
-def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers in five segments by volume, handover reliability, speed and complaints."""
-    return segments.segment_suppliers(Marketplace(spark, data_dir).reviewed_sales)
+    return segments.segment_suppliers(open_market(spark, source).reviewed_sales)
 
 
-def item_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How implausible each order line's price, freight and timings are, which no fixed check can say."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     weights = market.read("raw_products").select(fields.typed(fields.PRODUCT_FIELDS))
     return anomalies.score_items(market.lines, market.orders, weights, market.sellers, market.customers)
 

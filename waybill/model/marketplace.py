@@ -1,16 +1,21 @@
-"""The whole model as lazy DataFrames over a folder of input tables, for questions that need no stored layers."""
+"""The whole model as lazy DataFrames: derived from a folder of input tables, or read from a warehouse's layers."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from waybill.model import facts, rates, silver
+from waybill.model import facts, fields, rates, silver
 from waybill.operators.layout import Layout, choose_layout
-from waybill.sources.inputs import read_input
+from waybill.sources.inputs import INPUT_SCHEMAS, STORED_NAMES, read_input
+from waybill.sources.warehouse import Warehouse
+
+# What a query reads: a folder of input tables, or a warehouse that the daily job has filled.
+Source = str | Warehouse
 
 
 class Marketplace:
-    """Silver tables and facts, derived on demand.
+    """Silver tables and facts, derived on demand from a folder of input tables.
 
     The facts come in steps of growing width. A query asks for the narrowest one that has its columns, and so never
     opens an input that it doesn't need.
@@ -106,3 +111,42 @@ class Marketplace:
     @cached_property
     def item_facts(self) -> DataFrame:
         return rates.with_euro_amounts(self.reviewed_sales, self.daily_rates).select(*facts.ITEM_FACT_COLUMNS)
+
+
+class StoredMarketplace(Marketplace):
+    """The same model on a warehouse's silver tables, so that nothing is parsed or deduplicated again.
+
+    Inputs come from the tables that they were loaded into. The daily job stores neither the change feed nor the rate
+    responses, so queries on those need them in the schema under their own names.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.root.location)
+        self._warehouse = warehouse
+        self.orders = warehouse.read("silver_orders")
+        self.items = warehouse.read("silver_order_items")
+        self.lines = self.items.select(*fields.ITEM_COLUMNS)
+        self.layout = warehouse.layout("silver_order_items", "order_id")
+        self.reviews = warehouse.read("silver_order_reviews")
+        self.daily_rates = warehouse.read("silver_fx_daily")
+
+    def read(self, table: str) -> DataFrame:
+        stored = self._warehouse.read(STORED_NAMES.get(table, table))
+        return stored.select(StructType.fromDDL(INPUT_SCHEMAS[table]).names)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._warehouse.read("silver_products")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._warehouse.read("silver_customers")
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return self._warehouse.read("silver_sellers")
+
+
+def open_market(spark: SparkSession, source: Source) -> Marketplace:
+    """The model over either kind of source."""
+    return StoredMarketplace(source) if isinstance(source, Warehouse) else Marketplace(spark, source)

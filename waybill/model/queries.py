@@ -1,4 +1,4 @@
-"""The model's tables and business rules as queries over a folder of input tables."""
+"""The model's tables and business rules as queries over a folder of input tables or a warehouse."""
 
 from datetime import date
 
@@ -7,176 +7,175 @@ from pyspark.sql import functions as F
 
 from waybill.functions import measures
 from waybill.model import changes, facts, fields, kpis, rates, silver
-from waybill.model.marketplace import Marketplace
+from waybill.model.marketplace import Source, open_market
 from waybill.operators import timeseries
 from waybill.operators.dedupe import first_per_key
 from waybill.settings import ANALYSIS_PERIOD, EXPORT_DAY
-from waybill.sources.inputs import read_input
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order, with typed milestones and a normalised status."""
-    return Marketplace(spark, data_dir).orders
+    return open_market(spark, source).orders
 
 
-def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order line, with price and freight in EUR at the purchase day's rate."""
-    return Marketplace(spark, data_dir).items
+    return open_market(spark, source).items
 
 
-def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The worst score, mean score and number of reviews of each order."""
-    return Marketplace(spark, data_dir).reviews
+    return open_market(spark, source).reviews
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products with an English category, a flag for missing translations and a typed weight."""
-    return Marketplace(spark, data_dir).products
+    return open_market(spark, source).products
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with both ids, their city and an upper-case state."""
-    return Marketplace(spark, data_dir).customers
+    return open_market(spark, source).customers
 
 
-def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers with their city and an upper-case state."""
-    return Marketplace(spark, data_dir).sellers
+    return open_market(spark, source).sellers
 
 
-def fx_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_daily(spark: SparkSession, source: Source) -> DataFrame:
     """The sales currency's rate for every calendar day, with gaps filled from the last published day."""
-    return Marketplace(spark, data_dir).daily_rates
+    return open_market(spark, source).daily_rates
 
 
-def forward_fill_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_fill_by_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every currency's rate for every day of its own date range."""
-    return rates.fill_rates(read_input(spark, data_dir, "rate_snapshot"))
+    return rates.fill_rates(open_market(spark, source).read("rate_snapshot"))
 
 
-def calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_spine(spark: SparkSession, source: Source) -> DataFrame:
     """Every day from each supplier's first sale to its last: the frame for daily supplier series."""
-    return timeseries.calendar_spine(Marketplace(spark, data_dir).sales, ["seller_id"], "purchase_date")
+    return timeseries.calendar_spine(open_market(spark, source).sales, ["seller_id"], "purchase_date")
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The order fact: delivery, cancellation and complaint flags with the order's totals."""
-    return Marketplace(spark, data_dir).order_facts
+    return open_market(spark, source).order_facts
 
 
-def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """The item fact: amounts in both currencies with handover, delivery and complaint flags."""
-    return Marketplace(spark, data_dir).item_facts
+    return open_market(spark, source).item_facts
 
 
-def weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly management table, oldest week first."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return kpis.weekly_kpis(market.outcomes, market.euro_sales).orderBy("week_start")
 
 
-def weekly_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_customer_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The order-grain half of the weekly table, which needs neither items nor rates."""
-    return kpis.customer_weeks(Marketplace(spark, data_dir).outcomes)
+    return kpis.customer_weeks(open_market(spark, source).outcomes)
 
 
-def weekly_supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_supplier_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The item-grain half of the weekly table."""
-    return kpis.supplier_weeks(Marketplace(spark, data_dir).euro_sales)
+    return kpis.supplier_weeks(open_market(spark, source).euro_sales)
 
 
-def analysis_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_period(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly table as management reads it: only the weeks whose Monday lies in the analysis period."""
-    return weekly_kpis(spark, data_dir).where(ANALYSIS_PERIOD.contains("week_start"))
+    return weekly_kpis(spark, source).where(ANALYSIS_PERIOD.contains("week_start"))
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each supplier's monthly volume, revenue, handover performance and complaints."""
-    return kpis.supplier_scorecard(Marketplace(spark, data_dir).item_facts)
+    return kpis.supplier_scorecard(open_market(spark, source).item_facts)
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
     """The change feed as status versions with validity periods, for as-of reporting."""
-    return changes.status_versions(read_input(spark, data_dir, "order_changes"))
+    return changes.status_versions(open_market(spark, source).read("order_changes"))
 
 
-def orders_as_of(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+def orders_as_of(spark: SparkSession, source: Source, day: date = EXPORT_DAY) -> DataFrame:
     """The change feed's orders as they stood when a day began, each with the change that made it so."""
-    deciding = changes.deciding_changes(read_input(spark, data_dir, "order_changes"), before=day)
+    deciding = changes.deciding_changes(open_market(spark, source).read("order_changes"), before=day)
     return deciding.where("NOT is_deleted").drop("is_deleted")
 
 
-def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+def safe_cast(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw item row typed, repeats included. Numbers that are invalid or too large are null."""
-    return silver.typed_items(read_input(spark, data_dir, "raw_order_items"))
+    return silver.typed_items(open_market(spark, source).read("raw_order_items"))
 
 
-def safe_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def safe_timestamp(spark: SparkSession, source: Source) -> DataFrame:
     """The milestones of every raw order row, repeats included. Times in any other format are null."""
-    typed = read_input(spark, data_dir, "raw_orders").select(fields.typed(fields.ORDER_FIELDS))
+    typed = open_market(spark, source).read("raw_orders").select(fields.typed(fields.ORDER_FIELDS))
     return typed.select("order_id", *fields.MILESTONES)
 
 
-def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_by_key(spark: SparkSession, source: Source) -> DataFrame:
     """The customer master with one whole row per customer id, chosen the same way in every run."""
-    return first_per_key(Marketplace(spark, data_dir).customers, ["customer_id"])
+    return first_per_key(open_market(spark, source).customers, ["customer_id"])
 
 
-def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order's status counts as delivered or as canceled."""
-    return Marketplace(spark, data_dir).deliveries.select("order_id", "order_status", "is_delivered", "is_canceled")
+    return open_market(spark, source).deliveries.select("order_id", "order_status", "is_delivered", "is_canceled")
 
 
-def delivery_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_on_time(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order arrived by the end of its promised day."""
-    deliveries = Marketplace(spark, data_dir).deliveries
+    deliveries = open_market(spark, source).deliveries
     return deliveries.select("order_id", "delivered_customer_ts", "estimated_delivery_date", "delivery_on_time")
 
 
-def days_late(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_late(spark: SparkSession, source: Source) -> DataFrame:
     """How many days after its promised day each order arrived; negative when early."""
-    deliveries = Marketplace(spark, data_dir).deliveries
+    deliveries = open_market(spark, source).deliveries
     return deliveries.select("order_id", "delivered_date", "estimated_delivery_date", "days_late")
 
 
-def lead_time_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days from each order's purchase to its delivery."""
-    deliveries = Marketplace(spark, data_dir).deliveries
+    deliveries = open_market(spark, source).deliveries
     return deliveries.select("order_id", "purchase_ts", "delivered_customer_ts", "lead_time_days")
 
 
-def complaint_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_flag(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order's worst review is a complaint."""
-    return Marketplace(spark, data_dir).outcomes.select("order_id", "review_score_min", "is_complaint")
+    return open_market(spark, source).outcomes.select("order_id", "review_score_min", "is_complaint")
 
 
-def handover_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def handover_on_time(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each item reached the carrier by its shipping limit, to the second."""
-    sales = Marketplace(spark, data_dir).sales
+    sales = open_market(spark, source).sales
     return sales.select(*fields.ITEM_KEY, "shipping_limit_ts", "delivered_carrier_ts", "handover_on_time")
 
 
-def processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def processing_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days from approval to the handover of each item."""
-    sales = Marketplace(spark, data_dir).sales
+    sales = open_market(spark, source).sales
     return sales.select(*fields.ITEM_KEY, "approved_ts", "delivered_carrier_ts", "seller_processing_days")
 
 
-def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_convert(spark: SparkSession, source: Source) -> DataFrame:
     """The audit trail of each sold item's EUR price: the purchase day, that day's rate and both amounts."""
-    sales = Marketplace(spark, data_dir).euro_sales
+    sales = open_market(spark, source).euro_sales
     return sales.select(*fields.ITEM_KEY, "purchase_date", "fx_brl_per_eur", "price_brl", "price_eur")
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number, value and freight of the items under each order id, whether or not the order exists."""
-    return facts.order_totals(Marketplace(spark, data_dir).items)
+    return facts.order_totals(open_market(spark, source).items)
 
 
-def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_rate(spark: SparkSession, source: Source) -> DataFrame:
     """On-time and complaint rates per order status, each beside the number of orders it could be measured on."""
     return (
-        Marketplace(spark, data_dir)
+        open_market(spark, source)
         .outcomes.groupBy("order_status")
         .agg(
             F.count("delivery_on_time").alias("measured_orders"),

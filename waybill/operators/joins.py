@@ -14,6 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.sizes import estimated_bytes
+
+# A table below this size is shuffled sooner than a batch is counted.
+MIN_PREFILTER_BYTES = 16 * 2**20
+
+# The hashes of this many keys take 32 MB, and about 200 MB as a broadcast table.
+MAX_BROADCAST_KEYS = 4_000_000
+
 _OTHER_KEY = "_other_key"
 
 
@@ -38,3 +46,15 @@ def join_on_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop stored rows that no row of the batch can match, so that joining the two doesn't shuffle all of them.
+
+    Only hashes of the batch's keys are broadcast, and only once the batch is counted. Beyond the limit nothing is
+    dropped. Rows that don't match may always remain, so the exact join must follow.
+    """
+    if estimated_bytes(stored) < MIN_PREFILTER_BYTES or batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")

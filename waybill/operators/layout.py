@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup, lookup_in_place
+from waybill.operators.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def choose_layout(rows: DataFrame, key: str) -> Layout:
     spark = rows.sparkSession
     buckets = _shuffle_partitions(spark)
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    if buckets > most_buckets or _estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
+    if buckets > most_buckets or estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
         return Layout(key)
     sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
     imbalance = sizes.agg(F.zeroifnull(F.max("count") * buckets / F.sum("count"))).first()[0]
@@ -57,8 +58,3 @@ def choose_layout(rows: DataFrame, key: str) -> Layout:
 def _shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows. For a file scan it comes from the listing, without a job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

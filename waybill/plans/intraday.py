@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from waybill.model.fields import ITEM_COLUMNS
+from waybill.model.marketplace import StoredMarketplace
 from waybill.plans.order_book import OrderBook
 from waybill.plans.scorecard import StoredScorecard
 from waybill.settings import DEFAULTS, Settings
@@ -24,14 +24,9 @@ class Intraday:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of raw changes to both. Batches may overlap, repeat or come in any order."""
+        market = StoredMarketplace(self._warehouse)
         if self.book.last_batch() < 0:
-            self.book.seed(self._warehouse.read("silver_orders"))
-            self._refresh_scorecard()
+            self.book.seed(market.orders)
+            self.scorecard.refresh(self.book, market)
         self.book.merge(changes)
-        self._refresh_scorecard()
-
-    def _refresh_scorecard(self) -> None:
-        read = self._warehouse.read
-        lines = read("silver_order_items").select(*ITEM_COLUMNS)
-        layout = self._warehouse.layout("silver_order_items", "order_id")
-        self.scorecard.refresh(self.book, lines, read("silver_order_reviews"), read("silver_fx_daily"), layout)
+        self.scorecard.refresh(self.book, market)

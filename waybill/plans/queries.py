@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from waybill.functions import money
 from waybill.functions.periods import Period
+from waybill.model.marketplace import Source, open_market
 from waybill.model.queries import weekly_kpis
 from waybill.plans import inventory
 from waybill.plans.gold import GOLD_DOCS, build_gold
 from waybill.plans.rates import export_snapshots
 from waybill.plans.silver import build_sales_tables, build_silver, inputs_as_bronze
 from waybill.settings import RATE_PERIOD
-from waybill.sources.inputs import read_input
 from waybill.sources.rate_feed import read_snapshots
 from waybill.sources.scratch import scratch_folder
 from waybill.sources.warehouse import Warehouse
 
 
-def silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_build(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the silver stage with the input tables as bronze, and describe the eight tables that it writes."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    tables = build_silver(warehouse, bronze=inputs_as_bronze(spark, data_dir))
+    tables = build_silver(warehouse, bronze=inputs_as_bronze(spark, source))
     return inventory.describe(warehouse, tables, inventory.column_count, inventory.null_values)
 
 
-def gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def gold_build(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the silver tables that gold needs, run the gold stage, and describe its four documented tables."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    build_sales_tables(warehouse, inputs_as_bronze(spark, data_dir))
+    build_sales_tables(warehouse, inputs_as_bronze(spark, source))
     tables = build_gold(warehouse)
     documented = [table for table in tables if warehouse.comment(table)]
     return inventory.describe(warehouse, tables, inventory.revenue_eur, inventory.commented_columns).select(
@@ -41,21 +41,21 @@ def gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     )
 
 
-def documented_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def documented_table(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the weekly KPI table alone, with its comments, and return its data dictionary."""
     warehouse, table = warehouse or Warehouse.temporary(spark), "gold_weekly_kpis"
-    warehouse.replace(table, weekly_kpis(spark, data_dir), GOLD_DOCS[table])
+    warehouse.replace(table, weekly_kpis(spark, source), GOLD_DOCS[table])
     return inventory.data_dictionary(warehouse, [table])
 
 
 def rate_snapshot_export(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     location: str | None = None,
     currencies: Sequence[str] | None = None,
     period: Period = RATE_PERIOD,
 ) -> DataFrame:
     """Export the feed's published rates as one CSV snapshot per currency, and read the snapshots back."""
     location = location or scratch_folder(spark, "rate-snapshots")
-    export_snapshots(read_input(spark, data_dir, "rate_feed_files"), location, currencies, period)
+    export_snapshots(open_market(spark, source).read("rate_feed_files"), location, currencies, period)
     return read_snapshots(spark, location)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from waybill.functions import ColumnOrName
 from waybill.functions.periods import month_of
 from waybill.model import facts, kpis
+from waybill.model.marketplace import Marketplace
 from waybill.model.rates import with_euro_amounts
-from waybill.model.silver import UNBUCKETED
-from waybill.operators.layout import Layout
 from waybill.plans.order_book import OrderBook
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.files import StoragePath
@@ -35,21 +34,20 @@ class StoredScorecard:
     def read(self) -> DataFrame:
         return self._root.spark.read.schema(self._empty.schema).parquet(self._root.location).select(self._empty.columns)
 
-    def refresh(
-        self, book: OrderBook, lines: DataFrame, reviews: DataFrame, daily_rates: DataFrame, layout: Layout = UNBUCKETED
-    ) -> None:
+    def refresh(self, book: OrderBook, market: Marketplace) -> None:
         """Catch up with every batch that the book has merged since the last refresh; the first refresh builds it all.
 
-        A change touches the month that its order leaves as well as the one it enters. The book's batch number is noted
-        only when all months are written, so a refresh that was missed or interrupted is made up for by the next.
+        Orders come from the book, and items, reviews and rates from the market. A change touches the month that its
+        order leaves as well as the one it enters. The book's batch number is noted only when all months are written, so
+        a refresh that was missed or interrupted is made up for by the next.
         """
         first, last = max(map(int, self._finished_batches.child_names()), default=-1) + 1, book.last_batch()
         if first > last:
             return
         months = _months_of(book.movements(first), "purchase_ts")
         orders = facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))
-        outcomes = facts.with_complaints(orders, reviews, self._settings.complaint_max_score)
-        item_facts = with_euro_amounts(facts.with_order(lines, outcomes, layout), daily_rates)
+        outcomes = facts.with_complaints(orders, market.reviews, self._settings.complaint_max_score)
+        item_facts = with_euro_amounts(market.lines_of(outcomes), market.daily_rates)
         self._replace_months(months, materialize(kpis.supplier_scorecard(item_facts), "scorecard-months"))
         (self._finished_batches / str(last)).touch()
         log.info("scorecard: %d months rebuilt for batches %d to %d", len(months), first, last)

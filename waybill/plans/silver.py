@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import silver
+from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import daily_sales_rates
 from waybill.operators.layout import choose_layout
 from waybill.plans.inventory import log_row_counts
@@ -16,7 +17,7 @@ from waybill.quality.history import HISTORY_TABLE, record_run, run_scores
 from waybill.quality.standard import standard_suites
 from waybill.session import run_concurrently
 from waybill.settings import DEFAULTS, Settings
-from waybill.sources.inputs import EXPORT_COLUMNS, read_input
+from waybill.sources.inputs import STORED_NAMES
 from waybill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,10 +25,10 @@ log = logging.getLogger(__name__)
 BronzeReader = Callable[[str], DataFrame]
 
 
-def inputs_as_bronze(spark: SparkSession, data_dir: str) -> BronzeReader:
-    """Let a folder of input tables stand for the bronze layer, without copying it."""
-    inputs = {**{f"bronze_{export}": f"raw_{export}" for export in EXPORT_COLUMNS}, RATE_TABLE: "rate_snapshot"}
-    return lambda table: read_input(spark, data_dir, inputs[table])
+def inputs_as_bronze(spark: SparkSession, source: Source) -> BronzeReader:
+    """Let a source's input tables stand for the bronze layer, without copying them."""
+    market, inputs = open_market(spark, source), {stored: table for table, stored in STORED_NAMES.items()}
+    return lambda table: market.read(inputs[table])
 
 
 def build_silver(

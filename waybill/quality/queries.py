@@ -1,4 +1,4 @@
-"""Checks, profiles and reconciliations as queries over a folder of input tables."""
+"""Checks, profiles and reconciliations as queries over a folder of input tables or a warehouse."""
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from waybill.model import facts, fields, kpis, silver
 from waybill.model.changes import with_changes
-from waybill.model.marketplace import Marketplace
+from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import select_rates, with_euro_amounts
 from waybill.operators.stacking import union_all
 from waybill.quality import change_feed, checks, drift, history, profiling, reconciliation
 from waybill.quality.checks import CONSISTENCY, VALIDITY, Check, Condition, Suite, run_suites
 from waybill.quality.standard import marketplace_suites, quarantine
 from waybill.settings import EXPORT_DAY, RATE_PERIOD, SALES_CURRENCY
-from waybill.sources.inputs import EXPORT_COLUMNS, read_input
+from waybill.sources.inputs import EXPORT_COLUMNS
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
@@ -49,33 +49,32 @@ PARSED_EXPORTS = {
 }
 
 
-def standard_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The 13 checks that every run records, over orders, items, reviews and products."""
-    return run_suites(marketplace_suites(Marketplace(spark, data_dir)))
+    return run_suites(marketplace_suites(open_market(spark, source)))
 
 
-def check_results(spark: SparkSession, data_dir: str, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
+def check_results(spark: SparkSession, source: Source, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
     """The standard checks as rows for the history, under one run time. ``None`` stands for now."""
-    return history.stamp(standard_checks(spark, data_dir), run_ts)
+    return history.stamp(standard_checks(spark, source), run_ts)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The nulls in every column of the order, item and review exports."""
-    read = Marketplace(spark, data_dir).read
+    read = open_market(spark, source).read
     tables = {name: read(name) for name in ("raw_orders", "raw_order_items", "raw_order_reviews")}
     return _unnumbered(Suite(name, rows, list(map(checks.not_null, rows.columns))) for name, rows in tables.items())
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The surplus rows of each export under its intended key."""
-    return _unnumbered(
-        Suite(table, read_input(spark, data_dir, table), [checks.unique(*key)]) for table, key in EXPORT_KEYS.items()
-    )
+    read = open_market(spark, source).read
+    return _unnumbered(Suite(table, read(table), [checks.unique(*key)]) for table, key in EXPORT_KEYS.items())
 
 
-def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_range(spark: SparkSession, source: Source) -> DataFrame:
     """Prices, freight, review scores and weights outside their plausible bounds."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     amounts = [checks.in_range("price_brl", minimum=0), checks.in_range("freight_brl", maximum=100)]
     return _unnumbered(
         [
@@ -86,33 +85,33 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_not_before(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_before(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose milestones are out of sequence, for each of the six pairs of milestones."""
     sequence = [checks.not_before(earlier, later) for earlier, later in combinations(fields.MILESTONES, 2)]
-    return _unnumbered([Suite("orders", Marketplace(spark, data_dir).orders, sequence)])
+    return _unnumbered([Suite("orders", open_market(spark, source).orders, sequence)])
 
 
-def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_references(spark: SparkSession, source: Source) -> DataFrame:
     """Rows that refer to an order, product, seller or customer that doesn't exist."""
-    read = Marketplace(spark, data_dir).read
+    read = open_market(spark, source).read
     return _unnumbered(
         Suite(table, read(table), [checks.references(column, read(target)) for column, target in links.items()])
         for table, links in EXPORT_LINKS.items()
     )
 
 
-def check_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_condition(spark: SparkSession, source: Source) -> DataFrame:
     """Free-form rules across two tables: shipping limits that no supplier could meet, or that come too late to help."""
     limit, promised_day = F.col("shipping_limit_ts"), F.col("estimated_delivery_date")
     rules = [
         Condition("Shipping limit before purchase", CONSISTENCY, limit < F.col("purchase_ts")),
         Condition("Shipping limit after promised day", CONSISTENCY, limit.cast("date") > promised_day),
     ]
-    return _unnumbered([Suite("order_items", Marketplace(spark, data_dir).sales, rules)])
+    return _unnumbered([Suite("order_items", open_market(spark, source).sales, rules)])
 
 
 def check_suite(
-    spark: SparkSession, data_dir: str, rules: Sequence[Check] = (), run_ts: datetime | None = EXPORT_RUN_TIME
+    spark: SparkSession, source: Source, rules: Sequence[Check] = (), run_ts: datetime | None = EXPORT_RUN_TIME
 ) -> DataFrame:
     """Run the caller's checks, or a default mix, on the silver items and return history rows. ``None`` means now."""
     rules = rules or [
@@ -122,41 +121,41 @@ def check_suite(
         Condition("Freight above price", CONSISTENCY, F.col("freight_brl") > F.col("price_brl")).numbered(4),
         Condition("Item number below 1", VALIDITY, F.col("order_item_id") < 1).numbered(5),
     ]
-    return history.stamp(Suite("order_items", Marketplace(spark, data_dir).items, rules).results(), run_ts)
+    return history.stamp(Suite("order_items", open_market(spark, source).items, rules).results(), run_ts)
 
 
-def append_history(spark: SparkSession, data_dir: str, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
+def append_history(spark: SparkSession, source: Source, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
     """Load the earlier runs into a new history table, append this run's standard checks and read it all back."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(history.HISTORY_TABLE, read_input(spark, data_dir, "dq_history"))
-    history.record_run(warehouse, standard_checks(spark, data_dir), run_ts)
+    warehouse.replace(history.HISTORY_TABLE, open_market(spark, source).read("dq_history"))
+    history.record_run(warehouse, standard_checks(spark, source), run_ts)
     return warehouse.read(history.HISTORY_TABLE)
 
 
-def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_score(spark: SparkSession, source: Source) -> DataFrame:
     """The overall quality score of every recorded run."""
-    return history.run_scores(read_input(spark, data_dir, "dq_history"))
+    return history.run_scores(open_market(spark, source).read("dq_history"))
 
 
-def dq_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_latest_run(spark: SparkSession, source: Source) -> DataFrame:
     """The check results of the most recent run."""
-    return history.latest_run(read_input(spark, data_dir, "dq_history"))
+    return history.latest_run(open_market(spark, source).read("dq_history"))
 
 
-def dq_regression_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_regression_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Every time that a check got worse than in its previous run."""
-    return history.regressions(read_input(spark, data_dir, "dq_history"))
+    return history.regressions(open_market(spark, source).read("dq_history"))
 
 
-def dq_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dq_quarantine(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the whole rows behind the standard checks' failures in a quarantine table, and list them."""
-    failures = quarantine(warehouse or Warehouse.temporary(spark), marketplace_suites(Marketplace(spark, data_dir)))
+    failures = quarantine(warehouse or Warehouse.temporary(spark), marketplace_suites(open_market(spark, source)))
     return failures.select("check_id", "table_name", "entity_id", "order_item_id")
 
 
-def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The 17 totals that the gate reconciles, worked out from the inputs without storing any layer."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     # Only the weekly table's rows are counted. A dated item shares its order's row, and a repeated one adds none.
     undated_orders = market.deliveries.where(F.isnull("purchase_date"))
     undated_items = facts.with_order(silver.typed_items(market.read("raw_order_items")), undated_orders)
@@ -175,29 +174,29 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the order fact and both KPI tables add up to the item fact's rows and revenue, failures first."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     item_facts = materialize(market.item_facts, "item-facts")
     order_facts = facts.order_facts(market.outcomes, item_facts)
     weekly, scorecard = kpis.weekly_kpis(order_facts, item_facts), kpis.supplier_scorecard(item_facts)
     return reconciliation.cross_foot(item_facts, order_facts, weekly, scorecard)
 
 
-def change_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed_latency(spark: SparkSession, source: Source) -> DataFrame:
     """How late and how often twice the change feed delivers, per arrival day."""
-    return change_feed.latency(read_input(spark, data_dir, "order_changes"))
+    return change_feed.latency(open_market(spark, source).read("order_changes"))
 
 
-def export_feed_drift(spark: SparkSession, data_dir: str, export_day: date = EXPORT_DAY) -> DataFrame:
+def export_feed_drift(spark: SparkSession, source: Source, export_day: date = EXPORT_DAY) -> DataFrame:
     """The orders on which the export disagrees with the change feed as it stood when the export was taken."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return change_feed.export_drift(market.orders, market.read("order_changes"), export_day)
 
 
-def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """The figures of the weekly table that move once the change feed is applied to the exported orders."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
 
     def weekly_table(orders: DataFrame) -> DataFrame:
         deliveries = facts.with_delivery(orders)
@@ -208,45 +207,44 @@ def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.restatements(weekly_table(market.orders), weekly_table(current_orders), ["week_start"])
 
 
-def order_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's orders beside what is usual for its weekday, to expose days that an export lost or doubled."""
-    return drift.daily_volumes(Marketplace(spark, data_dir).deliveries)
+    return drift.daily_volumes(open_market(spark, source).deliveries)
 
 
-def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How much prices, freight and processing times shifted from each month to the next."""
     measures = ["price_brl", "freight_brl", "seller_processing_days"]
-    return drift.monthly_shifts(Marketplace(spark, data_dir).sales, measures)
+    return drift.monthly_shifts(open_market(spark, source).sales, measures)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every item row and every cent between the raw export and the gold fact, per supplier."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return reconciliation.item_ledger(market.read("raw_order_items"), market.orders, market.daily_rates, market.layout)
 
 
-def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_loss_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many raw values typing turns into null, per column, with the most common offender."""
-    return _per_table(
-        spark, data_dir, PARSED_EXPORTS, lambda name, raw: profiling.cast_losses(raw, PARSED_EXPORTS[name])
-    )
+    return _per_table(spark, source, PARSED_EXPORTS, lambda name, raw: profiling.cast_losses(raw, PARSED_EXPORTS[name]))
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The repeated ids of the exports, telling harmless copies from conflicting versions."""
     tables = ("raw_orders", "raw_order_reviews", "raw_customers", "raw_sellers", "raw_products")
-    return _per_table(spark, data_dir, tables, lambda name, raw: profiling.repeated_keys(raw, EXPORT_KEYS[name][0]))
+    return _per_table(spark, source, tables, lambda name, raw: profiling.repeated_keys(raw, EXPORT_KEYS[name][0]))
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, longest value and estimated distinct values of every column of the seven exports."""
     tables = [f"raw_{export}" for export in EXPORT_COLUMNS]
-    return _per_table(spark, data_dir, tables, lambda _, raw: profiling.column_profile(raw))
+    return _per_table(spark, source, tables, lambda _, raw: profiling.column_profile(raw))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The suppliers, products and orders that hold at least 1 percent of the item export."""
-    return profiling.heavy_keys(read_input(spark, data_dir, "raw_order_items"), ["seller_id", "product_id", "order_id"])
+    raw_items = open_market(spark, source).read("raw_order_items")
+    return profiling.heavy_keys(raw_items, ["seller_id", "product_id", "order_id"])
 
 
 def _unnumbered(suites: Iterable[Suite]) -> DataFrame:
@@ -254,9 +252,7 @@ def _unnumbered(suites: Iterable[Suite]) -> DataFrame:
 
 
 def _per_table(
-    spark: SparkSession, data_dir: str, tables: Iterable[str], profile: Callable[[str, DataFrame], DataFrame]
+    spark: SparkSession, source: Source, tables: Iterable[str], profile: Callable[[str, DataFrame], DataFrame]
 ) -> DataFrame:
-    return union_all(
-        profile(table, read_input(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
-        for table in tables
-    )
+    read = open_market(spark, source).read
+    return union_all(profile(table, read(table)).select(F.lit(table).alias("table_name"), "*") for table in tables)

@@ -1,4 +1,4 @@
-"""The reports as queries over a folder of input tables."""
+"""The reports as queries over a folder of input tables or a warehouse."""
 
 from datetime import date
 
@@ -6,172 +6,171 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import dimensions
 from waybill.model.changes import status_versions
-from waybill.model.marketplace import Marketplace
+from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import latest_offers, with_euro_amounts
 from waybill.reports import cube, customers, delivery, estimates, lifecycle, products, revenue, stock, suppliers
 from waybill.settings import EXPORT_DAY
-from waybill.sources.inputs import read_input
 from waybill.sources.rate_feed import parse_responses
 
 
-def period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue and revenue inside the analysis period, in both currencies."""
-    return revenue.period_totals(Marketplace(spark, data_dir).euro_sales)
+    return revenue.period_totals(open_market(spark, source).euro_sales)
 
 
-def growth_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_by_currency(spark: SparkSession, source: Source) -> DataFrame:
     """Year-on-year revenue growth in BRL and in EUR, and how many points of it the exchange rate hides."""
-    return revenue.growth(Marketplace(spark, data_dir).euro_sales)
+    return revenue.growth(open_market(spark, source).euro_sales)
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's year-on-year change in EUR revenue, split into assortment, volume, price and exchange rate."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return revenue.bridge(market.euro_sales, market.products)
 
 
-def period_average_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_average_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The mean published rate of each currency in the two compared periods."""
-    return revenue.average_rates(read_input(spark, data_dir, "rate_snapshot"))
+    return revenue.average_rates(open_market(spark, source).read("rate_snapshot"))
 
 
-def revenue_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_all_currencies(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue in every reporting currency."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return revenue.in_all_currencies(market.euro_sales, market.read("rate_snapshot"))
 
 
-def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How monthly EUR revenue would move if the feed's revisions, which the insert-only load ignores, were applied."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     revisions = latest_offers(parse_responses(market.read("rate_feed_files")))
     return revenue.revision_impact(market.euro_sales, market.read("rate_snapshot"), revisions)
 
 
-def stale_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_rate_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each month's revenue was converted with a rate carried forward, and over how many days."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return revenue.by_rate_age(market.euro_sales, market.read("rate_snapshot"))
 
 
-def peak_revenue_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_revenue_week(spark: SparkSession, source: Source) -> DataFrame:
     """The week with the most revenue, with its order count and on-time delivery."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return revenue.peak_weeks(market.deliveries, market.euro_sales)
 
 
-def worst_otd_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_otd_week(spark: SparkSession, source: Source) -> DataFrame:
     """The week of the analysis period with the lowest on-time delivery to customers."""
-    return delivery.worst_weeks(Marketplace(spark, data_dir).deliveries)
+    return delivery.worst_weeks(open_market(spark, source).deliveries)
 
 
-def late_delivery_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's late deliveries, split into those a late handover explains and those lost in transit."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return delivery.lateness_causes(market.deliveries, market.sales)
 
 
-def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Reliability, lead time and freight of each lane from supplier state to customer state."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return delivery.lanes(market.deliveries, market.lines, market.sellers, market.customers)
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """The number and value of orders on their way, and overdue, at the end of each day of the analysis period."""
-    return delivery.backlog(Marketplace(spark, data_dir).valued_orders)
+    return delivery.backlog(open_market(spark, source).valued_orders)
 
 
-def delivery_survival(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+def delivery_survival(spark: SparkSession, source: Source, as_of: date = EXPORT_DAY) -> DataFrame:
     """The share of each month's orders delivered within so many days, allowing for those still on their way."""
-    return delivery.survival(Marketplace(spark, data_dir).deliveries, as_of)
+    return delivery.survival(open_market(spark, source).deliveries, as_of)
 
 
-def otd_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def otd_control_chart(spark: SparkSession, source: Source) -> DataFrame:
     """The weeks in which on-time delivery to a state left its normal range."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return delivery.control_chart(market.deliveries, market.customers)
 
 
-def late_supplier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_supplier_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers ranked by late handovers, marking the few that cause 80 percent of them."""
-    return suppliers.late_pareto(Marketplace(spark, data_dir).euro_sales)
+    return suppliers.late_pareto(open_market(spark, source).euro_sales)
 
 
-def supplier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each supplier's rolling three-month handover performance, flagging those that get worse."""
-    return suppliers.handover_trend(Marketplace(spark, data_dir).euro_sales)
+    return suppliers.handover_trend(open_market(spark, source).euro_sales)
 
 
-def category_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """The three biggest suppliers of each category and month."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return suppliers.category_leaders(market.euro_sales, market.products)
 
 
-def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """How concentrated on few suppliers each category's monthly revenue is."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return suppliers.concentration(market.euro_sales, market.products)
 
 
-def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_durations(spark: SparkSession, source: Source) -> DataFrame:
     """How long orders stay in each status, by the month in which they entered it."""
-    return lifecycle.time_in_status(status_versions(read_input(spark, data_dir, "order_changes")))
+    return lifecycle.time_in_status(status_versions(open_market(spark, source).read("order_changes")))
 
 
-def orders_by_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_status_daily(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders stood in each status at the end of each day of the change feed."""
-    return lifecycle.daily_census(status_versions(read_input(spark, data_dir, "order_changes")))
+    return lifecycle.daily_census(status_versions(open_market(spark, source).read("order_changes")))
 
 
-def complaints_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_by_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """What late deliveries cost in complaints, by length of the delay."""
-    return customers.complaints_by_band(Marketplace(spark, data_dir).order_facts)
+    return customers.complaints_by_band(open_market(spark, source).order_facts)
 
 
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Repeat purchases by monthly cohort, split by whether the buyer's first order arrived on time."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return customers.cohorts(market.valued_orders, market.customers)
 
 
-def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that shared review ids tie together, so that one complaint isn't counted as several."""
-    return customers.review_groups(read_input(spark, data_dir, "raw_order_reviews"))
+    return customers.review_groups(open_market(spark, source).read("raw_order_reviews"))
 
 
-def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_xyz(spark: SparkSession, source: Source) -> DataFrame:
     """Products classified by importance and by steadiness of demand, as input to stock decisions."""
-    return products.stock_classes(Marketplace(spark, data_dir).euro_sales)
+    return products.stock_classes(open_market(spark, source).euro_sales)
 
 
-def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's reorder point and safety stock for a 95 percent service level, and the capital that it ties up."""
-    return stock.reorder_points(Marketplace(spark, data_dir).euro_sales)
+    return stock.reorder_points(open_market(spark, source).euro_sales)
 
 
-def daily_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's daily price level, with every product's last price carried through days without sales."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     return products.price_levels(market.sales, market.products)
 
 
-def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Dashboard totals by quarter, category and customer state, with every subtotal."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     orders = dimensions.with_customer_state(market.deliveries, market.customers)
     items = with_euro_amounts(market.lines_of(orders), market.daily_rates)
     return cube.item_cube(dimensions.with_category(items, market.products))
 
 
-def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated active suppliers, products and buyers per week, month and year."""
-    market = Marketplace(spark, data_dir)
+    market = open_market(spark, source)
     orders = dimensions.with_buyer(market.deliveries, market.customers)
     return estimates.active_counts(market.lines_of(orders))
 
 
-def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tail of each fulfilment stage's duration, per purchase month."""
-    return estimates.stage_quantiles(Marketplace(spark, data_dir).orders)
+    return estimates.stage_quantiles(open_market(spark, source).orders)

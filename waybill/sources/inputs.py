@@ -56,6 +56,13 @@ INPUT_SCHEMAS = {
     "dq_history": HISTORY_SCHEMA,
 }
 
+# The table in which the daily job keeps each input.
+STORED_NAMES = {
+    **{f"raw_{export}": f"bronze_{export}" for export in EXPORT_COLUMNS},
+    "rate_snapshot": "bronze_fx_rates",
+    "dq_history": "dq_results",
+}
+
 
 def input_location(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""

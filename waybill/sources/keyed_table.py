@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import latest_per_key
-from waybill.operators.joins import join_on_equal
+from waybill.operators.joins import join_on_equal, prefilter
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import no_rows
 
@@ -65,8 +65,8 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
-        wanted = rows.select(self.keys).distinct()
-        versions = join_on_equal(self._scan(self._live_folders()), wanted, self.keys, "left_semi")
+        candidates = prefilter(self._scan(self._live_folders()), rows, self.keys)
+        versions = join_on_equal(candidates, rows.select(self.keys).distinct(), self.keys, "left_semi")
         return self._present(self._newest_rows(versions))
 
     def changes(self, since: int) -> DataFrame:

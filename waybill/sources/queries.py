@@ -1,24 +1,24 @@
-"""The readers as queries over a folder of input tables."""
+"""The readers as queries over a folder of input tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.model.marketplace import Source, open_market
 from waybill.sources import rate_feed
 from waybill.sources.exports import with_provenance
-from waybill.sources.inputs import read_input
 
 
-def rate_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_feed_parse(spark: SparkSession, source: Source) -> DataFrame:
     """The daily rates in the landed feed responses. Malformed files are left out and logged with their reason."""
-    responses = read_input(spark, data_dir, "rate_feed_files")
+    responses = open_market(spark, source).read("rate_feed_files")
     rate_feed.log_rejections(responses)
     return rate_feed.parse_responses(responses)
 
 
-def rate_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_feed_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """The feed responses that were rejected and why: the list of files to fetch again."""
-    return rate_feed.rejected_responses(read_input(spark, data_dir, "rate_feed_files"))
+    return rate_feed.rejected_responses(open_market(spark, source).read("rate_feed_files"))
 
 
-def ingest_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_provenance(spark: SparkSession, source: Source) -> DataFrame:
     """The change feed with each row's source file and load time, as it would be stored in bronze."""
-    return with_provenance(read_input(spark, data_dir, "order_changes"))
+    return with_provenance(open_market(spark, source).read("order_changes"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import first_per_key
-from waybill.operators.joins import join_on_equal
+from waybill.operators.joins import join_on_equal, prefilter
 from waybill.operators.layout import Layout
 from waybill.session import map_concurrently
 from waybill.sources.files import StoragePath
@@ -137,10 +137,11 @@ class Warehouse:
         stored_keys = self.read(table).select(*keys)
         offered, stored_before = rows.count(), stored_keys.count()
         if offered:
-            self.append(table, join_on_equal(first_per_key(rows, keys), stored_keys, keys, "left_anti"))
-        report = MergeReport(offered, self.read(table).count() - stored_before)
-        log.info("%s: %d rows offered, %d inserted", table, *report)
-        return report
+            known_keys = prefilter(stored_keys, rows, keys)
+            self.append(table, join_on_equal(first_per_key(rows, keys), known_keys, keys, "left_anti"))
+        stored = self.read(table).count()
+        log.info("%s: %d rows offered, %d inserted, %d stored", table, offered, stored - stored_before, stored)
+        return MergeReport(offered, stored - stored_before)
 
     def new_release(self) -> "Warehouse":
         """A staging schema on a fresh folder, for tables that readers must not see before :meth:`publish`."""

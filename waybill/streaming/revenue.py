@@ -11,7 +11,7 @@ from waybill.model import fields, silver
 from waybill.model.kpis import purchase_week
 from waybill.model.rates import with_euro_amounts
 from waybill.operators.dedupe import first_row
-from waybill.operators.joins import lookup
+from waybill.operators.joins import lookup, prefilter
 from waybill.sources.keyed_table import KeyedTable
 from waybill.streaming.job import StreamJob
 from waybill.streaming.totals import RunningTotals
@@ -41,7 +41,9 @@ class SupplierRevenue(StreamJob):
 
         def apply(items: DataFrame, batch: int) -> None:
             self._lines.merge(batch, silver.typed_items(items), first_row(self._lines.values))
-            dated = lookup(self._lines.changes(batch), silver.purchase_dates(orders).dropna(), "order_id", "inner")
+            movements = self._lines.changes(batch)
+            purchases = prefilter(silver.purchase_dates(orders).dropna(), movements, ["order_id"])
+            dated = lookup(movements, purchases, "order_id", "inner")
             self._weeks.adjust(batch, with_euro_amounts(dated, daily_rates).select("*", purchase_week()))
 
         return self._launch(raw_items.writeStream.foreachBatch(apply))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.sources.exports import CSV_DIALECT
-from waybill.sources.inputs import CHANGE_SCHEMA, export_schema
+from waybill.sources.inputs import INPUT_SCHEMAS, export_schema
 
 # Files may land in subfolders. A backlog is worked off in batches of bounded size.
 LANDING_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 32 * 2**30}
@@ -18,9 +18,14 @@ def export_stream(spark: SparkSession, folder: str, export: str, **options: str
     return reader.options(**options).csv(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, **options: str | bool | int) -> DataFrame:
+    """The rows of an input table's Parquet files as they land, with the table's declared schema."""
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**LANDING_OPTIONS).options(**options).parquet(folder)
+
+
 def change_stream(spark: SparkSession, folder: str, **options: str | bool | int) -> DataFrame:
-    """The order changes in Parquet files as they land, with the feed's declared schema."""
-    return spark.readStream.schema(CHANGE_SCHEMA).options(**LANDING_OPTIONS).options(**options).parquet(folder)
+    """The order changes as they land."""
+    return table_stream(spark, folder, "order_changes", **options)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

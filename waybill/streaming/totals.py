@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.sources.keyed_table import SIGN, KeyedTable
+from waybill.sources.scratch import cached
 
 
 class RunningTotals:
@@ -34,8 +35,8 @@ class RunningTotals:
             terms[f"{name}_sum"] = sign * F.zeroifnull(name)
             terms[f"{name}_count"] = sign * F.isnotnull(name).cast("int")
         changes_something = F.greatest(*[F.col(name) != 0 for name in table.values])
-        deltas = self._sum(movements.withColumns(terms)).where(changes_something)
-        table.upsert(batch, self._sum(deltas.unionByName(table.matching(deltas))), delete_if=F.col("rows") == 0)
+        with cached(self._sum(movements.withColumns(terms)).where(changes_something)) as deltas:
+            table.upsert(batch, self._sum(deltas.unionByName(table.matching(deltas))), delete_if=F.col("rows") == 0)
 
     def _sum(self, terms: DataFrame) -> DataFrame:
         return terms.groupBy(self._table.keys).agg(*[F.sum(name).alias(name) for name in self._table.values])
