@@ -14,7 +14,7 @@ from waybill.operators.dedupe import latest_row
 from waybill.session import run_concurrently, session_settings
 from waybill.sources import exports, rate_feed
 from waybill.sources.exports import PROVENANCE_COLUMNS, read_export, write_export
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, RowSet
 from waybill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from waybill.sources.warehouse import TableDoc, Warehouse
 
@@ -200,6 +200,16 @@ def test_a_merge_records_only_what_it_changes(spark, tmp_path):
     assert bag(table.read()) == bag([("lamp", 7), ("rug", 5), ("vase", 5), ("bed", None)])
 
 
+def test_a_row_set_keeps_each_row_once_through_snapshots(spark, tmp_path):
+    table, seen = RowSet(spark, str(tmp_path), STOCK, snapshot_every=2), set()
+    for batch in range(4):
+        rows = [("lamp", batch), ("lamp", batch), ("lamp", batch + 1), (None, None)]
+        table.add(batch, frame(spark, STOCK, rows))
+        assert bag(table.changes(batch).select(table.columns)) == bag(set(rows) - seen)
+        seen |= set(rows)
+    assert bag(table.read()) == bag(seen)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

@@ -1,11 +1,12 @@
 """Each streaming job against its batch SQL, with odd rows, shuffled arrival, restarts and a replayed batch."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests import odd_marketplace
-from tests.rows import change, order
+from tests.rows import change, item, order
 from tests.support import assert_matches_sql, bag, input_frame, write_inputs
 from waybill import cli
 from waybill.crosscheck import duckdb_sql
@@ -101,6 +102,18 @@ def test_a_silent_order_is_alerted_and_a_late_closing_change_withdraws_it(spark,
         query.stop()
 
 
+def test_a_huge_order_with_one_early_limit_raises_one_alert_per_handover(spark, tmp_path):
+    def times(start):
+        return [str(datetime.fromisoformat(start) + timedelta(seconds=second)) for second in range(3000)]
+
+    items = [item("huge", limit=limit) for limit in [*times("2018-03-20"), "2018-03-05 00:00:00"]]
+    changes = [change(n, "2018-07-01", order("huge", handed_over=time)) for n, time in enumerate(times("2018-03-05"))]
+    landed = {"raw_order_items": items, "order_changes": changes}
+    job = LateHandovers(spark, str(tmp_path / "job"))
+    job.start(*[land(spark, tmp_path, table, "all", rows) for table, rows in landed.items()]).awaitTermination()
+    assert sorted(alert.seconds_late for alert in job.result().collect()) == list(range(1, 3000))
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
     before = spark.conf.getAll
     changes = land(spark, tmp_path, "order_changes", "all", TABLES["order_changes"])

@@ -1,4 +1,4 @@
-"""Equi-joins to a table that has one row per key.
+"""Equi-joins shaped for large tables with hot keys.
 
 Spark splits a skewed join partition only when both inputs come straight from a shuffle and no later operator relies
 on the join's partitioning. A plain join to a table that was just grouped by the same key reuses that grouping's
@@ -26,7 +26,7 @@ _OTHER_KEY = "_other_key"
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to the ``table`` in a way that lets Spark split a hot key. A null key matches nothing."""
+    """Join ``rows`` to a ``table`` with one row per ``key``, so that a hot key can be split. Null matches nothing."""
     own, other = F.col(key), F.col(_OTHER_KEY)
     matches = own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()
     return rows.join(table.withColumnRenamed(key, _OTHER_KEY), matches, how).drop(_OTHER_KEY)
@@ -42,7 +42,7 @@ def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "lef
 
 
 def join_on_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like :func:`lookup`, for a table with one row per combination of ``keys``. Here null keys are equal."""
+    """A join on several ``keys`` that can be split like :func:`lookup`. Here null keys are equal."""
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

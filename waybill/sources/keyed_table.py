@@ -17,6 +17,9 @@ from waybill.operators.dedupe import latest_per_key
 from waybill.operators.joins import join_on_equal, prefilter
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import no_rows
+from waybill.sources.scratch import cached
+
+SNAPSHOT_EVERY = 50
 
 SIGN = "_sign"
 _BATCH = "_batch"
@@ -38,7 +41,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], snapshot_every: int = 50
+        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
@@ -151,3 +154,19 @@ class KeyedTable:
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(SIGN) == 1).select(self.columns)
+
+
+class RowSet(KeyedTable):
+    """A table of distinct rows that only grows, so that reading it has no versions to compare."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+        super().__init__(spark, location, schema, StructType.fromDDL(schema).names, snapshot_every)
+
+    def read(self) -> DataFrame:
+        return self._present(self._scan(self._live_folders()))
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Store each row that isn't stored yet, once."""
+        with cached(rows.distinct()) as offered:
+            known = prefilter(self.read(), offered, self.keys)
+            self.upsert(batch, join_on_equal(offered, known, self.keys, "left_anti"))

@@ -10,39 +10,66 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.functions.flags import seconds_between
 from waybill.model.changes import COMMIT_ORDER, typed_changes
 from waybill.model.silver import typed_items
+from waybill.operators.joins import join_on_equal, lookup, prefilter
 from waybill.settings import CANCELED_STATUSES, DELIVERED_STATUS
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, RowSet
+from waybill.sources.scratch import cached
 from waybill.streaming.job import StreamJob, store_updates
-from waybill.streaming.sources import first_sightings
 
 
 class LateHandovers(StreamJob):
     """One alert for each shipping limit of a supplier in an order that a reported handover of that order misses.
 
-    Either side may arrive first, by any margin. Both are deduplicated before they are joined, so every alert is
-    appended once and none is ever withdrawn.
+    Either side may arrive first, by any margin, so both are stored and the orders that a batch adds to are matched
+    again. Unlike a stream-stream join, that lets Spark split a huge order. An alert is added once and never withdrawn.
     """
 
-    def start(self, raw_items: DataFrame, changes: DataFrame, salts: int = 8) -> StreamingQuery:
-        """``salts`` is the number of tasks over which one order's limits are spread, and must not change on a restart.
-
-        A stateful join can't be split at run time, so a huge order is spread beforehand. The price is that each
-        handover is kept once per salt.
-        """
-        items = typed_items(raw_items).select("order_id", "seller_id", "shipping_limit_ts")
-        limits = first_sightings(items.dropna(subset=["order_id", "shipping_limit_ts"]))
-        handovers = first_sightings(typed_changes(changes).select("order_id", "delivered_carrier_ts").dropna())
-        alerts = (
-            limits.withColumn("salt", F.pmod(F.hash("seller_id", "shipping_limit_ts"), F.lit(salts)))
-            .join(handovers.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["order_id", "salt"])
-            .where("delivered_carrier_ts > shipping_limit_ts")
-            .withColumn("seconds_late", seconds_between("shipping_limit_ts", "delivered_carrier_ts"))
-            .drop("salt")
-        )
-        return self._launch(alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts"))
+    # An event is a shipping limit or a handover, with null in the other's columns.
+    _EVENT = "order_id string, seller_id string, shipping_limit_ts timestamp_ntz, delivered_carrier_ts timestamp_ntz"
+
+    @cached_property
+    def _events(self) -> RowSet:
+        return RowSet(self.spark, f"{self.folder}/events", self._EVENT)
+
+    @cached_property
+    def _alerts(self) -> RowSet:
+        return RowSet(self.spark, f"{self.folder}/alerts", f"{self._EVENT}, seconds_late bigint")
+
+    def start(self, raw_items: DataFrame, changes: DataFrame) -> StreamingQuery:
+        limits, handovers = _limits(typed_items(raw_items)), _handovers(typed_changes(changes))
+        events = limits.unionByName(handovers, allowMissingColumns=True).where(F.isnotnull("order_id"))
+        return self._launch(events.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/alerts")
+        return self._alerts.read()
+
+    def _apply(self, events: DataFrame, batch: int) -> None:
+        self._events.add(batch, events)
+        touched_orders = prefilter(self._events.read(), self._events.changes(batch), ["order_id"])
+        with cached(_alerting_events(touched_orders)) as alerting:
+            pairs = join_on_equal(_limits(alerting), _handovers(alerting), ["order_id"])
+            delay = seconds_between("shipping_limit_ts", "delivered_carrier_ts")
+            self._alerts.add(batch, pairs.withColumn("seconds_late", delay).where("seconds_late > 0"))
+
+
+def _limits(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("shipping_limit_ts")).select("order_id", "seller_id", "shipping_limit_ts")
+
+
+def _handovers(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("delivered_carrier_ts")).select("order_id", "delivered_carrier_ts")
+
+
+def _alerting_events(events: DataFrame) -> DataFrame:
+    """The events that are part of at least one alert. Those of a punctual order are never paired, however many."""
+    extremes = events.groupBy("order_id").agg(
+        F.min("shipping_limit_ts").alias("first_limit"), F.max("delivered_carrier_ts").alias("last_handover")
+    )
+    return (
+        lookup(events, extremes.where("last_handover > first_limit"), "order_id", "inner")
+        .where("shipping_limit_ts < last_handover OR delivered_carrier_ts > first_limit")
+        .select(events.columns)
+    )
 
 
 class OverdueOrders(StreamJob):
