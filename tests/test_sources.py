@@ -38,6 +38,7 @@ def write_file(path, rows, record_end="\n"):
 def tiny_blocks(spark, monkeypatch):
     """Makes a file of a few kilobytes count as large, and has Spark cut it into many blocks."""
     monkeypatch.setattr(exports, "MAX_UNSPLIT_BYTES", 1000)
+    monkeypatch.setattr(exports, "MAX_UNSPLIT_MULTILINE_BYTES", 2000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
         yield
 
@@ -69,7 +70,12 @@ def test_files_with_different_headers_fail_the_read(spark, tmp_path):
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
 def test_large_files_are_split_without_breaking_a_record(spark, tmp_path, tiny_blocks, record_end):
     spans_many_blocks = ('looks, like\n\n"a", record\r\n' * 500, "two\nfields")
-    files = {"a+b.csv": [*awkward_rows(), spans_many_blocks], "c.csv": awkward_rows()[:500], "small.csv": [("a", "b")]}
+    files = {
+        "a+b.csv": [*awkward_rows(), spans_many_blocks],
+        "large.csv": awkward_rows()[:500],
+        "medium.csv": [("a\nb", "c")] * 150,
+        "small.csv": [("a", "b")],
+    }
     for name, rows in files.items():
         write_file(tmp_path / name, rows, record_end)
     assert bag(read_export(spark, str(tmp_path)).drop("_ingested_at")) == bag(
@@ -77,6 +83,11 @@ def test_large_files_are_split_without_breaking_a_record(spark, tmp_path, tiny_b
     )
 
 
+def test_a_file_between_the_two_limits_is_read_whole(spark, tmp_path, tiny_blocks):
+    write_file(tmp_path / "medium.csv", [("a\nb", "c")] * 150)
+    assert bag(read_export(spark, str(tmp_path)).drop(*PROVENANCE_COLUMNS)) == {("a\nb", "c"): 150}
+
+
 def test_a_large_file_without_broken_records_is_split_without_a_shuffle(spark, tmp_path, tiny_blocks):
     rows = awkward_rows(line_breaks=())
     write_file(tmp_path / "large.csv", rows)

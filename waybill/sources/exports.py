@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from types import MappingProxyType
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,10 @@ CSV_DIALECT = {
 PROVENANCE_COLUMNS = ("_source_file", "_ingested_at")
 
 # Up to this size, a file is read whole by one task.
-MAX_UNSPLIT_BYTES = 512 * 2**20
+MAX_UNSPLIT_BYTES = 256 * 2**20
+
+# Splitting a file with line breaks inside fields takes about ten times the work, so it pays only for larger ones.
+MAX_UNSPLIT_MULTILINE_BYTES = 2 * 2**30
 
 
 class Export(NamedTuple):
@@ -58,13 +61,18 @@ def read_export(spark: SparkSession, location: str, **options: str | bool) -> Da
 
     Large files are split over many tasks, at the price of a first pass that looks for line breaks inside fields. With
     reader ``options`` that is left to the caller: ``multiLine=False`` promises that there are none, and saves the pass.
-    If the records of a small file end in CRLF, pass that as ``lineSep``, or a CRLF inside a field is read as LF.
+    If records end in CRLF, pass that as ``lineSep``; otherwise a CRLF inside a field may be read as LF.
     """
     records = spark.read.options(**CSV_DIALECT, multiLine=True).options(**options).csv(location)
     if options or StoragePath(spark, location).size() <= MAX_UNSPLIT_BYTES:
         return with_provenance(records)
     is_large = F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES
-    return with_provenance(records.where(~is_large)).union(_read_split(spark, location, records.schema, is_large))
+    if spark.read.text(location).where(is_large & has_odd_quotes("value")).isEmpty():
+        large = with_provenance(spark.read.schema(records.schema).options(**CSV_DIALECT).csv(location).where(is_large))
+    else:
+        is_large = F.col("_metadata.file_size") > MAX_UNSPLIT_MULTILINE_BYTES
+        large = _parse(join_broken_records(spark.read.text(location, lineSep="\n").where(is_large)), records.schema)
+    return with_provenance(records.where(~is_large)).union(large)
 
 
 def write_export(rows: DataFrame, location: str) -> None:
@@ -79,10 +87,7 @@ def with_provenance(rows: DataFrame, file_name: str = "_metadata.file_name") ->
     return rows.withColumns({"_source_file": name, "_ingested_at": F.current_timestamp()})
 
 
-def _read_split(spark: SparkSession, location: str, schema: StructType, wanted_files: Column) -> DataFrame:
-    if spark.read.text(location).where(wanted_files & has_odd_quotes("value")).isEmpty():
-        return with_provenance(spark.read.schema(schema).options(**CSV_DIALECT).csv(location).where(wanted_files))
-    records = join_broken_records(spark.read.text(location, lineSep="\n").where(wanted_files))
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     fields = F.from_csv("record", schema.toDDL(), {"escape": CSV_DIALECT["escape"]})
     is_expected_header = fields.eqNullSafe(F.struct(*[F.lit(name).alias(name) for name in schema.names]))
     other_header = F.raise_error(F.concat("file_name", F.lit(" has another header than the export's other files")))

@@ -17,7 +17,7 @@ _BLOCK = (*_FILE, "block")
 
 def has_odd_quotes(line: str) -> Column:
     """Whether a line starts or ends a record that spans several."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def join_broken_records(text: DataFrame) -> DataFrame:
@@ -55,12 +55,12 @@ def _with_odd_line_counts(text: DataFrame) -> DataFrame:
     # Stored, because another scan might cut the file into other blocks.
     lines = materialize(numbered, "csv-lines")
     earlier_blocks = Window.partitionBy(*_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("is_odd").alias("odd"))
-    offsets = blocks.select(*_BLOCK, F.zeroifnull(F.sum("odd").over(earlier_blocks)).alias("odd_before"))
+    blocks = lines.groupBy(*_BLOCK).agg(F.sum("is_odd").alias("odd"), F.min("line").alias("first_line"))
+    offsets = blocks.withColumn("odd_before", F.zeroifnull(F.sum("odd").over(earlier_blocks)))
     so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     return lines.join(offsets, list(_BLOCK)).withColumns(
         {
             "odd_lines": F.col("odd_before") + F.sum("is_odd").over(so_far),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(so_far) == 1),
+            "is_header": (F.col("block") == 0) & (F.col("line") == F.col("first_line")),
         }
     )
