@@ -23,6 +23,8 @@ def start_session(folder):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Lets a test reach, with a few dozen partitions, the coarse shuffle statistics of a large cluster.
+            "spark.shuffle.minNumPartitionsToHighlyCompress": "20",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.maxMetadataStringLength": "1000",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from waybill.operators.components import connected_components
 from waybill.operators.dedupe import first_per_key, latest_per_key, surplus_rows
-from waybill.operators.joins import join_on_equal, lookup, lookup_in_place
+from waybill.operators.joins import join_on_equal, lookup, lookup_in_place, salted_lookup
 from waybill.operators.ordering import running_totals, top_per_group
 from waybill.operators.quantiles import quantile, with_cumulative_counts
 from waybill.operators.runs import collapse_runs
@@ -67,10 +67,12 @@ def test_null_keys_match_only_in_join_on_equal(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_both_lookups_give_the_same_rows(spark, how):
-    rows = frame(spark, "line int, key int", [(1, 1), (2, 1), (3, 2), (4, None)])
-    names = frame(spark, "key int, name string", [(1, "one"), (3, "unused"), (None, "none")])
-    assert bag(lookup_in_place(rows, names, "key", how)) == bag(lookup(rows, names, "key", how))
+def test_all_lookups_give_the_same_rows(spark, how):
+    rows = frame(spark, "line int, key int", enumerate([1, 2, 4, None] * 10))
+    names = frame(spark, "key int, name string", [(1, "one"), (3, "unused"), (4, "four"), (None, "none")])
+    expected = bag(lookup(rows, names, "key", how))
+    assert bag(lookup_in_place(rows, names, "key", how)) == expected
+    assert bag(salted_lookup(rows, names, "key", "line", {1: 5, 2: 3, None: 2}, how)) == expected
 
 
 @few_examples

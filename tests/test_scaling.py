@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, bag, data_dir, final_plan, frame
 from waybill.catalog import all_queries
 from waybill.crosscheck import duckdb_sql
 from waybill.model import facts, queries, silver
+from waybill.model.fields import ITEM_KEY
 from waybill.model.marketplace import Marketplace
 from waybill.operators import joins, layout
 from waybill.operators.layout import Layout, choose_layout
@@ -53,17 +54,38 @@ def scans(plan, table):
     return re.findall(rf"FileScan parquet \[([^\]]*)\].*{table}", plan)
 
 
-def test_an_order_with_half_of_all_items_is_split_across_tasks(market):
+def items_with_a_huge_order(market):
+    """The raw items, and as many again as further lines of one order."""
     items = market.read("raw_order_items")
     huge_order = {
         "order_id": F.lit(market.orders.where(F.isnotnull("order_id")).first().order_id),
         "order_item_id": (F.monotonically_increasing_id() + 1000).cast("string"),
     }
-    market.lines = silver.order_lines(items.union(items.withColumns(huge_order)))
+    return items.union(items.withColumns(huge_order))
+
+
+def test_an_order_with_half_of_all_items_is_split_across_tasks(market):
+    market.lines = silver.order_lines(items_with_a_huge_order(market))
     for result in (market.items, market.item_facts, facts.order_totals(market.euro_sales)):
         assert "skew=true" in final_plan(result)
 
 
+def test_a_measured_huge_order_is_split_without_adaptive_execution(market, any_size_is_large):
+    raw_items = items_with_a_huge_order(market)
+    market.layout = choose_layout(raw_items, *ITEM_KEY)
+    market.lines = silver.order_lines(raw_items, market.layout)
+    with session_settings(market.spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = bag(market.item_facts.select(F.spark_partition_id()))
+    assert max(tasks.values()) < 1.5 * tasks.total() / 8
+
+
+def test_a_hot_key_is_still_seen_when_shuffle_statistics_are_coarse(market):
+    numbers = market.spark.range(100_000)
+    rows = numbers.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with session_settings(market.spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert "skew=true" in final_plan(joins.lookup(rows, numbers.toDF("key")).agg(F.sum("id")))
+
+
 def test_copies_are_reduced_before_they_are_shuffled(market):
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_min", final_plan(market.orders))
 
@@ -81,15 +103,16 @@ def test_the_weekly_table_reads_each_input_once_and_broadcasts_only_the_rates(ma
 
 
 def test_a_small_table_is_not_worth_measuring(market):
-    assert market.layout == Layout("order_id", buckets=None)
+    assert market.layout == Layout(*ITEM_KEY, buckets=None, salts={})
 
 
 @pytest.mark.parametrize("hot_key", ["one order", None])
 def test_items_are_bucketed_only_if_no_key_is_hot(market, any_size_is_large, hot_key):
     items = market.read("raw_order_items")
-    assert choose_layout(items, "order_id").buckets == 8
+    assert choose_layout(items, *ITEM_KEY).buckets == 8
     a_third_hot = items.union(items).union(items.withColumn("order_id", F.lit(hot_key)))
-    assert choose_layout(a_third_hot, "order_id").buckets is None
+    skewed = choose_layout(a_third_hot, *ITEM_KEY)
+    assert skewed.buckets is None and skewed.salts[hot_key] > 8
 
 
 @pytest.mark.parametrize("query", [queries.fact_orders, queries.fact_order_items, queries.weekly_kpis])
@@ -110,7 +133,7 @@ def test_gold_is_built_from_bucketed_silver_without_a_shuffle(market, any_size_i
     orders, reviews, items = map(warehouse.read, ["silver_orders", "silver_order_reviews", "silver_order_items"])
     assert [len(table.inputFiles()) for table in (orders, reviews, items)] == [8, 8, 8]
     outcomes = facts.with_complaints(facts.with_delivery(orders), reviews)
-    item_facts = facts.item_facts(outcomes, items, warehouse.layout("silver_order_items", "order_id"))
+    item_facts = facts.item_facts(outcomes, items, warehouse.layout("silver_order_items", *ITEM_KEY))
     assert "Exchange" not in final_plan(item_facts) + final_plan(facts.order_facts(outcomes, items))
     build_gold(warehouse)
     for fact in ("fact_orders", "fact_order_items"):

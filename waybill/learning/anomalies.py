@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.flags import seconds_between
 from waybill.model.dimensions import with_customer_state, with_seller_state
+from waybill.model.silver import UNBUCKETED
 from waybill.operators.joins import lookup
+from waybill.operators.layout import Layout
 from waybill.operators.quantiles import quantile, with_cumulative_counts
 from waybill.operators.stacking import as_rows
 from waybill.sources.scratch import materialize
@@ -43,6 +45,7 @@ def score_items(
     weights: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
+    layout: Layout = UNBUCKETED,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Every order line with a signed score per measure, null where the measure is unknown.
@@ -50,7 +53,8 @@ def score_items(
     ``anomaly_score`` is the largest score in size and ``main_reason`` its measure. ``weights`` has the products'
     ``weight_g``.
     """
-    measured = materialize(_measure(items, orders, weights, sellers, customers), "item-measures")
+    lines = layout.lookup(items, with_customer_state(orders, customers))
+    measured = materialize(_measure(with_seller_state(lines, sellers), weights), "item-measures")
     norms = materialize(_norms(measured), "item-norms")
     market = {norm.measure: norm for norm in norms.where(F.isnull("peer")).collect()}
 
@@ -68,12 +72,8 @@ def score_items(
     )
 
 
-def _measure(
-    items: DataFrame, orders: DataFrame, weights: DataFrame, sellers: DataFrame, customers: DataFrame
-) -> DataFrame:
+def _measure(lines: DataFrame, weights: DataFrame) -> DataFrame:
     bands = weights.groupBy("product_id").agg(F.floor(F.log2(F.max("weight_g"))).alias("weight_band"))
-    rows = lookup(items, with_customer_state(orders, customers), "order_id")
-    rows = lookup(with_seller_state(rows, sellers), bands, "product_id")
     values = {
         "price": F.col("price_brl"),
         # Free shipping is a promotion, not an error.
@@ -82,7 +82,7 @@ def _measure(
         "handover": _days("purchase_ts", "delivered_carrier_ts"),
         "transit": _days("delivered_carrier_ts", "delivered_customer_ts"),
     }
-    return rows.select(
+    return lookup(lines, bands, "product_id").select(
         "order_id",
         "order_item_id",
         "product_id",

@@ -57,7 +57,7 @@ def item_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How implausible each order line's price, freight and timings are, which no fixed check can say."""
     market = open_market(spark, source)
     weights = market.read("raw_products").select(fields.typed(fields.PRODUCT_FIELDS))
-    return anomalies.score_items(market.lines, market.orders, weights, market.sellers, market.customers)
+    return anomalies.score_items(market.lines, market.orders, weights, market.sellers, market.customers, market.layout)
 
 
 def _order_features(market: Marketplace) -> DataFrame:

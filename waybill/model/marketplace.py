@@ -38,7 +38,7 @@ class Marketplace:
 
     @cached_property
     def layout(self) -> Layout:
-        return choose_layout(self.read("raw_order_items"), "order_id")
+        return choose_layout(self.read("raw_order_items"), *fields.ITEM_KEY)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -126,7 +126,6 @@ class StoredMarketplace(Marketplace):
         self.orders = warehouse.read("silver_orders")
         self.items = warehouse.read("silver_order_items")
         self.lines = self.items.select(*fields.ITEM_COLUMNS)
-        self.layout = warehouse.layout("silver_order_items", "order_id")
         self.reviews = warehouse.read("silver_order_reviews")
         self.daily_rates = warehouse.read("silver_fx_daily")
 
@@ -134,6 +133,10 @@ class StoredMarketplace(Marketplace):
         stored = self._warehouse.read(STORED_NAMES.get(table, table))
         return stored.select(StructType.fromDDL(INPUT_SCHEMAS[table]).names)
 
+    @cached_property
+    def layout(self) -> Layout:
+        return self._warehouse.layout("silver_order_items", *fields.ITEM_KEY)
+
     @cached_property
     def products(self) -> DataFrame:
         return self._warehouse.read("silver_products")

@@ -13,8 +13,8 @@ from waybill.operators.joins import lookup
 from waybill.operators.layout import Layout
 from waybill.settings import CATEGORY_OVERRIDES, UNKNOWN
 
-# The layout of items that suits any data, because it lets an order of any size be split.
-UNBUCKETED = Layout("order_id")
+# The layout of items that suits any data, because it lets Spark split an order of any size.
+UNBUCKETED = Layout(*fields.ITEM_KEY)
 
 
 def orders(raw_orders: DataFrame) -> DataFrame:

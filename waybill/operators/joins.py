@@ -9,9 +9,9 @@ Null keys are ruled out on the joined pair. A filter on one side would be pushed
 then no longer be shared with the rest of the query.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.sizes import estimated_bytes
@@ -27,9 +27,18 @@ _OTHER_KEY = "_other_key"
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, so that a hot key can be split. Null matches nothing."""
-    own, other = F.col(key), F.col(_OTHER_KEY)
-    matches = own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()
-    return rows.join(table.withColumnRenamed(key, _OTHER_KEY), matches, how).drop(_OTHER_KEY)
+    return rows.join(table.withColumnRenamed(key, _OTHER_KEY), _is_same_key(key), how).drop(_OTHER_KEY)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: Mapping[object, int], how: str = "left"
+) -> DataFrame:
+    """The rows of :func:`lookup`, with each key of ``salts`` split in advance into that many parts by ``spread_by``."""
+    parts = F.coalesce(*[F.when(F.col(key).eqNullSafe(value), count) for value, count in salts.items()], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1))).withColumnRenamed(key, _OTHER_KEY)
+    matches = _is_same_key(key) & (F.col("_salt") == F.col("_copy"))
+    return salted.join(copies, matches, how).drop(_OTHER_KEY, "_salt", "_copy")
 
 
 def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -58,3 +67,8 @@ def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def _is_same_key(key: str) -> Column:
+    own, other = F.col(key), F.col(_OTHER_KEY)
+    return own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()

@@ -1,58 +1,83 @@
-"""Shuffling a large table only once, where its join key is even enough.
+"""Spreading a large child table, such as the order items, over tasks according to how even its parent key is.
 
-A child table such as the order items is deduplicated by its own key and joined by its parent's. If no parent is huge,
-one shuffle by the parent's key serves both steps, and tables stored in buckets by that key never need another. If a
-parent is huge, that shuffle would hand it to one task. Which case holds is measured, never assumed.
+The table is deduplicated by its own key and joined by its parent's. If no parent is huge, one shuffle by the parent's
+key serves both steps, and tables stored in buckets by that key never need another. If a parent is huge, that shuffle
+would hand it to one task, so it is salted instead. Which case holds is measured, never assumed.
 """
 
 import logging
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup, lookup_in_place
+from waybill.operators.joins import lookup, lookup_in_place, salted_lookup
 from waybill.operators.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
 
-# Below this size per shuffle partition, a second shuffle costs less than the job that would rule it out.
+# Below this size per shuffle partition, a better layout saves less than measuring costs.
 MIN_BUCKET_BYTES = 2**20
 
 # The fullest bucket may hold this many times its fair share of the rows.
 MAX_IMBALANCE = 1.5
 
+# The largest keys get this many salts per fair share that they hold. Any further ones are left to adaptive execution.
+SALTS_PER_SHARE = 16
+MAX_SALTED_KEYS = 32
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is spread over tasks: in ``buckets`` by its join ``key``, or without, so that a key can be split."""
+    """How rows are spread by their parent ``key``: in ``buckets``, or else with so many ``salts`` for each hot key.
+
+    ``child_key`` is the column that tells one parent's rows apart.
+    """
 
     key: str
+    child_key: str
     buckets: int | None = None
+    salts: Mapping[object, int] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Move the rows into their buckets, where every grouping that includes the key can leave them."""
         return rows.repartition(self.key) if self.buckets else rows
 
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to a ``table`` that has one row per key. The result is the same in either layout."""
-        return (lookup_in_place if self.buckets else lookup)(rows, table, self.key, how)
+    def lookup(self, rows: DataFrame, parents: DataFrame, how: str = "left") -> DataFrame:
+        """Join the rows to ``parents``, which has one row per key. The result is the same in every layout."""
+        if self.buckets:
+            return lookup_in_place(rows, parents, self.key, how)
+        if self.salts:
+            return salted_lookup(rows, parents, self.key, self.child_key, self.salts, how)
+        return lookup(rows, parents, self.key, how)
 
 
-def choose_layout(rows: DataFrame, key: str) -> Layout:
-    """One bucket per shuffle partition, if the table is large and would fill them evenly.
+def choose_layout(rows: DataFrame, key: str, child_key: str) -> Layout:
+    """For a large table: one bucket per shuffle partition if it would fill them evenly, else salts for its hot keys.
 
-    Finding out reads the key column once and shuffles nothing but a count per bucket.
+    Finding out reads the key column and shuffles a count per bucket. Only overfull buckets are then counted by key.
     """
     spark = rows.sparkSession
     buckets = _shuffle_partitions(spark)
-    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    if buckets > most_buckets or estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
-        return Layout(key)
-    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
-    imbalance = sizes.agg(F.zeroifnull(F.max("count") * buckets / F.sum("count"))).first()[0]
-    log.info("the fullest of %d buckets by %s would hold %.2f times its share", buckets, key, imbalance)
-    return Layout(key, buckets if imbalance <= MAX_IMBALANCE else None)
+    if estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
+        return Layout(key, child_key)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / buckets
+    overfull = [number for number, size in sizes.items() if size > MAX_IMBALANCE * fair_share]
+    log.info("%d of %d buckets by %s would be overfull", len(overfull), buckets, key)
+    if overfull:
+        return Layout(key, child_key, salts=_salts(rows.where(bucket.isin(overfull)), key, fair_share))
+    can_be_stored = buckets <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return Layout(key, child_key, buckets if can_be_stored else None)
+
+
+def _salts(rows: DataFrame, key: str, fair_share: float) -> dict[object, int]:
+    hot = rows.groupBy(key).count().where(F.col("count") > fair_share / SALTS_PER_SHARE)
+    largest = hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    return {value: math.ceil(SALTS_PER_SHARE * size / fair_share) for value, size in largest}
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

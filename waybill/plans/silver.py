@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import silver
+from waybill.model.fields import ITEM_KEY
 from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import daily_sales_rates
 from waybill.operators.layout import choose_layout
@@ -61,7 +62,7 @@ def build_sales_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Set
     checks and the gold stage join them without a shuffle.
     """
     raw_orders, raw_items, raw_reviews = map(bronze, ["bronze_orders", "bronze_order_items", "bronze_order_reviews"])
-    layout = choose_layout(raw_items, "order_id")
+    layout = choose_layout(raw_items, *ITEM_KEY)
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.replace("silver_fx_daily", daily_sales_rates(bronze(RATE_TABLE), settings.rate_period)),

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import first_per_key
 from waybill.operators.joins import join_on_equal, prefilter
-from waybill.operators.layout import Layout
+from waybill.operators.layout import Layout, choose_layout
 from waybill.session import map_concurrently
 from waybill.sources.files import StoragePath
 from waybill.sources.scratch import scratch_folder
@@ -92,11 +92,14 @@ class Warehouse:
             self.attach(table, (folder / table).location)
         return self.spark.table(self.name(table))
 
-    def layout(self, table: str, key: str) -> Layout:
-        """The buckets by ``key`` in which the table is stored, if any."""
+    def layout(self, table: str, key: str, child_key: str) -> Layout:
+        """The buckets by ``key`` in which the table is stored, or else the layout that suits its rows."""
+        rows = self.read(table)
         described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": self.name(table)})
         details = json.loads(described.collect()[0][0])
-        return Layout(key, details["num_buckets"] if details.get("bucket_columns") == [key] else None)
+        if details.get("bucket_columns") == [key]:
+            return Layout(key, child_key, details["num_buckets"])
+        return choose_layout(rows, key, child_key)
 
     def attach(self, table: str, location: str, schema: StructType | None = None) -> None:
         """Register existing Parquet data as a table, without copying it."""
