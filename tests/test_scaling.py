@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on large, skewed tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from waybill.plans.gold import build_gold
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.reports.queries import category_top_suppliers
 from waybill.session import session_settings
+from waybill.settings import Settings
 from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.warehouse import Warehouse
 
 # Makes Spark treat the sample as it would treat large tables: nothing is small enough to broadcast or to leave skewed.
 AS_IF_LARGE = {
@@ -83,7 +86,7 @@ def test_a_hot_key_is_still_seen_when_shuffle_statistics_are_coarse(market):
     numbers = market.spark.range(100_000)
     rows = numbers.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with session_settings(market.spark, {"spark.sql.shuffle.partitions": "40"}):
-        assert "skew=true" in final_plan(joins.lookup(rows, numbers.toDF("key")).agg(F.sum("id")))
+        assert "skew=true" in final_plan(joins.lookup(rows, numbers.toDF("key"), "key").agg(F.sum("id")))
 
 
 def test_copies_are_reduced_before_they_are_shuffled(market):
@@ -140,6 +143,15 @@ def test_gold_is_built_from_bucketed_silver_without_a_shuffle(market, any_size_i
         assert_matches_sql(warehouse.read(f"gold_{fact}"), market.data_dir, duckdb_sql(fact))
 
 
+def test_readers_of_partitioned_facts_open_only_their_days(spark, folders, warehouse):
+    build_sales_tables(warehouse, inputs_as_bronze(spark, folders["odd"]))
+    build_gold(warehouse, Settings(partition_facts=True))
+    stored = Warehouse(spark, "partition_reader", warehouse.root.location).read("gold_fact_order_items")
+    assert_matches_sql(stored.select(*facts.ITEM_FACT_COLUMNS), folders["odd"], duckdb_sql("fact_order_items"))
+    one_day = stored.where(F.col("purchase_date") == date(2018, 3, 3))
+    assert re.search(r"\(1 paths\)\[\S*purchase_date=2018-03-03\]", final_plan(one_day))
+
+
 @pytest.mark.parametrize(("limit", "remaining"), [(3, 3), (2, 1000)])
 def test_only_a_batch_of_checked_size_is_broadcast(market, any_size_is_large, monkeypatch, limit, remaining):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)

@@ -159,6 +159,16 @@ def test_readers_see_a_release_only_once_it_is_published(spark, warehouse):
         assert (bag(warehouse.read("stock")), warehouse.comment("stock")) == (bag(rows), "released")
 
 
+def test_releases_may_be_partitioned_or_not_and_even_empty(spark, warehouse):
+    warehouse.replace("stock", frame(spark, STOCK, [("old", 0)]), partition_by="units")
+    for rows, column in [([("lamp", 1)], None), ([("rug", 2), ("bed", None)], "units"), ([], "units")]:
+        release = warehouse.new_release()
+        release.replace("stock", frame(spark, STOCK, rows), TableDoc("x", {"product": "name"}), partition_by=column)
+        warehouse.publish(release, "stock")
+        assert bag(warehouse.read("stock")) == bag(rows)
+        assert warehouse.read("stock").schema["product"].metadata == {"comment": "name"}
+
+
 def test_a_new_catalog_finds_what_was_last_published_or_replaced(spark, warehouse):
     def seen_from(schema):
         return Warehouse(spark, schema, warehouse.root.location).read("numbers").count()

@@ -1,5 +1,9 @@
 """The whole daily job as one Spark application."""
 
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +19,8 @@ from waybill.settings import DEFAULTS, SALES_CURRENCY, Settings
 from waybill.sources.exports import export_manifest, require_files
 from waybill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Where the raw folder keeps the rate service's responses and their stand-in, beside the CSV exports.
 FEED_NAME = "rate_feed_files.parquet"
 SNAPSHOT_NAME = "rate_snapshot.csv"
@@ -53,10 +59,23 @@ def run_daily(
     rates, which only gain new days, and the history, which keeps both runs. With ``hold_back_gold``, readers keep
     yesterday's gold tables unless the gate passes.
     """
-    tables = ingest(warehouse, raw_dir, settings) + build_silver(warehouse, settings)
+    with _timed("bronze"):
+        bronze_tables = ingest(warehouse, raw_dir, settings)
+    with _timed("silver"):
+        silver_tables = build_silver(warehouse, settings)
     if hold_back_gold:
-        report = publish_gold(warehouse, expected, settings)
+        with _timed("gold, gate and publishing"):
+            report = publish_gold(warehouse, expected, settings)
     else:
-        build_gold(warehouse, settings)
-        report = run_gate(warehouse, expected, settings)
-    return DailyRun([*tables, *GOLD_TABLES], report)
+        with _timed("gold"):
+            build_gold(warehouse, settings)
+        with _timed("gate"):
+            report = run_gate(warehouse, expected, settings)
+    return DailyRun([*bronze_tables, *silver_tables, *GOLD_TABLES], report)
+
+
+@contextmanager
+def _timed(stage: str) -> Iterator[None]:
+    started = time.perf_counter()
+    yield
+    log.info("%s took %.1f s", stage, time.perf_counter() - started)

@@ -52,7 +52,7 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
         "gold_fact_orders": facts.order_facts(outcomes, items),
         "gold_fact_order_items": facts.item_facts(outcomes, items, layout),
     }
-    target.replace_all(fact_tables, GOLD_DOCS)
+    target.replace_all(fact_tables, GOLD_DOCS, partition_by="purchase_date" if settings.partition_facts else None)
 
     order_facts, item_facts = map(target.read, fact_tables)
     kpi_tables = {

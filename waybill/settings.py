@@ -55,7 +55,8 @@ class Settings:
     """What a deployment of the daily job may change.
 
     ``export_files`` names the files of the exports that aren't called ``EXPORT.csv``, and ``csv_options`` holds extra
-    reader options, both by export.
+    reader options, both by export. ``partition_facts`` stores the two facts by purchase day, which costs a shuffle of
+    each and lets their readers skip the days they don't need.
     """
 
     rate_period: Period = RATE_PERIOD
@@ -64,6 +65,7 @@ class Settings:
     complaint_max_score: int = COMPLAINT_MAX_SCORE
     category_overrides: Mapping[str, str] = field(default_factory=CATEGORY_OVERRIDES.copy)
     gate_tolerance: float = GATE_TOLERANCE
+    partition_facts: bool = False
     export_files: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, Mapping[str, str | bool]] = field(default_factory=dict)
 

@@ -95,36 +95,57 @@ class Warehouse:
     def layout(self, table: str, key: str, child_key: str) -> Layout:
         """The buckets by ``key`` in which the table is stored, or else the layout that suits its rows."""
         rows = self.read(table)
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": self.name(table)})
-        details = json.loads(described.collect()[0][0])
+        details = self._details(table)
         if details.get("bucket_columns") == [key]:
             return Layout(key, child_key, details["num_buckets"])
         return choose_layout(rows, key, child_key)
 
     def attach(self, table: str, location: str, schema: StructType | None = None) -> None:
-        """Register existing Parquet data as a table, without copying it."""
+        """Register Parquet data as a table, without copying it. Without a ``schema``, its files and folders tell it."""
         location = StoragePath(self.spark, location).absolute()
         self.spark.catalog.createTable(self.name(table), location, "parquet", schema)
+        if schema is None and self._is_partitioned(table):
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def create_if_absent(self, table: str, schema: StructType | str) -> None:
         if not self.exists(table):
             (self.root / table).make_folder()
             self.attach(table, self._folder(table), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def replace(self, table: str, rows: DataFrame, doc: TableDoc | None = None, layout: Layout | None = None) -> None:
-        """Replace a table's data, schema and comments. With a ``layout``, it is stored in that layout's buckets."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        doc: TableDoc | None = None,
+        layout: Layout | None = None,
+        partition_by: str | None = None,
+    ) -> None:
+        """Replace a table's data, schema and comments.
+
+        The table is stored in the buckets of a ``layout`` that has any. With ``partition_by`` it gets a folder for each
+        value of that column, which becomes its last; a large one is still written by many tasks.
+        """
         doc = doc or TableDoc()
         for column, comment in doc.columns.items():
             rows = rows.withMetadata(column, {"comment": comment})
-        writer = rows.write
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         if layout and layout.buckets:
             writer = writer.bucketBy(layout.buckets, layout.key).sortBy(layout.key)
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
         self._set_comment(table, doc.comment)
 
-    def replace_all(self, tables: Mapping[str, DataFrame], docs: Mapping[str, TableDoc] | None = None) -> None:
+    def replace_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        docs: Mapping[str, TableDoc] | None = None,
+        partition_by: str | None = None,
+    ) -> None:
         """Replace several tables side by side. None of them may be computed from another."""
-        map_concurrently(self.spark, lambda table: self.replace(table, tables[table], (docs or {}).get(table)), tables)
+
+        def replace(table: str) -> None:
+            self.replace(table, tables[table], (docs or {}).get(table), partition_by=partition_by)
+
+        map_concurrently(self.spark, replace, tables)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, in its own schema. Stored files stay as they are."""
@@ -153,19 +174,28 @@ class Warehouse:
 
     def publish(self, release: "Warehouse", table: str) -> None:
         """Point a table at a release's files. No data is copied, and queries on the previous files run on."""
-        location, schema = release._folder(table), release.read(table).schema
+        location, released = release._folder(table), release.read(table)
+        is_like_release = self.exists(table) and self.read(table).schema == released.schema
         (self.root / table / _PUBLISHED / release.root.name).touch()
         target = {"table": self.name(table)}
-        if self.exists(table) and self.read(table).schema == schema:
+        # The catalog keeps a location for each partition, so a partitioned table can't be moved in one step.
+        if is_like_release and not (self._is_partitioned(table) or release._is_partitioned(table)):
             self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", {**target, "path": location})
         else:
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", target)
-            self.attach(table, location, schema)
+            self.attach(table, location, released.schema if released.isEmpty() else None)
         self._set_comment(table, release.comment(table))
 
     def _folder(self, table: str) -> str:
         return (self.root / table).absolute()
 
+    def _details(self, table: str) -> dict:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": self.name(table)})
+        return json.loads(described.collect()[0][0])
+
+    def _is_partitioned(self, table: str) -> bool:
+        return bool(self._details(table).get("partition_columns"))
+
     def _set_comment(self, table: str, comment: str | None) -> None:
         if comment:
             self.spark.sql("COMMENT ON TABLE IDENTIFIER(:table) IS :text", {"table": self.name(table), "text": comment})
