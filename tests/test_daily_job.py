@@ -117,6 +117,14 @@ def test_printed_totals_pass_the_gate_until_one_is_changed(restarted, tmp_path,
     assert "drifted: late orders, revenue EUR" in caplog.text
 
 
+def test_cross_footing_names_a_gold_table_that_lost_rows(restarted, warehouse, caplog):
+    assert command("cross-foot", restarted) == 0
+    gold = {table: restarted.read(table) for table in GOLD_TABLES}
+    warehouse.replace_all(gold | {"gold_weekly_kpis": gold["gold_weekly_kpis"].where("is_analysis_period")})
+    assert command("cross-foot", warehouse) == 1
+    assert "drifted: gold_weekly_kpis items" in caplog.text
+
+
 def test_the_quarantine_holds_as_many_rows_as_the_last_run_counted(restarted):
     assert command("quarantine", restarted) == 0
     assert restarted.read(QUARANTINE_TABLE).count() == stored_totals(restarted, {"DQ failed rows": 0}).tail(1)[0].actual

@@ -102,6 +102,19 @@ def test_a_silent_order_is_alerted_and_a_late_closing_change_withdraws_it(spark,
         query.stop()
 
 
+def test_the_clock_survives_restarts_and_a_replayed_batch(spark, tmp_path):
+    arrivals = [
+        change(1, "2018-07-01", order("silent", "shipped", promised="2018-07-10")),
+        change(2, "2018-07-11", order("other", promised=None)),
+        change(3, "2018-07-02", order("reported late", "shipped", promised="2018-07-05"), arrived="2018-08-01"),
+    ]
+    for batch, arrival in enumerate(arrivals):
+        job = OverdueOrders(spark, str(tmp_path / "job"), state_partitions=1)
+        job.start(land(spark, tmp_path, "order_changes", f"step-{batch}", [arrival])).awaitTermination()
+        crash_before_commit(tmp_path / "job", batch)
+    assert {alert.order_id for alert in job.result().collect()} == {"silent", "reported late"}
+
+
 def test_a_huge_order_with_one_early_limit_raises_one_alert_per_handover(spark, tmp_path):
     def times(start):
         return [str(datetime.fromisoformat(start) + timedelta(seconds=second)) for second in range(3000)]

@@ -11,7 +11,7 @@ from pathlib import Path
 from waybill.catalog import all_queries
 from waybill.functions.periods import Period
 from waybill.plans.daily import ingest, run_daily
-from waybill.plans.gate import publish_gold, run_gate, stored_totals
+from waybill.plans.gate import cross_foot_gold, publish_gold, run_gate, stored_totals
 from waybill.plans.gold import build_gold
 from waybill.plans.intraday import Intraday
 from waybill.plans.rates import export_snapshots
@@ -96,6 +96,11 @@ def _validate(arguments: Namespace) -> None:
     run_gate(_warehouse(arguments), expected, _settings(arguments)).show(len(expected), truncate=False)
 
 
+def _cross_foot(arguments: Namespace) -> None:
+    """Check that the four gold tables agree with each other, which needs no expected totals."""
+    cross_foot_gold(_warehouse(arguments)).show(truncate=False)
+
+
 def _publish(arguments: Namespace) -> None:
     """Build gold aside, and publish it only if the gate passes."""
     publish_gold(_warehouse(arguments), _expected(arguments), _settings(arguments))
@@ -181,6 +186,7 @@ def _parser() -> ArgumentParser:
     command("silver", _silver, stage)
     command("gold", _gold, stage)
     command("validate", _validate, stage, gate)
+    command("cross-foot", _cross_foot, stage)
     command("publish", _publish, stage, gate)
     command("totals", _totals, stage)
     command("quarantine", _quarantine, stage)

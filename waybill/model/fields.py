@@ -26,6 +26,7 @@ class Field(NamedTuple):
         return self.convert in (parse_amount, parse_date_part, parse_int, parse_timestamp)
 
     def value(self) -> Column:
+        """The typed value, computed from the export's column."""
         return self.convert(self.source)
 
 

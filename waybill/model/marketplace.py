@@ -38,6 +38,7 @@ class Marketplace:
 
     @cached_property
     def layout(self) -> Layout:
+        """How items are brought to their orders. For a large table, asking runs a job over its order ids."""
         return choose_layout(self.read("raw_order_items"), *fields.ITEM_KEY)
 
     @cached_property

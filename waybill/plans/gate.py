@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from waybill.plans.gold import GOLD_TABLES, build_gold
 from waybill.quality.history import HISTORY_TABLE, latest_run
-from waybill.quality.reconciliation import ExpectedTotals, control_totals, enforce, reconcile, total_definitions
+from waybill.quality.reconciliation import (
+    ExpectedTotals,
+    control_totals,
+    cross_foot,
+    enforce,
+    reconcile,
+    total_definitions,
+)
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.inputs import no_rows
 from waybill.sources.warehouse import Warehouse
@@ -42,6 +49,12 @@ def run_gate(
     return report
 
 
+def cross_foot_gold(warehouse: Warehouse) -> DataFrame:
+    """Return a report that the four stored gold tables agree on items and revenue, or raise a ``GateError``."""
+    tables = ("gold_fact_order_items", "gold_fact_orders", "gold_weekly_kpis", "gold_supplier_scorecard")
+    return enforce(cross_foot(*map(warehouse.read, tables)))
+
+
 def publish_gold(
     warehouse: Warehouse, expected: ExpectedTotals, settings: Settings = DEFAULTS, release: Warehouse | None = None
 ) -> DataFrame:

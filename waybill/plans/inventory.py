@@ -64,10 +64,12 @@ def log_row_counts(warehouse: Warehouse, tables: Sequence[str]) -> None:
 
 
 def column_count(rows: DataFrame) -> Column:
+    """The number of columns."""
     return F.lit(len(rows.columns)).alias("column_count")
 
 
 def commented_columns(rows: DataFrame) -> Column:
+    """The number of columns that the catalog has a comment for."""
     return F.lit(sum("comment" in column.metadata for column in rows.schema)).alias("commented_columns")
 
 

@@ -32,6 +32,7 @@ class StoredScorecard:
         self._settings = settings
 
     def read(self) -> DataFrame:
+        """One row per supplier and month, in the columns of the gold scorecard."""
         return self._root.spark.read.schema(self._empty.schema).parquet(self._root.location).select(self._empty.columns)
 
     def refresh(self, book: OrderBook, market: Marketplace) -> None:

@@ -79,9 +79,11 @@ class Warehouse:
         return f"{self.schema}.{table}"
 
     def exists(self, table: str) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
     def comment(self, table: str) -> str | None:
+        """What the catalog says of the table."""
         return self.spark.catalog.getTable(self.name(table)).description
 
     def read(self, table: str) -> DataFrame:
@@ -108,6 +110,7 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def create_if_absent(self, table: str, schema: StructType | str) -> None:
+        """Register the table with this schema, unless it exists. Rows that its folder already holds are kept."""
         if not self.exists(table):
             (self.root / table).make_folder()
             self.attach(table, self._folder(table), StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -12,6 +12,7 @@ from waybill.model.changes import COMMIT_ORDER, typed_changes
 from waybill.model.silver import typed_items
 from waybill.operators.joins import join_on_equal, lookup, prefilter
 from waybill.settings import CANCELED_STATUSES, DELIVERED_STATUS
+from waybill.sources.files import StoragePath
 from waybill.sources.keyed_table import KeyedTable, RowSet
 from waybill.sources.scratch import cached
 from waybill.streaming.job import StreamJob, store_updates
@@ -36,6 +37,7 @@ class LateHandovers(StreamJob):
         return RowSet(self.spark, f"{self.folder}/alerts", f"{self._EVENT}, seconds_late bigint")
 
     def start(self, raw_items: DataFrame, changes: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw items and one of raw order changes."""
         limits, handovers = _limits(typed_items(raw_items)), _handovers(typed_changes(changes))
         events = limits.unionByName(handovers, allowMissingColumns=True).where(F.isnotnull("order_id"))
         return self._launch(events.writeStream.foreachBatch(self._apply))
@@ -79,9 +81,6 @@ class OverdueOrders(StreamJob):
     change shows that its day is over. A timely closing change that arrives late withdraws the alert.
     """
 
-    # The clock's day. After a restart it is unknown, and the first batch reviews every order to recover it.
-    _today: date | None = None
-
     @cached_property
     def _promises(self) -> KeyedTable:
         schema = "order_id string, promised_date date, closed_ts timestamp_ntz, last_change_date date"
@@ -92,6 +91,7 @@ class OverdueOrders(StreamJob):
         return self._keyed_table("alerts", "order_id string, promised_date date, closed_ts timestamp_ntz", ["order_id"])
 
     def start(self, changes: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw order changes. A promise that was made after its own day had ended is ignored."""
         closes = F.col("is_deleted") | F.col("order_status").isin(DELIVERED_STATUS, *CANCELED_STATUSES)
         promise = F.when(F.isnotnull("estimated_delivery_date"), F.struct(*COMMIT_ORDER, "estimated_delivery_date"))
         orders = (
@@ -113,20 +113,28 @@ class OverdueOrders(StreamJob):
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
         store_updates(self._promises, batch, updates)
-        orders, today = self._orders_to_review(batch)
+        orders = self._promises.changes(batch).select(self._promises.columns)
+        previous_day, today = self._advance_clock(batch, orders)
+        if previous_day and today > previous_day:
+            fell_due = (F.col("promised_date") >= previous_day) & (F.col("promised_date") < today)
+            orders = orders.union(self._promises.read().where(fell_due)).distinct()
+        with cached(orders):
+            self._review(batch, orders, today)
+
+    def _advance_clock(self, batch: int, changed_orders: DataFrame) -> tuple[date | None, date | None]:
+        """The clock's day before and after a batch. Each new day is noted in an empty file named ``BATCH_DAY``."""
+        clock = StoragePath(self.spark, self.folder) / "clock"
+        ticks = (name.split("_") for name in clock.child_names())
+        before = max((date.fromisoformat(day) for number, day in ticks if int(number) < batch), default=None)
+        after = changed_orders.agg(F.greatest(F.max("last_change_date"), F.lit(before))).first()[0]
+        if after != before:
+            (clock / f"{batch}_{after}").touch()
+        return before, after
+
+    def _review(self, batch: int, orders: DataFrame, today: date | None) -> None:
+        """Raise, update or withdraw the alerts of the given orders."""
         stayed_open = F.isnull("closed_ts") | (F.col("closed_ts").cast("date") > F.col("promised_date"))
         is_overdue = ((F.col("promised_date") < today) & stayed_open).eqNullSafe(True)
         withdrawn = self._alerts.matching(orders.where(~is_overdue)).withColumn("is_withdrawn", F.lit(True))
         verdicts = orders.where(is_overdue).unionByName(withdrawn, allowMissingColumns=True)
         self._alerts.upsert(batch, verdicts, delete_if=F.col("is_withdrawn"))
-        self._today = today
-
-    def _orders_to_review(self, batch: int) -> tuple[DataFrame, date | None]:
-        """The orders that the batch changed or whose promised day it ended, and the clock's day after the batch."""
-        promises = self._promises
-        orders = promises.changes(batch).select(promises.columns) if self._today else promises.read()
-        today = orders.agg(F.greatest(F.max("last_change_date"), F.lit(self._today))).first()[0]
-        if self._today and today > self._today:
-            fell_due = (F.col("promised_date") >= self._today) & (F.col("promised_date") < today)
-            orders = orders.union(promises.read().where(fell_due)).distinct()
-        return orders, today

@@ -11,6 +11,7 @@ class BronzeIngest(StreamJob):
     """Appends every record to a bronze table exactly once: the Parquet sink logs which files each batch committed."""
 
     def start(self, records: DataFrame) -> StreamingQuery:
+        """Follow a file stream, whose file names become the rows' provenance."""
         writer = with_provenance(records).writeStream.format("parquet").option("path", f"{self.folder}/bronze")
         return self._launch(writer)
 

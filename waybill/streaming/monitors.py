@@ -27,6 +27,7 @@ class ComplaintWindows(StreamJob):
         return self._keyed_table("windows", schema, ["window_start"])
 
     def start(self, raw_reviews: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw reviews. Those without a readable time are skipped."""
         answered = parse_timestamp("review_answer_timestamp").alias("answered_ts")
         reviews = raw_reviews.select(*fields.typed(fields.REVIEW_FIELDS), answered).where(F.isnotnull("answered_ts"))
         windows = (
@@ -54,6 +55,7 @@ class ChangeChecks(StreamJob):
         return self._keyed_table("results", schema, ["arrival_date", "check_id"])
 
     def start(self, changes: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw order changes."""
         checks = {f"check_{check.check_id}": check for check in order_conditions()}
         # Copies of a change get the same verdicts, so the state needs only these and not the order's columns.
         verdicts = (

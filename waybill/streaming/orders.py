@@ -27,6 +27,7 @@ class LiveOrders(StreamJob):
         return self._keyed_table("orders", VERSIONED_ORDER_SCHEMA, ["order_id"])
 
     def start(self, changes: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw order changes."""
         deciding = latest_per_key(order_versions(changes), ["order_id"], list(VERSION_COLUMNS.values()))
         return self._mirror(deciding, self._orders, delete_if=F.col("is_deleted"))
 
@@ -51,6 +52,7 @@ class WeeklyCustomerKpis(StreamJob):
         return RunningTotals(self.spark, f"{self.folder}/weeks", {"week_start": "date"}, measures)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw order changes. Orders without a purchase date count in no week."""
         return self._launch(changes.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:

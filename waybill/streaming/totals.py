@@ -25,6 +25,7 @@ class RunningTotals:
         self._table = KeyedTable(spark, location, ", ".join(map(" ".join, columns.items())), list(keys))
 
     def read(self) -> DataFrame:
+        """The totals of every key that has rows."""
         return self._table.read()
 
     def adjust(self, batch: int, movements: DataFrame) -> None:
