@@ -231,6 +231,13 @@ def test_a_row_set_keeps_each_row_once_through_snapshots(spark, tmp_path):
     assert bag(table.read()) == bag(seen)
 
 
+def test_a_small_batch_is_one_file_however_many_partitions_the_session_has(spark, tmp_path):
+    table = RowSet(spark, str(tmp_path), "id bigint")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        table.add(0, spark.range(1000).select((F.col("id") % 500).alias("id")))
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 500)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

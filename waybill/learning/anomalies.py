@@ -28,7 +28,7 @@ PEERS = {
     "transit": "lane",
 }
 
-# With fewer peers than this, an item is compared with the whole market instead.
+# With fewer orders' worth of peers than this, an item is compared with the whole market instead.
 MIN_PEERS = 5
 
 # A score above this many standard deviations marks an anomaly.
@@ -53,7 +53,8 @@ def score_items(
     ``anomaly_score`` is the largest score in size and ``main_reason`` its measure. ``weights`` has the products'
     ``weight_g``.
     """
-    lines = layout.lookup(items, with_customer_state(orders, customers))
+    parents = _votes(items).join(with_customer_state(orders, customers), "order_id", "left")
+    lines = layout.lookup(items, parents).fillna({"vote": 0.0})
     measured = materialize(_measure(with_seller_state(lines, sellers), weights), "item-measures")
     norms = materialize(_norms(measured), "item-norms")
     market = {norm.measure: norm for norm in norms.where(F.isnull("peer")).collect()}
@@ -72,6 +73,14 @@ def score_items(
     )
 
 
+def _votes(items: DataFrame) -> DataFrame:
+    """The lines of an order share about one ``vote`` on what is normal, so that a bulk order can't set its own norm.
+
+    Shares are powers of two, whose sums don't depend on the order in which they are added.
+    """
+    return items.groupBy("order_id").agg(F.pow(0.5, F.floor(F.log2(F.count("*")))).alias("vote"))
+
+
 def _measure(lines: DataFrame, weights: DataFrame) -> DataFrame:
     bands = weights.groupBy("product_id").agg(F.floor(F.log2(F.max("weight_g"))).alias("weight_band"))
     values = {
@@ -87,6 +96,7 @@ def _measure(lines: DataFrame, weights: DataFrame) -> DataFrame:
         "order_item_id",
         "product_id",
         "seller_id",
+        "vote",
         F.concat("weight_band", F.lit(" to "), "customer_state").alias("parcel_class"),
         F.concat("seller_state", F.lit(" to "), "customer_state").alias("lane"),
         # Unlike a logarithm, the inverse hyperbolic sine is defined for zero and negative values too.
@@ -99,31 +109,27 @@ def _days(start: str, end: str) -> Column:
 
 
 def _norms(measured: DataFrame) -> DataFrame:
-    """Size, median and spread per measure and peer group. A null peer stands for the whole market.
-
-    Equal units of an order count once. Otherwise a bulk order at a wrong price would make that price the norm.
-    """
-    units = measured.drop("order_item_id").distinct()
-    values = units.select(
-        as_rows({"measure": name, "peer": F.col(peer), "value": F.col(name)} for name, peer in PEERS.items())
+    """Votes, median and spread per measure and peer group. A null peer stands for the whole market."""
+    values = measured.select(
+        "vote", as_rows({"measure": name, "peer": F.col(peer), "value": F.col(name)} for name, peer in PEERS.items())
     )
     histograms = (
         values.where(F.isnotnull("value"))
         .groupingSets([["measure", "value", "peer"], ["measure", "value"]], "measure", "value", "peer")
-        .agg(F.count("*").alias("items"), F.grouping("peer").alias("is_market"))
+        .agg(F.sum("vote").alias("votes"), F.grouping("peer").alias("is_market"))
         .where("is_market = 1 OR peer IS NOT NULL")
     )
     spread = (quantile("value", 75) - quantile("value", 25)) / _QUARTILE_RANGE_IN_SIGMAS
     return (
-        with_cumulative_counts(histograms, ["measure", "peer"], "value", "items")
+        with_cumulative_counts(histograms, ["measure", "peer"], "value", "votes")
         .groupBy("measure", "peer")
-        .agg(F.sum("items").alias("items"), quantile("value", 50).alias("median"), spread.alias("spread"))
-        .where(F.isnull("peer") | (F.col("items") >= MIN_PEERS))
+        .agg(F.sum("votes").alias("votes"), quantile("value", 50).alias("median"), spread.alias("spread"))
+        .where(F.isnull("peer") | (F.col("votes") >= MIN_PEERS))
     )
 
 
 def _norms_by(norms: DataFrame, peer: str, measures: Sequence[str]) -> DataFrame:
-    norm = F.struct("items", "median", "spread")
+    norm = F.struct("votes", "median", "spread")
     return (
         norms.where(F.col("measure").isin(measures))
         .groupBy(F.col("peer").alias(peer))
@@ -133,7 +139,7 @@ def _norms_by(norms: DataFrame, peer: str, measures: Sequence[str]) -> DataFrame
 
 def _score(name: str, market: Row) -> Column:
     """Few peers can agree by chance, so their spread is blended with the market's as if that were one more peer."""
-    peers, spread = (F.zeroifnull(f"{name}_norm.{field}") for field in ("items", "spread"))
+    peers, spread = (F.zeroifnull(f"{name}_norm.{field}") for field in ("votes", "spread"))
     blended = F.sqrt((peers * spread**2 + market.spread**2) / (peers + 1))
     median = F.coalesce(f"{name}_norm.median", F.lit(market.median))
     return (F.col(name) - median) / F.greatest(blended, F.lit(_MIN_SPREAD_STEPS))

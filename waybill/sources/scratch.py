@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.session import session_settings
 from waybill.sources.files import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,8 +34,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all uses inside a block. Their lineage stays, and nothing is left behind."""
+    # By default even a tiny result would keep all its shuffle partitions, and be written as that many files.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
