@@ -169,3 +169,8 @@ def test_prefiltered_merges_tell_apart_keys_with_the_same_hash(spark, any_size_i
     table.upsert(0, stored)
     assert bag(table.matching(batch)) == bag([(None, None, 6)])
     assert [warehouse.insert_new("stock", rows, keys).inserted for rows in (stored, batch)] == [3, 1]
+
+
+def test_a_prefiltered_merge_knows_a_key_that_comes_in_a_narrower_type(spark, any_size_is_large, warehouse):
+    batches = [frame(spark, f"shelf {kind}, units int", [(1, 5)]) for kind in ("bigint", "int")]
+    assert [warehouse.insert_new("stock", rows, ["shelf"]).inserted for rows in batches] == [1, 0]

@@ -65,7 +65,9 @@ def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """
     if estimated_bytes(stored) < MIN_PREFILTER_BYTES or batch.count() > MAX_BROADCAST_KEYS:
         return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    # Equal numbers of different types have different hashes.
+    as_stored = [F.col(key).try_cast(stored.schema[key].dataType) for key in keys]
+    hashes = batch.select(F.xxhash64(*as_stored).alias("_hash")).distinct()
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 

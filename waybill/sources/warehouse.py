@@ -186,6 +186,7 @@ class Warehouse:
             self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", {**target, "path": location})
         else:
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", target)
+            # An empty partitioned table has no file to take its schema from.
             self.attach(table, location, released.schema if released.isEmpty() else None)
         self._set_comment(table, release.comment(table))
 
