@@ -19,7 +19,7 @@ from waybill.operators.sizes import estimated_bytes
 log = logging.getLogger(__name__)
 
 # Below this size per shuffle partition, a better layout saves less than measuring costs.
-MIN_BUCKET_BYTES = 8 * 2**20
+MIN_BUCKET_BYTES = 4 * 2**20
 
 # The fullest bucket may hold this many times its fair share of the rows.
 MAX_IMBALANCE = 1.5
