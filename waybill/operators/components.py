@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(ends.where("high != low").distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        superseded, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(superseded)
     return edges.toDF("node", "root")
 
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop-compatible file system."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,25 @@ class StoragePath:
         """Create the folder and its parents, unless they exist."""
         self._file_system().mkdirs(self._path())
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.make_folder()
-        self._file_system().deleteOnExit(self._path())
-
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
 
     def _file_system(self):
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A newly made folder that lasts until the application ends at most. It is the only thing the library deletes."""
+
+    def __init__(self, parent: StoragePath, label: str):
+        folder = parent / f"{label}-{uuid.uuid4().hex}"
+        if folder.exists():
+            raise FileExistsError(folder.location)
+        folder.make_folder()
+        self.location, self._path, self._file_system = folder.location, folder._path(), folder._file_system()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now, with all that was written to it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -1,34 +1,43 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.session import session_settings
-from waybill.sources.files import StoragePath
+from waybill.sources.files import StoragePath, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STORED_IN: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the session's checkpoint folder. It lasts as long as the application."""
-    folder = StoragePath(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.location
+    return _new_folder(spark, label).location
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, fixes the result of any sampling in it, and tells the planner the result's true size.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = _new_folder(spark, label)
+    location = f"{folder.location}/rows"
+    rows.write.parquet(location, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _STORED_IN[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Any other frame is an error."""
+    for rows in stored:
+        _STORED_IN.pop(rows).remove()
 
 
 @contextmanager
@@ -43,6 +52,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(StoragePath(spark, _shared_root(spark)), label)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
