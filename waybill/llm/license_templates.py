@@ -41,9 +41,9 @@ LICENSE_NAMES = {
 }
 
 # The published wording of the short licences, and of the headers that the long ones prescribe.
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title}
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version."""
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version."""
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
@@ -52,12 +52,12 @@ the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
-implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular
-purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect,
-incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods
-or services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability,
-whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of
-this software, even if advised of the possibility of such damage."""
+implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
+indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
+substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory
+of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out
+of the use of this software, even if advised of the possibility of such damage."""
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -72,8 +72,8 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
-_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at"""
+_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at"""
 LICENSE_TEXTS = (
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),

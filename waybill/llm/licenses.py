@@ -1,7 +1,7 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark's own functions only.
 
-A licence may be a whole file, a header or one line in a long text, so every line, every paragraph and the whole text are
-each compared with the templates. Two sets of a and b bigrams reach a Dice coefficient of t only if each has at least
+A licence may be a whole file, a header or one line in a long text, so every line, every paragraph and the whole text
+are compared with the templates. Two sets of a and b bigrams reach a Dice coefficient of t only if each has at least
 t / (2 - t) times the size of the other. Those bounds drop the passages that no template can match, and the templates
 that can't match a passage, before any overlap is counted.
 """
@@ -38,8 +38,8 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     index = _template_index(docs.sparkSession, standard_templates() if templates is None else templates, min_dice)
     smallest, largest = index.agg(F.min("min_size"), F.max("max_size")).first()
-    sized = _passages(docs).withColumn("size", F.size("bigrams"))
-    # A filter here would be pushed below the projection, and the bigrams would be computed twice.
+    # Nothing here filters or can be null. Spark would push a filter below the projection and compute the bigrams twice.
+    sized = _passages(docs).withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
     fitting = F.when(F.col("size").between(smallest, largest), F.col("bigrams"))
     shared = (
         sized.select("doc_id", "passage", "size", fitting.alias("bigrams"))
@@ -60,16 +60,15 @@ def scan_licenses(
 
 def _passages(docs: DataFrame) -> DataFrame:
     parts = F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r#*/]*\n"), F.array("text"))
-    passages = docs.select(document_id(), whole_text()).select("doc_id", F.explode(F.array_distinct(parts)).alias("text"))
+    passages = docs.select(document_id(), whole_text()).withColumn("text", F.explode(F.array_distinct(parts)))
     return _with_bigrams(passages.withColumn("passage", F.xxhash64("text")))
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct ``bigrams``, without regard to case, punctuation, spelling and variable parts."""
+    """Replace ``text`` by its distinct ``bigrams``, regardless of case, punctuation, spelling and variable parts."""
     plain = F.replace(F.regexp_replace(F.lower("text"), _VARIABLE_PARTS, " "), F.lit("licence"), F.lit("license"))
-    words = F.col("words")
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    bigrams = F.array_distinct(F.transform(firsts, lambda word, n: F.xxhash64(word, words[n + 1])))
+    firsts, seconds = (F.slice("words", start, F.greatest(F.size("words") - 1, F.lit(0))) for start in (1, 2))
+    bigrams = F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second)))
     split = rows.withColumn("words", F.array_remove(F.split(plain, _NOT_A_WORD), ""))
     return split.withColumn("bigrams", bigrams).drop("text", "words")
 
@@ -87,6 +86,6 @@ def _template_index(spark: SparkSession, templates: Iterable[tuple[str, str]], m
         size.alias("template_size"),
         F.ceil(size * ratio - _ROUNDING).alias("min_size"),
         F.floor(size / ratio + _ROUNDING).alias("max_size"),
-        F.posexplode("bigrams").alias("place", "bigram"),
+        F.posexplode_outer("bigrams").alias("place", "bigram"),
     )
     return materialize(index, "license-templates")
