@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: filters, scans, tokenization and training files.
 
-Operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library depends on
-this package.
+Operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library depends
+on this package.
 """
 
 import sys

@@ -114,7 +114,8 @@ def format_chats(
         whole_text("role"),
         whole_text(),
     )
-    order = [*map(F.asc_nulls_last, ("conv_id", "part", "turn", "seq")), F.array_position(F.lit([*KINDS]), F.col("kind"))]
+    ties = F.array_position(F.lit([*KINDS]), F.col("kind")), "role", "text"
+    order = *map(F.asc_nulls_last, ("conv_id", "part", "turn", "seq")), *ties
 
     def parts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, part in groupby(rows, itemgetter(0, 1)):
@@ -123,7 +124,7 @@ def format_chats(
             yield *key, spans, text
 
     schema = "conv_id bigint, part bigint, loss_spans array<struct<start: bigint, end: bigint>>, text string"
-    return _stream(log.repartition("conv_id", "part").sortWithinPartitions(*order, "role", "text"), parts, schema)
+    return _stream(log.repartition("conv_id", "part").sortWithinPartitions(*order), parts, schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

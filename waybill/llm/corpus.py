@@ -94,7 +94,7 @@ def match_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends instead of at some later garbage collection."""
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 

@@ -60,7 +60,8 @@ class SizePartition:
         for texts in portions(np.bincount(text, postings).astype(np.int64), _POSTINGS_AT_ONCE):
             part = slice(*np.searchsorted(text, [texts.start, texts.stop]))
             voted = self._postings[ranges(self._posting_starts[value[part]], postings[part])]
-            pairs, votes = np.unique(np.repeat(text[part], postings[part]) * len(self._items) + voted, return_counts=True)
+            voters = np.repeat(text[part], postings[part])
+            pairs, votes = np.unique(voters * len(self._items) + voted, return_counts=True)
             voter, member = np.divmod(pairs, len(self._items))
             enough = votes >= self._votes_needed[member]
             yield from zip(voter[enough].tolist(), self._items[member[enough]].tolist())

@@ -5,8 +5,8 @@ frequency of the longest known n-gram that ends in it, times a fixed factor for
 An unknown word backs off once more, to a count of one.
 
 That looks like a chain of joins, each for what the last one missed. But a known n-gram has a known suffix, so the
-log-score telescopes: it is that of an unknown word, plus a gain for each known n-gram that ends there. A gain depends on
-the counts alone and is stored with them. One join of all exploded n-grams, and one sum, then score a document.
+log-score telescopes: it is that of an unknown word, plus a gain for each known n-gram that ends there. A gain depends
+on the counts alone and is stored with them. One join of all exploded n-grams, and one sum, then score a document.
 
 An n-gram is identified by a 64-bit hash of its prefix and its suffix, the two n-grams that are a word shorter.
 """
@@ -100,7 +100,7 @@ def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _count(texts: DataFrame, order: int, own: int, number: int, passes: int) -> DataFrame:
-    """The count table for one portion of the hashes. It has every word, and the longer n-grams beyond their own count."""
+    """The counts of one portion of the hashes: every word, and the longer n-grams seen more than ``own`` times."""
 
     def tally(contents: pa.Array) -> list[np.ndarray]:
         parts = []

@@ -136,7 +136,8 @@ def apply_thresholds(measured: DataFrame, limits: DataFrame, signals: Mapping[st
         F.when(~_value(signal).between(F.col("fences")[name]["low"], F.col("fences")[name]["high"]), name)
         for name, signal in signals.items()
     ]
-    judged = join_on_equal(measured, limits, GROUP, "left").withColumn("failed_rules", F.array_compact(F.array(*broken)))
+    fenced = join_on_equal(measured, limits, GROUP, "left")
+    judged = fenced.withColumn("failed_rules", F.array_compact(F.array(*broken)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("fences")
 
 

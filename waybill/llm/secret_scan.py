@@ -32,9 +32,9 @@ PLAIN_KINDS = {
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 
-# Encoded bytes may be wrapped over indented lines, up to a closing line of dashes.
 _DIGIT = "[A-Za-z0-9+/_-]"
-_ENCODED_RUN = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{20,}}(?:\r?\n[ \t]*(?!--){_DIGIT}+)*={{0,2}}")
+# Encoded bytes may be wrapped, with any white space after each full line.
+_ENCODED_RUN = re.compile(rf"(?<!{_DIGIT}){_DIGIT}{{20,}}(?:(?<={_DIGIT}{{20}})\s+{_DIGIT}+)*={{0,2}}")
 _ENCODED_LINE = re.compile(rf"{_DIGIT}+=*")
 # How a DER sequence or an OpenSSH key begins in either encoding.
 _BASE64_OPENING, _HEX_OPENING = re.compile("M[A-I]|b3BlbnNzaC1r"), re.compile("30|6[fF]70656[eE]")
@@ -86,8 +86,8 @@ def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
     ]
-    # An escaped line break becomes a real one of the same length, so that its letter isn't taken for a digit.
-    unescaped = text.replace("\\r\\n", "\n   ").replace("\\n", "\n ")
+    # Escaped line breaks and the dashes around a key become blanks, so that they aren't taken for digits.
+    unescaped = re.sub(r"\\[rn]|-{5,}", lambda gap: " " * len(gap[0]), text)
     for match in _SIGNED_TOKEN.finditer(unescaped):
         if is_signed_token(_from_base64(match[1]), _from_base64(match[2])):
             spans.append(Span("signed_token", match.start(), match.end(2)))

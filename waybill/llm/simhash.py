@@ -160,7 +160,8 @@ def _block_pairs(occupied: DataFrame, segments: list[Segment]) -> DataFrame:
     return (
         probes.join(targets, ["table", "found_cell"])
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("table", "cell", "block", "found_cell", F.explode(F.sequence(F.lit(0), last_found)).alias("found_block"))
+        .withColumn("found_block", F.explode(F.sequence(F.lit(0), last_found)))
+        .select("table", "cell", "block", "found_cell", "found_block")
     )
 
 

@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: documents carry the labels, but sentences give the offence.
 
-A sentence is toxic with a probability that is logistic in its words, word beginnings and word pairs. A document is toxic
-if any of its sentences is, or, with a small "leak" probability, for no reason that the model can see. That is a noisy
-or. Its likelihood is fitted to document labels alone, and the fitted sentence scores then point at the offence.
+A sentence is toxic with a probability that is logistic in its words, word beginnings and word pairs. A document is
+toxic if any of its sentences is, or, with a small "leak" probability, for no reason that the model can see. That is a
+noisy or. Its likelihood is fitted to document labels alone, and the fitted sentence scores then point at the offence.
 
 Weights are never negative, so no amount of harmless text can dilute an insult.
 """

@@ -5,8 +5,8 @@ permutation gives each sequence a slot, and each range of slots is one binary sh
 a trainer reads straight through, and resumes at any step with one seek. The bytes depend only on the documents and the
 parameters, not on the cluster.
 
-A record is the sequence's little-endian ids and then one id of zero. That spacer is the price of writing through Spark's
-own file committer, which works on every file system and never exposes the output of a failed task.
+A record is the sequence's little-endian ids and then one id of zero. That spacer is the price of writing through
+Spark's own file committer, which works on every file system and never exposes the output of a failed task.
 """
 
 import json
@@ -124,7 +124,7 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
-    """The records from a slot on: ``slot``, ``shard``, ``byte_offset``, ``sequence``, ``n_tokens`` and ``ids`` as bytes.
+    """The records from a slot on: ``slot``, ``shard``, ``byte_offset``, ``sequence``, ``n_tokens`` and binary ``ids``.
 
     ``sequence`` is the record's number in the unshuffled stream, and ``n_tokens`` leaves out its padding.
     """
@@ -178,21 +178,22 @@ def _encode_in_order(docs: DataFrame, tokenizer: Tokenizer, end_id: int, id_byte
             yield pa.record_batch({"part": rows["part"], "doc_id": rows["doc_id"], **columns})
             offset += ends[-1]
 
-    order = ["doc_id", "text_hash"]
-    ranged = docs.select(document_id(), text_hash(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    texts, order = docs.select(document_id(), text_hash(), whole_text()), ["doc_id", "text_hash"]
+    ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.select(F.spark_partition_id().alias("part"), "doc_id", "text")
     return numbered.mapInArrow(encode, "part int, doc_id bigint, offset bigint, n_tokens bigint, tokens binary")
 
 
 def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
-    """The documents cut at the borders of sequences, each ``piece`` with its ``start`` in the stream and its ``slot``."""
+    """The documents cut at the borders of sequences, each ``piece`` with its ``start`` in the stream and ``slot``."""
 
     @F.arrow_udf("bigint")
     def slot(sequences: pa.Array) -> pa.Array:
         return pa.array(permute(sequences.to_numpy(), layout.sequences, layout.key))
 
     size, first, end = layout.sequence_tokens, F.col("first_token"), F.col("first_token") + F.col("n_tokens")
-    crossed = placed.withColumn("sequence", F.explode(F.sequence(_quotient(first, size), _quotient(end - 1, size))))
+    sequences = F.sequence(_quotient(first, size), _quotient(end - 1, size))
+    crossed = placed.withColumn("sequence", F.explode(sequences))
     start, stop = F.greatest(first, F.col("sequence") * size), F.least(end, (F.col("sequence") + 1) * size)
     piece = F.substring("tokens", (start - first) * layout.id_bytes + 1, (stop - start) * layout.id_bytes)
     # As a nondeterministic function it stays after the cut, and a filter on its result doesn't run it a second time.
@@ -202,7 +203,8 @@ def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
 
 def _write_range(pieces: DataFrame, layout: ShardLayout, first_shard: int, count: int, location: str) -> None:
     """Write so many consecutive shards, each from its own partition."""
-    sharded = pieces.withColumn("number", (_quotient(F.col("slot"), layout.sequences_per_shard) - first_shard).cast("int"))
+    number = _quotient(F.col("slot"), layout.sequences_per_shard) - first_shard
+    sharded = pieces.withColumn("number", number.cast("int"))
     ranged = sharded.where(F.col("number").between(0, count - 1)).repartitionById(count, "number")
     joined = F.expr("listagg(piece) WITHIN GROUP (ORDER BY start)")
     padding = F.lit(layout.end_id.to_bytes(layout.id_bytes, "little"))

@@ -70,8 +70,9 @@ def split_sentences(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """
     data, ends = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = data == ord("\n")
-    cut[2:] |= _STOP.take(data[:-1]) & _BLANK.take(data[1:])
+    after_stop = np.concatenate([[False], _STOP.take(data)])
+    after_stop[ends] = False
+    cut[1:] = (data == ord("\n")) | after_stop[:-1] & _BLANK.take(data)
     cut[ends] = True
     cuts = np.flatnonzero(cut)
     return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, ends))
