@@ -26,12 +26,12 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
 
 # The lengths in bytes of the word beginnings that let a stem stand for all its inflections.
-STEM_BYTES = (3, 4, 5, 6)
+STEM_BYTES = (3, 4, 5, 6, 7, 8)
 
 # A feature gets a weight if, at this many standard errors, documents with it are still toxic more often than this.
-_CONFIDENCE, _MIN_PRECISION = 2.0, 0.5
-_START_BIAS, _WEIGHT_PENALTY = -10.0, 0.1
-_STEPS, _STEP_SIZE = 200, 0.3
+_CONFIDENCE, _MIN_PRECISION = 2.0, 0.33
+_START_BIAS, _WEIGHT_PENALTY = -10.0, 0.15
+_STEPS, _STEP_SIZE, _DROPOUT = 300, 0.3, 0.5
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ def _features(sentences: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarra
     yield words.text, hashes
     yield words.text[1:][paired], hash_numbers(hashes[:-1], hashes[1:])[paired]
     for size in STEM_BYTES:
-        long_enough = words.lengths >= size
+        long_enough = words.lengths > size
         yield words.text[long_enough], words.heads(size)[long_enough]
 
 
@@ -161,26 +161,32 @@ def _telling_features(examples: DataFrame) -> DataFrame:
 
 
 def _fit(bags: pa.Table, features: pd.Index, precision: np.ndarray) -> ToxicityModel:
-    """Maximise the noisy-or likelihood, less a penalty on the weights' sum, by projected Adam steps."""
+    """Maximise the noisy-or likelihood, less a penalty on the weights' sum, by projected Adam steps.
+
+    One insult explains a document, which would leave its other insults without weight. So in each step the weights see
+    only a random half of a toxic document's sentences.
+    """
     toxic, counts = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     (place, sizes), (feature, _) = (flat_lists(bags[name].combine_chunks()) for name in ("sentence", "feature"))
     marked, sentence = np.unique(borders(counts)[owners(sizes)] + place, return_inverse=True)
     bag = np.searchsorted(borders(counts), marked, side="right") - 1
     unmarked = counts - np.bincount(bag, minlength=len(counts))
 
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        odds = bias + np.bincount(sentence, weights[feature], len(marked))
+    def gradient(weights: np.ndarray, bias: float, leak: float, seen: np.ndarray | bool) -> np.ndarray:
+        odds = bias + seen * np.bincount(sentence, weights[feature], len(marked))
         hazard = _softplus(leak) + unmarked * _softplus(bias) + np.bincount(bag, _softplus(odds), len(counts))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_odds = by_hazard[bag] * _sigmoid(odds)
-        by_weight = np.bincount(feature, by_odds[sentence], len(weights)) + _WEIGHT_PENALTY
+        by_weight = np.bincount(feature, (seen * by_odds)[sentence], len(weights)) + _WEIGHT_PENALTY
         by_bias = by_odds.sum() + (by_hazard * unmarked).sum() * _sigmoid(bias) + (bias - _START_BIAS)
         return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
 
     values = np.append(np.log(precision / (1 - precision)) - _START_BIAS, [_START_BIAS, _START_BIAS / 2])
-    mean = square = 0.0
+    mean, square, generator = 0.0, 0.0, np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-2], *values[-2:])
+        slope = gradient(values[:-2], *values[-2:], seen=True)
+        hidden = toxic[bag] & (generator.random(len(marked)) < _DROPOUT)
+        slope[:-2] = gradient(values[:-2], *values[-2:], seen=~hidden)[:-2]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
