@@ -23,6 +23,7 @@ from waybill.llm.arrays import borders, cut_bytes, hash_numbers, portions
 from waybill.llm.bpe import ENCODING_BYTES, Tokenizer
 from waybill.llm.corpus import byte_sizes, document_id, map_slices, short_lived_shuffles, text_hash, whole_text
 from waybill.sources.files import StoragePath
+from waybill.sources.inputs import no_rows
 from waybill.sources.scratch import materialize, release
 
 SEQUENCE_TOKENS = 2048
@@ -140,10 +141,11 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
         rows = cut_bytes(ids.ravel().view(np.uint8), np.arange(len(ids) + 1) * ids[0].nbytes, pa.binary())
         return slot, shard, within * layout.stride, sequence, used, rows
 
-    file_schema = "path string, modificationTime timestamp, length bigint, content binary, shard bigint"
-    files = spark.read.load(f"{folder}/shards", "binaryFile", file_schema)
-    wanted = files.where(F.col("shard") >= first_slot // layout.sequences_per_shard).select("shard", "content")
     schema = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, n_tokens bigint, ids binary"
+    if not layout.shards:
+        return no_rows(spark, schema)
+    files = spark.read.load(f"{folder}/shards", "binaryFile").select(F.col("shard").cast("bigint"), "content")
+    wanted = files.where(F.col("shard") >= first_slot // layout.sequences_per_shard)
     return map_slices(wanted, records, schema).where(F.col("slot") >= first_slot)
 
 
