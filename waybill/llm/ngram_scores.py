@@ -9,10 +9,12 @@ log-score telescopes: it is that of an unknown word, plus a gain for each known
 on the counts alone and is stored with them. One join of all exploded n-grams, and one sum, then score a document.
 
 An n-gram is identified by a 64-bit hash of its prefix and its suffix, the two n-grams that are a word shorter.
+Exploded n-grams cross the shuffle as arrays, one for each hash partition, since a row apiece would cost several times
+as much as they do.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,37 +23,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import hash_numbers
+from waybill.llm.arrays import cut_lists, hash_numbers
 from waybill.llm.corpus import document_id, map_slices, short_lived_shuffles, whole_text
 from waybill.llm.words import Words
 from waybill.operators.stacking import union_all
-from waybill.session import session_settings
 from waybill.sources.scratch import materialize, release
 
 ORDER = 3
 BACKOFF = 0.4
 
-# Exploded n-grams take many times the space of their text, so they are shuffled in this many portions, one at a time.
-PASSES = 4
+# Exploded n-grams take many times the space of their text, so they are shuffled in up to this many passes.
+PASSES = 3
 
-# The gains of this many most frequent n-grams go to every task (16 MB). No key of the join can then be hot.
+# A hash partition gets the n-grams of at most this much text, which are about a million and a half.
+PARTITION_BYTES = 6 * 2**20
+
+# The gains of up to this many most frequent n-grams go to every task (16 MB). No key of the join can then be hot.
 FREQUENT_NGRAMS = 2**20
 
 # Gains are whole multiples of this, so that their sum doesn't depend on the order of addition.
 _UNIT = 2.0**-30
-_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+_ARRAY_LENGTH = 2048
+_TALLY = ("prefix", "suffix", "length", "count")
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The table of each known n-gram's hash (``gram``), ``count`` and ``gain``, and the number of words behind it."""
+    """The table of each known n-gram's hash (``gram``), ``count`` and ``gain``, and the size of the text behind it."""
 
     ngrams: DataFrame
     words: int
+    text_bytes: int
     order: int
     backoff: float
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """One of so many shares of all hashes, which is shuffled to so many partitions."""
+
+    number: int
+    passes: int
+    partitions: int
+
+    def takes(self, grams: np.ndarray) -> np.ndarray:
+        return (grams & 0xFFFF) * self.passes >> 16 == self.number
+
+    def pack(self, grams: np.ndarray, columns: Sequence[np.ndarray | pa.Array]) -> list[pa.Array]:
+        """The partition of each array, and the columns cut into arrays."""
+        part = ((grams >> 32 & 0xFFFFFFFF) * self.partitions >> 32).astype(np.min_scalar_type(self.partitions))
+        order = np.argsort(part, kind="stable")
+        starts = np.union1d(np.flatnonzero(np.diff(part[order])) + 1, np.arange(0, len(order), _ARRAY_LENGTH))
+        sizes = np.diff(starts, append=len(order))
+        arrays = [cut_lists(values.take(order), sizes) for values in columns]
+        return [pa.array(part[order[starts]], pa.int32()), *arrays]
+
+    def partitioned(self, table: DataFrame) -> DataFrame:
+        """The table's rows of this pass, in the partitions that :meth:`pack` sends their hashes to."""
+        mine = table.where(f"shiftright((gram & 65535) * {self.passes}, 16) = {self.number}")
+        part = F.expr(f"int(shiftright(shiftrightunsigned(gram, 32) * {self.partitions}, 32))")
+        return mine.withColumn("part", part).repartitionById(self.partitions, "part")
+
+
 def fit(
     docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, leave_one_out: bool = False, passes: int = PASSES
 ) -> BackoffModel:
@@ -61,14 +94,18 @@ def fit(
     would otherwise vouch for itself, so that no n-gram would ever back off.
     """
     own, texts = int(leave_one_out), docs.select(whole_text())
-    with short_lived_shuffles(docs.sparkSession), session_settings(docs.sparkSession, _HASH_JOINS):
-        tables = [materialize(_count(texts, order, own, number, passes), "ngram-counts") for number in range(passes)]
-        counts = union_all(tables).withColumn("gram", F.xxhash64("prefix", "suffix"))
-        words = max((counts.where("prefix = 0").agg(F.sum("count")).first()[0] or 0) - own, 1)
-        known = counts.withColumn("count", F.col("count") - own).where("count > 0")
-        ngrams = materialize(_with_gains(known, words, backoff), "ngrams")
-    release(*tables)
-    return BackoffModel(ngrams, words, order, backoff)
+    size = _text_bytes(texts)
+    with short_lived_shuffles(docs.sparkSession):
+        counts = [materialize(_count(texts, order, own, one), "ngram-counts") for one in _plan(texts, size, passes)]
+        singles = union_all(counts).where("length = 1")
+        words = max((singles.agg(F.sum(F.col("count") + own)).first()[0] or 0) - own, 1)
+        singles = singles.where("count > 0").withColumns({"context": F.lit(words), "lower": F.lit(1 / words)})
+        tables = [_stored_gains(singles, backoff)]
+        for length in range(2, order + 1):
+            joined = (_with_shorter(table.where(F.col("length") == length), tables[-1]) for table in counts)
+            tables.append(union_all(_stored_gains(table, backoff) for table in joined))
+    release(*counts)
+    return BackoffModel(union_all(tables).drop("context"), words, size, order, backoff)
 
 
 def score(docs: DataFrame, model: BackoffModel, passes: int = PASSES, frequent: int = FREQUENT_NGRAMS) -> DataFrame:
@@ -77,83 +114,123 @@ def score(docs: DataFrame, model: BackoffModel, passes: int = PASSES, frequent:
     A null text, or one without words, has a log-score of zero and a null perplexity. Rows with the same id, null
     included, are added up. Other columns are ignored.
     """
-    common = _most_frequent(model.ngrams, frequent)
-    texts, table = docs.select(document_id(), whole_text()), model.ngrams.select("gram", F.col("gain").alias("found"))
-    sums = []
-    with short_lived_shuffles(docs.sparkSession), session_settings(docs.sparkSession, _HASH_JOINS):
-        for number in range(passes):
-            probes = _probes(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number), model, common)
-            terms = probes.join(table, "gram", "left").withColumn("gain", F.coalesce("local.gain", "found"))
-            totals = F.sum("local.n_words").alias("n_words"), (F.sum("gain") * _UNIT).alias("log_score")
-            sums.append(materialize(terms.where("gain IS NOT NULL").groupBy("doc_id").agg(*totals), "log-scores"))
-    return union_all(sums).withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
-
-
-def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length, the text, the hash, the prefix and the suffix of every n-gram. A single word has prefix zero."""
+    texts, common, sums = docs.select(document_id(), whole_text()), _most_frequent(model.ngrams, frequent), []
+    totals = F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")
+    with short_lived_shuffles(docs.sparkSession):
+        for one in _plan(texts, max(_text_bytes(texts), model.text_bytes), passes):
+            table = one.partitioned(model.ngrams.select("gram", "gain")).hint("shuffle_hash")
+            terms = _exploded(texts, model, common, one).join(table, ["part", "gram"], "left")
+            terms = terms.withColumn("gain", F.coalesce("local_gain", "gain")).where("gain IS NOT NULL")
+            sums.append(materialize(terms.groupBy("doc_id").agg(*totals), "log-scores"))
+    log_score = (F.col("gain") * _UNIT).alias("log_score")
+    scores = union_all(sums).groupBy("doc_id").agg(*totals).select("doc_id", "n_words", log_score)
+    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+
+def _plan(texts: DataFrame, size: int, most_passes: int) -> list[_Pass]:
+    """Partitions of bounded size, in no more passes than keep the whole cluster busy."""
+    partitions, cores = math.ceil(size / PARTITION_BYTES), texts.sparkSession.sparkContext.defaultParallelism
+    passes = min(most_passes, math.ceil(partitions / cores))
+    return [_Pass(number, passes, max(math.ceil(partitions / passes), cores)) for number in range(passes)]
+
+
+def _ngrams(words: Words, order: int, one: _Pass) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length, the text, hash, prefix and suffix of the n-grams of a pass. A single word has prefix zero."""
     suffix = words.hashes()
     prefix = np.zeros_like(suffix)
     for length in range(1, order + 1):
-        gram, whole = hash_numbers(prefix, suffix), words.within_text(length)
-        yield words.text[length - 1 :][whole], gram[whole], prefix[whole], suffix[whole]
+        gram = hash_numbers(prefix, suffix)
+        taken = np.flatnonzero(words.within_text(length) & one.takes(gram))
+        yield words.text[taken], gram[taken], prefix[taken], suffix[taken]
         prefix, suffix = gram[:-1], gram[1:]
 
 
-def _count(texts: DataFrame, order: int, own: int, number: int, passes: int) -> DataFrame:
-    """The counts of one portion of the hashes: every word, and the longer n-grams seen more than ``own`` times."""
+def _count(texts: DataFrame, order: int, own: int, one: _Pass) -> DataFrame:
+    """A pass's counts less ``own``: of every word, and of the longer n-grams that have a count left."""
+
+    def tally(contents: pa.Array) -> list:
+        ngrams = [columns[1:] for columns in _ngrams(Words(contents), order, one)]
+        gram, prefix, suffix = map(np.concatenate, zip(*ngrams))
+        length = np.repeat(np.arange(1, order + 1, dtype=np.int8), [len(grams) for grams, _, _ in ngrams])
+        gram, *columns = _add_up(gram, prefix, suffix, length, np.ones(len(gram), np.int32))
+        return one.pack(gram, columns)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.int8, np.int64)]
+        for batch in batches:
+            columns = [batch[name].flatten().to_numpy() for name in _TALLY]
+            totals = _add_up(*map(np.concatenate, zip(totals, [hash_numbers(*columns[:2]), *columns])))
+        _, prefix, suffix, length, count = totals
+        yield pa.record_batch([prefix, suffix, length, count - own], names=_TALLY).filter((count > own) | (length == 1))
 
-    def tally(contents: pa.Array) -> list[np.ndarray]:
-        parts = []
-        for _, gram, prefix, suffix in _ngrams(Words(contents), order):
-            mine = np.flatnonzero(gram % passes == number)
-            code, distinct = pd.factorize(gram[mine])
-            example = np.empty(len(distinct), np.int64)
-            example[code] = mine
-            parts.append((prefix[example], suffix[example], np.bincount(code)))
-        return [np.concatenate(column) for column in zip(*parts)]
+    arrays = "part int, prefix array<bigint>, suffix array<bigint>, length array<tinyint>, count array<int>"
+    tallies = map_slices(texts, tally, arrays).repartitionById(one.partitions, "part")
+    return tallies.mapInArrow(merge, "prefix bigint, suffix bigint, length tinyint, count bigint")
 
-    tallies = map_slices(texts, tally, "prefix bigint, suffix bigint, count bigint")
-    counts = tallies.groupBy("prefix", "suffix").agg(F.sum("count").alias("count"))
-    return counts.where((F.col("count") > own) | (F.col("prefix") == 0))
 
+def _add_up(*columns: np.ndarray) -> list[np.ndarray]:
+    """One row for each value of the first column, with the sum of the last."""
+    code, distinct = pd.factorize(columns[0])
+    example, total = np.empty(len(distinct), np.int64), np.zeros(len(distinct), columns[-1].dtype)
+    example[code] = np.arange(len(code))
+    np.add.at(total, code, columns[-1])
+    return [*(column[example] for column in columns[:-1]), total]
 
-def _with_gains(counts: DataFrame, words: int, backoff: float) -> DataFrame:
-    """An n-gram's gain is its log-frequency after its prefix, less what backing off to its suffix would have scored."""
-    of_prefix = counts.select(F.col("gram").alias("prefix"), F.col("count").alias("prefix_count"))
-    longer = counts.where("prefix != 0").join(of_prefix, "prefix")
-    longer = longer.select("gram", "suffix", "count", F.log(F.col("count") / F.col("prefix_count")).alias("level"))
-    singles = counts.where("prefix = 0").select("gram", "suffix", "count", F.log(F.col("count") / words).alias("level"))
-    of_suffix = singles.union(longer).select(F.col("gram").alias("suffix"), F.col("level").alias("lower"))
-    steps = longer.join(of_suffix, "suffix").unionByName(singles.withColumn("lower", F.lit(-math.log(words))))
-    gain = F.rint((F.col("level") - F.col("lower") - math.log(backoff)) / _UNIT).cast("bigint")
-    return steps.select("gram", "count", gain.alias("gain"))
+
+def _with_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add the count of each n-gram's prefix, its ``context``, and the ``lower`` relative frequency of its suffix."""
+    prefixes = shorter.select("gram", "count").toDF("prefix", "context")
+    suffixes = shorter.select("gram", F.col("count") / F.col("context")).toDF("suffix", "lower")
+    return counts.join(prefixes, "prefix").join(suffixes, "suffix")
+
+
+def _stored_gains(counts: DataFrame, backoff: float) -> DataFrame:
+    """An n-gram's gain is the logarithm of its relative frequency over what backing off would have scored."""
+    gain = F.rint(F.ln(F.col("count") / F.col("context") / (backoff * F.col("lower"))) / _UNIT).cast("bigint")
+    gram = F.xxhash64("prefix", "suffix").alias("gram")
+    return materialize(counts.select(gram, "count", "context", gain.alias("gain")), "ngrams", "zstd")
 
 
 def _most_frequent(ngrams: DataFrame, limit: int) -> pa.Table:
-    """The n-grams with the highest counts, as many powers of two of them as make at most ``limit`` rows."""
+    """The n-grams whose count reaches a power of two, the least one that leaves at most ``limit`` of them."""
     magnitude = F.floor(F.log2("count"))
     histogram = ngrams.groupBy(magnitude).count().collect()
     too_low = [low for low, _ in histogram if sum(rows for level, rows in histogram if level >= low) > limit]
     return ngrams.where(magnitude > max(too_low, default=-1)).select("gram", "gain").toArrow()
 
 
-def _probes(texts: DataFrame, model: BackoffModel, common: pa.Table) -> DataFrame:
-    """A row per n-gram that is to be looked up, and one per text with what could be added up ``local`` to its task."""
+def _exploded(texts: DataFrame, model: BackoffModel, common: pa.Table, one: _Pass) -> DataFrame:
+    """A pass's n-grams that are to be looked up, and for each text a row with the ``local_gain`` of all the others.
+
+    In the first pass, that row also counts the words, and starts from the score that they would have if all unknown.
+    """
+    common = common.filter(one.takes(common["gram"].to_numpy()))
     frequent, gains = pd.Index(common["gram"].to_numpy()), common["gain"].to_numpy()
     order, step, unknown = model.order, math.log(model.backoff), -math.log(model.words)
 
-    def explode(ids: pa.Array, contents: pa.Array) -> tuple:
-        words = Words(contents)
-        total = np.rint(words.counts * unknown / _UNIT).astype(np.int64)
-        # The join ignores the key of a text's own row. It only spreads those rows over the partitions.
-        rows = [(np.arange(len(ids)), hash_numbers(ids.fill_null(0).to_numpy(), np.arange(len(ids))))]
-        for text, gram, _, _ in _ngrams(words, order):
+    def explode(ids: pa.Array, contents: pa.Array) -> list:
+        words, rare = Words(contents), []
+        n_words = words.counts * (one.number == 0)
+        n_ngrams = sum(np.maximum(n_words - context, 0) for context in range(order))
+        total = np.rint((n_words * unknown + n_ngrams * step) / _UNIT).astype(np.int64)
+        for text, gram, _, _ in _ngrams(words, order, one):
             position = frequent.get_indexer(gram)
-            total += np.bincount(text, minlength=len(ids)) * round(step / _UNIT)
-            np.add.at(total, text[position >= 0], gains[position[position >= 0]])
-            rows.append((text[position < 0], gram[position < 0]))
-        text, gram = map(np.concatenate, zip(*rows))
-        local = pa.StructArray.from_arrays([words.counts, total], ["n_words", "gain"])
-        return ids.take(text), gram, pa.concat_arrays([local, pa.nulls(len(text) - len(ids), local.type)])
-
-    return map_slices(texts, explode, "doc_id bigint, gram bigint, local struct<n_words: bigint, gain: bigint>")
+            is_rare, is_frequent = np.flatnonzero(position < 0), np.flatnonzero(position >= 0)
+            np.add.at(total, text[is_frequent], gains[position[is_frequent]])
+            rare.append((text[is_rare], gram[is_rare]))
+        text, gram = map(np.concatenate, zip(*rare))
+        lookups = one.pack(gram, [gram, ids.take(text)])
+        lookups += [pa.nulls(len(lookups[0]), pa.list_(pa.int64()))] * 2
+        anywhere = np.full(len(ids), hash_numbers(total).sum())
+        own_rows = one.pack(anywhere, [anywhere, ids, n_words, total])
+        return [pa.concat_arrays(columns) for columns in zip(lookups, own_rows)]
+
+    names = ["doc_id", "n_words", "local_gain"]
+    arrays = ", ".join(["part int", *(f"{name} array<bigint>" for name in ("grams", *names))])
+    packed = map_slices(texts, explode, arrays).repartitionById(one.partitions, "part")
+    rows = packed.select("part", *names, F.posexplode("grams").alias("at", "gram"))
+    return rows.select("part", "gram", *[F.get(name, "at").alias(name) for name in names])
