@@ -13,7 +13,8 @@ from waybill.llm.chat import ChatTemplate, as_events, format_chats, read_back
 EVENTS = "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
-TRICKY = st.lists(st.sampled_from(["<s>", "</s>", "[INST]", "[/INST]", *"<[/s>\\\n📦", "INST]", "assistant"])).map("".join)
+PIECES = ["<s>", "</s>", "[INST]", "[/INST]", *"<[/s>\\\n📦", "INST]", "assistant"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def sha256(text):
@@ -63,7 +64,7 @@ def test_events_are_folded_in_sequence_whatever_order_they_come_in(spark):
 def test_turns_are_read_back_unchanged_however_a_conversation_is_split(spark, turns_per_part):
     conversations = {
         1: [(turn, ["user", "assistant"][turn % 2], f"turn {turn} \\ </s>") for turn in range(-5, 500)],
-        2: [(0, None, "x" * 200_000), (0, "assistant", None), (1, "user", "a"), (1, "user", "a"), (None, "assistant", "é")],
+        2: [(0, None, "x" * 200_000), (0, "assistant", None), *[(1, "user", "a")] * 2, (None, "assistant", "é")],
         None: [(3, "system", "")],
     }
 

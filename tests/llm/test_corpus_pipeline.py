@@ -45,4 +45,5 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, vocabularies,
 
 @pytest.mark.parametrize("rows", [[], CLEAN[:3]])
 def test_a_run_encodes_every_clean_document(spark, tmp_path, rows):
-    assert bag(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))[["doc_id"]]) == bag(row[:1] for row in rows)
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
+    assert bag(encoded.select("doc_id")) == bag(row[:1] for row in rows)

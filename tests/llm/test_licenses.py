@@ -34,7 +34,7 @@ def test_notices_headers_and_whole_files_are_recognised(spark):
         2: (f"{header}\n#\n# {prose(3, 50)}", ["Apache-2.0"]),
         3: ("Copyright (c) 2020 Nobody\n\n" + texts["BSD-3-Clause"].replace(". ", ".\n\n"), ["BSD-3-Clause"]),
         4: ("Copyright 2001-2020 Nobody and friends. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
-        5: ("Available under CC BY-NC 4.0\nThis file is licensed under the GNU GPL version 2", ["CC-BY-NC-4.0", "GPL-2.0"]),
+        5: ("Available under CC BY-NC 4.0\nLicensed under the GNU GPL version 2", ["CC-BY-NC-4.0", "GPL-2.0"]),
         6: ("She applied for a driving license under the new rules", []),
     }
     rows = [(doc_id, text) for doc_id, (text, _) in cases.items()] * 2 + ODD_ROWS

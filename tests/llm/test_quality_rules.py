@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents, prose, spaced_words, windows
-from tests.support import bag, by_key, data_dir, final_plan
+from tests.support import bag, data_dir, final_plan
 from waybill.llm import quality_rules
 from waybill.llm.corpus import read_table
 from waybill.llm.queries import quality_verdicts
@@ -37,7 +37,8 @@ def test_counts_equal_those_of_plain_python(spark):
 
 
 def test_a_text_is_judged_by_its_own_group_or_the_nearest_large_one(spark):
-    usual = [(n, prose(n, 80), "en", "web") for n in range(400)] + [(n, long_worded(n), None, "web") for n in range(400, 500)]
+    usual = [(n, prose(n, 80), "en", "web") for n in range(400)]
+    usual += [(n, long_worded(n), None, "web") for n in range(400, 500)]
     probes = {
         -1: (long_worded(-1), "en", "web", ["word_length"]),
         -2: (long_worded(-1), None, "web", []),
@@ -46,7 +47,7 @@ def test_a_text_is_judged_by_its_own_group_or_the_nearest_large_one(spark):
         -5: (prose(-1, 80).upper().replace(" ", "* "), "en", "web", ["symbols", "capitals"]),
     }
     docs = documents(spark, usual + [(doc_id, *probe[:3]) for doc_id, probe in probes.items()], SCHEMA)
-    failures = {doc_id: row.failed_rules for doc_id, row in by_key(quality_rules.assess(docs), "doc_id").items() if not row.kept}
+    failures = {row.doc_id: row.failed_rules for row in quality_rules.assess(docs).where("NOT kept").collect()}
     assert failures == {doc_id: probe[3] for doc_id, probe in probes.items() if probe[3]}
 
 
@@ -54,7 +55,8 @@ def test_merged_sketches_give_the_fences_of_the_whole_within_their_accuracy(spar
     rows = [(n, " ".join(f"{'x' * (n // 4)}{word:02}" for word in range(30)), "en", "web") for n in range(200)]
     measured = quality_rules.measure(documents(spark, rows, SCHEMA))
     halves = [quality_rules.sketch(measured.where(half)) for half in ("doc_id < 70", "doc_id >= 70")]
-    merged, whole = (quality_rules.thresholds(s, fence=1).first() for s in (halves[0].union(halves[1]), quality_rules.sketch(measured)))
+    merged = quality_rules.thresholds(halves[0].union(halves[1]), fence=1).first()
+    whole = quality_rules.thresholds(quality_rules.sketch(measured), fence=1).first()
     low, high = np.quantile([n // 4 + 2 for n in range(200)], [0.25, 0.75], method="inverted_cdf")
     assert merged == whole and whole.fences["word_length"].high == pytest.approx(2 * high - low, rel=0.02)
     assert not re.search("Python|Pandas|Arrow", final_plan(measured))
@@ -66,5 +68,6 @@ def test_an_empty_table_has_no_verdicts(spark):
 
 def test_verdicts_agree_with_the_quality_labels(spark):
     folder = data_dir("sf0.01")
-    outcomes = bag(quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")["quality", "kept"])
+    labelled = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = bag(labelled.select("quality", "kept"))
     assert outcomes[1, True] > 30 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]

@@ -19,7 +19,7 @@ noise = random.Random(5).randbytes
 def der(tag, *parts):
     content = b"".join(parts)
     digits = len(content).to_bytes(4, "big").lstrip(b"\0")
-    return bytes([tag, len(content)]) + content if len(content) < 128 else bytes([tag, 128 + len(digits)]) + digits + content
+    return bytes([tag, len(content)] if len(content) < 128 else [tag, 128 + len(digits), *digits]) + content
 
 
 def fields(*values):
@@ -82,12 +82,13 @@ def test_bytes_that_are_no_private_key_are_left_alone(data):
 
 def test_a_token_needs_a_header_and_a_signature_that_fit_together():
     signed = [token({"alg": "HS256", "typ": "JWT"}, 32), token({"kid": "1", "alg": "RS256"}, 256)]
-    others = [token({"alg": "HS256"}, 40), token({"alg": "none"}, 32), token({"alg": []}, 32), token({"type": 1234}, 32)]
+    others = [token({"alg": "HS256"}, 40)]
+    others += [token(header, 32) for header in ({"alg": "none"}, {"alg": ["HS256"]}, {"type": 1234})]
     assert found(". ".join(signed + others)) == [("signed_token", text) for text in signed]
 
 
 def test_a_credential_is_found_inside_encoded_text():
-    for hidden in (b64(b"user: me\npassword: not-a-real-one"), b64(b64(RSA).encode()), b"secret=abcdefgh".hex().upper()):
+    for hidden in (b64(b"user: me\npassword: not-real"), b64(b64(RSA).encode()), b"secret=abcdefgh".hex().upper()):
         assert found(f"data: {hidden}") == [("encoded_secret", hidden)]
     assert not found(b64(b"nothing to see in this sentence"))
 

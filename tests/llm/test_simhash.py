@@ -30,7 +30,8 @@ def close_pairs(fingerprints, distance):
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
-    edited = [(n, f"{prose(n % 4, 400)} {prose(n, n % 7)}".upper() if n % 5 == 0 else prose(n % 4, 400 + n)) for n in range(60)]
+    edited = [(n, prose(n % 4, 400 + n)) for n in range(60) if n % 5]
+    edited += [(n, f"{prose(n % 4, 400)} {prose(n, n % 7)}".upper()) for n in range(0, 60, 5)]
     rows = [(doc_id, plain_fingerprint(text)) for doc_id, text in edited + ODD_ROWS]
     fingerprints = {value for _, value in rows}
     group = groups(fingerprints, close_pairs(fingerprints, 4))
@@ -40,7 +41,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         ids = [other for other, print_ in rows if print_ in group[value]]
         return doc_id, f"{value:016x}", min(set(ids) - {None}, default=None), len(ids)
 
-    assert bag(simhash.near_duplicate_groups(documents(spark, edited + ODD_ROWS))) == bag(expected(*row) for row in rows)
+    grouped = simhash.near_duplicate_groups(documents(spark, edited + ODD_ROWS))
+    assert bag(grouped) == bag(expected(*row) for row in rows)
 
 
 @pytest.mark.parametrize(("table_size", "distance"), [(1, 4), (10**8, 4), (10**11, 4), (1, 0), (10**8, 7)])

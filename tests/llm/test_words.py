@@ -12,7 +12,8 @@ from waybill.llm.arrays import hash_numbers, portions
 from waybill.llm.words import Words, split_sentences
 from waybill.session import session_settings
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", "abcdefgh", "7", " ", ". ", "\n", "—", "📦"])).map("".join))
+PIECES = ["a", "A", "é", "É", "abcdefgh", "7", " ", ". ", "\n", "—", "📦"]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map("".join))
 
 
 @settings(deadline=None)
