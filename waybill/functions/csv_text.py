@@ -23,9 +23,24 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.transform(fields, _unquote)
 
 
-def ends_in_quoted_field(line: ColumnOrName) -> Column:
+def ends_in_quoted_field(line: ColumnOrName, separator: str = ",") -> Column:
     """Whether a line is the well-formed start of a record whose last field goes on in the next line."""
-    return as_column(line).rlike(rf'\A(?:(?:{_QUOTED}|[^",]*+),)*+{_OPENED}\z')
+    return as_column(line).rlike(rf"\A(?:{_field(separator)}{_literal(separator)})*+{_OPENED}\z")
+
+
+def is_whole_record(line: ColumnOrName, separator: str = ",") -> Column:
+    """Whether a line, which may end in CR, is a well-formed record or empty. One of nothing but blanks is neither."""
+    fields = rf"{_field(separator)}(?:{_literal(separator)}{_field(separator)})*+"
+    return as_column(line).rlike(rf"\A(?:(?=[\x00-\x20]*+[^\x00-\x20]){fields})?\r?\z")
+
+
+def _field(separator: str) -> str:
+    """A quoted field, or an unquoted one, in which a quote after the first character is ordinary text."""
+    return rf'(?:{_QUOTED}|(?!")[^{_literal(separator)}\r]*+)'
+
+
+def _literal(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
 
 
 def _unquote(field: Column) -> Column:

@@ -1,17 +1,19 @@
 """The marketplace's CSV exports: UTF-8 with a header, quoted where needed, inner quotes doubled."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from waybill.operators.stacking import union_all
+from waybill.session import map_concurrently
 from waybill.settings import DEFAULTS, Settings
-from waybill.sources.files import StoragePath
+from waybill.sources.files import StoragePath, scanned_files
 from waybill.sources.inputs import EXPORT_COLUMNS
-from waybill.sources.large_csv import has_odd_quotes, join_broken_records
+from waybill.sources.large_csv import is_one_line_record, join_broken_records
 
 CSV_DIALECT = {
     "header": True,
@@ -22,6 +24,9 @@ CSV_DIALECT = {
     "enforceSchema": False,
 }
 
+# The reader options that don't change where a record ends, so that files can be split in spite of them.
+SPLITTABLE_OPTIONS = {"multiLine", "nullValue", "sep"}
+
 PROVENANCE_COLUMNS = ("_source_file", "_ingested_at")
 
 # Up to this size, a file is read whole by one task.
@@ -59,20 +64,33 @@ def require_files(spark: SparkSession, raw_dir: str, manifest: Iterable[Export])
 def read_export(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
     """Every record as text, under the header's names and with its provenance. Only empty text becomes null.
 
-    Large files are split over many tasks, at the price of a first pass that looks for line breaks inside fields. With
-    reader ``options`` that is left to the caller: ``multiLine=False`` promises that there are none, and saves the pass.
-    If records end in CRLF, pass that as ``lineSep``; otherwise a CRLF inside a field may be read as LF.
+    Records may end in LF or CRLF. A file's size decides only how many tasks read it, never its values or its errors: a
+    large one is split if a first pass finds all its lines regular, and is otherwise read like a small one. The option
+    ``multiLine=False`` promises that no field holds a line break, and saves that pass.
     """
-    records = spark.read.options(**CSV_DIALECT, multiLine=True).options(**options).csv(location)
-    if options or StoragePath(spark, location).size() <= MAX_UNSPLIT_BYTES:
-        return with_provenance(records)
-    is_large = F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES
-    if spark.read.text(location).where(is_large & has_odd_quotes("value")).isEmpty():
-        large = with_provenance(spark.read.schema(records.schema).options(**CSV_DIALECT).csv(location).where(is_large))
+    if not may_span_lines(options):
+        return with_provenance(spark.read.options(**CSV_DIALECT | options).csv(location))
+    text, separator = spark.read.text(location, lineSep="\n"), options.get("sep", ",")
+    scans = _whole_file_scans(text, location, options)
+    can_split = options.keys() <= SPLITTABLE_OPTIONS and len(separator) == 1
+    if not can_split or StoragePath(spark, location).size() <= MAX_UNSPLIT_BYTES:
+        return union_all(map(with_provenance, scans))
+
+    schema, by_line = scans[0].schema, CSV_DIALECT | options | {"multiLine": False}
+    is_split = F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES
+    if text.where(is_split & ~is_one_line_record("value", separator)).isEmpty():
+        split = with_provenance(spark.read.schema(schema).options(**by_line).csv(location).where(is_split))
     else:
-        is_large = F.col("_metadata.file_size") > MAX_UNSPLIT_MULTILINE_BYTES
-        large = _parse(join_broken_records(spark.read.text(location, lineSep="\n").where(is_large)), records.schema)
-    return with_provenance(records.where(~is_large)).union(large)
+        is_split = F.col("_metadata.file_size") > MAX_UNSPLIT_MULTILINE_BYTES
+        joined, irregular = join_broken_records(text.where(is_split), schema, {"sep": separator, **by_line})
+        is_split &= ~F.col("_metadata.file_path").isin(irregular)
+        split = with_provenance(joined, "file_name").select("fields.*", *PROVENANCE_COLUMNS)
+    return union_all([*(with_provenance(scan.where(~is_split)) for scan in scans), split])
+
+
+def may_span_lines(options: Mapping[str, object]) -> bool:
+    """Whether the caller's reader options leave open that a field holds a line break."""
+    return str(options.get("multiLine")).lower() != "false"
 
 
 def write_export(rows: DataFrame, location: str) -> None:
@@ -87,9 +105,16 @@ def with_provenance(rows: DataFrame, file_name: str = "_metadata.file_name") ->
     return rows.withColumns({"_source_file": name, "_ingested_at": F.current_timestamp()})
 
 
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = F.from_csv("record", schema.toDDL(), {"escape": CSV_DIALECT["escape"]})
-    is_expected_header = fields.eqNullSafe(F.struct(*[F.lit(name).alias(name) for name in schema.names]))
-    other_header = F.raise_error(F.concat("file_name", F.lit(" has another header than the export's other files")))
-    rows = records.where(F.when(~F.col("is_header"), True).when(is_expected_header, False).otherwise(other_header))
-    return with_provenance(rows.withColumn("fields", fields), "file_name").select("fields.*", *PROVENANCE_COLUMNS)
+def _whole_file_scans(text: DataFrame, location: str, options: Mapping[str, str | bool]) -> list[DataFrame]:
+    """A scan for the files with each kind of record end. Left to guess that, Spark turns CRLF in a field into LF."""
+    spark, files = text.sparkSession, scanned_files(text)
+    headers = map_concurrently(spark, lambda file: StoragePath(spark, file).first_line(), files)
+    by_ending = defaultdict(list)
+    for file, header in zip(files, headers):
+        by_ending["\r\n" if header.endswith(b"\r") else "\n"].append(file)
+    scans = []
+    for ending in by_ending or ["\n"]:
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep=ending).options(**options)
+        locations = by_ending[ending] if len(by_ending) > 1 else location
+        scans.append(reader.csv(locations, scans[0].schema if scans else None))
+    return scans

@@ -1,9 +1,11 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop-compatible file system."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,16 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._file_system().listStatus(self._path())]
 
+    def first_line(self) -> bytes:
+        """The file's bytes before its first line feed, decompressed if its name says so. At most a megabyte is read."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        path, settings = self._path(), self.spark._jsc.hadoopConfiguration()
+        codec, stream, head = codecs(settings).getCodec(path), path.getFileSystem(settings).open(path), b""
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            while b"\n" not in head and len(head) < 2**20 and (more := content.readNBytes(1024)):
+                head += more
+        return head.partition(b"\n")[0]
+
     def touch(self) -> None:
         """Create an empty file, and the folders above it."""
         self._file_system().createNewFile(self._path())
@@ -53,8 +65,8 @@ class StoragePath:
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder:
-    """A newly made folder that lasts until the application ends at most. It is the only thing the library deletes."""
+class NewFolder:
+    """A folder under a name that didn't exist before. Only such a folder can be deleted, and only by its maker."""
 
     def __init__(self, parent: StoragePath, label: str):
         folder = parent / f"{label}-{uuid.uuid4().hex}"
@@ -62,9 +74,17 @@ class TemporaryFolder:
             raise FileExistsError(folder.location)
         folder.make_folder()
         self.location, self._path, self._file_system = folder.location, folder._path(), folder._file_system()
-        self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Delete the folder now, with all that was written to it."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+    def remove_at_exit(self) -> None:
+        """Delete it when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The locations of the files that a scan would read, in sorted order."""
+    return sorted(map(unquote, scan.inputFiles()))

@@ -5,41 +5,51 @@ inner quotes are doubled, so only the first and the last line of a broken record
 those lines from the start of the file tells every line which record it belongs to.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from waybill.functions.csv_text import ends_in_quoted_field
+from waybill.functions.csv_text import ends_in_quoted_field, is_whole_record
 from waybill.sources.scratch import materialize
 
 _FILE = ("path", "file_name")
 _BLOCK = (*_FILE, "block")
 
 
-def has_odd_quotes(line: str) -> Column:
-    """Whether a line starts or ends a record that spans several."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def is_one_line_record(line: str, separator: str) -> Column:
+    """Whether Spark's line-by-line reader, which also ends a line at a lone CR, reads this line as one record."""
+    return is_whole_record(line, separator) & ~F.col(line).rlike(r"\r(?!\z)")
 
 
-def join_broken_records(text: DataFrame) -> DataFrame:
-    """Turn a text scan, split at LF, into one row per ``record`` with its ``file_name`` and whether it ``is_header``.
+def join_broken_records(
+    text: DataFrame, schema: StructType, options: Mapping[str, str | bool]
+) -> tuple[DataFrame, list[str]]:
+    """Turn a text scan, split at LF, into each record's ``fields`` and ``file_name``. Also list the files left out.
 
-    Only the lines of one record are ever gathered. A stray quote in an unquoted field would glue unrelated lines
-    together, so it fails the read.
+    Only the lines of one record are ever gathered. A file is left out if counting quotes can't be trusted for it, as
+    with a stray quote, or if it has another header. Every file here is large, which bounds the list.
     """
-    lines = _with_odd_line_counts(text)
-    is_odd, is_continued = F.col("is_odd") == 1, F.col("odd_lines") % 2 == 1
-    is_part = is_odd | is_continued
-    has_stray_quote = is_odd & is_continued & ~ends_in_quoted_field("value")
-    refusal = F.raise_error(F.format_string("stray quote in %s; read it with the option multiLine", "file_name"))
-    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
-    joined = (
-        lines.where(is_part)
-        .withColumn("value", F.when(has_stray_quote, refusal).otherwise(F.col("value")))
-        .groupBy(*_FILE, F.ceil(F.col("odd_lines") / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts["value"], "\n").alias("value"))
+    lines, line, separator = _with_odd_line_counts(text), F.col("value"), options["sep"]
+    fields = F.from_csv(F.regexp_replace(line, r"\r\z", ""), schema.toDDL(), dict(options))
+    goes_on = F.col("odd_lines") % 2 == 1
+    starts_inside = goes_on != (F.col("is_odd") == 1)
+    from_field_start = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    is_regular = (
+        F.when(F.col("is_header"), fields.eqNullSafe(F.struct(*[F.lit(name).alias(name) for name in schema.names])))
+        .when(goes_on, ends_in_quoted_field(from_field_start, separator))
+        .otherwise(is_whole_record(from_field_start, separator))
     )
-    columns = ["file_name", "is_header", F.rtrim("value", F.lit("\r")).alias("record")]
-    return lines.where(~is_part).select(columns).union(joined.select(columns)).where(F.col("record") != "")
+    files = lines.groupBy("path").agg((F.bool_and(is_regular) & (F.sum("is_odd") % 2 == 0)).alias("is_regular"))
+    irregular = [path for path, _ in files.where("NOT is_regular").collect()]
+
+    lines, is_part = lines.where(~F.col("path").isin(irregular) & ~F.col("is_header")), goes_on | starts_inside
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    broken = lines.where(is_part).groupBy(*_FILE, F.ceil(F.col("odd_lines") / 2))
+    joined = broken.agg(F.array_join(parts["value"], "\n").alias("value")).select("file_name", "value")
+    records = lines.where(~is_part & ~line.isin("", "\r")).select("file_name", "value").union(joined)
+    return records.select("file_name", fields.alias("fields")), irregular
 
 
 def _with_odd_line_counts(text: DataFrame) -> DataFrame:
@@ -49,7 +59,7 @@ def _with_odd_line_counts(text: DataFrame) -> DataFrame:
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        has_odd_quotes("value").cast("int").alias("is_odd"),
+        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("is_odd"),
         "value",
     )
     # Stored, because another scan might cut the file into other blocks.

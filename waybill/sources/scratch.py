@@ -8,11 +8,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.session import session_settings
-from waybill.sources.files import StoragePath, TemporaryFolder
+from waybill.sources.files import NewFolder, StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STORED_IN: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_STORED_IN: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -52,8 +52,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    return TemporaryFolder(StoragePath(spark, _shared_root(spark)), label)
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    folder = NewFolder(StoragePath(spark, _shared_root(spark)), label)
+    folder.remove_at_exit()
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:

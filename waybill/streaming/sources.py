@@ -4,18 +4,32 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.sources.exports import CSV_DIALECT
-from waybill.sources.inputs import INPUT_SCHEMAS, export_schema
+from waybill.sources.exports import CSV_DIALECT, may_span_lines
+from waybill.sources.inputs import EXPORT_COLUMNS, INPUT_SCHEMAS, export_schema
 
 # Files may land in subfolders. A backlog is worked off in batches of bounded size.
 LANDING_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 32 * 2**30}
 
 
 def export_stream(spark: SparkSession, folder: str, export: str, **options: str | bool | int) -> DataFrame:
-    """The records of an export's CSV files as they land, with the declared all-text schema."""
-    reader = spark.readStream.schema(export_schema(export)).options(**CSV_DIALECT, **LANDING_OPTIONS, multiLine=True)
-    return reader.options(**options).csv(folder)
+    """The records of an export's CSV files as they land, with the declared all-text schema.
+
+    Files may end their records in LF or CRLF, and line breaks inside fields are kept. A stream can't look at its files
+    in advance, so columns go by position, and a lone CR that ends an otherwise plain last field counts as part of the
+    record's end. Given the files' one ``lineSep``, that CR is kept and an unexpected header fails the stream. With
+    ``multiLine=False``, a large file is read by many tasks.
+    """
+    reader = spark.readStream.schema(export_schema(export)).options(**CSV_DIALECT | LANDING_OPTIONS | options)
+    if "lineSep" in options or not may_span_lines(options):
+        return reader.csv(folder, multiLine=may_span_lines(options))
+    last, separator = EXPORT_COLUMNS[export][-1], options.get("sep", ",")
+    # Left to guess the record end, Spark would turn a CRLF inside a field into LF.
+    records = reader.csv(folder, multiLine=True, lineSep="\n", enforceSchema=True)
+    ends_in_crlf = F.col(last).rlike(r"\A[^\r\n]*+\r\z") & ~F.col(last).contains(separator)
+    without_cr = F.nullif(F.replace(last, F.lit("\r")), F.lit(""))
+    return records.withColumn(last, F.when(ends_in_crlf, without_cr).otherwise(F.col(last)))
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, **options: str | bool | int) -> DataFrame:
