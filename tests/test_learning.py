@@ -48,6 +48,26 @@ def test_promises_beat_the_overall_median_and_hold_nine_times_in_ten(features):
     assert 0.85 < (days <= p90).mean() < 0.95
 
 
+def test_promises_hold_as_often_when_deliveries_take_months(features):
+    slow = delivery.promise_days(features.withColumn("lead_time_days", F.col("lead_time_days") * 8)).dropna()
+    assert 0.84 < slow.agg(F.avg(F.expr("int(lead_time_days <= p90_days)"))).first()[0] < 0.96
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    filler = " ".join(f"w{number}" for number in range(270_000))
+    taught = [review("r1", "o", "1", f"{filler} rare"), review("r2", "o", "5", filler)]
+    asked = [review(comment, "o", None, comment) for comment in ("rare", "unheard")]
+    scored = by_key(complaints.text_complaints(input_frame(spark, "raw_order_reviews", taught + asked)), "review_id")
+    assert [scored[word].complaint_probability for word in ("rare", "unheard")] == pytest.approx([2 / 3, 1 / 2], 1e-4)
+
+
+def test_sweeps_that_do_not_settle_are_an_error(spark, folders, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_SWEEPS", 1)
+    market = Marketplace(spark, folders["sample"])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        effects.adjusted_lead_times(market.deliveries, market.lines, market.customers, max_direct_states=0)
+
+
 def test_features_know_nothing_of_how_new_orders_went(spark, folders, features):
     blind = Marketplace(spark, folders["sample"])
     is_old = F.col("purchase_ts").cast("date") < TRAINING_CUTOFF

@@ -1,25 +1,24 @@
 """What raises the odds of a complaint, and recognising one from its text."""
 
+import math
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.flags import is_at_most
 from waybill.functions.parsing import parse_int, parse_timestamp
+from waybill.operators.joins import lookup
 from waybill.settings import COMPLAINT_MAX_SCORE, TRAINING_CUTOFF
+from waybill.sources.scratch import materialize
 
 TERMS = ("intercept", "is_late", "days_overdue", "undelivered", "log_items")
 
 # Beyond two weeks, a further day of delay is taken to make no difference.
 MAX_DAYS_OVERDUE = 14
 
-VOCABULARY_SIZE = 2**18
 _WORD_OR_SYMBOL = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
@@ -49,7 +48,7 @@ def text_complaints(raw_reviews: DataFrame, cutoff: date = TRAINING_CUTOFF) -> D
     """The probability that a comment is a complaint, for every commented review that wasn't learned from.
 
     Naive Bayes learns from the scored comments before the cutoff. A word counts once per comment, so that a long rant
-    doesn't outweigh many short comments.
+    doesn't outweigh many short comments. The model is a table of words that is joined, so it has room for them all.
     """
     is_complaint = is_at_most(parse_int("review_score"), COMPLAINT_MAX_SCORE)
     is_early = parse_timestamp("review_answer_timestamp").cast("date") < cutoff
@@ -64,14 +63,27 @@ def text_complaints(raw_reviews: DataFrame, cutoff: date = TRAINING_CUTOFF) -> D
     )
     training, others = comments.where("is_training"), comments.where("NOT is_training")
     scored, complaints = training.agg(F.count("*"), F.count_if(F.col("is_complaint") == 1)).first()
-    probability = F.lit((complaints + 1) / (scored + 2))
-    if 0 < complaints < scored and not training.where(F.array_size("words") > 0).isEmpty():
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(training)
-        model = NaiveBayes(labelCol="is_complaint").fit(vocabulary.transform(training))
-        others, probability = model.transform(vocabulary.transform(others)), vector_to_array("probability")[1]
+    log_odds = F.lit(math.log((complaints + 1) / (scored - complaints + 1)))
+    if 0 < complaints < scored:
+        others = others.withColumn("wording", F.xxhash64("words"))
+        mentions = others.select("wording", F.explode_outer("words").alias("word")).distinct()
+        evidence = lookup(mentions, _word_weights(training), "word", "inner").groupBy("wording").agg(F.sum("weight"))
+        others = lookup(others, evidence.toDF("wording", "evidence"), "wording")
+        log_odds += F.zeroifnull("evidence")
+    probability = 1 / (1 + F.exp(-log_odds))
     return others.select("review_id", "order_id", "is_complaint", probability.alias("complaint_probability"))
 
 
+def _word_weights(training: DataFrame) -> DataFrame:
+    """What each word adds to the log-odds of a complaint. As decimals, weights sum to the same in any order."""
+    sides = {"complaints": F.col("is_complaint") == 1, "others": F.col("is_complaint") == 0}
+    mentions = training.select("is_complaint", F.explode_outer("words").alias("word")).dropna()
+    smoothed = [(F.count_if(is_side) + 1).alias(side) for side, is_side in sides.items()]
+    counts = materialize(mentions.groupBy("word").agg(*smoothed), "word-counts")
+    in_complaints, in_others = (F.col(side) / counts.select(F.sum(side)).scalar() for side in sides)
+    return counts.select("word", F.ln(in_complaints / in_others).cast("decimal(18,12)").alias("weight"))
+
+
 def _fit_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray, penalty: float) -> np.ndarray:
     """Newton's method on grouped outcomes. The first column is the intercept, which isn't penalised."""
     ridge = np.diag([0.0] + [penalty] * (design.shape[1] - 1))

@@ -24,9 +24,6 @@ FEATURES = ("promise", "destination_delay", "supplier_delay", "lane_delay", "cro
 # A track record counts as if it came with this many average deliveries, so that short ones say little.
 PRIOR_DELIVERIES = 5
 
-# Longer spans come from mistyped years and are learned from as if they were this long.
-MAX_CREDIBLE_DAYS = 90
-
 _SECONDS_PER_DAY = 86_400
 
 
@@ -93,7 +90,7 @@ def promise_days(features: DataFrame) -> DataFrame:
 
 
 def _log_days(days: Column) -> Column:
-    return F.when(days >= 0, F.log1p(F.least(days, F.lit(MAX_CREDIBLE_DAYS))))
+    return F.when(days >= 0, F.log1p(days))
 
 
 def _log_span(start: str, end: str) -> Column:

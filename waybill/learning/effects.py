@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.model.dimensions import with_customer_state
 from waybill.operators.joins import lookup
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, release
 
 RIDGE_PENALTY = 10.0
 
@@ -23,6 +23,7 @@ MAX_DIRECT_STATES = 500
 
 # Sweeps end when no state effect moves by more than this many days.
 SWEEP_TOLERANCE = 1e-9
+MAX_SWEEPS = 1000
 
 
 def adjusted_lead_times(
@@ -86,14 +87,16 @@ def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:
     def fit(factor: str, given: DataFrame, other: str) -> DataFrame:
         return lookup(cells, given, other).groupBy(factor).agg(_best_effect(penalty).alias("effect"))
 
-    states = cells.select("customer_state", F.lit(0.0).alias("effect")).distinct()
-    while True:
+    states = materialize(cells.select("customer_state", F.lit(0.0).alias("effect")).distinct(), "state-effects")
+    for _ in range(MAX_SWEEPS):
         suppliers = materialize(fit("seller_id", states, "customer_state"), "supplier-effects")
         # Moving a constant between the two factors changes only the penalty, and sweeps alone are slow to find it.
         imbalance = suppliers.select("effect").union(states.select(-F.col("effect"))).select(F.avg("effect")).scalar()
-        suppliers = suppliers.withColumn("effect", F.col("effect") - imbalance)
-        previous = states.withColumnRenamed("effect", "previous")
-        states = materialize(fit("customer_state", suppliers, "seller_id"), "state-effects")
-        has_moved = F.abs(F.col("effect") - F.col("previous")) > SWEEP_TOLERANCE
-        if states.join(previous, "customer_state").where(has_moved).isEmpty():
+        balanced = suppliers.withColumn("effect", F.col("effect") - imbalance)
+        previous, states = states, materialize(fit("customer_state", balanced, "seller_id"), "state-effects")
+        moves = states.join(previous.withColumnRenamed("effect", "previous"), "customer_state")
+        has_settled = moves.where(F.abs(F.col("effect") - F.col("previous")) > SWEEP_TOLERANCE).isEmpty()
+        release(suppliers, previous)
+        if has_settled:
             return states
+    raise ArithmeticError(f"the state effects did not converge in {MAX_SWEEPS} sweeps")
