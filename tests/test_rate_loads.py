@@ -47,6 +47,20 @@ def test_the_snapshot_stands_in_only_for_an_unreadable_feed(spark, tmp_path, res
     assert source.fallback_reason is None if reason is None else reason in source.fallback_reason
 
 
+def test_a_corrupt_file_neither_fails_the_load_nor_hides_readable_ones(spark, tmp_path, caplog):
+    feed, snapshot = tmp_path / "the feed", tmp_path / "snapshot.csv"
+    snapshot.write_text("rate_date,currency,rate_per_eur\n2018-03-02,BRL,4.5\n")
+    feed.mkdir()
+    (feed / "broken.parquet").write_text("corrupted on purpose")
+    for location in (feed, feed / "broken.parquet"):
+        source = choose_source(spark, str(location), str(snapshot))
+        assert source.label == SNAPSHOT_LABEL and "1 as unreadable" in source.fallback_reason
+    input_frame(spark, "rate_feed_files", [GOOD, OTHER]).repartition(2).write.parquet(str(feed), "append")
+    source = choose_source(spark, str(feed), str(snapshot))
+    assert (source.label, source.rates.count()) == (FEED_LABEL, 4)
+    assert caplog.text.count("broken.parquet: it can't be read") == 3
+
+
 def test_an_export_replaces_only_its_own_currencies_files(spark, tmp_path):
     feed, out = str(tmp_path / "feed"), tmp_path / "snapshots"
     input_frame(spark, "rate_feed_files", [GOOD, LATER, OTHER]).write.parquet(feed)

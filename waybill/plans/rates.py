@@ -41,14 +41,15 @@ def feed_source(responses: DataFrame) -> RateSource:
 def choose_source(spark: SparkSession, feed_location: str, snapshot_location: str) -> RateSource:
     """The feed, unless it is missing or all its responses are rejected.
 
-    A feed that merely has nothing to say is healthy, as on a holiday, and doesn't cause a fallback.
+    A file that can't be read counts as a rejected response. A feed that merely has nothing to say is healthy, as on a
+    holiday, and doesn't cause a fallback.
     """
     if StoragePath(spark, feed_location).exists():
-        responses = rate_feed.read_responses(spark, feed_location)
-        rejected = rate_feed.log_rejections(responses)
-        if not rejected or rejected < responses.count():
+        responses, unreadable = rate_feed.readable_responses(spark, feed_location)
+        rejected = rate_feed.log_rejections(responses) + len(unreadable)
+        if not rejected or rejected < responses.count() + len(unreadable):
             return feed_source(responses)
-        reason = f"all {rejected} responses in {feed_location} were rejected"
+        reason = f"all {rejected} responses in {feed_location} were rejected, {len(unreadable)} as unreadable files"
     else:
         reason = f"{feed_location} does not exist"
     if not StoragePath(spark, snapshot_location).exists():
@@ -80,6 +81,7 @@ def load_rates(
         .where("latest_stored IS NULL OR rate_date > latest_stored")
         .select(*RATE_COLUMNS)
     )
+    log.info("rate load %d reads from: %s", load_no, source.label)
     stamps = {"_source": F.lit(source.label), "_ingested_at": F.current_timestamp(), "load_no": F.lit(load_no)}
     return warehouse.insert_new(RATE_TABLE, new_days.withColumns(stamps), RATE_KEY)
 

@@ -5,14 +5,20 @@ reading the feed needs no shuffle.
 """
 
 import logging
+import re
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.csv_text import split_fields, split_lines
 from waybill.functions.parsing import parse_date, parse_finite
 from waybill.sources.exports import CSV_DIALECT
-from waybill.sources.inputs import FEED_SCHEMA, RATE_SCHEMA
+from waybill.sources.files import scanned_files
+from waybill.sources.inputs import FEED_SCHEMA, RATE_SCHEMA, no_rows
+from waybill.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +26,19 @@ log = logging.getLogger(__name__)
 DAY_COLUMN = "TIME_PERIOD"
 RATE_COLUMN = "OBS_VALUE"
 
+MAX_LOGGED_REJECTIONS = 200
 
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
-    """The landed responses in a Parquet folder."""
-    return spark.read.schema(FEED_SCHEMA).parquet(location)
+
+def read_responses(spark: SparkSession, *locations: str) -> DataFrame:
+    """The landed responses in Parquet files or folders."""
+    return spark.read.schema(FEED_SCHEMA).parquet(*locations) if locations else no_rows(spark, FEED_SCHEMA)
+
+
+def readable_responses(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
+    """The responses in the files that can be read to their end, and the files that can't, each of which is logged."""
+    files = scanned_files(read_responses(spark, location))
+    unreadable = _unreadable(spark, files)
+    return read_responses(spark, *(sorted({*files} - {*unreadable}) if unreadable else [location])), unreadable
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -40,12 +55,15 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def log_rejections(responses: DataFrame) -> int:
-    """Log each rejected response with its reason, and return how many there are."""
-    rejected = 0
-    for response in rejected_responses(responses).select("file_name", "reason").toLocalIterator():
+    """Log the newest rejected responses with their reasons, and return how many there are in all."""
+    with cached(rejected_responses(responses)) as rejected:
+        newest = rejected.orderBy(F.desc("fetched_at"), "file_name").take(MAX_LOGGED_REJECTIONS)
+        total = rejected.count()
+    for response in newest:
         log.warning("rejected rate file %s: %s", response.file_name, response.reason)
-        rejected += 1
-    return rejected
+    if total > len(newest):
+        log.warning("%d older rate files were rejected too; the query rate_feed_rejects lists all", total - len(newest))
+    return total
 
 
 def write_snapshots(rates: DataFrame, location: str) -> None:
@@ -69,6 +87,21 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return reader.csv(location)
 
 
+def _unreadable(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Try all files at once, and halve the list only if that fails. Errors that aren't about a file are raised."""
+    try:
+        read_responses(spark, *files).write.format("noop").mode("append").save()
+        return []
+    except (Py4JJavaError, PySparkException) as error:
+        failure = re.search(r"FAILED_READ_FILE[.\w]*", str(error))
+        if not failure:
+            raise
+    if len(files) == 1:
+        log.warning("rejected rate file %s: it can't be read (%s)", files[0], failure[0])
+        return list(files)
+    return _unreadable(spark, files[: len(files) // 2]) + _unreadable(spark, files[len(files) // 2 :])
+
+
 def _inspect(responses: DataFrame) -> DataFrame:
     """Each response with its ``records`` and the ``reason`` why it is rejected, null if it isn't.
 
