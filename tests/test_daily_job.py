@@ -12,16 +12,18 @@ from waybill import cli
 from waybill.catalog import all_queries
 from waybill.crosscheck import duckdb_sql
 from waybill.model import kpis
+from waybill.model.marketplace import open_market
 from waybill.model.rates import RATE_COLUMNS
 from waybill.plans.daily import SNAPSHOT_NAME, run_daily
 from waybill.plans.gate import stored_totals
-from waybill.plans.gold import GOLD_TABLES, analysis_weeks
+from waybill.plans.gold import GOLD_TABLES, analysis_weeks, build_gold
 from waybill.plans.rates import RATE_TABLE
 from waybill.quality.history import HISTORY_TABLE
 from waybill.quality.standard import QUARANTINE_TABLE
+from waybill.session import map_concurrently
 from waybill.settings import Settings
 from waybill.sources.exports import export_manifest
-from waybill.sources.inputs import EXPORT_COLUMNS
+from waybill.sources.inputs import EXPORT_COLUMNS, input_location
 from waybill.sources.warehouse import Warehouse
 
 EXPECTED = {"gold_fact_order_items rows": 21, "DQ checks (latest run)": 13}
@@ -96,6 +98,32 @@ def test_a_query_gives_the_same_rows_on_the_stored_tables(spark, restarted, inpu
     assert_matches_sql(all_queries()[name](spark, restarted), inputs, duckdb_sql(name))
 
 
+def test_every_report_finds_its_columns_in_the_stored_tables(spark, restarted, inputs):
+    for table in ("order_changes", "rate_feed_files", "restock_orders"):
+        restarted.attach(table, input_location(inputs, table))
+    reading = [query for query in all_queries().values() if not query.__module__.startswith("waybill.plans")]
+    assert all(map_concurrently(spark, lambda query: query(spark, restarted).columns, reading))
+
+
+def test_queries_follow_gold_whatever_its_settings_and_notice_its_damage(spark, restarted, warehouse):
+    warehouse.replace_all({table: restarted.read(table) for table in STATEMENTS if table.startswith("silver")})
+    build_gold(warehouse, Settings(complaint_max_score=5, canceled_statuses=["delivered"]))
+    for name in ("fact_orders", "fact_order_items", "weekly_kpis", "supplier_scorecard"):
+        served = bag(all_queries()[name](spark, warehouse))
+        assert served == bag(warehouse.read(f"gold_{name}")) != bag(restarted.read(f"gold_{name}"))
+    assert open_market(spark, warehouse).canceled_statuses == ["delivered"]
+    warehouse.replace("gold_supplier_scorecard", restarted.read("gold_supplier_scorecard").limit(0))
+    failures = all_queries()["reconcile"](spark, warehouse).where("result = 'FAIL'").collect()
+    assert [row.test for row in failures] == ["gold_supplier_scorecard items", "gold_supplier_scorecard revenue EUR"]
+
+
+def test_a_passing_run_shows_its_tables_checks_and_gate_tests(warehouse, tmp_path, capsys):
+    assert command("daily", warehouse, "--raw-dir", land(tmp_path), "--expected", tmp_path / "expected.json") == 0
+    rows = [[cell.strip() for cell in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines()[3:-2]]
+    assert bag(row[:1] for row in rows) == {("table",): 20, ("check",): 13, ("gate",): 2}
+    assert rows[-1] == ["gate", "2", "gold_fact_order_items rows", "21.00", "NULL", "21.00", "PASS"]
+
+
 def test_the_query_command_reads_the_stored_history(spark, restarted, tmp_path):
     assert command("query", restarted, "dq_score", "--out", tmp_path / "scores") == 0
     assert bag(spark.read.parquet(str(tmp_path / "scores")).select("checks")) == {(13,): 2}
@@ -165,6 +193,7 @@ def test_stages_run_alone_and_a_damaged_export_is_never_published(warehouse, tmp
     assert command("bronze", warehouse, *raw) == 0
     assert cli.main(["silver", "--schema", warehouse.schema]) == 0
     assert "silver_orders: 22 rows" in caplog.text and "quality score 0." in caplog.text
+    assert [int(line.split()[1]) for line in caplog.messages if line.startswith("check ")] == list(range(1, 14))
     assert command("publish", warehouse, *expected) == 0
     published = {table: bag(warehouse.read(table)) for table in GOLD_TABLES}
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, run_duckdb
 from waybill.crosscheck import duckdb_sql, library_statements
-from waybill.functions.periods import Period
 from waybill.quality import drift, queries
 
 CURRENT_ORDERS = """
@@ -27,14 +26,15 @@ def weekly_figures(folder, statements):
     }
 
 
-def test_a_lost_and_a_doubled_day_are_flagged_but_quiet_sundays_are_not(spark):
+def test_lost_and_doubled_days_up_to_the_export_are_flagged_but_quiet_sundays_are_not(spark):
     days = [date(2018, 1, 1) + timedelta(number) for number in range(90)]
     volumes = {day: 20 if day.weekday() == 6 else 60 + day.day % 5 for day in days}
-    volumes |= {date(2018, 3, 6): 0, date(2018, 3, 14): 120}
+    volumes |= {date(2018, 3, 6): 0, date(2018, 3, 14): 120, days[-1]: 0, date(2018, 6, 1): 1}
     orders = frame(spark, "purchase_date date", [(day,) for day, count in volumes.items() for _ in range(count)])
-    march = drift.daily_volumes(orders, Period(date(2018, 3, 1), date(2018, 3, 31))).collect()
-    assert len(march) == 31
-    assert {row.day.day: row.signal for row in march if row.signal != "normal"} == {6: "low", 14: "high"}
+    checked = drift.daily_volumes(orders, export_day=date(2018, 4, 1)).collect()
+    assert {row.day: row.orders for row in checked} == volumes
+    flagged = {f"{row.day:%m-%d}": row.signal for row in checked if row.signal != "normal"}
+    assert flagged == {"03-06": "low", "03-14": "high", "03-31": "low", "06-01": "after export"}
 
 
 def test_a_change_of_unit_and_a_wave_of_nulls_are_shifts(spark):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from waybill.operators.components import connected_components
 from waybill.operators.dedupe import first_per_key, latest_per_key, surplus_rows
-from waybill.operators.joins import join_on_equal, lookup, lookup_in_place, salted_lookup
+from waybill.operators.joins import join_on_equal, lookup, lookup_in_place
+from waybill.operators.layout import Layout
 from waybill.operators.ordering import running_totals, top_per_group
 from waybill.operators.quantiles import quantile, with_cumulative_counts
 from waybill.operators.runs import collapse_runs
@@ -72,7 +73,8 @@ def test_all_lookups_give_the_same_rows(spark, how):
     names = frame(spark, "key int, name string", [(1, "one"), (3, "unused"), (4, "four"), (None, "none")])
     expected = bag(lookup(rows, names, "key", how))
     assert bag(lookup_in_place(rows, names, "key", how)) == expected
-    assert bag(salted_lookup(rows, names, "key", "line", {1: 5, 2: 3, None: 2}, how)) == expected
+    for hot_keys in ({1, 2, None}, {None}, {1}):
+        assert bag(Layout("key", 8, frozenset(hot_keys)).lookup(rows, names, how)) == expected
 
 
 @few_examples

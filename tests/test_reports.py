@@ -1,12 +1,16 @@
 """The reports right on their boundaries, with values worked out by hand."""
 
+import math
+import random
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, by_key, frame
+from tests.support import assert_same_rows, bag, by_key, frame, input_frame
 from waybill.functions.periods import Period
 from waybill.reports import cube, customers, delivery, products, revenue, stock, suppliers
 
@@ -134,10 +138,12 @@ def test_growth_is_null_from_a_base_of_zero(spark):
 
 def test_the_bridge_changes_units_then_price_then_rate(spark):
     sales = [("kept", 2017, 30, 10), *[("kept", 2018, 36, 9)] * 2, ("old", 2017, 3, 1), (None, 2018, 8, 2)]
+    sales += [("kept", 2017, -9, -3), ("refund", 2018, -20, -5), ("gift", 2018, 0, 0), ("unconverted", 2018, 7, None)]
     columns = ("product_id", "purchase_date", "price_brl", "price_eur")
     facts = items(spark, [dict(zip(columns, (product, date(year, 5, 1), *prices))) for product, year, *prices in sales])
     steps = revenue.bridge(facts, frame(spark, "product_id string, category string", []))
-    assert bag(steps) == bag([("unknown", 11, -1, 2, 10, 4, -6, 20)])
+    assert bag(steps) == bag([("unknown", 8, -1, 2, 10, 4, -6, -2, 15)])
+    assert bag(steps["base_eur", "current_eur"]) == bag(revenue.growth(facts)["base_eur", "current_eur"])
 
 
 def test_open_orders_count_for_the_days_they_have_waited(spark):
@@ -154,13 +160,48 @@ def test_open_orders_count_for_the_days_they_have_waited(spark):
     )
 
 
-def test_only_uneven_demand_needs_safety_stock_when_lead_times_are_steady(spark):
-    days = {"even": [1, 2, 3, 4], "lumpy": [1, 1, 3, 3]}
-    sales = [
-        {"product_id": name, "purchase_date": march(day), "lead_time_days": 9} for name in days for day in days[name]
-    ]
-    facts = items(spark, [*sales, {"product_id": "even", "is_canceled": 1}])
-    points = stock.reorder_points(facts, Period(march(1), march(4)), service_level=0.975)
-    assert bag(points.select("product_id", F.round("safety_stock", 2), "reorder_point")) == bag(
-        [("even", 0, 9), ("lumpy", 5.88, 15)]
+def stocked(spark, days, lead_days):
+    sales = [{"product_id": name, "purchase_date": march(day)} for name in days for day in days[name]]
+    restocks = [(n, name, date(2018, 2, 1), date(2018, 2, 1 + lead), 1) for n, (name, lead) in enumerate(lead_days)]
+    unusable = [(90 + n, "even", march(2), received, 1) for n, received in enumerate([march(1), None, march(30)])]
+    canceled = {"product_id": "even", "is_canceled": 1}
+    return items(spark, [*sales, canceled]), input_frame(spark, "restock_orders", restocks * 2 + unusable)
+
+
+def test_every_sold_product_has_a_reorder_point_that_grows_with_its_uncertainty(spark):
+    days = {"even": [1, 2, 3, 4], "lumpy": [1, 1, 3, 3], "erratic": [1, 2, 3, 4], "later": [9], "never restocked": [4]}
+    tables = stocked(spark, days, [("even", 9), ("lumpy", 9), ("erratic", 7), ("erratic", 11), ("unsold", 3)])
+    points = stock.reorder_points(*tables, Period(march(1), march(4)), service_level=0.975)
+    assert bag(points.select("product_id", "restocks", F.round("safety_stock", 2), "reorder_point")) == bag(
+        [
+            ("even", 1, 0, 9),
+            ("lumpy", 1, 5.88, 15),
+            ("erratic", 2, 3.92, 13),
+            ("later", 0, 0, 0),
+            ("never restocked", 0, None, None),
+        ]
     )
+
+
+def test_the_replay_of_service_levels_equals_a_day_by_day_ledger(spark):
+    generator = random.Random(8)
+    days = {f"p{n}": generator.choices(generator.sample(range(1, 32), 1 + n), k=5 + 3 * n) for n in range(25)}
+    leads = {name: generator.choice([0, 1, 4, 27]) for name in days}
+
+    def ledger(name, level, z):
+        demand, lead = [days[name].count(day) for day in range(1, 32)], leads[name]
+        point = math.ceil(Fraction(sum(demand) * lead, 31) + Fraction(z * math.sqrt(lead * pvariance(demand))))
+        held = top_up = point + math.ceil(Fraction(28 * sum(demand), 31))
+        due, losses, levels, placed = {}, [], [], 0
+        for day, wanted in enumerate(demand):
+            held += due.pop(day, 0)
+            losses.append(max(wanted - held, 0))
+            levels.append(held := max(held - wanted, 0))
+            if held + sum(due.values()) <= point:
+                due[day + max(lead, 1)], placed = top_up - held - sum(due.values()), placed + 1
+        return name, level, sum(demand), sum(losses), 31 - losses.count(0), placed, fmean(levels), fmean(levels)
+
+    expected = [ledger(name, *policy) for name in days for policy in stock.SERVICE_LEVELS.items()]
+    replayed = stock.simulate_service_levels(*stocked(spark, days, leads.items()), Period(march(1), march(31)))
+    assert_same_rows(replayed.collect(), expected)
+    assert any(row[3] for row in expected)

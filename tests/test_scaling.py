@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, bag, data_dir, final_plan, frame
 from waybill.catalog import all_queries
 from waybill.crosscheck import duckdb_sql
-from waybill.model import facts, queries, silver
-from waybill.model.fields import ITEM_KEY
-from waybill.model.marketplace import Marketplace
+from waybill.model import facts, queries
+from waybill.model.marketplace import Marketplace, StoredMarketplace
 from waybill.operators import joins, layout
+from waybill.operators.dedupe import latest_row
 from waybill.operators.layout import Layout, choose_layout
 from waybill.plans.gold import build_gold
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.reports.queries import category_top_suppliers
 from waybill.session import session_settings
 from waybill.settings import Settings
+from waybill.sources import keyed_table
+from waybill.sources.inputs import INPUT_SCHEMAS
 from waybill.sources.keyed_table import KeyedTable
 from waybill.sources.warehouse import Warehouse
 
@@ -67,21 +69,46 @@ def items_with_a_huge_order(market):
     return items.union(items.withColumns(huge_order))
 
 
+def with_items(market, raw_items):
+    read = market.read
+    market.read = lambda table: raw_items if table == "raw_order_items" else read(table)
+    return market
+
+
 def test_an_order_with_half_of_all_items_is_split_across_tasks(market):
-    market.lines = silver.order_lines(items_with_a_huge_order(market))
+    with_items(market, items_with_a_huge_order(market))
     for result in (market.items, market.item_facts, facts.order_totals(market.euro_sales)):
         assert "skew=true" in final_plan(result)
 
 
 def test_a_measured_huge_order_is_split_without_adaptive_execution(market, any_size_is_large):
-    raw_items = items_with_a_huge_order(market)
-    market.layout = choose_layout(raw_items, *ITEM_KEY)
-    market.lines = silver.order_lines(raw_items, market.layout)
+    with_items(market, items_with_a_huge_order(market))
     with session_settings(market.spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = bag(market.item_facts.select(F.spark_partition_id()))
     assert max(tasks.values()) < 1.5 * tasks.total() / 8
 
 
+def test_null_ids_and_a_huge_order_leave_the_other_rows_joined_in_place(market, any_size_is_large, warehouse, tmp_path):
+    without_id = market.read("raw_order_items").limit(20).withColumn("order_id", F.lit(None).cast("string"))
+    items_with_a_huge_order(market).union(without_id).toPandas().to_parquet(tmp_path / "raw_order_items.parquet")
+    for table in INPUT_SCHEMAS.keys() - {"raw_order_items"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{market.data_dir}/{table}.parquet")
+    build_sales_tables(warehouse, inputs_as_bronze(market.spark, str(tmp_path)))
+    stored = StoredMarketplace(warehouse)
+    assert stored.layout.buckets == 8 and len(stored.layout.hot_keys) == 1
+    plan = final_plan(facts.item_facts(stored.outcomes, stored.items, stored.layout))
+    assert order_shuffles(plan) == 0 and plan.count("BroadcastExchange") == 1
+    build_gold(warehouse)
+    for fact in ("fact_orders", "fact_order_items"):
+        assert_matches_sql(warehouse.read(f"gold_{fact}"), str(tmp_path), duckdb_sql(fact))
+
+
+def test_a_thousand_partitions_stay_bucketed_with_a_thousandth_of_null_ids(spark, any_size_is_large):
+    rows = spark.range(2_000_000).select(F.when(F.col("id") % 1000 > 0, F.col("id")).alias("order_id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert choose_layout(rows, "order_id") == Layout("order_id", 1000, frozenset([None]))
+
+
 def test_a_hot_key_is_still_seen_when_shuffle_statistics_are_coarse(market):
     numbers = market.spark.range(100_000)
     rows = numbers.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
@@ -106,16 +133,21 @@ def test_the_weekly_table_reads_each_input_once_and_broadcasts_only_the_rates(ma
 
 
 def test_a_small_table_is_not_worth_measuring(market):
-    assert market.layout == Layout(*ITEM_KEY, buckets=None, salts={})
+    assert market.layout == Layout("order_id", buckets=None, hot_keys=frozenset())
 
 
 @pytest.mark.parametrize("hot_key", ["one order", None])
-def test_items_are_bucketed_only_if_no_key_is_hot(market, any_size_is_large, hot_key):
+def test_only_a_hot_key_is_set_aside_from_the_buckets(market, any_size_is_large, hot_key):
     items = market.read("raw_order_items")
-    assert choose_layout(items, *ITEM_KEY).buckets == 8
+    assert choose_layout(items, "order_id") == Layout("order_id", 8)
     a_third_hot = items.union(items).union(items.withColumn("order_id", F.lit(hot_key)))
-    skewed = choose_layout(a_third_hot, *ITEM_KEY)
-    assert skewed.buckets is None and skewed.salts[hot_key] > 8
+    assert choose_layout(a_third_hot, "order_id") == Layout("order_id", 8, frozenset([hot_key]))
+
+
+def test_control_totals_clean_orders_and_items_once_and_then_only_count_them(market):
+    plan = final_plan(all_queries()["control_totals"](market.spark, market.data_dir))
+    assert scans(plan, "raw_orders") == scans(plan, "raw_order_items") == [""]
+    assert sorted(scan.partition("#")[0] for scan in scans(plan, "raw_order_reviews")) == ["", "order_id", "review_id"]
 
 
 @pytest.mark.parametrize("query", [queries.fact_orders, queries.fact_order_items, queries.weekly_kpis])
@@ -136,7 +168,7 @@ def test_gold_is_built_from_bucketed_silver_without_a_shuffle(market, any_size_i
     orders, reviews, items = map(warehouse.read, ["silver_orders", "silver_order_reviews", "silver_order_items"])
     assert [len(table.inputFiles()) for table in (orders, reviews, items)] == [8, 8, 8]
     outcomes = facts.with_complaints(facts.with_delivery(orders), reviews)
-    item_facts = facts.item_facts(outcomes, items, warehouse.layout("silver_order_items", *ITEM_KEY))
+    item_facts = facts.item_facts(outcomes, items, warehouse.layout("silver_order_items", "order_id"))
     assert "Exchange" not in final_plan(item_facts) + final_plan(facts.order_facts(outcomes, items))
     build_gold(warehouse)
     for fact in ("fact_orders", "fact_order_items"):
@@ -150,6 +182,25 @@ def test_readers_of_partitioned_facts_open_only_their_days(spark, folders, wareh
     assert_matches_sql(stored.select(*facts.ITEM_FACT_COLUMNS), folders["odd"], duckdb_sql("fact_order_items"))
     one_day = stored.where(F.col("purchase_date") == date(2018, 3, 3))
     assert re.search(r"\(1 paths\)\[\S*purchase_date=2018-03-03\]", final_plan(one_day))
+    growth = all_queries()["growth_by_currency"](spark, warehouse)
+    assert_matches_sql(growth, folders["odd"], duckdb_sql("growth_by_currency"))
+    assert re.search(r"PartitionFilters: \[\(+purchase_date", final_plan(growth)) and "Join" not in final_plan(growth)
+
+
+def test_a_batch_too_large_to_broadcast_still_leaves_the_stored_rows_in_place(market, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    spark, schema = market.spark, "shelf bigint, units bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["shelf"], snapshot_every=2)
+    table.upsert(0, spark.range(20_000).select(F.nullifzero("id").alias("shelf"), F.col("id").alias("units")))
+    for batch in (1, 2, 3):
+        offers = frame(spark, schema, [(None, batch), (batch, 100), (500, batch), (-batch, 0)])
+        table.merge(batch, offers, latest_row(["units"], ["units"]))
+        found = table.matching(offers)
+        assert bag(found) == bag([(None, batch), (batch, 100), (500, 500), (-batch, 0)])
+        (below_join,) = re.findall(r"(?s)Join \[_hash.*?Bucketed: true", final_plan(found))
+        assert "Exchange" not in below_join
+    assert table.read().count() == 20_003 and not spark.catalog.listTables("default")
 
 
 @pytest.mark.parametrize(("limit", "remaining"), [(3, 3), (2, 1000)])

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import random
 import threading
 from datetime import date
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 
 from tests import odd_marketplace
 from tests.support import bag, final_plan, frame, input_frame
+from waybill.operators.components import connected_components
 from waybill.operators.dedupe import latest_row
 from waybill.session import run_concurrently, session_settings
 from waybill.sources import exports, rate_feed
 from waybill.sources.exports import PROVENANCE_COLUMNS, read_export, write_export
+from waybill.sources.inputs import EXPORT_COLUMNS
 from waybill.sources.keyed_table import KeyedTable, RowSet
-from waybill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from waybill.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder
 from waybill.sources.warehouse import TableDoc, Warehouse
+from waybill.streaming.bronze import BronzeIngest
+from waybill.streaming.sources import export_stream
 
 STOCK = "product string, units int"
 
@@ -29,9 +34,9 @@ def awkward_rows(line_breaks=("\n", "\r\n", "\r")):
     return [*rows, ("left", "right"), (None, None), ("x" * 100_000, "y")]
 
 
-def write_file(path, rows, record_end="\n"):
+def write_file(path, rows, record_end="\n", header=("left", "right")):
     with path.open("w", encoding="utf-8-sig", newline="") as file:
-        csv.writer(file, lineterminator=record_end).writerows([("left", "right"), *rows])
+        csv.writer(file, lineterminator=record_end).writerows([header, *rows])
 
 
 @pytest.fixture
@@ -56,7 +61,7 @@ def test_csv_keeps_every_value_as_it_is(spark, tmp_path):
 def test_a_file_with_crlf_records_and_an_awkward_name_is_read(spark, tmp_path):
     path = tmp_path / "a b+100%.csv"
     path.write_bytes(b'\xef\xbb\xbfid,note\r\n1,"two\r\nlines"\r\n')
-    loaded = read_export(spark, str(path), lineSep="\r\n").select("id", "note", "_source_file")
+    loaded = read_export(spark, str(path)).select("id", "note", "_source_file")
     assert bag(loaded) == bag([("1", "two\r\nlines", path.name)])
 
 
@@ -83,6 +88,48 @@ def test_large_files_are_split_without_breaking_a_record(spark, tmp_path, tiny_b
     )
 
 
+def streamed(spark, folder, **options):
+    job = BronzeIngest(spark, f"{folder}-job")
+    job.start(export_stream(spark, str(folder), "category_translation", **options)).awaitTermination()
+    return job.result()
+
+
+def test_files_with_either_record_end_keep_their_line_breaks_side_by_side(spark, tmp_path):
+    rows = awkward_rows(line_breaks=("\n", "\r\n"))
+    for name, record_end in {"unix.csv": "\n", "windows.csv": "\r\n"}.items():
+        write_file(tmp_path / name, rows, record_end, EXPORT_COLUMNS["category_translation"])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((tmp_path / "windows.csv").read_bytes()))
+    for loaded in (read_export(spark, str(tmp_path)), streamed(spark, tmp_path)):
+        assert bag(loaded.drop(*PROVENANCE_COLUMNS)) == bag((left or None, right or None) for left, right in rows * 3)
+
+
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_a_stream_that_is_told_the_record_end_keeps_lone_returns_too(spark, tmp_path, record_end):
+    write_file(tmp_path / "a.csv", awkward_rows(), record_end, EXPORT_COLUMNS["category_translation"])
+    loaded = streamed(spark, tmp_path, lineSep=record_end).drop(*PROVENANCE_COLUMNS)
+    assert bag(loaded) == bag((left or None, right or None) for left, right in awkward_rows())
+
+
+# Some of these lines are malformed on purpose.
+@pytest.mark.parametrize(
+    ("lines", "is_split"),
+    [
+        (['5" disk;a', "", "short", "too;many;fields", '"";x'], True),
+        (['"two\r\nlines";"a\rb"', "", '"a\n\n";b', "short", "too;many;fields"], True),
+        (['5" disk;a', '"two\r\nlines";b', '3" disk;c'], False),
+        (['"closed"early;a', "  ", "lone\rreturn;b"], False),
+    ],
+)
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_the_size_of_a_file_never_changes_its_values(spark, tmp_path, request, lines, is_split, record_end):
+    (tmp_path / "a.csv").write_bytes(record_end.join(["left;right", *lines, *["a;b"] * 3000, ""]).encode())
+    as_small = bag(read_export(spark, str(tmp_path), sep=";").drop(*PROVENANCE_COLUMNS))
+    request.getfixturevalue("tiny_blocks")
+    as_large = read_export(spark, str(tmp_path), sep=";").drop(*PROVENANCE_COLUMNS)
+    assert bag(as_large) == as_small and as_small["a", "b"] == 3000
+    assert (len(bag(as_large.select(F.spark_partition_id()))) > 1) == is_split
+
+
 def test_a_file_between_the_two_limits_is_read_whole(spark, tmp_path, tiny_blocks):
     write_file(tmp_path / "medium.csv", [("a\nb", "c")] * 150)
     assert bag(read_export(spark, str(tmp_path)).drop(*PROVENANCE_COLUMNS)) == {("a\nb", "c"): 150}
@@ -96,18 +143,21 @@ def test_a_large_file_without_broken_records_is_split_without_a_shuffle(spark, t
     assert "Exchange" not in final_plan(loaded) and loaded.select(F.spark_partition_id()).distinct().count() > 5
 
 
-@pytest.mark.parametrize(
-    ("text", "error"),
-    [('left,right\n5" disk,a\nb,c\n3" disk,d\n', "stray quote in"), ('right,left\n"a\nb",c\n', "another header")],
-)
-def test_a_malformed_large_file_fails_the_read(spark, tmp_path, tiny_blocks, text, error):
+@pytest.mark.parametrize("text", ["right,left\n", 'right,left\n"a\nb",c\n'])
+def test_a_large_file_with_another_header_fails_like_a_small_one(spark, tmp_path, tiny_blocks, text):
     # The second file is broken on purpose.
     write_file(tmp_path / "good.csv", [("a", "b")] * 5000)
     (tmp_path / "malformed.csv").write_text(text + "a,b\n" * 500)
-    with pytest.raises(Exception, match=error):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_export(spark, str(tmp_path)).collect()
 
 
+def test_old_rejections_are_counted_but_not_all_sent_to_the_log(spark, caplog, monkeypatch):
+    monkeypatch.setattr(rate_feed, "MAX_LOGGED_REJECTIONS", 1)
+    assert rate_feed.log_rejections(input_frame(spark, "rate_feed_files", odd_marketplace.RESPONSES)) == 4
+    assert len(caplog.messages) == 2 and caplog.messages[1].startswith("3 older")
+
+
 def test_each_response_is_judged_by_its_own_header_and_days(spark, caplog):
     responses = input_frame(spark, "rate_feed_files", odd_marketplace.RESPONSES)
     assert rate_feed.log_rejections(responses) == 4
@@ -200,6 +250,21 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert len(in_use) == 2 and obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
+def test_a_keyed_table_expires_only_its_own_superseded_folders(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), STOCK, ["product"]).upsert(0, frame(spark, STOCK, [("from an earlier run", 0)]))
+    table = KeyedTable(spark, str(tmp_path), STOCK, ["product"], snapshot_every=2, expires=True)
+
+    def folders():
+        return sorted(folder.name[11:13] + folder.name.split("-")[1] for folder in tmp_path.iterdir())
+
+    for batch in range(1, 5):
+        table.upsert(batch, frame(spark, STOCK, [("lamp", batch)]))
+    assert folders() == ["0-changes", "2-snapshot", "3-changes", "4-changes", "4-snapshot"]
+    table.expire()
+    assert folders() == ["0-changes", "4-changes", "4-snapshot"]
+    assert bag(table.read()) == bag([("from an earlier run", 0), ("lamp", 4)])
+
+
 def test_a_keyed_table_ignores_a_replayed_or_failed_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), STOCK, ["product"])
     table.upsert(3, frame(spark, STOCK, [("lamp", 1)]))
@@ -243,6 +308,18 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_only_a_stored_result_can_be_released(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+            chain = connected_components(spark.range(40).select("id", F.col("id") + 1).toDF("one", "other"))
+            stored = materialize(chain, "chain")
+    assert len(list(tmp_path.iterdir())) == 2
+    with pytest.raises(KeyError):
+        release(stored.where("node > 0"))
+    release(stored)
+    assert len(list(tmp_path.iterdir())) == 1 and chain.count() == 40
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

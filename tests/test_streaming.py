@@ -4,16 +4,17 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_marketplace
 from tests.rows import change, item, order
-from tests.support import assert_matches_sql, bag, input_frame, write_inputs
+from tests.support import assert_matches_sql, bag, frame, input_frame, write_inputs
 from waybill import cli
 from waybill.crosscheck import duckdb_sql
 from waybill.model.marketplace import Marketplace
 from waybill.sources.exports import PROVENANCE_COLUMNS, write_export
 from waybill.sources.scratch import materialize
-from waybill.streaming.alerts import LateHandovers, OverdueOrders
+from waybill.streaming.alerts import LateHandovers, OverdueOrders, new_late_handovers
 from waybill.streaming.bronze import BronzeIngest
 from waybill.streaming.monitors import ChangeChecks, ComplaintWindows
 from waybill.streaming.orders import LiveOrders, WeeklyCustomerKpis
@@ -127,6 +128,24 @@ def test_a_huge_order_with_one_early_limit_raises_one_alert_per_handover(spark,
     assert sorted(alert.seconds_late for alert in job.result().collect()) == list(range(1, 3000))
 
 
+def test_a_batch_pairs_only_what_involves_a_new_event(spark):
+    def day(number):
+        return datetime(2018, 3, number)
+
+    schema = "order_id string, seller_id string, shipping_limit_ts timestamp_ntz, delivered_carrier_ts timestamp_ntz"
+    limits = [("o", "s", day(1), None, False), ("o", "s", day(2), None, True)]
+    handovers = [("o", None, None, day(8), False), ("o", None, None, day(9), True)]
+    alerts = new_late_handovers(frame(spark, f"{schema}, is_new boolean", limits + handovers), F.col("is_new"))
+    days = alerts.select(F.day("shipping_limit_ts"), F.day("delivered_carrier_ts"))
+    assert bag(days) == bag([(1, 9), (2, 8), (2, 9)])
+
+
+def test_rates_that_are_not_one_daily_series_are_never_broadcast(spark, folders, tmp_path):
+    market, items = Marketplace(spark, folders["odd"]), land(spark, tmp_path, "raw_order_items", "nothing", [])
+    with pytest.raises(ValueError, match="one row per day"):
+        SupplierRevenue(spark, str(tmp_path / "job")).start(items, market.orders, market.read("rate_snapshot"))
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
     before = spark.conf.getAll
     changes = land(spark, tmp_path, "order_changes", "all", TABLES["order_changes"])

@@ -8,6 +8,8 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from waybill.catalog import all_queries
 from waybill.functions.periods import Period
 from waybill.plans.daily import ingest, run_daily
@@ -16,12 +18,13 @@ from waybill.plans.gold import build_gold
 from waybill.plans.intraday import Intraday
 from waybill.plans.rates import export_snapshots
 from waybill.plans.silver import build_silver, stored_suites
+from waybill.plans.star import build_star
 from waybill.quality.reconciliation import ExpectedTotals, GateError
 from waybill.quality.standard import quarantine
 from waybill.session import build_session
 from waybill.settings import DEFAULTS, RATE_PERIOD, Settings
 from waybill.sources.inputs import CHANGE_SCHEMA
-from waybill.sources.rate_feed import read_responses
+from waybill.sources.rate_feed import readable_responses
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.alerts import LateHandovers, OverdueOrders
 from waybill.streaming.bronze import BronzeIngest
@@ -63,16 +66,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.run(arguments)
     except (GateError, FileNotFoundError) as error:
         if isinstance(error, GateError):
-            error.report.show(error.report.count(), truncate=False)
+            _show_all(error.report)
         log.error("%s", error)
         return 1
     return 0
 
 
 def _daily(arguments: Namespace) -> None:
-    """Run all stages, from the raw files to the gate."""
+    """Run all stages, from the raw files to the gate, and show the run's report."""
     settings = _settings(arguments)
-    run_daily(_warehouse(arguments), arguments.raw_dir, _expected(arguments), settings, arguments.hold_back_gold)
+    run = run_daily(_warehouse(arguments), arguments.raw_dir, _expected(arguments), settings, arguments.hold_back_gold)
+    _show_all(run.report())
 
 
 def _bronze(arguments: Namespace) -> None:
@@ -90,10 +94,14 @@ def _gold(arguments: Namespace) -> None:
     build_gold(_warehouse(arguments), _settings(arguments))
 
 
+def _star(arguments: Namespace) -> None:
+    """Build the dimensions for dashboards, and copies of the facts with their keys."""
+    build_star(_warehouse(arguments))
+
+
 def _validate(arguments: Namespace) -> None:
     """Compare the stored tables' control totals with the expected ones."""
-    expected = _expected(arguments)
-    run_gate(_warehouse(arguments), expected, _settings(arguments)).show(len(expected), truncate=False)
+    _show_all(run_gate(_warehouse(arguments), _expected(arguments), _settings(arguments)))
 
 
 def _cross_foot(arguments: Namespace) -> None:
@@ -103,7 +111,7 @@ def _cross_foot(arguments: Namespace) -> None:
 
 def _publish(arguments: Namespace) -> None:
     """Build gold aside, and publish it only if the gate passes."""
-    publish_gold(_warehouse(arguments), _expected(arguments), _settings(arguments))
+    _show_all(publish_gold(_warehouse(arguments), _expected(arguments), _settings(arguments)))
 
 
 def _totals(arguments: Namespace) -> None:
@@ -127,7 +135,7 @@ def _merge_changes(arguments: Namespace) -> None:
 
 def _export_rates(arguments: Namespace) -> None:
     """Write the feed's published rates as CSV snapshots."""
-    responses = read_responses(build_session(), arguments.feed)
+    responses, _ = readable_responses(build_session(), arguments.feed)
     export_snapshots(responses, arguments.out, arguments.currencies, Period(arguments.start, arguments.end))
 
 
@@ -157,6 +165,10 @@ def _list(_: Namespace) -> None:
         print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
+def _show_all(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
+
+
 def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.schema, arguments.location)
 
@@ -185,6 +197,7 @@ def _parser() -> ArgumentParser:
     command("bronze", _bronze, stage, raw)
     command("silver", _silver, stage)
     command("gold", _gold, stage)
+    command("star", _star, stage)
     command("validate", _validate, stage, gate)
     command("cross-foot", _cross_foot, stage)
     command("publish", _publish, stage, gate)

@@ -1,7 +1,6 @@
 """The models as queries over a folder of input tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.learning import anomalies, categories, complaints, delivery, demand, effects, segments
 from waybill.model import fields
@@ -26,9 +25,7 @@ def adjusted_lead_time(spark: SparkSession, source: Source) -> DataFrame:
 
 def complaint_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """How much lateness, non-delivery and order size each raise the odds of a complaint."""
-    market = open_market(spark, source)
-    sizes = market.lines.groupBy("order_id").agg(F.count("*").alias("item_count"))
-    return complaints.odds_ratios(market.outcomes.join(sizes, "order_id", "left").fillna({"item_count": 0}))
+    return complaints.odds_ratios(open_market(spark, source).sized_orders)
 
 
 def review_text_complaints(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,4 +58,4 @@ def item_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _order_features(market: Marketplace) -> DataFrame:
-    return delivery.order_features(market.deliveries, market.lines, market.sellers, market.customers)
+    return delivery.order_features(market.timed_orders, market.lines, market.sellers, market.customers)

@@ -82,7 +82,12 @@ def with_complaints(orders: DataFrame, reviews: DataFrame, max_score: int = COMP
 
 def with_order(items: DataFrame, orders: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     """The items that have an order, with that order's columns and the supplier's handover measures."""
-    return layout.lookup(items, orders, "inner").withColumns(
+    return with_handover(layout.lookup(items, orders, "inner"))
+
+
+def with_handover(items: DataFrame) -> DataFrame:
+    """Add the supplier's handover measures to items that carry their order's milestones."""
+    return items.withColumns(
         {
             "handover_on_time": flags.met_deadline("delivered_carrier_ts", "shipping_limit_ts"),
             "seller_processing_days": flags.elapsed_days("approved_ts", "delivered_carrier_ts"),
@@ -102,9 +107,10 @@ def with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.join(order_totals(items), "order_id", "left").withColumns(filled)
 
 
-def order_facts(outcomes: DataFrame, items: DataFrame) -> DataFrame:
+def order_facts(outcomes: DataFrame, items: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     """One row per order, with or without items. ``outcomes`` are orders with delivery and complaint measures."""
-    return with_totals(outcomes, items).select(*ORDER_FACT_COLUMNS)
+    valued = layout.in_parts(lambda orders, lines, _: with_totals(orders, lines), outcomes, items)
+    return valued.select(*ORDER_FACT_COLUMNS)
 
 
 def item_facts(outcomes: DataFrame, items: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:

@@ -1,12 +1,16 @@
 """The whole model as lazy DataFrames: derived from a folder of input tables, or read from a warehouse's layers."""
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.model import facts, fields, rates, silver
+from waybill.functions.periods import Period
+from waybill.model import facts, fields, kpis, rates, silver
 from waybill.operators.layout import Layout, choose_layout
+from waybill.settings import CANCELED_STATUSES, RATE_PERIOD
 from waybill.sources.inputs import INPUT_SCHEMAS, STORED_NAMES, read_input
 from waybill.sources.warehouse import Warehouse
 
@@ -18,9 +22,12 @@ class Marketplace:
     """Silver tables and facts, derived on demand from a folder of input tables.
 
     The facts come in steps of growing width. A query asks for the narrowest one that has its columns, and so never
-    opens an input that it doesn't need.
+    opens an input that it doesn't need. Only ``timed_orders`` and ``timed_sales`` promise the milestones' times too.
     """
 
+    canceled_statuses: Sequence[str] = CANCELED_STATUSES
+    rate_period: Period = RATE_PERIOD
+
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
@@ -34,12 +41,16 @@ class Marketplace:
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
         """The lines of the given orders, each with its order's columns and the handover measures."""
-        return facts.with_order(self.lines, orders, self.layout)
+        return facts.with_handover(silver.lines_with(self.read("raw_order_items"), orders, self.layout, "inner"))
+
+    def sales_with(self, customer_columns: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """The sales with what a function adds from the customers. It is applied to the orders, which are fewer."""
+        return self.lines_of(customer_columns(self.timed_orders, self.customers))
 
     @cached_property
     def layout(self) -> Layout:
         """How items are brought to their orders. For a large table, asking runs a job over its order ids."""
-        return choose_layout(self.read("raw_order_items"), *fields.ITEM_KEY)
+        return choose_layout(self.read("raw_order_items"), "order_id")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -53,7 +64,7 @@ class Marketplace:
     @cached_property
     def items(self) -> DataFrame:
         """Order lines with EUR amounts, including the lines that have no order."""
-        return silver.order_items(self.lines, self.orders, self.daily_rates, self.layout)
+        return silver.order_items(self.read("raw_order_items"), self.orders, self.daily_rates, self.layout)
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -75,16 +86,32 @@ class Marketplace:
     def daily_rates(self) -> DataFrame:
         return rates.daily_sales_rates(self.read("rate_snapshot"))
 
+    @cached_property
+    def timed_orders(self) -> DataFrame:
+        """Orders with their milestones and delivery measures."""
+        return facts.with_delivery(self.orders, self.canceled_statuses)
+
+    @cached_property
+    def timed_sales(self) -> DataFrame:
+        """The lines that have an order, with their shipping limit, their handover measures and all of that order."""
+        return self.lines_of(self.timed_orders)
+
     @cached_property
     def deliveries(self) -> DataFrame:
-        """Orders with their delivery measures."""
-        return facts.with_delivery(self.orders)
+        """The order fact's rows, without complaints or totals."""
+        return self.timed_orders
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """Orders with their delivery and complaint measures."""
         return facts.with_complaints(self.deliveries, self.reviews)
 
+    @cached_property
+    def sized_orders(self) -> DataFrame:
+        """Orders with their delivery and complaint measures and their number of items."""
+        sizes = self.lines.groupBy("order_id").agg(F.count("*").alias("item_count"))
+        return self.outcomes.join(sizes, "order_id", "left").fillna({"item_count": 0})
+
     @cached_property
     def valued_orders(self) -> DataFrame:
         """Orders with their delivery measures and totals."""
@@ -93,7 +120,7 @@ class Marketplace:
     @cached_property
     def sales(self) -> DataFrame:
         """The item fact's rows, without EUR amounts or complaints."""
-        return self.lines_of(self.deliveries)
+        return self.timed_sales
 
     @cached_property
     def euro_sales(self) -> DataFrame:
@@ -113,6 +140,14 @@ class Marketplace:
     def item_facts(self) -> DataFrame:
         return rates.with_euro_amounts(self.reviewed_sales, self.daily_rates).select(*facts.ITEM_FACT_COLUMNS)
 
+    @cached_property
+    def weeks(self) -> DataFrame:
+        return kpis.weekly_kpis(self.outcomes, self.euro_sales)
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        return kpis.supplier_scorecard(self.item_facts)
+
 
 class StoredMarketplace(Marketplace):
     """The same model on a warehouse's silver tables, so that nothing is parsed or deduplicated again.
@@ -134,9 +169,18 @@ class StoredMarketplace(Marketplace):
         stored = self._warehouse.read(STORED_NAMES.get(table, table))
         return stored.select(StructType.fromDDL(INPUT_SCHEMAS[table]).names)
 
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        return facts.with_order(self.lines, orders, self.layout)
+
+    @cached_property
+    def rate_period(self) -> Period:
+        """The days that the stored items were converted for."""
+        first, last = self.daily_rates.agg(F.min("rate_date"), F.max("rate_date")).first()
+        return Period(first, last) if first else RATE_PERIOD
+
     @cached_property
     def layout(self) -> Layout:
-        return self._warehouse.layout("silver_order_items", *fields.ITEM_KEY)
+        return self._warehouse.layout("silver_order_items", "order_id")
 
     @cached_property
     def products(self) -> DataFrame:
@@ -151,6 +195,37 @@ class StoredMarketplace(Marketplace):
         return self._warehouse.read("silver_sellers")
 
 
+class PublishedMarketplace(StoredMarketplace):
+    """The model on a warehouse that has gold too. Facts and KPIs are the stored ones, whatever settings made them."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.order_facts = warehouse.read("gold_fact_orders").select(*facts.ORDER_FACT_COLUMNS)
+        self.item_facts = warehouse.read("gold_fact_order_items").select(*facts.ITEM_FACT_COLUMNS)
+        self.deliveries = self.outcomes = self.sized_orders = self.valued_orders = self.order_facts
+        self.sales = self.euro_sales = self.reviewed_sales = self.item_facts
+
+    def sales_with(self, customer_columns: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        return customer_columns(self.item_facts, self.customers)
+
+    @cached_property
+    def canceled_statuses(self) -> Sequence[str]:
+        """The statuses that gold counts as canceled, which are at most those of the settings that it was built with."""
+        canceled = self.order_facts.where("is_canceled = 1").select("order_status").distinct()
+        return [status for (status,) in canceled.collect()]
+
+    @cached_property
+    def weeks(self) -> DataFrame:
+        return self._warehouse.read("gold_weekly_kpis")
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        return self._warehouse.read("gold_supplier_scorecard")
+
+
 def open_market(spark: SparkSession, source: Source) -> Marketplace:
-    """The model over either kind of source."""
-    return StoredMarketplace(source) if isinstance(source, Warehouse) else Marketplace(spark, source)
+    """The model over either kind of source, from the highest layer that it has."""
+    if not isinstance(source, Warehouse):
+        return Marketplace(spark, source)
+    has_facts = source.holds("gold_fact_orders") and source.holds("gold_fact_order_items")
+    return PublishedMarketplace(source) if has_facts else StoredMarketplace(source)

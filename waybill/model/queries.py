@@ -10,7 +10,7 @@ from waybill.model import changes, facts, fields, kpis, rates, silver
 from waybill.model.marketplace import Source, open_market
 from waybill.operators import timeseries
 from waybill.operators.dedupe import first_per_key
-from waybill.settings import ANALYSIS_PERIOD, EXPORT_DAY
+from waybill.settings import EXPORT_DAY
 
 
 def clean_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +70,7 @@ def fact_order_items(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly management table, oldest week first."""
-    market = open_market(spark, source)
-    return kpis.weekly_kpis(market.outcomes, market.euro_sales).orderBy("week_start")
+    return open_market(spark, source).weeks.orderBy("week_start")
 
 
 def weekly_customer_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,12 +85,12 @@ def weekly_supplier_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def analysis_period(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly table as management reads it: only the weeks whose Monday lies in the analysis period."""
-    return weekly_kpis(spark, source).where(ANALYSIS_PERIOD.contains("week_start"))
+    return weekly_kpis(spark, source).where("is_analysis_period")
 
 
 def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each supplier's monthly volume, revenue, handover performance and complaints."""
-    return kpis.supplier_scorecard(open_market(spark, source).item_facts)
+    return open_market(spark, source).scorecard
 
 
 def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,7 +127,7 @@ def status_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 def delivery_on_time(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order arrived by the end of its promised day."""
-    deliveries = open_market(spark, source).deliveries
+    deliveries = open_market(spark, source).timed_orders
     return deliveries.select("order_id", "delivered_customer_ts", "estimated_delivery_date", "delivery_on_time")
 
 
@@ -140,7 +139,7 @@ def days_late(spark: SparkSession, source: Source) -> DataFrame:
 
 def lead_time_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days from each order's purchase to its delivery."""
-    deliveries = open_market(spark, source).deliveries
+    deliveries = open_market(spark, source).timed_orders
     return deliveries.select("order_id", "purchase_ts", "delivered_customer_ts", "lead_time_days")
 
 
@@ -151,19 +150,20 @@ def complaint_flag(spark: SparkSession, source: Source) -> DataFrame:
 
 def handover_on_time(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each item reached the carrier by its shipping limit, to the second."""
-    sales = open_market(spark, source).sales
+    sales = open_market(spark, source).timed_sales
     return sales.select(*fields.ITEM_KEY, "shipping_limit_ts", "delivered_carrier_ts", "handover_on_time")
 
 
 def processing_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days from approval to the handover of each item."""
-    sales = open_market(spark, source).sales
+    sales = open_market(spark, source).timed_sales
     return sales.select(*fields.ITEM_KEY, "approved_ts", "delivered_carrier_ts", "seller_processing_days")
 
 
 def currency_convert(spark: SparkSession, source: Source) -> DataFrame:
     """The audit trail of each sold item's EUR price: the purchase day, that day's rate and both amounts."""
-    sales = open_market(spark, source).euro_sales
+    market = open_market(spark, source)
+    sales = rates.with_euro_amounts(market.sales, market.daily_rates)
     return sales.select(*fields.ITEM_KEY, "purchase_date", "fx_brl_per_eur", "price_brl", "price_eur")
 
 

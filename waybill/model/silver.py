@@ -14,7 +14,7 @@ from waybill.operators.layout import Layout
 from waybill.settings import CATEGORY_OVERRIDES, UNKNOWN
 
 # The layout of items that suits any data, because it lets Spark split an order of any size.
-UNBUCKETED = Layout(*fields.ITEM_KEY)
+UNBUCKETED = Layout("order_id")
 
 
 def orders(raw_orders: DataFrame) -> DataFrame:
@@ -32,16 +32,21 @@ def order_lines(raw_items: DataFrame, layout: Layout = UNBUCKETED) -> DataFrame:
     return first_per_key(layout.arrange(typed_items(raw_items)), fields.ITEM_KEY)
 
 
+def lines_with(raw_items: DataFrame, orders: DataFrame, layout: Layout = UNBUCKETED, how: str = "left") -> DataFrame:
+    """The order lines joined to one row per order. In buckets, deduplicating and joining share one shuffle."""
+    return layout.in_parts(lambda raw, known, part: part.lookup(order_lines(raw, part), known, how), raw_items, orders)
+
+
 def purchase_dates(clean_orders: DataFrame) -> DataFrame:
     """The day on which each order was placed."""
     return clean_orders.select("order_id", F.col("purchase_ts").cast("date").alias("purchase_date"))
 
 
 def order_items(
-    lines: DataFrame, clean_orders: DataFrame, daily_rates: DataFrame, layout: Layout = UNBUCKETED
+    raw_items: DataFrame, clean_orders: DataFrame, daily_rates: DataFrame, layout: Layout = UNBUCKETED
 ) -> DataFrame:
     """Order lines with their amounts in EUR at the purchase day's rate. Lines without an order stay, unconverted."""
-    dated = layout.lookup(lines, purchase_dates(clean_orders))
+    dated = lines_with(raw_items, purchase_dates(clean_orders), layout)
     return with_euro_amounts(dated, daily_rates).drop("purchase_date")
 
 

@@ -9,10 +9,11 @@ Null keys are ruled out on the joined pair. A filter on one side would be pushed
 then no longer be shared with the rest of the query.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.operators.sizes import estimated_bytes
 
@@ -30,17 +31,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, _OTHER_KEY), _is_same_key(key), how).drop(_OTHER_KEY)
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: Mapping[object, int], how: str = "left"
-) -> DataFrame:
-    """The rows of :func:`lookup`, with each key of ``salts`` split in advance into that many parts by ``spread_by``."""
-    parts = F.coalesce(*[F.when(F.col(key).eqNullSafe(value), count) for value, count in salts.items()], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
-    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1))).withColumnRenamed(key, _OTHER_KEY)
-    matches = _is_same_key(key) & (F.col("_salt") == F.col("_copy"))
-    return salted.join(copies, matches, how).drop(_OTHER_KEY, "_salt", "_copy")
-
-
 def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """The rows of :func:`lookup`, without moving a side that is already partitioned by ``key``. No key is split."""
     renamed, matches = table.withColumnRenamed(key, _OTHER_KEY), F.col(key) == F.col(_OTHER_KEY)
@@ -65,12 +55,16 @@ def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """
     if estimated_bytes(stored) < MIN_PREFILTER_BYTES or batch.count() > MAX_BROADCAST_KEYS:
         return stored
-    # Equal numbers of different types have different hashes.
-    as_stored = [F.col(key).try_cast(stored.schema[key].dataType) for key in keys]
-    hashes = batch.select(F.xxhash64(*as_stored).alias("_hash")).distinct()
+    hashes = key_hashes(batch, keys, stored.schema)
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def key_hashes(batch: DataFrame, keys: Sequence[str], stored: StructType) -> DataFrame:
+    """The distinct ``_hash`` of a batch's keys in the stored types. Equal numbers of other types hash differently."""
+    as_stored = [F.col(key).try_cast(stored[key].dataType) for key in keys]
+    return batch.select(F.xxhash64(*as_stored).alias("_hash")).distinct()
+
+
 def _is_same_key(key: str) -> Column:
     own, other = F.col(key), F.col(_OTHER_KEY)
     return own.eqNullSafe(other) & F.coalesce(own, other).isNotNull()

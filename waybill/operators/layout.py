@@ -1,19 +1,19 @@
-"""Spreading a large child table, such as the order items, over tasks according to how even its parent key is.
+"""Spreading a large child table, such as the order items, over tasks by its parent's key.
 
-The table is deduplicated by its own key and joined by its parent's. If no parent is huge, one shuffle by the parent's
-key serves both steps, and tables stored in buckets by that key never need another. If a parent is huge, that shuffle
-would hand it to one task, so it is salted instead. Which case holds is measured, never assumed.
+The table is deduplicated by its own key and joined by its parent's. One shuffle by the parent's key serves both steps,
+and tables stored in buckets by that key never need another. But that shuffle would hand a huge parent, or all rows
+without one, to a single task. Such hot keys are found by measuring and set aside. Their rows stay spread out, and their
+few parents are broadcast to them. All other rows keep their buckets.
 """
 
 import logging
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup, lookup_in_place, salted_lookup
+from waybill.operators.joins import lookup, lookup_in_place
 from waybill.operators.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
@@ -21,63 +21,72 @@ log = logging.getLogger(__name__)
 # Below this size per shuffle partition, a better layout saves less than measuring costs.
 MIN_BUCKET_BYTES = 4 * 2**20
 
-# The fullest bucket may hold this many times its fair share of the rows.
+# A bucket is overfull with more than this many times its fair share of the rows.
 MAX_IMBALANCE = 1.5
 
-# The largest keys get this many salts per fair share that they hold. Any further ones are left to adaptive execution.
-SALTS_PER_SHARE = 16
-MAX_SALTED_KEYS = 32
+# There, a key with more than this part of a fair share is hot. That allows at most four hot keys per bucket.
+HOT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are spread by their parent ``key``: in ``buckets``, or else with so many ``salts`` for each hot key.
-
-    ``child_key`` is the column that tells one parent's rows apart.
-    """
+    """How rows are spread by their parent ``key``: in so many ``buckets`` or in none, except for the ``hot_keys``."""
 
     key: str
-    child_key: str
     buckets: int | None = None
-    salts: Mapping[object, int] = field(default_factory=dict)
+    hot_keys: frozenset = frozenset()
+
+    def in_parts(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Call ``work(*tables, layout)`` on the rows of the hot keys and on the others, and stack the results.
+
+        Each part comes with the layout that suits it. ``work`` must combine only rows of the same key.
+        """
+        if not self.hot_keys:
+            return work(*tables, self)
+        is_hot = F.isnull(self.key) | F.col(self.key).isin([key for key in self.hot_keys if key is not None])
+        even = work(*[table.where(~is_hot) for table in tables], Layout(self.key, self.buckets))
+        return even.unionByName(work(*[table.where(is_hot) for table in tables], _FewParents(self.key)))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Move the rows into their buckets, where every grouping that includes the key can leave them."""
-        return rows.repartition(self.key) if self.buckets else rows
+        """Move even rows into their buckets, where every grouping that includes the key can leave them."""
+        return rows.repartition(self.key) if self.buckets and not self.hot_keys else rows
 
     def lookup(self, rows: DataFrame, parents: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to ``parents``, which has one row per key. The result is the same in every layout."""
-        if self.buckets:
-            return lookup_in_place(rows, parents, self.key, how)
-        if self.salts:
-            return salted_lookup(rows, parents, self.key, self.child_key, self.salts, how)
-        return lookup(rows, parents, self.key, how)
+        if self.hot_keys:
+            return self.in_parts(lambda some, theirs, part: part.lookup(some, theirs, how), rows, parents)
+        return (lookup_in_place if self.buckets else lookup)(rows, parents, self.key, how)
+
+
+class _FewParents(Layout):
+    """The layout of the hot keys' rows. Their parents are no more than the keys that were counted."""
+
+    def lookup(self, rows: DataFrame, parents: DataFrame, how: str = "left") -> DataFrame:
+        return lookup(rows, F.broadcast(parents), self.key, how)
 
 
-def choose_layout(rows: DataFrame, key: str, child_key: str) -> Layout:
-    """For a large table: one bucket per shuffle partition if it would fill them evenly, else salts for its hot keys.
+def choose_layout(rows: DataFrame, key: str, stored_buckets: int | None = None) -> Layout:
+    """For a large table: its hot keys, and the buckets that it is stored in or else one per shuffle partition.
 
     Finding out reads the key column and shuffles a count per bucket. Only overfull buckets are then counted by key.
     """
     spark = rows.sparkSession
-    buckets = _shuffle_partitions(spark)
+    buckets = stored_buckets or min(_shuffle_partitions(spark), max_buckets(spark))
     if estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
-        return Layout(key, child_key)
+        return Layout(key, stored_buckets)
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / buckets
     overfull = [number for number, size in sizes.items() if size > MAX_IMBALANCE * fair_share]
-    log.info("%d of %d buckets by %s would be overfull", len(overfull), buckets, key)
-    if overfull:
-        return Layout(key, child_key, salts=_salts(rows.where(bucket.isin(overfull)), key, fair_share))
-    can_be_stored = buckets <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return Layout(key, child_key, buckets if can_be_stored else None)
+    hot = rows.where(bucket.isin(overfull)).groupBy(key).count().where(F.col("count") > HOT_SHARE * fair_share)
+    hot_keys = frozenset(value for value, _ in hot.collect())
+    log.info("%d hot values of %s are set aside from %d buckets", len(hot_keys), key, buckets)
+    return Layout(key, buckets, hot_keys)
 
 
-def _salts(rows: DataFrame, key: str, fair_share: float) -> dict[object, int]:
-    hot = rows.groupBy(key).count().where(F.col("count") > fair_share / SALTS_PER_SHARE)
-    largest = hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    return {value: math.ceil(SALTS_PER_SHARE * size / fair_share) for value, size in largest}
+def max_buckets(spark: SparkSession) -> int:
+    """The most buckets that a stored table may have."""
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -4,15 +4,20 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from waybill.operators.stacking import union_all
 from waybill.plans.bronze import load_bronze
 from waybill.plans.gate import publish_gold, run_gate
 from waybill.plans.gold import GOLD_TABLES, build_gold
+from waybill.plans.inventory import describe
 from waybill.plans.rates import RATE_TABLE, choose_source, load_rates
 from waybill.plans.silver import build_silver
+from waybill.quality.history import HISTORY_TABLE, run_time, utc_now
 from waybill.quality.reconciliation import ExpectedTotals
 from waybill.session import run_concurrently
 from waybill.settings import DEFAULTS, SALES_CURRENCY, Settings
@@ -25,12 +30,28 @@ log = logging.getLogger(__name__)
 FEED_NAME = "rate_feed_files.parquet"
 SNAPSHOT_NAME = "rate_snapshot.csv"
 
+_FIGURES = {"actual": "decimal(18,2)", "total_rows": "bigint", "expected": "decimal(18,2)", "result": "string"}
+
 
 class DailyRun(NamedTuple):
-    """The tables that a finished run wrote, and the gate's report."""
+    """A finished run: where it wrote which tables, the run time of its checks, and the gate's tests."""
 
+    warehouse: Warehouse
     tables: list[str]
-    report: DataFrame
+    run_ts: datetime
+    gate: DataFrame
+
+    def report(self) -> DataFrame:
+        """For the operator, in three sections: the rows of each table, each quality check and each test of the gate."""
+        tables = describe(self.warehouse, self.tables).toDF("name", "actual")
+        checks = self.warehouse.read(HISTORY_TABLE).where(F.col("run_ts") == run_time(self.run_ts))
+        checks = checks.withColumnsRenamed({"check_name": "name", "failed_rows": "actual"})
+        sections = [
+            _section("table", tables, "name"),
+            _section("check", checks.withColumn("result", F.when(checks.passed, "PASS").otherwise("FAIL")), "check_id"),
+            _section("gate", self.gate.withColumnRenamed("test", "name"), "result", "name"),
+        ]
+        return union_all(sections)
 
 
 def ingest(warehouse: Warehouse, raw_dir: str, settings: Settings = DEFAULTS) -> list[str]:
@@ -59,19 +80,28 @@ def run_daily(
     rates, which only gain new days, and the history, which keeps both runs. With ``hold_back_gold``, readers keep
     yesterday's gold tables unless the gate passes.
     """
+    run_ts = utc_now()
     with _timed("bronze"):
         bronze_tables = ingest(warehouse, raw_dir, settings)
     with _timed("silver"):
-        silver_tables = build_silver(warehouse, settings)
+        silver_tables = build_silver(warehouse, settings, run_ts=run_ts)
     if hold_back_gold:
         with _timed("gold, gate and publishing"):
-            report = publish_gold(warehouse, expected, settings)
+            gate = publish_gold(warehouse, expected, settings)
     else:
         with _timed("gold"):
             build_gold(warehouse, settings)
         with _timed("gate"):
-            report = run_gate(warehouse, expected, settings)
-    return DailyRun([*bronze_tables, *silver_tables, *GOLD_TABLES], report)
+            gate = run_gate(warehouse, expected, settings)
+    return DailyRun(warehouse, [*bronze_tables, *silver_tables, *GOLD_TABLES], run_ts, gate)
+
+
+def _section(name: str, rows: DataFrame, *order: str) -> DataFrame:
+    """A few dozen rows at most, numbered and in the report's columns."""
+    position = F.row_number().over(Window.partitionBy("section").orderBy(*order))
+    figures = [F.lit(rows[column] if column in rows.columns else None).cast(kind) for column, kind in _FIGURES.items()]
+    numbered = rows.withColumn("section", F.lit(name)).select("section", position, "name", *figures)
+    return numbered.toDF("section", "position", "name", *_FIGURES)
 
 
 @contextmanager

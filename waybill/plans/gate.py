@@ -1,7 +1,5 @@
 """The validation stage: reconciling the stored layers' control totals, and publishing gold only when they hold."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from waybill.plans.gold import GOLD_TABLES, build_gold
@@ -18,8 +16,6 @@ from waybill.settings import DEFAULTS, Settings
 from waybill.sources.inputs import no_rows
 from waybill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def stored_totals(
     warehouse: Warehouse, expected: ExpectedTotals | None = None, release: Warehouse | None = None
@@ -43,10 +39,8 @@ def stored_totals(
 def run_gate(
     warehouse: Warehouse, expected: ExpectedTotals, settings: Settings = DEFAULTS, release: Warehouse | None = None
 ) -> DataFrame:
-    """Return the reconciliation report, or raise one ``GateError`` that names every test that drifted."""
-    report = enforce(reconcile(stored_totals(warehouse, expected, release), expected, settings.gate_tolerance))
-    log.info("all %d control totals hold", len(expected))
-    return report
+    """Log every test, then return the report or raise one ``GateError`` that names each test that drifted."""
+    return enforce(reconcile(stored_totals(warehouse, expected, release), expected, settings.gate_tolerance))
 
 
 def cross_foot_gold(warehouse: Warehouse) -> DataFrame:

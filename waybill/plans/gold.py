@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from waybill.model import facts, kpis
-from waybill.model.fields import ITEM_KEY
 from waybill.plans.inventory import log_row_counts
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.warehouse import TableDoc, Warehouse
@@ -47,9 +46,9 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     deliveries = facts.with_delivery(warehouse.read("silver_orders"), settings.canceled_statuses)
     outcomes = facts.with_complaints(deliveries, warehouse.read("silver_order_reviews"), settings.complaint_max_score)
     items = warehouse.read("silver_order_items")
-    layout = warehouse.layout("silver_order_items", *ITEM_KEY)
+    layout = warehouse.layout("silver_order_items", "order_id")
     fact_tables = {
-        "gold_fact_orders": facts.order_facts(outcomes, items),
+        "gold_fact_orders": facts.order_facts(outcomes, items, layout),
         "gold_fact_order_items": facts.item_facts(outcomes, items, layout),
     }
     target.replace_all(fact_tables, GOLD_DOCS, partition_by="purchase_date" if settings.partition_facts else None)

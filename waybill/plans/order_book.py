@@ -25,8 +25,9 @@ class OrderBook:
     batches come late, out of order or twice: an older change neither undoes a newer one nor revives a deleted order.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = KeyedTable(spark, location, f"{VERSIONED_ORDER_SCHEMA}, is_deleted boolean", ["order_id"])
+    def __init__(self, spark: SparkSession, location: str, expires: bool = False) -> None:
+        schema = f"{VERSIONED_ORDER_SCHEMA}, is_deleted boolean"
+        self._table = KeyedTable(spark, location, schema, ["order_id"], expires=expires)
 
     def last_batch(self) -> int:
         """The number of the last batch merged; -1 for a new book."""

@@ -12,7 +12,9 @@ from waybill.model.queries import weekly_kpis
 from waybill.plans import inventory
 from waybill.plans.gold import GOLD_DOCS, build_gold
 from waybill.plans.rates import export_snapshots
-from waybill.plans.silver import build_sales_tables, build_silver, inputs_as_bronze
+from waybill.plans.silver import build_master_tables, build_sales_tables, build_silver, inputs_as_bronze
+from waybill.plans.star import build_star, member_totals
+from waybill.session import map_concurrently
 from waybill.settings import RATE_PERIOD
 from waybill.sources.rate_feed import read_snapshots
 from waybill.sources.scratch import scratch_folder
@@ -41,6 +43,15 @@ def gold_build(spark: SparkSession, source: Source, warehouse: Warehouse | None
     )
 
 
+def star_schema_build(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store silver and gold, publish the dimensions and keyed facts, and list every member with its sales."""
+    warehouse, bronze = warehouse or Warehouse.temporary(spark), inputs_as_bronze(spark, source)
+    map_concurrently(spark, lambda build: build(warehouse, bronze), [build_sales_tables, build_master_tables])
+    build_gold(warehouse)
+    build_star(warehouse)
+    return member_totals(warehouse)
+
+
 def documented_table(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the weekly KPI table alone, with its comments, and return its data dictionary."""
     warehouse, table = warehouse or Warehouse.temporary(spark), "gold_weekly_kpis"

@@ -10,11 +10,12 @@ from waybill.functions.periods import month_of
 from waybill.model import facts, kpis
 from waybill.model.marketplace import Marketplace
 from waybill.model.rates import with_euro_amounts
+from waybill.operators.joins import prefilter
 from waybill.plans.order_book import OrderBook
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import no_rows
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import cached, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +47,13 @@ class StoredScorecard:
         if first > last:
             return
         months = _months_of(book.movements(first), "purchase_ts")
-        orders = facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))
-        outcomes = facts.with_complaints(orders, market.reviews, self._settings.complaint_max_score)
-        item_facts = with_euro_amounts(market.lines_of(outcomes), market.daily_rates)
-        self._replace_months(months, materialize(kpis.supplier_scorecard(item_facts), "scorecard-months"))
+        with cached(facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))) as orders:
+            lines, reviews = (prefilter(rows, orders, ["order_id"]) for rows in (market.lines, market.reviews))
+            outcomes = facts.with_complaints(orders, reviews, self._settings.complaint_max_score)
+            item_facts = with_euro_amounts(facts.with_order(lines, outcomes, market.layout), market.daily_rates)
+            rebuilt = materialize(kpis.supplier_scorecard(item_facts), "scorecard-months")
+        self._replace_months(months, rebuilt)
+        release(rebuilt)
         (self._finished_batches / str(last)).touch()
         log.info("scorecard: %d months rebuilt for batches %d to %d", len(months), first, last)
 

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model import silver
-from waybill.model.fields import ITEM_KEY
 from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import daily_sales_rates
 from waybill.operators.layout import choose_layout
@@ -49,7 +48,7 @@ def build_silver(
         lambda: build_sales_tables(warehouse, bronze, settings),
         lambda: build_master_tables(warehouse, bronze, settings),
     )
-    _log_score(record_run(warehouse, run_suites(stored_suites(warehouse, bronze)), run_ts))
+    _log_checks(record_run(warehouse, run_suites(stored_suites(warehouse, bronze)), run_ts))
     tables = [*sales, *masters, HISTORY_TABLE]
     log_row_counts(warehouse, tables)
     return tables
@@ -58,19 +57,18 @@ def build_silver(
 def build_sales_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Settings = DEFAULTS) -> list[str]:
     """Replace the silver tables that gold is built from. Items come last, as they need the stored orders and rates.
 
-    Unless one order is huge, large orders, reviews and items are stored in the same buckets by order, so that the
-    checks and the gold stage join them without a shuffle.
+    Large tables of orders, reviews and items are stored in the same buckets by order, so that the checks and the gold
+    stage join them without a shuffle.
     """
     raw_orders, raw_items, raw_reviews = map(bronze, ["bronze_orders", "bronze_order_items", "bronze_order_reviews"])
-    layout = choose_layout(raw_items, *ITEM_KEY)
+    layout = choose_layout(raw_items, "order_id")
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.replace("silver_fx_daily", daily_sales_rates(bronze(RATE_TABLE), settings.rate_period)),
         lambda: warehouse.replace("silver_orders", silver.orders(raw_orders), layout=layout),
         lambda: warehouse.replace("silver_order_reviews", silver.order_reviews(raw_reviews), layout=layout),
     )
-    lines = silver.order_lines(raw_items, layout)
-    items = silver.order_items(lines, warehouse.read("silver_orders"), warehouse.read("silver_fx_daily"), layout)
+    items = silver.order_items(raw_items, warehouse.read("silver_orders"), warehouse.read("silver_fx_daily"), layout)
     warehouse.replace("silver_order_items", items, layout=layout)
     return ["silver_fx_daily", "silver_orders", "silver_order_reviews", "silver_order_items"]
 
@@ -99,7 +97,10 @@ def stored_suites(warehouse: Warehouse, bronze: BronzeReader | None = None) -> l
     )
 
 
-def _log_score(recorded: DataFrame) -> None:
+def _log_checks(recorded: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
+        results = recorded.select("check_id", "table_name", "check_name", "failed_rows", "total_rows")
+        for result in results.orderBy("check_id").collect():
+            log.info("check %d on %s, %s: %d of %d rows failed", *result)
         run = run_scores(recorded).first()
         log.info("quality score %s: %d of %d row checks failed", run.dq_score, run.failed_rows, run.checked_rows)

@@ -30,10 +30,10 @@ def latency(changes: DataFrame) -> DataFrame:
 
 
 def export_drift(orders: DataFrame, changes: DataFrame, export_day: date) -> DataFrame:
-    """The orders whose exported row isn't what their last change before the export day made it.
+    """The orders whose exported row isn't what their last change up to the export made it.
 
     The ``finding`` is "missing" from the export, "deleted" but still exported, or "different" in ``differing_columns``.
-    Orders that the feed doesn't mention before that day can't be judged.
+    The export includes the first second of its day. Orders that the feed doesn't mention by then can't be judged.
     """
     compared = [column for column in orders.columns if column != "order_id"]
     exported = orders.select("order_id", F.struct(*compared).alias("exported"))
@@ -45,7 +45,7 @@ def export_drift(orders: DataFrame, changes: DataFrame, export_day: date) -> Dat
         .when(differing != "", "different")
     )
     return (
-        deciding_changes(changes, before=export_day)
+        deciding_changes(changes.where(F.col("commit_ts") < F.lit(f"{export_day} 00:00:01").cast("timestamp_ntz")))
         .join(exported, "order_id", "left")
         .select(
             "order_id",

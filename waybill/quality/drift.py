@@ -1,16 +1,15 @@
 """Signs of a damaged export that need no expected values: missing days, shifted distributions, restated figures."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from waybill.functions.periods import Period
 from waybill.model.kpis import purchase_month
 from waybill.operators.stacking import as_rows
-from waybill.settings import ANALYSIS_PERIOD
+from waybill.settings import EXPORT_DAY
 
 # A day is compared with the median of this many earlier days of its weekday.
 BASELINE_WEEKS = 5
@@ -24,22 +23,26 @@ VOLUME_SHARE = 0.25
 MAX_STABILITY_INDEX = 0.25
 
 
-def daily_volumes(orders: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """The orders of every day of a period, days without any too, with a ``signal`` of "low", "normal" or "high"."""
-    with_baseline = Period(period.start - timedelta(weeks=BASELINE_WEEKS), period.end)
-    calendar = orders.sparkSession.range(with_baseline.days).select(
-        F.date_add(F.lit(with_baseline.start), F.col("id").cast("int")).alias("day")
-    )
-    counts = orders.groupBy(F.col("purchase_date").alias("day")).agg(F.count("*").alias("orders"))
+def daily_volumes(orders: DataFrame, export_day: date = EXPORT_DAY) -> DataFrame:
+    """The orders of every day from the first order to the export, with a ``signal`` of "low", "normal" or "high".
+
+    Days without orders are listed too. The export is taken as its day starts, so a day from then on can't have any
+    orders; if it does, its signal is "after export".
+    """
+    dated = orders.where(F.isnotnull("purchase_date"))
+    counts = dated.groupBy(F.col("purchase_date").alias("day")).agg(F.count("*").alias("orders"))
+    is_exported, last_day = F.col("day") < export_day, F.lit(export_day - timedelta(days=1))
+    days = F.sequence(F.min(F.when(is_exported, F.col("day"))), last_day)
+    calendar = counts.agg(days.alias("days")).select(F.explode("days").alias("day"))
     earlier = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(-BASELINE_WEEKS, -1)
     usual, excess = F.col("usual_orders"), F.col("orders") - F.col("usual_orders")
     allowed = F.greatest(VOLUME_SIGMAS * F.sqrt(usual + 1), VOLUME_SHARE * usual)
+    signal = F.when(~is_exported, "after export").when(excess > allowed, "high").when(excess < -allowed, "low")
     return (
-        calendar.join(counts, "day", "left")
+        calendar.join(counts, "day", "full")
         .fillna({"orders": 0})
-        .withColumn("usual_orders", F.percentile("orders", 0.5).over(earlier))
-        .withColumn("signal", F.when(excess > allowed, "high").when(excess < -allowed, "low").otherwise("normal"))
-        .where(period.contains("day"))
+        .withColumn("usual_orders", F.when(is_exported, F.percentile("orders", 0.5).over(earlier)))
+        .withColumn("signal", signal.otherwise("normal"))
     )
 
 

@@ -1,7 +1,7 @@
 """Checks, profiles and reconciliations as queries over a folder of input tables or a warehouse."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 from waybill.model import facts, fields, kpis, silver
 from waybill.model.changes import with_changes
-from waybill.model.marketplace import Source, open_market
+from waybill.model.marketplace import PublishedMarketplace, Source, open_market
 from waybill.model.rates import select_rates, with_euro_amounts
 from waybill.operators.stacking import union_all
+from waybill.plans.gate import stored_totals
 from waybill.quality import change_feed, checks, drift, history, profiling, reconciliation
 from waybill.quality.checks import CONSISTENCY, VALIDITY, Check, Condition, Suite, run_suites
-from waybill.quality.standard import marketplace_suites, quarantine
-from waybill.settings import EXPORT_DAY, RATE_PERIOD, SALES_CURRENCY
+from waybill.quality.standard import marketplace_suites, quarantine, standard_suites
+from waybill.settings import DEFAULTS, EXPORT_DAY, SALES_CURRENCY, Settings
 from waybill.sources.inputs import EXPORT_COLUMNS
 from waybill.sources.scratch import materialize
 from waybill.sources.warehouse import Warehouse
 
-# The export day's nightly run, in UTC.
-EXPORT_RUN_TIME = datetime.combine(EXPORT_DAY, time(3))
-
 # The key that each export is meant to have.
 EXPORT_KEYS = {
     "raw_orders": ("order_id",),
@@ -54,8 +52,8 @@ def standard_checks(spark: SparkSession, source: Source) -> DataFrame:
     return run_suites(marketplace_suites(open_market(spark, source)))
 
 
-def check_results(spark: SparkSession, source: Source, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
-    """The standard checks as rows for the history, under one run time. ``None`` stands for now."""
+def check_results(spark: SparkSession, source: Source, run_ts: datetime | None = None) -> DataFrame:
+    """The standard checks as rows for the history, under one run time, by default now."""
     return history.stamp(standard_checks(spark, source), run_ts)
 
 
@@ -107,13 +105,13 @@ def check_condition(spark: SparkSession, source: Source) -> DataFrame:
         Condition("Shipping limit before purchase", CONSISTENCY, limit < F.col("purchase_ts")),
         Condition("Shipping limit after promised day", CONSISTENCY, limit.cast("date") > promised_day),
     ]
-    return _unnumbered([Suite("order_items", open_market(spark, source).sales, rules)])
+    return _unnumbered([Suite("order_items", open_market(spark, source).timed_sales, rules)])
 
 
 def check_suite(
-    spark: SparkSession, source: Source, rules: Sequence[Check] = (), run_ts: datetime | None = EXPORT_RUN_TIME
+    spark: SparkSession, source: Source, rules: Sequence[Check] = (), run_ts: datetime | None = None
 ) -> DataFrame:
-    """Run the caller's checks, or a default mix, on the silver items and return history rows. ``None`` means now."""
+    """Run the caller's checks, or a default mix, on the silver items. The rows' run time is now unless it is given."""
     rules = rules or [
         checks.not_null("price_eur").numbered(1),
         checks.unique("order_id", "product_id").numbered(2),
@@ -124,7 +122,7 @@ def check_suite(
     return history.stamp(Suite("order_items", open_market(spark, source).items, rules).results(), run_ts)
 
 
-def append_history(spark: SparkSession, source: Source, run_ts: datetime | None = EXPORT_RUN_TIME) -> DataFrame:
+def append_history(spark: SparkSession, source: Source, run_ts: datetime | None = None) -> DataFrame:
     """Load the earlier runs into a new history table, append this run's standard checks and read it all back."""
     warehouse = Warehouse.temporary(spark)
     warehouse.replace(history.HISTORY_TABLE, open_market(spark, source).read("dq_history"))
@@ -154,22 +152,28 @@ def dq_quarantine(spark: SparkSession, source: Source, warehouse: Warehouse | No
 
 
 def control_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """The 17 totals that the gate reconciles, worked out from the inputs without storing any layer."""
+    """The 17 totals that the gate reconciles: of the stored layers, or of orders and items that are cleaned once."""
     market = open_market(spark, source)
-    # Only the weekly table's rows are counted. A dated item shares its order's row, and a repeated one adds none.
-    undated_orders = market.deliveries.where(F.isnull("purchase_date"))
-    undated_items = facts.with_order(silver.typed_items(market.read("raw_order_items")), undated_orders)
-    weeks = kpis.weekly_kpis(market.outcomes, with_euro_amounts(undated_items, market.daily_rates))
+    if isinstance(market, PublishedMarketplace):
+        return stored_totals(source)
+    orders = materialize(market.timed_orders.drop("customer_id"), "orders")
+    known_orders = orders.withColumn("has_order", F.lit(True))
+    lines = facts.with_handover(silver.lines_with(market.read("raw_order_items"), known_orders, market.layout))
+    measures = ["purchase_date", "price_brl", "price_eur", "handover_on_time", "seller_processing_days"]
+    lines = with_euro_amounts(lines, market.daily_rates).select("order_id", "seller_id", "has_order", *measures)
+    lines = materialize(lines, "order-lines")
+    sales, raw_reviews = lines.where("has_order"), market.read("raw_order_reviews")
+    suites = standard_suites(orders, lines, market.reviews, raw_reviews, market.products, market.sellers)
     return reconciliation.control_totals(
         {
             "bronze_orders": market.read("raw_orders"),
             "bronze_order_items": market.read("raw_order_items"),
-            "bronze_order_reviews": market.read("raw_order_reviews"),
-            "bronze_fx_rates": select_rates(market.read("rate_snapshot"), RATE_PERIOD, [SALES_CURRENCY]),
-            "gold_fact_orders": market.deliveries,
-            "gold_fact_order_items": market.euro_sales,
-            "gold_weekly_kpis": weeks,
-            history.HISTORY_TABLE: run_suites(marketplace_suites(market)),
+            "bronze_order_reviews": raw_reviews,
+            "bronze_fx_rates": select_rates(market.read("rate_snapshot"), market.rate_period, [SALES_CURRENCY]),
+            "gold_fact_orders": orders,
+            "gold_fact_order_items": sales,
+            "gold_weekly_kpis": kpis.weekly_kpis(facts.with_complaints(orders, market.reviews), sales),
+            history.HISTORY_TABLE: run_suites(suites),
         }
     )
 
@@ -177,10 +181,9 @@ def control_totals(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the order fact and both KPI tables add up to the item fact's rows and revenue, failures first."""
     market = open_market(spark, source)
-    item_facts = materialize(market.item_facts, "item-facts")
-    order_facts = facts.order_facts(market.outcomes, item_facts)
-    weekly, scorecard = kpis.weekly_kpis(order_facts, item_facts), kpis.supplier_scorecard(item_facts)
-    return reconciliation.cross_foot(item_facts, order_facts, weekly, scorecard)
+    if not isinstance(market, PublishedMarketplace):
+        market.euro_sales = market.item_facts = materialize(market.item_facts, "item-facts")
+    return reconciliation.cross_foot(market.item_facts, market.order_facts, market.weeks, market.scorecard)
 
 
 def change_feed_latency(spark: SparkSession, source: Source) -> DataFrame:
@@ -194,22 +197,22 @@ def export_feed_drift(spark: SparkSession, source: Source, export_day: date = EX
     return change_feed.export_drift(market.orders, market.read("order_changes"), export_day)
 
 
-def kpi_restatements(spark: SparkSession, source: Source) -> DataFrame:
+def kpi_restatements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The figures of the weekly table that move once the change feed is applied to the exported orders."""
     market = open_market(spark, source)
 
     def weekly_table(orders: DataFrame) -> DataFrame:
-        deliveries = facts.with_delivery(orders)
+        deliveries = facts.with_delivery(orders, settings.canceled_statuses)
         items = with_euro_amounts(market.lines_of(deliveries), market.daily_rates)
-        return kpis.weekly_kpis(facts.with_complaints(deliveries, market.reviews), items)
+        return kpis.weekly_kpis(facts.with_complaints(deliveries, market.reviews, settings.complaint_max_score), items)
 
     current_orders = with_changes(market.orders, market.read("order_changes"))
     return drift.restatements(weekly_table(market.orders), weekly_table(current_orders), ["week_start"])
 
 
-def order_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
+def order_volume_alerts(spark: SparkSession, source: Source, export_day: date = EXPORT_DAY) -> DataFrame:
     """Each day's orders beside what is usual for its weekday, to expose days that an export lost or doubled."""
-    return drift.daily_volumes(open_market(spark, source).deliveries)
+    return drift.daily_volumes(open_market(spark, source).deliveries, export_day)
 
 
 def distribution_drift(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """Control totals, their comparison with expected values, and the item ledger between the layers."""
 
+import logging
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -16,6 +17,8 @@ from waybill.operators.stacking import union_all
 from waybill.quality.history import HISTORY_TABLE
 from waybill.settings import GATE_TOLERANCE
 
+log = logging.getLogger(__name__)
+
 ExpectedTotals = Mapping[str, int | float | Decimal | str | None]
 
 
@@ -90,8 +93,10 @@ def reconcile(totals: DataFrame, expected: ExpectedTotals, tolerance: float = GA
 
 
 def enforce(report: DataFrame) -> DataFrame:
-    """Evaluate a reconciliation report once and return it, or raise :class:`GateError` if any test fails."""
+    """Evaluate a reconciliation report once, log it and return it, or raise :class:`GateError` if any test fails."""
     verdicts = report.toArrow()
+    for verdict in verdicts.to_pylist():
+        log.info("%(result)s %(test)s: expected %(expected)s, actual %(actual)s", verdict)
     evaluated = report.sparkSession.createDataFrame(verdicts)
     failed = [verdict["test"] for verdict in verdicts.to_pylist() if verdict["result"] == "FAIL"]
     if failed:
@@ -124,7 +129,7 @@ def item_ledger(
     """
     raw = silver.typed_items(raw_items).select("seller_id", "price_brl", F.lit("raw").alias("fate"))
     known_orders = silver.purchase_dates(orders).withColumn("has_order", F.lit(True))
-    kept = with_euro_amounts(layout.lookup(silver.order_lines(raw_items, layout), known_orders), daily_rates)
+    kept = with_euro_amounts(silver.lines_with(raw_items, known_orders, layout), daily_rates)
     fate = F.when(F.isnull("has_order"), "orphan").when(F.isnull("price_eur"), "unconverted").otherwise("converted")
     entries = raw.unionByName(kept.select("seller_id", "price_brl", fate.alias("fate")))
 

@@ -13,6 +13,6 @@ FROM (SELECT c.order_id, change_id, change_type, o.order_id IS NOT NULL AS is_ex
                     NULL)) AS differences
       FROM typed_changes c
       LEFT JOIN clean_orders o ON c.order_id = o.order_id
-      WHERE commit_ts < '2018-09-17'
+      WHERE commit_ts < '2018-09-17 00:00:01'
       QUALIFY row_number() OVER (PARTITION BY c.order_id ORDER BY commit_ts DESC, change_id DESC) = 1)
 WHERE if(change_type = 'delete', is_exported, NOT is_exported OR differences <> '')

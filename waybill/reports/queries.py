@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.functions.flags import is_one_of
+from waybill.functions.periods import Period
 from waybill.model import dimensions
 from waybill.model.changes import status_versions
-from waybill.model.marketplace import Source, open_market
+from waybill.model.marketplace import Marketplace, Source, open_market
 from waybill.model.rates import latest_offers, with_euro_amounts
 from waybill.reports import cube, customers, delivery, estimates, lifecycle, products, revenue, stock, suppliers
-from waybill.settings import EXPORT_DAY
+from waybill.settings import DEMAND_WINDOW, EXPORT_DAY
 from waybill.sources.rate_feed import parse_responses
 
 
@@ -44,13 +46,13 @@ def rate_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How monthly EUR revenue would move if the feed's revisions, which the insert-only load ignores, were applied."""
     market = open_market(spark, source)
     revisions = latest_offers(parse_responses(market.read("rate_feed_files")))
-    return revenue.revision_impact(market.euro_sales, market.read("rate_snapshot"), revisions)
+    return revenue.revision_impact(market.euro_sales, market.read("rate_snapshot"), revisions, market.rate_period)
 
 
 def stale_rate_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each month's revenue was converted with a rate carried forward, and over how many days."""
     market = open_market(spark, source)
-    return revenue.by_rate_age(market.euro_sales, market.read("rate_snapshot"))
+    return revenue.by_rate_age(market.euro_sales, market.daily_rates)
 
 
 def peak_revenue_week(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,9 +147,16 @@ def product_abc_xyz(spark: SparkSession, source: Source) -> DataFrame:
     return products.stock_classes(open_market(spark, source).euro_sales)
 
 
-def reorder_points(spark: SparkSession, source: Source) -> DataFrame:
+def reorder_points(spark: SparkSession, source: Source, window: Period = DEMAND_WINDOW) -> DataFrame:
     """Each product's reorder point and safety stock for a 95 percent service level, and the capital that it ties up."""
-    return stock.reorder_points(open_market(spark, source).euro_sales)
+    market = open_market(spark, source)
+    return stock.reorder_points(_demand(market), market.read("restock_orders"), window)
+
+
+def service_level_simulation(spark: SparkSession, source: Source, window: Period = DEMAND_WINDOW) -> DataFrame:
+    """A year of each product's demand replayed at three service levels: the stock each needs and the sales it loses."""
+    market = open_market(spark, source)
+    return stock.simulate_service_levels(_demand(market), market.read("restock_orders"), window)
 
 
 def daily_price_levels(spark: SparkSession, source: Source) -> DataFrame:
@@ -159,18 +168,19 @@ def daily_price_levels(spark: SparkSession, source: Source) -> DataFrame:
 def kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Dashboard totals by quarter, category and customer state, with every subtotal."""
     market = open_market(spark, source)
-    orders = dimensions.with_customer_state(market.deliveries, market.customers)
-    items = with_euro_amounts(market.lines_of(orders), market.daily_rates)
+    items = with_euro_amounts(market.sales_with(dimensions.with_customer_state), market.daily_rates)
     return cube.item_cube(dimensions.with_category(items, market.products))
 
 
 def approx_active_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated active suppliers, products and buyers per week, month and year."""
-    market = open_market(spark, source)
-    orders = dimensions.with_buyer(market.deliveries, market.customers)
-    return estimates.active_counts(market.lines_of(orders))
+    return estimates.active_counts(open_market(spark, source).sales_with(dimensions.with_buyer))
 
 
 def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tail of each fulfilment stage's duration, per purchase month."""
     return estimates.stage_quantiles(open_market(spark, source).orders)
+
+
+def _demand(market: Marketplace) -> DataFrame:
+    return market.euro_sales.withColumn("is_canceled", is_one_of("order_status", market.canceled_statuses))

@@ -9,8 +9,8 @@ from waybill.functions import money
 from waybill.functions.periods import Period
 from waybill.model.dimensions import with_category
 from waybill.model.kpis import delivery_measures, purchase_month, purchase_week, sales_measures
-from waybill.model.rates import RATE_KEY, daily_sales_rates, fill_rates, select_rates, with_rate
-from waybill.settings import ANALYSIS_PERIOD, BASE_PERIOD, CURRENT_PERIOD, RATE_PERIOD, SALES_CURRENCY
+from waybill.model.rates import RATE_KEY, daily_sales_rates, fill_rates, with_rate
+from waybill.settings import ANALYSIS_PERIOD, BASE_PERIOD, CURRENT_PERIOD, RATE_PERIOD
 
 
 def period_totals(item_facts: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -25,7 +25,7 @@ def period_totals(item_facts: DataFrame, period: Period = ANALYSIS_PERIOD) -> Da
 
 def growth(item_facts: DataFrame, base: Period = BASE_PERIOD, current: Period = CURRENT_PERIOD) -> DataFrame:
     """One row: revenue growth between two periods in both currencies, and the points that the exchange rate hides."""
-    totals = item_facts.agg(
+    totals = _within(item_facts, base, current).agg(
         _total_within(base, "price_brl").alias("base_brl"),
         _total_within(current, "price_brl").alias("current_brl"),
         _total_within(base, "price_eur").alias("base_eur"),
@@ -38,28 +38,31 @@ def growth(item_facts: DataFrame, base: Period = BASE_PERIOD, current: Period =
 def bridge(
     item_facts: DataFrame, products: DataFrame, base: Period = BASE_PERIOD, current: Period = CURRENT_PERIOD
 ) -> DataFrame:
-    """Each category's way from base to current EUR revenue in five steps, which add up to the cent.
+    """Each category's way from base to current EUR revenue in six steps, which add up to the cent.
 
     A product sold in only one period is discontinued or introduced. For the others the units, the BRL price and the
-    exchange rate are brought from their base to their current values, one after the other.
+    exchange rate are brought from their base to their current values, one after the other. Items priced at or below
+    zero are no sales in that sense, so the change in their total is a step of its own, ``credits_eur``.
     """
-    sums = []
+    is_sale, sums = F.expr("price_brl > 0 AND price_eur >= 0"), []
     for name, period in {"base": base, "current": current}.items():
-        sums.append(F.count_if(period.contains("purchase_date")).alias(f"{name}_units"))
-        sums += [_total_within(period, f"price_{unit}").alias(f"{name}_{unit}") for unit in ("brl", "eur")]
-    compared = item_facts.where(base.contains("purchase_date") | current.contains("purchase_date"))
-    sales = compared.where("price_brl > 0 AND price_eur >= 0").groupBy("product_id").agg(*sums)
+        counts = is_sale & period.contains("purchase_date")
+        sums += [F.count_if(counts).alias(f"{name}_units"), _total_within(period, "price_eur").alias(f"{name}_all")]
+        sums += [money.total(F.when(counts, F.col(f"price_{unit}"))).alias(f"{name}_{unit}") for unit in ("brl", "eur")]
+    sales = _within(item_facts, base, current).groupBy("product_id").agg(*sums)
+    credits = {name: F.zeroifnull(f"{name}_all") - F.zeroifnull(f"{name}_eur") for name in ("base", "current")}
     base_eur, current_eur = F.col("base_eur"), F.col("current_eur")
     at_base_prices = money.prorate(base_eur, F.nullifzero("current_units"), "base_units")
     at_base_rates = money.prorate(base_eur, "current_brl", "base_brl")
     steps = {
-        "base_eur": base_eur,
+        "base_eur": F.col("base_all"),
         "discontinued_eur": F.when(current_eur.isNull(), -base_eur),
         "introduced_eur": F.when(base_eur.isNull(), current_eur),
         "volume_effect_eur": at_base_prices - base_eur,
         "price_effect_eur": at_base_rates - at_base_prices,
         "rate_effect_eur": current_eur - at_base_rates,
-        "current_eur": current_eur,
+        "credits_eur": credits["current"] - credits["base"],
+        "current_eur": F.col("current_all"),
     }
     totals = [money.total_or_zero(step).alias(name) for name, step in steps.items()]
     return with_category(sales, products).groupBy("category").agg(*totals)
@@ -102,10 +105,12 @@ def in_all_currencies(item_facts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def revision_impact(item_facts: DataFrame, rates: DataFrame, revisions: DataFrame) -> DataFrame:
+def revision_impact(
+    item_facts: DataFrame, rates: DataFrame, revisions: DataFrame, period: Period = RATE_PERIOD
+) -> DataFrame:
     """How monthly EUR revenue would move if ``revisions`` replaced or added to the rates it was reported with."""
     revised = rates.join(revisions, list(RATE_KEY), "left_anti").select(revisions.columns).unionByName(revisions)
-    items = with_rate(item_facts.where(F.isnotnull("purchase_date")), daily_sales_rates(revised), "revised_rate")
+    items = with_rate(item_facts.dropna(subset=["purchase_date"]), daily_sales_rates(revised, period), "revised_rate")
     months = (
         items.withColumn("restated", money.to_euro("price_brl", "revised_rate"))
         .groupBy(purchase_month())
@@ -119,16 +124,15 @@ def revision_impact(item_facts: DataFrame, rates: DataFrame, revisions: DataFram
     return months.withColumn("difference_eur", (F.col("restated_eur") - F.col("revenue_eur")).cast(money.TOTAL))
 
 
-def by_rate_age(item_facts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Monthly items and revenue by how many days old the rate was that they were converted with; null for no rate.
+def by_rate_age(item_facts: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """Monthly items and revenue by how many days old the rate was that they were converted with.
 
-    Weekends make a rate up to two days old and holidays a little more. Anything beyond points to a gap in the feed.
+    Weekends make a rate up to two days old and holidays a little more. Anything beyond points to a gap in the feed. The
+    age is null where there is no rate, or one of zero, which converts nothing. The calendar bounds ``daily_rates``.
     """
-    series = Window.partitionBy("currency").orderBy("rate_date")
-    published_on = F.max(F.when(~F.col("is_filled"), F.col("rate_date"))).over(series)
-    ages = fill_rates(select_rates(rates, RATE_PERIOD, [SALES_CURRENCY])).select(
-        F.col("rate_date").alias("purchase_date"), F.date_diff("rate_date", published_on).alias("rate_age_days")
-    )
+    published_on = F.max(F.when(~F.col("is_filled"), F.col("rate_date"))).over(Window.orderBy("rate_date"))
+    age = F.when(F.col("rate_per_eur") != 0, F.date_diff("rate_date", published_on))
+    ages = daily_rates.select(F.col("rate_date").alias("purchase_date"), age.alias("rate_age_days"))
     return (
         item_facts.join(F.broadcast(ages), "purchase_date", "left")
         .groupBy(purchase_month(), "rate_age_days")
@@ -144,6 +148,11 @@ def peak_weeks(order_facts: DataFrame, item_facts: DataFrame, count: int = 1) ->
     return ranked.select("week_start", "orders", "revenue_eur", "customer_otd").limit(count)
 
 
+def _within(item_facts: DataFrame, base: Period, current: Period) -> DataFrame:
+    """Spark applies this before the join that makes the facts, or to the partitions that they are stored in."""
+    return item_facts.where(base.contains("purchase_date") | current.contains("purchase_date"))
+
+
 def _total_within(period: Period, amount: str) -> Column:
     return money.total(F.when(period.contains("purchase_date"), F.col(amount)))
 

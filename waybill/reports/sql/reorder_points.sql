@@ -1,16 +1,16 @@
--- The period has 243 days, and 1.6448... is the normal distribution's 95th percentile.
-SELECT product_id, units, daily_demand, lead_days, safety_stock,
-       CAST(ceil(daily_demand * lead_days + safety_stock) AS BIGINT) AS reorder_point,
-       safety_stock * unit_price AS safety_stock_eur
-FROM (SELECT *, 1.6448536269514722 * sqrt(lead_days * demand_variance + daily_demand ^ 2 * lead_variance)
-                    AS safety_stock
-      FROM (SELECT product_id, count(*) AS units, units / 243 AS daily_demand, avg(price_eur) AS unit_price,
-                   list_sum([n * n FOR n IN map_values(histogram(purchase_date))]) / 243 - daily_demand ^ 2
-                       AS demand_variance,
-                   (coalesce(sum(lead_time_days), 0) + 5 * (SELECT avg(lead_time_days) FROM stocked_items))
-                       / (count(lead_time_days) + 5) AS lead_days,
-                   (coalesce(sum(lead_time_days ^ 2), 0) + 5 * (SELECT avg(lead_time_days ^ 2) FROM stocked_items))
-                       / (count(lead_time_days) + 5) AS lead_square
-            FROM stocked_items
-            GROUP BY product_id),
-           LATERAL (SELECT greatest(lead_square - lead_days ^ 2, 0) AS lead_variance))
+-- The window has 364 days, and 1.6448... is the normal distribution's 95th percentile.
+SELECT product_id, demand_units, demand_units / 364 AS demand_mean, sqrt(demand_variance) AS demand_sd,
+       coalesce(received, 0) AS restocks, lead_mean, sqrt(lead_variance) AS lead_sd,
+       if(demand_units = 0, 0, 1.6448536269514722 * sqrt(lead_mean * demand_variance + demand_mean ^ 2 * lead_variance))
+           AS safety_stock,
+       CAST(if(demand_units = 0, 0, ceil(demand_mean * lead_mean + safety_stock - 1e-9)) AS BIGINT) AS reorder_point,
+       unit_eur, safety_stock * unit_eur AS safety_stock_eur
+FROM (SELECT product_id, count(demand_day) AS demand_units, avg(price_eur) AS unit_eur,
+             coalesce(list_sum([n * n FOR n IN map_values(histogram(demand_day))]), 0) / 364 - (demand_units / 364) ^ 2
+                 AS demand_variance
+      FROM product_demand
+      GROUP BY product_id)
+LEFT JOIN (SELECT product_id, count(*) AS received, avg(received_date - ordered_date) AS lead_mean,
+                  var_pop(received_date - ordered_date) AS lead_variance
+           FROM (SELECT DISTINCT * FROM restock_orders WHERE received_date BETWEEN ordered_date AND '2018-09-16')
+           GROUP BY product_id) USING (product_id)

@@ -1,64 +1,143 @@
-"""How much stock each product would need, were it kept in a warehouse and restocked from its suppliers."""
+"""How much stock each product needs, from the variation in its demand and in the time that restocking it takes."""
 
+from collections.abc import Mapping
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.periods import Period
-from waybill.settings import CURRENT_PERIOD
-from waybill.sources.scratch import materialize
+from waybill.operators.stacking import as_rows
+from waybill.settings import DEMAND_WINDOW
 
-# A product's lead times count as if they came with this many of the market's, so that a short record says little.
-PRIOR_DELIVERIES = 5
+# Service levels in percent, and the standard deviations of safety stock that tables give for them.
+SERVICE_LEVELS = {90: 1.282, 95: 1.645, 99: 2.326}
 
+# A restock covers this many days of mean demand.
+ORDER_DAYS = 28
 
-def reorder_points(item_facts: DataFrame, period: Period = CURRENT_PERIOD, service_level: float = 0.95) -> DataFrame:
-    """Per product sold in a period: the stock at which to reorder, and the safety stock in it with its value.
 
-    ``service_level`` is the chance that stock lasts until a delivery, with demand and lead time both varying. The facts
-    must carry the order's ``lead_time_days``, which stands in for the time that restocking takes. Canceled orders don't
-    count, and without any delivery in the period the figures that need a lead time are null.
+def reorder_points(
+    sold: DataFrame, restocks: DataFrame, window: Period = DEMAND_WINDOW, service_level: float = 0.95
+) -> DataFrame:
+    """For every product ever sold: the stock at which to reorder, and the safety stock in it with its value.
+
+    ``service_level`` is the chance that stock lasts until a restock arrives. A product without demand in the window
+    needs none. One with demand that was never restocked has no lead time, and null for what depends on it.
+    """
+    products = _profiles(sold, restocks, window)
+    safety_stock = _safety_stock(NormalDist().inv_cdf(service_level))
+    return products.select(
+        "product_id",
+        "demand_units",
+        "demand_mean",
+        F.sqrt("demand_variance").alias("demand_sd"),
+        "restocks",
+        "lead_mean",
+        F.sqrt("lead_variance").alias("lead_sd"),
+        safety_stock.alias("safety_stock"),
+        _reorder_point(safety_stock, window).alias("reorder_point"),
+        "unit_eur",
+        (safety_stock * F.col("unit_eur")).alias("safety_stock_eur"),
+    )
+
+
+def simulate_service_levels(
+    sold: DataFrame, restocks: DataFrame, window: Period = DEMAND_WINDOW, levels: Mapping[int, float] = SERVICE_LEVELS
+) -> DataFrame:
+    """Replay each product's daily demand under each level's reorder point: what it costs in stock, and what it loses.
+
+    A product starts with its reorder point plus four weeks of mean demand. Each day, restocks arrive, demand is served
+    or lost, and if stock plus orders is down to the reorder point they are topped up to that start. A restock takes the
+    mean lead time, rounded up. Products without demand or without a lead time are left out.
     """
-    sold = item_facts.where(F.isnotnull("product_id") & period.contains("purchase_date"))
-    products = materialize(_product_sums(sold.where(~F.col("is_canceled").eqNullSafe(1))), "product-demand")
-
-    def per_delivery(total: str) -> Column:
-        market = products.select(F.try_divide(F.sum(total), F.sum("deliveries"))).scalar()
-        return (F.zeroifnull(total) + PRIOR_DELIVERIES * market) / (F.col("deliveries") + PRIOR_DELIVERIES)
-
-    demand, lead = F.col("units") / period.days, F.col("lead_days")
-    demand_variance = F.greatest(F.col("squared_units") / period.days - demand**2, F.lit(0))
-    lead_variance = F.greatest(per_delivery("squared_days") - lead**2, F.lit(0))
-    safety_stock = NormalDist().inv_cdf(service_level) * F.sqrt(lead * demand_variance + demand**2 * lead_variance)
-    return (
-        products.withColumn("lead_days", per_delivery("days"))
-        .withColumn("safety_stock", safety_stock)
-        .select(
-            "product_id",
-            "units",
-            demand.alias("daily_demand"),
-            "lead_days",
-            "safety_stock",
-            F.ceil(demand * lead + F.col("safety_stock")).alias("reorder_point"),
-            (F.col("safety_stock") * F.try_divide("revenue", "priced_units")).alias("safety_stock_eur"),
-        )
+    policies = as_rows({"service_level": level, "z": z} for level, z in levels.items())
+    products = _profiles(sold, restocks, window).where("demand_units > 0 AND restocks > 0").select("*", policies)
+    point = _reorder_point(_safety_stock(F.col("z")), window)
+    top_up = point + F.ceil(ORDER_DAYS * F.col("demand_units") / window.days)
+    policy = {"point": point, "top_up": top_up, "lead": F.greatest(F.ceil("lead_mean"), F.lit(1))}
+    keys, stock = ["product_id", "service_level", "demand_units"], F.col("stock_days") / window.days
+    replayed = _replay(products.withColumns(policy).select(*keys, "unit_eur", "demand_days", *policy), window.days)
+    return replayed.select(
+        *keys,
+        "lost_units",
+        F.col("stockout_days").cast("int"),
+        F.col("restocks").cast("int"),
+        stock.alias("avg_stock"),
+        (stock * F.col("unit_eur")).alias("avg_stock_eur"),
     )
 
 
-def _product_sums(sold: DataFrame) -> DataFrame:
-    """Days without sales add nothing to a sum of squares, so they count without being generated."""
-    sums = {
-        "units": F.count("*"),
-        "revenue": F.sum(F.col("price_eur").cast("double")),
-        "priced_units": F.count("price_eur"),
-        "deliveries": F.count("lead_time_days"),
-        "days": F.sum("lead_time_days"),
-        "squared_days": F.sum(F.col("lead_time_days") ** 2),
-    }
-    return (
-        sold.groupBy("product_id", "purchase_date")
-        .agg(*[total.alias(name) for name, total in sums.items()])
-        .groupBy("product_id")
-        .agg(*[F.sum(name).alias(name) for name in sums], F.sum(F.col("units") ** 2).alias("squared_units"))
+def _replay(policies: DataFrame, days: int) -> DataFrame:
+    """Days depend on each other but products don't, so a task steps through the days for many products at once."""
+    totals = ["lost_units", "stockout_days", "restocks", "stock_days"]
+
+    def replay(batch: pa.RecordBatch) -> pa.RecordBatch:
+        point, top_up, lead = (batch[name].to_numpy() for name in ("point", "top_up", "lead"))
+        product, (demand, due) = np.arange(len(batch)), np.zeros((2, days + 1, len(batch)), np.int64)
+        sold_on, units = batch["demand_days"].flatten().flatten()
+        demand[sold_on, np.repeat(product, batch["demand_days"].value_lengths())] = units
+        stock, with_orders, sums = top_up.copy(), top_up.copy(), np.zeros((len(totals), len(batch)), np.int64)
+        for day in range(days):
+            served = np.minimum(stock + due[day], demand[day])
+            stock += due[day] - served
+            with_orders -= served
+            ordered = np.where(with_orders <= point, top_up - with_orders, 0)
+            with_orders += ordered
+            due[np.minimum(day + lead, days), product] = ordered
+            sums += [demand[day] - served, served < demand[day], ordered > 0, stock]
+        return pa.record_batch([*batch.columns, *sums], names=[*batch.column_names, *totals])
+
+    schema = ", ".join([policies.schema.toDDL(), *(f"{name} bigint" for name in totals)])
+    return policies.mapInArrow(lambda batches: map(replay, batches), schema)
+
+
+def _profiles(sold: DataFrame, restocks: DataFrame, window: Period) -> DataFrame:
+    """Each sold product's daily demand in the window, its lead times as known when that ends, and its mean EUR price.
+
+    ``sold`` are item facts with their order's ``is_canceled``; canceled items are no demand. Days without sales add
+    nothing to a sum of squares, so they count without being generated.
+    """
+    is_demand = window.contains("purchase_date") & ~F.col("is_canceled").eqNullSafe(1)
+    days = (
+        sold.where(F.isnotnull("product_id"))
+        .groupBy("product_id", F.when(is_demand, F.date_diff("purchase_date", F.lit(window.start))).alias("day"))
+        .agg(F.count_if(is_demand).alias("units"), F.sum("price_eur").alias("eur"), F.count("price_eur").alias("n"))
+    )
+    demand = days.groupBy("product_id").agg(
+        F.sum("units").alias("demand_units"),
+        (F.sum("units") / window.days).alias("demand_mean"),
+        _variance(F.col("units"), F.lit(window.days)).alias("demand_variance"),
+        F.try_divide(F.sum("eur").cast("double"), F.sum("n")).alias("unit_eur"),
+        F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "units"))).alias("demand_days"),
     )
+    lead = F.date_diff("received_date", "ordered_date")
+    received = restocks.where((lead >= 0) & (F.col("received_date") <= window.end)).distinct()
+    leads = received.groupBy("product_id").agg(
+        F.count("*").alias("restocks"),
+        F.sum(lead).alias("lead_days"),
+        F.avg(lead).alias("lead_mean"),
+        _variance(lead, F.count("*")).alias("lead_variance"),
+    )
+    return demand.join(leads, "product_id", "left").fillna({"restocks": 0})
+
+
+def _safety_stock(z: Column | float) -> Column:
+    """Of a stock profile: so many standard deviations of the demand during a lead time."""
+    variance = F.col("lead_mean") * F.col("demand_variance") + F.col("demand_mean") ** 2 * F.col("lead_variance")
+    return F.when(F.col("demand_units") == 0, 0.0).otherwise(z * F.sqrt(variance))
+
+
+def _reorder_point(safety_stock: Column, window: Period) -> Column:
+    """Of a stock profile: the mean demand during a lead time plus the safety stock, rounded up."""
+    # One division of whole numbers, so that a whole result isn't rounded up to the next.
+    usual = F.col("demand_units") * F.col("lead_days") / (F.col("restocks") * window.days)
+    return F.when(F.col("demand_units") == 0, 0).otherwise(F.ceil(usual + safety_stock))
+
+
+def _variance(whole_numbers: Column, count: Column) -> Column:
+    """Aggregate: the population variance, which is exactly zero for equal values."""
+    values, count = whole_numbers.cast("decimal(12,0)"), count.cast("bigint")
+    return (count * F.sum(values * values) - F.sum(values) * F.sum(values)).cast("double") / count / count

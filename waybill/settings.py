@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from waybill.functions.periods import Period
@@ -21,9 +21,12 @@ ANALYSIS_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 BASE_PERIOD = Period(date(2017, 1, 1), date(2017, 8, 31))
 CURRENT_PERIOD = Period(date(2018, 1, 1), date(2018, 8, 31))
 
-# The day on which the order export was taken.
+# The day at whose start the order export was taken.
 EXPORT_DAY = date(2018, 9, 17)
 
+# The 52 weeks up to the export, whose demand decides how much stock to keep.
+DEMAND_WINDOW = Period(EXPORT_DAY - timedelta(weeks=52), EXPORT_DAY - timedelta(days=1))
+
 # The models learn from what was known before this day, and predict from it on.
 TRAINING_CUTOFF = date(2018, 5, 1)
 

@@ -54,6 +54,7 @@ INPUT_SCHEMAS = {
     "rate_feed_files": FEED_SCHEMA,
     "rate_snapshot": RATE_SCHEMA,
     "dq_history": HISTORY_SCHEMA,
+    "restock_orders": "restock_id bigint, product_id string, ordered_date date, received_date date, quantity int",
 }
 
 # The table in which the daily job keeps each input.

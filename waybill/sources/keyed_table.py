@@ -3,9 +3,13 @@
 A batch writes only the rows it changes, into a folder of its own: sign 1 for a row that it puts and -1 for a row that
 it withdraws. A key's newest row decides. A folder counts once its marker file exists, so readers never see half a
 batch, and nothing stored is ever rewritten in place.
+
+A large folder is stored in buckets by a hash of the key. To find its rows, a batch sends its keys' hashes to those
+buckets, so what it shuffles depends on the batch and not on the table.
 """
 
-import uuid
+import math
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,22 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.dedupe import latest_per_key
-from waybill.operators.joins import join_on_equal, prefilter
-from waybill.sources.files import StoragePath
+from waybill.operators.joins import join_on_equal, key_hashes, prefilter
+from waybill.operators.layout import max_buckets
+from waybill.operators.stacking import union_all
+from waybill.sources.buckets import read_buckets, write_buckets
+from waybill.sources.files import NewFolder, StoragePath
 from waybill.sources.inputs import no_rows
 from waybill.sources.scratch import cached
 
 SNAPSHOT_EVERY = 50
 
+# A folder beyond this size is cut into buckets of about this size.
+BUCKET_BYTES = 64 * 2**20
+
 SIGN = "_sign"
-_BATCH = "_batch"
+BATCH = "_batch"
 _MARKER = "_COMMITTED"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)-(?:(\d+)buckets-)?[0-9a-f]+")
 
 
 class _Folder(NamedTuple):
     batch: int
     kind: str
+    buckets: int
     location: str
 
 
@@ -37,19 +49,29 @@ class KeyedTable:
     """A table with one row per key that one writer changes in numbered batches. Null keys are equal.
 
     Writing the last batch again does nothing, which makes the table an exactly-once sink for ``foreachBatch``. After
-    every ``snapshot_every`` batches the current rows are written out whole, so reads don't slow down with age.
+    every ``snapshot_every`` batches the current rows are written out whole, so reads don't slow down with age. Rows are
+    looked up by the key columns in ``found_by``, by default all. A table that ``expires`` calls :meth:`expire` before
+    each snapshot, so nobody may ask it for changes older than the snapshot before.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        found_by: Sequence[str] | None = None,
+        expires: bool = False,
     ) -> None:
         self.spark = spark
-        self.keys = list(keys)
+        self.keys, self._found_by = list(keys), list(found_by or keys)
         self._root = StoragePath(spark, location)
-        self._stored_schema = f"{schema}, {SIGN} int, {_BATCH} bigint"
+        self._stored_schema = f"{schema}, {SIGN} int, {BATCH} bigint"
         self._stored_type = StructType.fromDDL(self._stored_schema)
-        self._snapshot_every = snapshot_every
-        self.columns = [name for name in self._stored_type.names if name not in (SIGN, _BATCH)]
+        self._snapshot_every, self._expires = snapshot_every, expires
+        self._made: dict[str, NewFolder] = {}
+        self.columns = [name for name in self._stored_type.names if name not in (SIGN, BATCH)]
         self.values = [name for name in self.columns if name not in keys]
 
     def last_batch(self) -> int:
@@ -68,9 +90,7 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
-        candidates = prefilter(self._scan(self._live_folders()), rows, self.keys)
-        versions = join_on_equal(candidates, rows.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._present(self._newest_rows(versions))
+        return self._present(self._newest_rows(self._versions(rows, self.keys)))
 
     def changes(self, since: int) -> DataFrame:
         """The rows that batch ``since`` and any later ones put and withdrew, with their sign."""
@@ -80,7 +100,7 @@ class KeyedTable:
                 break
             if folder.kind == _CHANGES:
                 folders.append(folder)
-        return self._scan(folders).drop(_BATCH)
+        return self._scan(folders).drop(BATCH)
 
     def upsert(self, batch: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Store the rows, one per key. Where ``delete_if`` is true, the row's key is deleted instead."""
@@ -92,18 +112,18 @@ class KeyedTable:
 
         A row that loses its place is recorded as withdrawn, so that :meth:`changes` tells aggregates what to take back.
         """
-        stored = self.matching(offers).withColumn("_stored", F.struct(*self.values))
-        contest = (
-            offers.select(self.columns)
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(self.keys)
-            .agg(winner.alias("_winner"), F.max("_stored").alias("_stored"))
-            .withColumn("_winner", F.struct(*[f"_winner.{name}" for name in self.values]))
-        )
-        signed = contest.where("NOT _winner <=> _stored").select(
-            *self.keys, F.stack(F.lit(2), F.lit(1), "_winner", F.lit(-1), "_stored").alias(SIGN, "_row")
-        )
-        self._commit(batch, signed.where(F.isnotnull("_row")).select(*self.keys, "_row.*", SIGN))
+        with cached(offers.select(self.columns)) as offered:
+            stored = self.matching(offered).withColumn("_stored", F.struct(*self.values))
+            contest = (
+                offered.unionByName(stored, allowMissingColumns=True)
+                .groupBy(self.keys)
+                .agg(winner.alias("_winner"), F.max("_stored").alias("_stored"))
+                .withColumn("_winner", F.struct(*[f"_winner.{name}" for name in self.values]))
+            )
+            signed = contest.where("NOT _winner <=> _stored").select(
+                *self.keys, F.stack(F.lit(2), F.lit(1), "_winner", F.lit(-1), "_stored").alias(SIGN, "_row")
+            )
+            self._commit(batch, signed.where(F.isnotnull("_row")).select(*self.keys, "_row.*", SIGN))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for whoever manages retention."""
@@ -112,6 +132,23 @@ class KeyedTable:
         settled = (folder for folder in self._listed() if live and folder.batch < live[0].batch)
         return [folder.location for folder in settled if folder.location not in needed]
 
+    def expire(self) -> None:
+        """Delete the obsolete folders that this very object wrote. Those of an earlier run are left to their owner."""
+        for location in self._made.keys() & self.obsolete_folders():
+            self._made.pop(location).remove()
+
+    def _versions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """All stored versions that equal one of the rows in the given columns, which include those it is found by."""
+        folders, parts = self._live_folders(), []
+        if large := [folder for folder in folders if folder.buckets]:
+            hashes, schema = key_hashes(rows, self._found_by, self._stored_type), f"{self._stored_schema}, _hash bigint"
+            for folder in large:
+                stored = read_buckets(self.spark, folder.location, schema, "_hash", folder.buckets)
+                wanted = hashes.repartition(folder.buckets, "_hash")
+                parts.append(stored.join(wanted, "_hash", "left_semi").drop("_hash"))
+        small = prefilter(self._scan([folder for folder in folders if not folder.buckets]), rows, self._found_by)
+        return join_on_equal(union_all([small, *parts]), rows.select(columns).distinct(), columns, "left_semi")
+
     def _commit(self, batch: int, signed: DataFrame) -> None:
         last = self.last_batch()
         if batch < last:
@@ -119,18 +156,28 @@ class KeyedTable:
         if batch > last:
             self._write(batch, _CHANGES, signed)
         if len(self._live_folders()) > self._snapshot_every:
+            if self._expires:
+                self.expire()
             self._write(batch, _SNAPSHOT, self.read().withColumn(SIGN, F.lit(1)))
 
     def _write(self, batch: int, kind: str, signed: DataFrame) -> None:
-        folder = self._root / f"{batch:012d}-{kind}-{uuid.uuid4().hex}"
-        signed.withColumn(_BATCH, F.lit(batch)).to(self._stored_type).write.parquet(folder.location)
-        (folder / _MARKER).touch()
+        """Only a written folder tells its size, so a large one is then written again, in buckets."""
+        folder = NewFolder(self._root, f"{batch:012d}-{kind}")
+        signed.withColumn(BATCH, F.lit(batch)).to(self._stored_type).write.parquet(folder.location, "append")
+        size = StoragePath(self.spark, folder.location).size()
+        if size > BUCKET_BYTES:
+            buckets = min(math.ceil(size / BUCKET_BYTES), max_buckets(self.spark))
+            plain, folder = folder, NewFolder(self._root, f"{batch:012d}-{kind}-{buckets}buckets")
+            rows = self.spark.read.schema(self._stored_type).parquet(plain.location)
+            write_buckets(rows.withColumn("_hash", F.xxhash64(*self._found_by)), folder.location, "_hash", buckets)
+            plain.remove()
+        (StoragePath(self.spark, folder.location) / _MARKER).touch()
+        self._made[folder.location] = folder
 
     def _listed(self) -> Iterator[_Folder]:
         for name in sorted(self._root.child_names(), reverse=True):
-            batch, _, rest = name.partition("-")
-            if batch.isdigit():
-                yield _Folder(int(batch), rest.partition("-")[0], (self._root / name).location)
+            if parts := _FOLDER_NAME.fullmatch(name):
+                yield _Folder(int(parts[1]), parts[2], int(parts[3] or 0), (self._root / name).location)
 
     def _newest_first(self) -> Iterator[_Folder]:
         return (folder for folder in self._listed() if (StoragePath(self.spark, folder.location) / _MARKER).exists())
@@ -150,7 +197,7 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_type).parquet(*[folder.location for folder in folders])
 
     def _newest_rows(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, [_BATCH, SIGN])
+        return latest_per_key(versions, self.keys, [BATCH, SIGN])
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(SIGN) == 1).select(self.columns)
@@ -159,8 +206,8 @@ class KeyedTable:
 class RowSet(KeyedTable):
     """A table of distinct rows that only grows, so that reading it has no versions to compare."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
-        super().__init__(spark, location, schema, StructType.fromDDL(schema).names, snapshot_every)
+    def __init__(self, spark: SparkSession, location: str, schema: str, **options) -> None:
+        super().__init__(spark, location, schema, StructType.fromDDL(schema).names, **options)
 
     def read(self) -> DataFrame:
         return self._present(self._scan(self._live_folders()))
@@ -168,5 +215,8 @@ class RowSet(KeyedTable):
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store each row that isn't stored yet, once."""
         with cached(rows.distinct()) as offered:
-            known = prefilter(self.read(), offered, self.keys)
-            self.upsert(batch, join_on_equal(offered, known, self.keys, "left_anti"))
+            self.upsert(batch, join_on_equal(offered, self._versions(offered, self.keys), self.keys, "left_anti"))
+
+    def related(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that equal one of these in the columns it is found by, each with the batch that added it."""
+        return self._versions(rows, self._found_by).drop(SIGN)

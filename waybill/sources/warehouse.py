@@ -94,13 +94,14 @@ class Warehouse:
             self.attach(table, (folder / table).location)
         return self.spark.table(self.name(table))
 
-    def layout(self, table: str, key: str, child_key: str) -> Layout:
-        """The buckets by ``key`` in which the table is stored, or else the layout that suits its rows."""
-        rows = self.read(table)
-        details = self._details(table)
-        if details.get("bucket_columns") == [key]:
-            return Layout(key, child_key, details["num_buckets"])
-        return choose_layout(rows, key, child_key)
+    def holds(self, table: str) -> bool:
+        """Whether the table can be read, even if only the file system knows it yet."""
+        return self.exists(table) or (self.root / table).exists()
+
+    def layout(self, table: str, key: str) -> Layout:
+        """The layout that suits the table's rows, with the buckets by ``key`` that it is stored in if it has any."""
+        rows, details = self.read(table), self._details(table)
+        return choose_layout(rows, key, details["num_buckets"] if details.get("bucket_columns") == [key] else None)
 
     def attach(self, table: str, location: str, schema: StructType | None = None) -> None:
         """Register Parquet data as a table, without copying it. Without a ``schema``, its files and folders tell it."""

@@ -3,17 +3,18 @@
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.flags import seconds_between
 from waybill.model.changes import COMMIT_ORDER, typed_changes
 from waybill.model.silver import typed_items
-from waybill.operators.joins import join_on_equal, lookup, prefilter
+from waybill.operators.joins import join_on_equal, lookup
+from waybill.operators.stacking import union_all
 from waybill.settings import CANCELED_STATUSES, DELIVERED_STATUS
 from waybill.sources.files import StoragePath
-from waybill.sources.keyed_table import KeyedTable, RowSet
+from waybill.sources.keyed_table import BATCH, KeyedTable, RowSet
 from waybill.sources.scratch import cached
 from waybill.streaming.job import StreamJob, store_updates
 
@@ -21,8 +22,9 @@ from waybill.streaming.job import StreamJob, store_updates
 class LateHandovers(StreamJob):
     """One alert for each shipping limit of a supplier in an order that a reported handover of that order misses.
 
-    Either side may arrive first, by any margin, so both are stored and the orders that a batch adds to are matched
-    again. Unlike a stream-stream join, that lets Spark split a huge order. An alert is added once and never withdrawn.
+    Either side may arrive first, by any margin, so both are stored. A batch pairs its new limits with all handovers of
+    their orders, and its new handovers with the earlier limits, so each pair is made once and never withdrawn. Unlike a
+    stream-stream join, that lets Spark split a huge order.
     """
 
     # An event is a shipping limit or a handover, with null in the other's columns.
@@ -30,11 +32,11 @@ class LateHandovers(StreamJob):
 
     @cached_property
     def _events(self) -> RowSet:
-        return RowSet(self.spark, f"{self.folder}/events", self._EVENT)
+        return RowSet(self.spark, f"{self.folder}/events", self._EVENT, found_by=["order_id"], expires=True)
 
     @cached_property
     def _alerts(self) -> RowSet:
-        return RowSet(self.spark, f"{self.folder}/alerts", f"{self._EVENT}, seconds_late bigint")
+        return RowSet(self.spark, f"{self.folder}/alerts", f"{self._EVENT}, seconds_late bigint", expires=True)
 
     def start(self, raw_items: DataFrame, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of raw items and one of raw order changes."""
@@ -47,11 +49,18 @@ class LateHandovers(StreamJob):
 
     def _apply(self, events: DataFrame, batch: int) -> None:
         self._events.add(batch, events)
-        touched_orders = prefilter(self._events.read(), self._events.changes(batch), ["order_id"])
-        with cached(_alerting_events(touched_orders)) as alerting:
-            pairs = join_on_equal(_limits(alerting), _handovers(alerting), ["order_id"])
-            delay = seconds_between("shipping_limit_ts", "delivered_carrier_ts")
-            self._alerts.add(batch, pairs.withColumn("seconds_late", delay).where("seconds_late > 0"))
+        with cached(self._events.related(self._events.changes(batch))) as touched_orders:
+            self._alerts.upsert(batch, new_late_handovers(touched_orders, F.col(BATCH) >= batch))
+
+
+def new_late_handovers(events: DataFrame, is_new: Column) -> DataFrame:
+    """The alerts among the limits and handovers of some orders that involve at least one new event."""
+    alerting = _alerting_events(events)
+    new, old = alerting.where(is_new), alerting.where(~is_new)
+    sides = [(new, alerting), (old, new)]
+    pairs = union_all(join_on_equal(_limits(one), _handovers(other), ["order_id"]) for one, other in sides)
+    delay = seconds_between("shipping_limit_ts", "delivered_carrier_ts")
+    return pairs.withColumn("seconds_late", delay).where("seconds_late > 0")
 
 
 def _limits(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class StreamJob(ABC):
         """The job's table as of its last complete batch."""
 
     def _keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, expires=True)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query. It copies the session's settings as it starts, so its own are set only for that moment."""

@@ -44,7 +44,7 @@ class WeeklyCustomerKpis(StreamJob):
 
     @cached_property
     def _book(self) -> OrderBook:
-        return OrderBook(self.spark, f"{self.folder}/orders")
+        return OrderBook(self.spark, f"{self.folder}/orders", expires=True)
 
     @cached_property
     def _weeks(self) -> RunningTotals:

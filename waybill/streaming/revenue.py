@@ -11,7 +11,7 @@ from waybill.model import fields, silver
 from waybill.model.kpis import purchase_week
 from waybill.model.rates import with_euro_amounts
 from waybill.operators.dedupe import first_row
-from waybill.operators.joins import lookup, prefilter
+from waybill.operators.joins import lookup
 from waybill.sources.keyed_table import KeyedTable
 from waybill.streaming.job import StreamJob
 from waybill.streaming.totals import RunningTotals
@@ -19,6 +19,9 @@ from waybill.streaming.totals import RunningTotals
 # Each revenue column, and the item amount that it adds up.
 REVENUES = {"revenue_brl": "price_brl", "revenue_eur": "price_eur"}
 
+# A century of daily rates takes about a megabyte.
+MAX_RATE_DAYS = 36_525
+
 
 class SupplierRevenue(StreamJob):
     """Revenue per supplier and purchase week, counting every order line once.
@@ -31,19 +34,30 @@ class SupplierRevenue(StreamJob):
     def _lines(self) -> KeyedTable:
         return self._keyed_table("lines", fields.ITEM_SCHEMA, fields.ITEM_KEY)
 
+    @cached_property
+    def _purchases(self) -> KeyedTable:
+        return self._keyed_table("purchases", "order_id string, purchase_date date", ["order_id"])
+
     @cached_property
     def _weeks(self) -> RunningTotals:
         keys = {"seller_id": "string", "week_start": "date"}
         return RunningTotals(self.spark, f"{self.folder}/weeks", keys, dict.fromkeys(REVENUES.values(), money.TOTAL))
 
     def start(self, raw_items: DataFrame, orders: DataFrame, daily_rates: DataFrame) -> StreamingQuery:
-        """``orders`` and ``daily_rates`` are stored silver tables that must stay the same from batch to batch."""
+        """``orders`` and ``daily_rates`` are silver tables. A later start must be given the same rates.
+
+        The first start keeps the orders' purchase days in a table of its own, which batches join without moving it.
+        The rates are broadcast, so they must prove to be one series of daily values.
+        """
+        rows, days = daily_rates.agg(F.count("*"), F.count_distinct("rate_date")).first()
+        if rows > min(days, MAX_RATE_DAYS):
+            raise ValueError(f"the rates must have one row per day for up to {MAX_RATE_DAYS} days, not {rows} rows")
+        self._purchases.upsert(0, silver.purchase_dates(orders).dropna())
 
         def apply(items: DataFrame, batch: int) -> None:
             self._lines.merge(batch, silver.typed_items(items), first_row(self._lines.values))
             movements = self._lines.changes(batch)
-            purchases = prefilter(silver.purchase_dates(orders).dropna(), movements, ["order_id"])
-            dated = lookup(movements, purchases, "order_id", "inner")
+            dated = lookup(movements, self._purchases.matching(movements), "order_id", "inner")
             self._weeks.adjust(batch, with_euro_amounts(dated, daily_rates).select("*", purchase_week()))
 
         return self._launch(raw_items.writeStream.foreachBatch(apply))

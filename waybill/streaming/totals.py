@@ -22,7 +22,7 @@ class RunningTotals:
         for name, data_type in measures.items():
             columns |= {f"{name}_sum": data_type, f"{name}_count": "bigint"}
         self._measures = list(measures)
-        self._table = KeyedTable(spark, location, ", ".join(map(" ".join, columns.items())), list(keys))
+        self._table = KeyedTable(spark, location, ", ".join(map(" ".join, columns.items())), list(keys), expires=True)
 
     def read(self) -> DataFrame:
         """The totals of every key that has rows."""
