@@ -46,6 +46,12 @@ def test_only_toxic_rows_are_dropped(spark, model):
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
+def test_common_words_get_no_weight_when_half_of_the_examples_are_toxic(spark):
+    rows = [(n, prose(n, 40) + " grubbix" * (n % 2)) for n in range(100)]
+    balanced = toxicity.train(documents(spark, rows), documents(spark, [(n, n % 2) for n in range(80)], LABELS))
+    assert bag(toxicity.drop_toxic(documents(spark, rows), balanced)) == bag(with_extras(rows[::2]))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = toxicity.train(documents(spark, []), documents(spark, [], LABELS))
     assert toxicity.drop_toxic(documents(spark, ODD_ROWS), untrained).count() == len(ODD_ROWS)

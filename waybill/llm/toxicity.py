@@ -28,8 +28,9 @@ MAX_EXAMPLES = 30_000
 # The lengths in bytes of the word beginnings that let a stem stand for all its inflections.
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
 
-# A feature gets a weight if, at this many standard errors, documents with it are still toxic more often than this.
-_CONFIDENCE, _MIN_PRECISION = 2.0, 0.33
+# A feature gets a weight if, less so many standard errors, this share of its documents is toxic, and their odds of
+# being toxic are this many times those of all examples.
+_CONFIDENCE, _MIN_PRECISION, _MIN_ODDS_RATIO = 2.0, 0.33, 3.0
 _START_BIAS, _WEIGHT_PENALTY = -10.0, 0.15
 _STEPS, _STEP_SIZE, _DROPOUT = 300, 0.3, 0.5
 
@@ -157,7 +158,9 @@ def _telling_features(examples: DataFrame) -> DataFrame:
     counts = map_slices(examples.select("toxic", "text"), document_counts, "feature bigint, toxic bigint, n bigint")
     toxic, n, z = F.sum("toxic"), F.sum("n"), _CONFIDENCE
     wilson_bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    return counts.groupBy("feature").agg(wilson_bound.alias("precision")).where(F.col("precision") >= _MIN_PRECISION)
+    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    least = max(_MIN_PRECISION, _MIN_ODDS_RATIO * usual / (_MIN_ODDS_RATIO * usual + 1 - usual))
+    return counts.groupBy("feature").agg(wilson_bound.alias("precision")).where(F.col("precision") >= least)
 
 
 def _fit(bags: pa.Table, features: pd.Index, precision: np.ndarray) -> ToxicityModel:
