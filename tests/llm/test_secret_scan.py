@@ -89,7 +89,8 @@ def test_a_token_needs_a_header_and_a_signature_that_fit_together():
 
 def test_a_credential_is_found_inside_encoded_text():
     for hidden in (b64(b"user: me\npassword: not-real"), b64(b64(RSA).encode()), b"secret=abcdefgh".hex().upper()):
-        assert found(f"data: {hidden}") == [("encoded_secret", hidden)]
+        for text in (f"data: {hidden}", f"see {hidden} there", f"{'z' * 25} {hidden} there"):
+            assert found(text) == [("encoded_secret", hidden)]
     assert not found(b64(b"nothing to see in this sentence"))
 
 

@@ -109,8 +109,21 @@ def _confirmed(lines: list[re.Match], encodings: int) -> Iterator[Span]:
             yield Span(kind, lines[number].start(), lines[last].end())
             number, found = last, True
         number += 1
-    if not found and any(_holds_secret(decode(digits), encodings - 1) for decode in (_from_base64, _from_hex)):
-        yield Span("encoded_secret", lines[0].start(), lines[-1].end())
+    if not found:
+        yield from _encoded_texts(lines, encodings - 1)
+
+
+def _encoded_texts(lines: list[re.Match], encodings: int) -> list[Span]:
+    """Text doesn't tell where it ends. The last line may be the next word, and the lines may be unrelated values."""
+
+    def holds_secret(some: list[re.Match]) -> bool:
+        digits = "".join(line[0] for line in some)
+        decode = _from_hex if re.fullmatch("[0-9a-fA-F]+", digits) else _from_base64
+        return _has_credential(decode(digits), encodings)
+
+    wrapped = next(filter(holds_secret, [lines, lines[:-1]]), None)
+    secrets = [wrapped] if wrapped else [[line] for line in lines if len(lines) > 1 and holds_secret([line])]
+    return [Span("encoded_secret", some[0].start(), some[-1].end()) for some in secrets]
 
 
 def _encoded_key(digits: str, start: int) -> tuple[str, int] | None:
@@ -122,7 +135,7 @@ def _encoded_key(digits: str, start: int) -> tuple[str, int] | None:
     return None
 
 
-def _holds_secret(data: bytes, encodings: int) -> bool:
+def _has_credential(data: bytes, encodings: int) -> bool:
     """Whether the bytes are text with a credential. Hex digits alone are too weak a sign at second hand."""
     try:
         return any(span.kind != "hex" for span in find_secrets(data.decode(), encodings))
