@@ -14,7 +14,7 @@ from waybill.model.marketplace import Marketplace, StoredMarketplace
 from waybill.operators import joins, layout
 from waybill.operators.dedupe import latest_row
 from waybill.operators.layout import Layout, choose_layout
-from waybill.plans.gold import build_gold
+from waybill.plans.gold import build_gold, derive_facts
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.reports.queries import category_top_suppliers
 from waybill.session import session_settings
@@ -96,8 +96,11 @@ def test_null_ids_and_a_huge_order_leave_the_other_rows_joined_in_place(market,
     build_sales_tables(warehouse, inputs_as_bronze(market.spark, str(tmp_path)))
     stored = StoredMarketplace(warehouse)
     assert stored.layout.buckets == 8 and len(stored.layout.hot_keys) == 1
-    plan = final_plan(facts.item_facts(stored.outcomes, stored.items, stored.layout))
-    assert order_shuffles(plan) == 0 and plan.count("BroadcastExchange") == 1
+    order_plan, item_plan = map(final_plan, derive_facts(warehouse).values())
+    assert order_shuffles(item_plan) == 0 and item_plan.count("BroadcastExchange") == 1
+    for plan in (order_plan, item_plan, final_plan(stored.scorecard)):
+        in_buckets, as_plain_files = re.findall(r"FileScan .*silver_order_items.*", plan)
+        assert "Bucketed: true" in in_buckets and "Bucketed" not in as_plain_files
     build_gold(warehouse)
     for fact in ("fact_orders", "fact_order_items"):
         assert_matches_sql(warehouse.read(f"gold_{fact}"), str(tmp_path), duckdb_sql(fact))

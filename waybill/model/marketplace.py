@@ -160,8 +160,6 @@ class StoredMarketplace(Marketplace):
         super().__init__(warehouse.spark, warehouse.root.location)
         self._warehouse = warehouse
         self.orders = warehouse.read("silver_orders")
-        self.items = warehouse.read("silver_order_items")
-        self.lines = self.items.select(*fields.ITEM_COLUMNS)
         self.reviews = warehouse.read("silver_order_reviews")
         self.daily_rates = warehouse.read("silver_fx_daily")
 
@@ -170,7 +168,16 @@ class StoredMarketplace(Marketplace):
         return stored.select(StructType.fromDDL(INPUT_SCHEMAS[table]).names)
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
-        return facts.with_order(self.lines, orders, self.layout)
+        in_buckets = self._warehouse.read("silver_order_items").select(*fields.ITEM_COLUMNS)
+        return self.layout.in_parts(facts.with_order, in_buckets, orders, self.lines)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._warehouse.read_spread("silver_order_items", self.layout)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.items.select(*fields.ITEM_COLUMNS)
 
     @cached_property
     def rate_period(self) -> Period:

@@ -36,16 +36,19 @@ class Layout:
     buckets: int | None = None
     hot_keys: frozenset = frozenset()
 
-    def in_parts(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        """Call ``work(*tables, layout)`` on the rows of the hot keys and on the others, and stack the results.
+    def in_parts(
+        self, work: Callable[..., DataFrame], rows: DataFrame, parents: DataFrame, unbucketed: DataFrame | None = None
+    ) -> DataFrame:
+        """Call ``work(rows, parents, layout)`` for the hot keys and for the others, and stack the results.
 
-        Each part comes with the layout that suits it. ``work`` must combine only rows of the same key.
+        Each part comes with the layout that suits it. ``work`` must combine only rows of the same key. One task reads a
+        stored bucket, so if the rows are stored in buckets, pass them also as read ``unbucketed`` for the hot keys.
         """
         if not self.hot_keys:
-            return work(*tables, self)
+            return work(rows, parents, self)
         is_hot = F.isnull(self.key) | F.col(self.key).isin([key for key in self.hot_keys if key is not None])
-        even = work(*[table.where(~is_hot) for table in tables], Layout(self.key, self.buckets))
-        return even.unionByName(work(*[table.where(is_hot) for table in tables], _FewParents(self.key)))
+        even = work(rows.where(~is_hot), parents.where(~is_hot), Layout(self.key, self.buckets))
+        return even.unionByName(work((unbucketed or rows).where(is_hot), parents.where(is_hot), _FewParents(self.key)))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Move even rows into their buckets, where every grouping that includes the key can leave them."""

@@ -43,14 +43,7 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     With ``into``, they are written there and the warehouse's own gold tables stay as they are.
     """
     target = into or warehouse
-    deliveries = facts.with_delivery(warehouse.read("silver_orders"), settings.canceled_statuses)
-    outcomes = facts.with_complaints(deliveries, warehouse.read("silver_order_reviews"), settings.complaint_max_score)
-    items = warehouse.read("silver_order_items")
-    layout = warehouse.layout("silver_order_items", "order_id")
-    fact_tables = {
-        "gold_fact_orders": facts.order_facts(outcomes, items, layout),
-        "gold_fact_order_items": facts.item_facts(outcomes, items, layout),
-    }
+    fact_tables = derive_facts(warehouse, settings)
     target.replace_all(fact_tables, GOLD_DOCS, partition_by="purchase_date" if settings.partition_facts else None)
 
     order_facts, item_facts = map(target.read, fact_tables)
@@ -65,6 +58,17 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     return list(GOLD_TABLES)
 
 
+def derive_facts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """The rows of both fact tables, from the stored silver tables and joined in their buckets if they have any."""
+    deliveries = facts.with_delivery(warehouse.read("silver_orders"), settings.canceled_statuses)
+    outcomes = facts.with_complaints(deliveries, warehouse.read("silver_order_reviews"), settings.complaint_max_score)
+    layout = warehouse.layout("silver_order_items", "order_id")
+    tables = warehouse.read("silver_order_items"), outcomes, warehouse.read_spread("silver_order_items", layout)
+    order_facts = layout.in_parts(lambda items, orders, _: facts.order_facts(orders, items), *tables)
+    item_facts = layout.in_parts(lambda items, orders, part: facts.item_facts(orders, items, part), *tables)
+    return {"gold_fact_orders": order_facts, "gold_fact_order_items": item_facts}
+
+
 def analysis_weeks(warehouse: Warehouse) -> DataFrame:
     """The stored weekly KPIs of the analysis period, oldest week first."""
     return warehouse.read("gold_weekly_kpis").where("is_analysis_period").orderBy("week_start")

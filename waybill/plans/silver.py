@@ -89,7 +89,7 @@ def stored_suites(warehouse: Warehouse, bronze: BronzeReader | None = None) -> l
     """The standard checks over the stored silver tables."""
     return standard_suites(
         orders=warehouse.read("silver_orders"),
-        items=warehouse.read("silver_order_items"),
+        items=warehouse.read_spread("silver_order_items", warehouse.layout("silver_order_items", "order_id")),
         reviews=warehouse.read("silver_order_reviews"),
         raw_reviews=(bronze or warehouse.read)("bronze_order_reviews"),
         products=warehouse.read("silver_products"),

@@ -94,6 +94,11 @@ class Warehouse:
             self.attach(table, (folder / table).location)
         return self.spark.table(self.name(table))
 
+    def read_spread(self, table: str, layout: Layout) -> DataFrame:
+        """The table's rows: as plain files if the layout has hot keys, whose bucket one task would otherwise read."""
+        rows = self.read(table)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(table)) if layout.hot_keys else rows
+
     def holds(self, table: str) -> bool:
         """Whether the table can be read, even if only the file system knows it yet."""
         return self.exists(table) or (self.root / table).exists()
