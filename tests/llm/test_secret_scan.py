@@ -36,7 +36,7 @@ def token(header, signature_bytes):
 
 
 def found(text):
-    return [(kind, text[start:end]) for kind, start, end in find_secrets(text)]
+    return [(kind, text[start + label : end]) for kind, start, end, label in find_secrets(text)]
 
 
 ALGORITHM = der(0x30, der(6, noise(9)), der(5))
@@ -106,7 +106,7 @@ def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
 def test_the_report_lists_spans_by_start_and_kind(spark, tmp_path):
     text = f"📦 token={'a' * 24} {b64(KEYS['ec_key'])}"
     frame(spark, "doc_id bigint, text string", [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    plain = "assign:8:32,hex:8:32"
+    plain = "assign:2:32,hex:8:32"
     assert bag(secret_findings(spark, str(tmp_path))) == bag(
         [
             (1, 1, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), f"{plain},ec_key:33:{len(text)}"),

@@ -49,23 +49,28 @@ _MAX_KEY_DIGITS = 2**17
 
 
 class Span(NamedTuple):
-    """Where a secret stands in its text, in code points, with the end exclusive."""
+    """Where a finding stands in its text, in code points, with the end exclusive.
+
+    An assignment begins with the name that it assigns to. Its ``label`` is the length of that part, which is no secret.
+    """
 
     kind: str
     start: int
     end: int
+    label: int = 0
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the ``spans`` of :func:`find_secrets`.
 
-    A null text has none. Null and repeated ids are passed on, and other columns are ignored. Nothing is shuffled.
+    Texts of any length are scanned whole, and a null or empty one has no spans. Null and repeated ids are passed on,
+    other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def spans(ids: pa.Array, texts: pa.Array) -> tuple:
         return ids, [find_secrets(text) if text else [] for text in _suspects(texts)]
 
-    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, label: bigint>>"
     return map_slices(docs.select(document_id(), whole_text()), spans, schema)
 
 
@@ -81,7 +86,7 @@ def redact_secrets(docs: DataFrame, replacement: str = REDACTION) -> DataFrame:
 def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Span]:
     """The secrets of a text by their start. Different kinds may overlap; on a tie the plain ones come first."""
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1) - match.start())
         for kind, (pattern, shortest) in PLAIN_KINDS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -161,8 +166,8 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 
 def _redact(text: str, replacement: str) -> str | None:
     pieces, done = [], 0
-    for span in find_secrets(text):
-        if span.start >= done:
-            pieces += [text[done : span.start], replacement]
-        done = max(done, span.end)
+    for start, end in sorted((span.start + span.label, span.end) for span in find_secrets(text)):
+        if start >= done:
+            pieces += [text[done:start], replacement]
+        done = max(done, end)
     return "".join([*pieces, text[done:]]) if pieces else None
