@@ -102,7 +102,8 @@ def format_chats(
     Spans count code points within the part, and their end is exclusive. An event that is delivered twice under one
     ``seq`` counts once; events without one all count. Null turns and numbers come last, and ties are settled by kind,
     role and text. A null role or text is empty, a null kind is a message, and an unknown kind is skipped. An event for
-    a turn without a message opens one. A null id is one conversation, and other columns are ignored.
+    a turn without a message opens one. A null id is one conversation. Long texts are kept whole, other columns are
+    ignored, and an empty log gives no rows.
     """
     kind = F.coalesce("kind", F.lit("message"))
     log = events.where(kind.isin(*KINDS)).select(

@@ -107,7 +107,8 @@ def find_contamination(
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
     Case, punctuation and spacing don't matter. A null text or one shorter than a shingle contains nothing and is
     contained in nothing. Repeated documents are each reported, a repeated item once, and null ids like any other.
-    Other columns are ignored. The documents are read once per block of the benchmark, and never shuffled.
+    Long texts are searched whole, other columns are ignored, and if either table is empty so is the result. The
+    documents are read once per block of the benchmark, and never shuffled.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")

@@ -9,7 +9,7 @@ that can't match a passage, before any overlap is counted.
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import document_id, whole_text
@@ -32,7 +32,8 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence's name and a text. Each passage counts for its closest template alone. Ties go
     to the longer template, then to the first name. Without a match, as for a null or empty text, the first two are
-    null and the list is empty. Rows with the same id, null included, are one document. Other columns are ignored.
+    null and the list is empty. Rows with the same id, null included, are one document. Long texts are searched whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -61,8 +61,9 @@ def assess(
 ) -> DataFrame:
     """One row per row of ``docs``, with the counts of :func:`measure`, the ``failed_rules`` and whether it is ``kept``.
 
-    The texts are read once and never shuffled. A null text is empty and fails the base rules. A null language or
-    source is a group like any other, repeated rows each count, and other columns are ignored.
+    Texts of any length are read once, whole, and never shuffled. A null text is empty and fails the base rules. A null
+    language or source is a group like any other, and a value right on a fence passes. Null ids are passed on, repeated
+    rows each count, other columns are ignored, and an empty table gives no rows.
     """
     measured = materialize(measure(docs), "text-measures")
     return apply_thresholds(measured, thresholds(sketch(measured, signals), signals, fence, min_documents), signals)

@@ -67,7 +67,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer. A component is all that links
     reach, and is named by its least id. Words are split at ASCII white space, with A to Z in lower case. A text
     shorter than a shingle is one shingle; a null text or one without words has fingerprint zero. Rows with a null or
-    repeated id are documents like any other, and other columns are ignored.
+    repeated id are documents like any other. Long texts count in full, other columns are ignored, and an empty table
+    gives no rows.
     """
     return _members(docs, shingle_words, max_distance).select(
         "doc_id",

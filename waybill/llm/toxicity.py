@@ -84,7 +84,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
 
     Those are the sentences that reach the threshold, or else the worst of a text that reaches it as a whole, each with
     its ``start`` and exclusive ``end`` in code points and its ``score``. A null or empty text scores the leak alone.
-    Null and repeated ids are passed on, and other columns are ignored. Nothing is shuffled.
+    Every sentence of a long text counts. Null and repeated ids are passed on, other columns are ignored, and an empty
+    table gives no rows. Nothing is shuffled.
     """
 
     def scored(ids: pa.Array, texts: pa.Array) -> tuple:
