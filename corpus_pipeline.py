@@ -1,6 +1,10 @@
 """From raw documents to token ids: drop what is toxic, repeated or leaked from a benchmark, redact secrets, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the corpus tables.
+
+All stages read texts of any length whole, treat a null text as empty, and turn an empty table into an empty one. The
+first four pass on every column, extra ones and nulls included. Rows with a null or repeated id are judged by their own
+text. Repeated rows are copies, so one of them stays, as does one of all the texts without words.
 """
 
 from pyspark.sql import DataFrame, SparkSession
