@@ -33,8 +33,8 @@ ENCODING_BYTES = 8 * 2**20
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_LETTER, _STOP = byte_class(string.ascii_letters), byte_class(".,:;!?")
-_VISIBLE = byte_class(string.ascii_letters + string.digits + string.punctuation)
+_is_letter, _is_stop = byte_class(string.ascii_letters), byte_class(".,:;!?")
+_is_visible = byte_class(string.ascii_letters + string.digits + string.punctuation)
 _SYMBOLS_AT_ONCE = 2**17
 
 
@@ -148,11 +148,11 @@ class Tokenizer:
     def _chunks(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """Cut around special tokens, and at those borders between words that a look at ASCII neighbours proves."""
         data, ends = flat_bytes(texts)
-        visible, cut = _VISIBLE[data], np.zeros(len(data) + 1, bool)
+        visible, cut = _is_visible(data), np.zeros(len(data) + 1, bool)
         lone_line_feed = (data[1:-1] == ord("\n")) & visible[:-2] & visible[2:]
         cut[1:-2] = lone_line_feed | (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         cut[2:-1] |= lone_line_feed
-        cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+        cut[1:-1] |= _is_letter(data[:-1]) & _is_stop(data[1:])
         for start, end in pairwise(ends.tolist()):
             for match in self._special.finditer(data, start, end):
                 cut[match.start() : match.end()] = False
@@ -194,7 +194,8 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text, with nothing added.
 
-    A null text has no tokens. Null and repeated ids are passed on, and other columns are ignored. Nothing is shuffled.
+    A null or empty text has no tokens, and a long one isn't truncated. Null and repeated ids are passed on, other
+    columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def encoded(doc_ids: pa.Array, texts: pa.Array) -> tuple:

@@ -14,7 +14,7 @@ as much as they do.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,17 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import cut_lists, hash_numbers
+from waybill.llm.arrays import borders, cut_bytes, cut_lists, flat_bytes, hash_numbers
 from waybill.llm.corpus import document_id, map_slices, short_lived_shuffles, whole_text
 from waybill.llm.words import Words
 from waybill.operators.stacking import union_all
+from waybill.session import session_settings
 from waybill.sources.scratch import materialize, release
 
 ORDER = 3
 BACKOFF = 0.4
 
 # Exploded n-grams take many times the space of their text, so they are shuffled in up to this many passes.
-PASSES = 3
+COUNTING_PASSES, SCORING_PASSES = 3, 2
 
 # A hash partition gets the n-grams of at most this much text, which are about a million and a half.
 PARTITION_BYTES = 6 * 2**20
@@ -44,7 +45,13 @@ FREQUENT_NGRAMS = 2**20
 # Gains are whole multiples of this, so that their sum doesn't depend on the order of addition.
 _UNIT = 2.0**-30
 _ARRAY_LENGTH = 2048
-_TALLY = ("prefix", "suffix", "length", "count")
+_TALLY = {"prefix": np.int64, "suffix": np.int64, "length": np.int8, "count": np.int32}
+_FOR_HASHES = {
+    "parquet.enable.dictionary#gram": "false",
+    "parquet.enable.dictionary#prefix": "false",
+    "parquet.enable.dictionary#suffix": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -69,13 +76,13 @@ class _Pass:
     def takes(self, grams: np.ndarray) -> np.ndarray:
         return (grams & 0xFFFF) * self.passes >> 16 == self.number
 
-    def pack(self, grams: np.ndarray, columns: Sequence[np.ndarray | pa.Array]) -> list[pa.Array]:
+    def pack(self, grams: np.ndarray, columns: Sequence, cut: Callable = cut_lists) -> list[pa.Array]:
         """The partition of each array, and the columns cut into arrays."""
         part = ((grams >> 32 & 0xFFFFFFFF) * self.partitions >> 32).astype(np.min_scalar_type(self.partitions))
         order = np.argsort(part, kind="stable")
         starts = np.union1d(np.flatnonzero(np.diff(part[order])) + 1, np.arange(0, len(order), _ARRAY_LENGTH))
         sizes = np.diff(starts, append=len(order))
-        arrays = [cut_lists(values.take(order), sizes) for values in columns]
+        arrays = [cut(values.take(order), sizes) for values in columns]
         return [pa.array(part[order[starts]], pa.int32()), *arrays]
 
     def partitioned(self, table: DataFrame) -> DataFrame:
@@ -86,7 +93,11 @@ class _Pass:
 
 
 def fit(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, leave_one_out: bool = False, passes: int = PASSES
+    docs: DataFrame,
+    order: int = ORDER,
+    backoff: float = BACKOFF,
+    leave_one_out: bool = False,
+    passes: int = COUNTING_PASSES,
 ) -> BackoffModel:
     """Count all n-grams up to ``order`` in all texts. Case and punctuation don't matter, and repeated rows each count.
 
@@ -95,24 +106,26 @@ def fit(
     """
     own, texts = int(leave_one_out), docs.select(whole_text())
     size = _text_bytes(texts)
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), session_settings(docs.sparkSession, _FOR_HASHES):
         counts = [materialize(_count(texts, order, own, one), "ngram-counts") for one in _plan(texts, size, passes)]
         singles = union_all(counts).where("length = 1")
         words = max((singles.agg(F.sum(F.col("count") + own)).first()[0] or 0) - own, 1)
         singles = singles.where("count > 0").withColumns({"context": F.lit(words), "lower": F.lit(1 / words)})
         tables = [_stored_gains(singles, backoff)]
         for length in range(2, order + 1):
-            joined = (_with_shorter(table.where(F.col("length") == length), tables[-1]) for table in counts)
-            tables.append(union_all(_stored_gains(table, backoff) for table in joined))
+            longer = union_all(counts).where(F.col("length") == length)
+            tables.append(_stored_gains(_with_shorter(longer, tables[-1]), backoff))
     release(*counts)
     return BackoffModel(union_all(tables).drop("context"), words, size, order, backoff)
 
 
-def score(docs: DataFrame, model: BackoffModel, passes: int = PASSES, frequent: int = FREQUENT_NGRAMS) -> DataFrame:
+def score(
+    docs: DataFrame, model: BackoffModel, passes: int = SCORING_PASSES, frequent: int = FREQUENT_NGRAMS
+) -> DataFrame:
     """One row per ``doc_id``, with ``n_words``, the natural ``log_score`` of all its words, and their ``perplexity``.
 
     A null text, or one without words, has a log-score of zero and a null perplexity. Rows with the same id, null
-    included, are added up. Other columns are ignored.
+    included, are added up. Long texts count in full, other columns are ignored, and an empty table gives no rows.
     """
     texts, common, sums = docs.select(document_id(), whole_text()), _most_frequent(model.ngrams, frequent), []
     totals = F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")
@@ -143,7 +156,7 @@ def _ngrams(words: Words, order: int, one: _Pass) -> Iterator[tuple[np.ndarray,
     suffix = words.hashes()
     prefix = np.zeros_like(suffix)
     for length in range(1, order + 1):
-        gram = hash_numbers(prefix, suffix)
+        gram = suffix if length == 1 else hash_numbers(prefix << 1 ^ suffix)
         taken = np.flatnonzero(words.within_text(length) & one.takes(gram))
         yield words.text[taken], gram[taken], prefix[taken], suffix[taken]
         prefix, suffix = gram[:-1], gram[1:]
@@ -157,17 +170,20 @@ def _count(texts: DataFrame, order: int, own: int, one: _Pass) -> DataFrame:
         gram, prefix, suffix = map(np.concatenate, zip(*ngrams))
         length = np.repeat(np.arange(1, order + 1, dtype=np.int8), [len(grams) for grams, _, _ in ngrams])
         gram, *columns = _add_up(gram, prefix, suffix, length, np.ones(len(gram), np.int32))
-        return one.pack(gram, columns)
+        return one.pack(gram, columns, as_bytes)
+
+    def as_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return cut_bytes(values.view(np.uint8), borders(sizes) * values.itemsize, pa.binary())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.int8, np.int64)]
         for batch in batches:
-            columns = [batch[name].flatten().to_numpy() for name in _TALLY]
-            totals = _add_up(*map(np.concatenate, zip(totals, [hash_numbers(*columns[:2]), *columns])))
+            columns = [flat_bytes(batch[name])[0].view(kind) for name, kind in _TALLY.items()]
+            totals = _add_up(*map(np.concatenate, zip(totals, [columns[0] << 1 ^ columns[1], *columns])))
         _, prefix, suffix, length, count = totals
-        yield pa.record_batch([prefix, suffix, length, count - own], names=_TALLY).filter((count > own) | (length == 1))
+        yield pa.record_batch([prefix, suffix, length, count - own], [*_TALLY]).filter((count > own) | (length == 1))
 
-    arrays = "part int, prefix array<bigint>, suffix array<bigint>, length array<tinyint>, count array<int>"
+    arrays = ", ".join(["part int", *(f"{name} binary" for name in _TALLY)])
     tallies = map_slices(texts, tally, arrays).repartitionById(one.partitions, "part")
     return tallies.mapInArrow(merge, "prefix bigint, suffix bigint, length tinyint, count bigint")
 
@@ -191,8 +207,8 @@ def _with_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
 def _stored_gains(counts: DataFrame, backoff: float) -> DataFrame:
     """An n-gram's gain is the logarithm of its relative frequency over what backing off would have scored."""
     gain = F.rint(F.ln(F.col("count") / F.col("context") / (backoff * F.col("lower"))) / _UNIT).cast("bigint")
-    gram = F.xxhash64("prefix", "suffix").alias("gram")
-    return materialize(counts.select(gram, "count", "context", gain.alias("gain")), "ngrams", "zstd")
+    gram = F.expr("IF(length = 1, suffix, xxhash64(shiftleft(prefix, 1) ^ suffix)) AS gram")
+    return materialize(counts.select(gram, "count", "context", gain.alias("gain")), "ngrams")
 
 
 def _most_frequent(ngrams: DataFrame, limit: int) -> pa.Table:

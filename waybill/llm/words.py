@@ -1,6 +1,7 @@
 """The words and sentences of a batch of texts. A word is a run of letters, marks and digits, in lower case."""
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ _SEPARATORS_BEYOND_ASCII = r"[^\pL\pM\pN\x00-\x7f]+"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def byte_class(characters: str) -> np.ndarray:
-    """A table that tells for each byte whether it is one of these ASCII characters."""
-    return np.isin(np.arange(256), list(characters.encode("ascii")))
+def byte_class(characters: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of an array of bytes for being these characters, which stand for their own code points."""
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return lambda data: np.frombuffer(data.tobytes().translate(table), bool)
 
 
-_IN_WORD = byte_class(string.ascii_letters + string.digits) | (np.arange(256) >= 128)
-_STOP, _BLANK = byte_class(".!?"), byte_class(" \t")
+_in_word = byte_class(string.ascii_letters + string.digits + "".join(map(chr, range(128, 256))))
+_is_stop, _is_blank = byte_class(".!?"), byte_class(" \t")
 
 
 class Words:
@@ -27,7 +29,7 @@ class Words:
     def __init__(self, texts: pa.StringArray):
         data, ends = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATORS_BEYOND_ASCII, " "))
         spaced = np.concatenate([np.insert(data, ends[:-1], 0), np.zeros(8, np.uint8)])
-        inside = _IN_WORD.take(spaced)
+        inside = _in_word(spaced)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self._eight_bytes_at = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
         self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
@@ -70,9 +72,9 @@ def split_sentences(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """
     data, ends = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
-    after_stop = np.concatenate([[False], _STOP.take(data)])
+    after_stop = np.concatenate([[False], _is_stop(data)])
     after_stop[ends] = False
-    cut[1:] = (data == ord("\n")) | after_stop[:-1] & _BLANK.take(data)
+    cut[1:] = (data == ord("\n")) | after_stop[:-1] & _is_blank(data)
     cut[ends] = True
     cuts = np.flatnonzero(cut)
     return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, ends))
