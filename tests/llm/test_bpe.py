@@ -12,7 +12,7 @@ from tests.llm.texts import ODD_ROWS, documents
 from tests.support import bag, frame
 from waybill.llm import bpe
 
-AWKWARD = [*"aAsé .,!'\n\t1Σİß́  \x1c\x85<|>📦", "  ", "'ll", "the", "ing", "<|endoftext|>", "<|startoftext|>"]
+AWKWARD = [*"aAsé× .,!'\n\t1Σİß́  \x1c\x85<|>📦", "  ", "'ll", "the", "ing", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=30).map("".join), max_size=8)
 
 

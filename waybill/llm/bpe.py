@@ -26,14 +26,14 @@ from waybill.llm.arrays import borders, cut_bytes, cut_lists, flat_bytes, flat_l
 from waybill.llm.corpus import document_id, map_slices, whole_text
 from waybill.llm.words import byte_class
 
-# The more text is encoded together, the fewer of its words are distinct.
+# The more text is encoded together, the fewer of its words are distinct, but the more memory a task needs.
 ENCODING_BYTES = 8 * 2**20
 
 # The split pattern of vocabularies that drop white space. Byte-level ones keep a space with the word after it.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_is_letter, _is_stop = byte_class(string.ascii_letters), byte_class(".,:;!?")
+_is_letter = byte_class(string.ascii_letters)
 _is_visible = byte_class(string.ascii_letters + string.digits + string.punctuation)
 _SYMBOLS_AT_ONCE = 2**17
 
@@ -146,13 +146,14 @@ class Tokenizer:
         return texts
 
     def _chunks(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-        """Cut around special tokens, and at those borders between words that a look at ASCII neighbours proves."""
+        """Cut around special tokens, and at those borders between words that a look at Latin neighbours proves."""
         data, ends = flat_bytes(texts)
-        visible, cut = _is_visible(data), np.zeros(len(data) + 1, bool)
+        letter, cut = _latin_letters(data), np.zeros(len(data) + 1, bool)
+        visible = letter | _is_visible(data)
         lone_line_feed = (data[1:-1] == ord("\n")) & visible[:-2] & visible[2:]
         cut[1:-2] = lone_line_feed | (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         cut[2:-1] |= lone_line_feed
-        cut[1:-1] |= _is_letter(data[:-1]) & _is_stop(data[1:])
+        cut[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
         for start, end in pairwise(ends.tolist()):
             for match in self._special.finditer(data, start, end):
                 cut[match.start() : match.end()] = False
@@ -229,6 +230,15 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_slices(docs.select(document_id(), whole_text()), both_ways, schema, ENCODING_BYTES)
 
 
+def _latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 belong to a letter of a plain word. The accented ones share a first byte with × and ÷."""
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter = _is_letter(data).copy()
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    return letter
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of adjacent equal pairs, as in "aaaa", every second one from the left."""
     run_starts = np.where(np.diff(places, prepend=-2) == 1, 0, places)

@@ -62,7 +62,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(byte_sizes(batch.columns[-1]), slice_bytes):
+            for part in portions(_byte_sizes(batch.columns[-1]), slice_bytes):
                 columns = zip(work(*batch[part].columns), fields.types, strict=True)
                 yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=fields)
 
@@ -75,7 +75,7 @@ def of_text(work: Callable[[pa.StringArray], Values], returns: str) -> Column:
 
     @F.arrow_udf(returns)
     def per_text(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(texts[part]), kind) for part in portions(byte_sizes(texts), SLICE_BYTES)]
+        parts = [pa.array(work(texts[part]), kind) for part in portions(_byte_sizes(texts), SLICE_BYTES)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return per_text(whole_text())
@@ -98,7 +98,7 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def byte_sizes(values: pa.Array) -> np.ndarray:
+def _byte_sizes(values: pa.Array) -> np.ndarray:
     """The bytes in each text, or in each list of numbers."""
     if pa.types.is_list(values.type):
         return pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width

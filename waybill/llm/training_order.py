@@ -19,9 +19,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import borders, cut_bytes, hash_numbers, portions
+from waybill.llm.arrays import borders, cut_bytes, hash_numbers
 from waybill.llm.bpe import ENCODING_BYTES, Tokenizer
-from waybill.llm.corpus import byte_sizes, document_id, map_slices, short_lived_shuffles, text_hash, whole_text
+from waybill.llm.corpus import document_id, map_slices, short_lived_shuffles, text_hash, whole_text
+from waybill.session import session_settings
 from waybill.sources.files import StoragePath
 from waybill.sources.inputs import no_rows
 from waybill.sources.scratch import materialize, release
@@ -31,9 +32,10 @@ SEQUENCES_PER_SHARD = 4096
 END_TOKEN = "<|endoftext|>"
 
 # The shards are written in this many passes, so that only a part of the tokens is in shuffle files at a time.
-PASSES = 3
+PASSES = 2
 
 _FEISTEL_STEPS = 6
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BYTES)}
 
 
 def permute(numbers: np.ndarray, count: int, key: int, inverse: bool = False) -> np.ndarray:
@@ -99,13 +101,14 @@ def write_shards(
 
     The index has each row's ``doc_id``, ``first_token`` in the stream and ``n_tokens``. Every row counts, repeated or
     not; null ids come first, and a hash of the text orders equal ids. A null or empty text is just the end token, which
-    also pads the last sequence. An empty table gives no shards. Other columns are ignored.
+    also pads the last sequence. A long text runs on over many sequences. An empty table gives no shards, and other
+    columns are ignored.
     """
     spark, target = docs.sparkSession, StoragePath(docs.sparkSession, folder)
     if target.child_names():
         raise FileExistsError(f"{folder} is not empty")
     id_bytes, end_id = 2 if tokenizer.size <= 2**16 else 4, tokenizer.special_ids[end_token]
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), session_settings(spark, _SMALL_BATCHES):
         stored = materialize(_encode_in_order(docs, tokenizer, end_id, id_bytes), "tokens", "zstd")
         totals = dict(stored.groupBy("part").sum("n_tokens").collect())
         starts = borders([totals.get(part, 0) for part in range(max(totals, default=0) + 1)]).tolist()
@@ -172,7 +175,7 @@ def _encode_in_order(docs: DataFrame, tokenizer: Tokenizer, end_id: int, id_byte
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for rows in (batch[part] for batch in batches for part in portions(byte_sizes(batch["text"]), ENCODING_BYTES)):
+        for rows in batches:
             ids, counts = tokenizer.encode(rows["text"])
             stream, ends = np.insert(ids.astype(f"<u{id_bytes}"), np.cumsum(counts), end_id), borders(counts + 1)
             tokens = cut_bytes(stream.view(np.uint8), ends * id_bytes, pa.binary())
