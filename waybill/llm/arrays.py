@@ -49,14 +49,19 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def hash_numbers(*columns: np.ndarray, seed: int = SPARK_SEED) -> np.ndarray:
     """The XXH64 of rows of 64-bit numbers, equal to Spark's ``xxhash64`` of the same bigint columns."""
     state = np.full(len(columns[0]), seed, np.uint64)
+    lane, spare = np.empty_like(state), np.empty_like(state)
     for column in columns:
+        _rotate(np.multiply(column.view(np.uint64), PRIME_2, out=lane), 31, spare)
+        lane *= PRIME_1
         state += PRIME_5 + np.uint64(8)
-        state ^= _rotate(column.view(np.uint64) * PRIME_2, 31) * PRIME_1
-        state = _rotate(state, 27) * PRIME_1 + PRIME_4
+        state ^= lane
+        _rotate(state, 27, spare)
+        state *= PRIME_1
+        state += PRIME_4
         for shift, prime in ((33, PRIME_2), (29, PRIME_3)):
-            state ^= state >> shift
+            state ^= np.right_shift(state, shift, out=spare)
             state *= prime
-        state ^= state >> 32
+        state ^= np.right_shift(state, 32, out=spare)
     return state.view(np.int64)
 
 
@@ -82,5 +87,8 @@ def cut_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(borders(sizes).astype(np.int32), values)
 
 
-def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
-    return values << bits | values >> (64 - bits)
+def _rotate(values: np.ndarray, bits: int, spare: np.ndarray) -> None:
+    """Rotate to the left in place. Allocating an array for each step would take longer than the steps do."""
+    np.right_shift(values, 64 - bits, out=spare)
+    values <<= bits
+    values |= spare

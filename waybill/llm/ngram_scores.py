@@ -74,7 +74,9 @@ class _Pass:
     partitions: int
 
     def takes(self, grams: np.ndarray) -> np.ndarray:
-        return (grams & 0xFFFF) * self.passes >> 16 == self.number
+        first, end = (math.ceil(number * 2**16 / self.passes) for number in (self.number, self.number + 1))
+        low = grams.astype(np.uint16)
+        return (low >= first) & (low <= end - 1)
 
     def pack(self, grams: np.ndarray, columns: Sequence, cut: Callable = cut_lists) -> list[pa.Array]:
         """The partition of each array, and the columns cut into arrays."""
@@ -131,9 +133,8 @@ def score(
     totals = F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")
     with short_lived_shuffles(docs.sparkSession):
         for one in _plan(texts, max(_text_bytes(texts), model.text_bytes), passes):
-            table = one.partitioned(model.ngrams.select("gram", "gain")).hint("shuffle_hash")
-            terms = _exploded(texts, model, common, one).join(table, ["part", "gram"], "left")
-            terms = terms.withColumn("gain", F.coalesce("local_gain", "gain")).where("gain IS NOT NULL")
+            table = one.partitioned(model.ngrams.select("gram", "gain"))
+            terms = _with_gains(_exploded(texts, model, common, one), table)
             sums.append(materialize(terms.groupBy("doc_id").agg(*totals), "log-scores"))
     log_score = (F.col("gain") * _UNIT).alias("log_score")
     scores = union_all(sums).groupBy("doc_id").agg(*totals).select("doc_id", "n_words", log_score)
@@ -151,22 +152,24 @@ def _plan(texts: DataFrame, size: int, most_passes: int) -> list[_Pass]:
     return [_Pass(number, passes, max(math.ceil(partitions / passes), cores)) for number in range(passes)]
 
 
-def _ngrams(words: Words, order: int, one: _Pass) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length, the text, hash, prefix and suffix of the n-grams of a pass. A single word has prefix zero."""
-    suffix = words.hashes()
-    prefix = np.zeros_like(suffix)
+def _ngrams(words: Words, order: int, one: _Pass) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hash of the n-gram that starts at each word, and the places of those in this pass."""
+    grams = words.hashes()
     for length in range(1, order + 1):
-        gram = suffix if length == 1 else hash_numbers(prefix << 1 ^ suffix)
-        taken = np.flatnonzero(words.within_text(length) & one.takes(gram))
-        yield words.text[taken], gram[taken], prefix[taken], suffix[taken]
-        prefix, suffix = gram[:-1], gram[1:]
+        if length > 1:
+            grams = hash_numbers(grams[:-1] << 1 ^ grams[1:])
+        yield grams, np.flatnonzero(words.within_text(length) & one.takes(grams))
 
 
 def _count(texts: DataFrame, order: int, own: int, one: _Pass) -> DataFrame:
-    """A pass's counts less ``own``: of every word, and of the longer n-grams that have a count left."""
+    """A pass's counts less ``own``: of every word, whose prefix is zero, and of longer n-grams with a count left."""
 
     def tally(contents: pa.Array) -> list:
-        ngrams = [columns[1:] for columns in _ngrams(Words(contents), order, one)]
+        ngrams, shorter = [], None
+        for grams, at in _ngrams(Words(contents), order, one):
+            ends = (np.zeros_like(at), grams[at]) if shorter is None else (shorter[at], shorter[1:][at])
+            ngrams.append((grams[at], *ends))
+            shorter = grams
         gram, prefix, suffix = map(np.concatenate, zip(*ngrams))
         length = np.repeat(np.arange(1, order + 1, dtype=np.int8), [len(grams) for grams, _, _ in ngrams])
         gram, *columns = _add_up(gram, prefix, suffix, length, np.ones(len(gram), np.int32))
@@ -219,6 +222,19 @@ def _most_frequent(ngrams: DataFrame, limit: int) -> pa.Table:
     return ngrams.where(magnitude > max(too_low, default=-1)).select("gram", "gain").toArrow()
 
 
+def _with_gains(exploded: DataFrame, table: DataFrame) -> DataFrame:
+    """The exploded rows that have a gain, their own or the table's.
+
+    Spark probes much faster if a join's keys fit one long. So the keys are the partition and the low half of the hash,
+    and the whole hashes are compared in a form that doesn't become a key.
+    """
+    low_half = F.expr("int(shiftright(shiftleft(gram, 32), 32))")
+    wanted, known = exploded.withColumn("low", low_half), table.withColumn("low", low_half).hint("shuffle_hash")
+    same = F.expr("wanted.part = known.part AND wanted.low = known.low AND (wanted.gram ^ known.gram) = 0")
+    terms = wanted.alias("wanted").join(known.alias("known"), same, "left")
+    return terms.select("doc_id", "n_words", F.coalesce("local_gain", "gain").alias("gain")).where("gain IS NOT NULL")
+
+
 def _exploded(texts: DataFrame, model: BackoffModel, common: pa.Table, one: _Pass) -> DataFrame:
     """A pass's n-grams that are to be looked up, and for each text a row with the ``local_gain`` of all the others.
 
@@ -233,7 +249,8 @@ def _exploded(texts: DataFrame, model: BackoffModel, common: pa.Table, one: _Pas
         n_words = words.counts * (one.number == 0)
         n_ngrams = sum(np.maximum(n_words - context, 0) for context in range(order))
         total = np.rint((n_words * unknown + n_ngrams * step) / _UNIT).astype(np.int64)
-        for text, gram, _, _ in _ngrams(words, order, one):
+        for grams, at in _ngrams(words, order, one):
+            text, gram = words.text[at], grams[at]
             position = frequent.get_indexer(gram)
             is_rare, is_frequent = np.flatnonzero(position < 0), np.flatnonzero(position >= 0)
             np.add.at(total, text[is_frequent], gains[position[is_frequent]])

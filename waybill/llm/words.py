@@ -4,12 +4,13 @@ import string
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from waybill.llm.arrays import borders, cut_bytes, flat_bytes, hash_numbers, owners, ranges
 
-_SEPARATORS_BEYOND_ASCII = r"[^\pL\pM\pN\x00-\x7f]+"
+_SEPARATOR = r"[^\pL\pM\pN]"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -27,13 +28,14 @@ class Words:
     """All words of the texts in reading order. ``counts`` has the number in each text, ``text`` each word's text."""
 
     def __init__(self, texts: pa.StringArray):
-        data, ends = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATORS_BEYOND_ASCII, " "))
-        spaced = np.concatenate([np.insert(data, ends[:-1], 0), np.zeros(8, np.uint8)])
+        data, ends = flat_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts), " "))
+        spaced = np.concatenate([data, np.zeros(8, np.uint8)])
+        _blank_wide_separators(spaced)
         inside = _in_word(spaced)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self._eight_bytes_at = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
         self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
-        self.counts = np.diff(np.searchsorted(self._starts, ends + np.arange(len(ends))))
+        self.counts = np.diff(np.searchsorted(self._starts, ends))
         self.text = owners(self.counts)
 
     def hashes(self) -> np.ndarray:
@@ -78,3 +80,14 @@ def split_sentences(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     cut[ends] = True
     cuts = np.flatnonzero(cut)
     return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, ends))
+
+
+def _blank_wide_separators(data: np.ndarray) -> None:
+    """Zero the UTF-8 characters beyond ASCII that belong to no word. Each different one is classified once."""
+    starts = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    which, encodings = pd.factorize(eight_bytes_at[starts] & _LOW_BYTES[sizes])
+    characters = pa.array(encodings.astype("<u8").view("S8").tolist(), pa.string())
+    separates = pc.match_substring_regex(characters, _SEPARATOR).to_numpy(zero_copy_only=False)[which]
+    data[ranges(starts[separates], sizes[separates])] = 0
