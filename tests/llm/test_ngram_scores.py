@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents, plain_words, prose, windows
-from tests.support import by_key, final_plan
+from tests.support import bag, by_key, final_plan, frame
 from waybill.llm import ngram_scores
 from waybill.session import session_settings
 
@@ -59,6 +59,13 @@ def test_empty_tables_can_be_fitted_and_scored(spark):
     assert_scores(ngram_scores.score(documents(spark, [(1, "word")]), model, passes=1), {1: [math.log(0.4)]})
 
 
+def test_hashes_that_share_only_their_low_half_are_different_ngrams(spark):
+    rows = [(0, 7, 1, None, None), (0, 2**40 + 7, 2, None, None), (0, 7 - 2**40, 3, None, None)]
+    exploded = frame(spark, "part int, gram bigint, doc_id bigint, n_words bigint, local_gain bigint", rows)
+    table = frame(spark, "part int, gram bigint, gain bigint", [(0, 7, 10), (0, 7 - 2**40, 30)])
+    assert bag(ngram_scores._with_gains(exploded, table)) == bag([(1, None, 10), (3, None, 30)])
+
+
 def test_the_join_leaves_both_sides_in_their_hash_partitions(spark, monkeypatch):
     docs, plans = documents(spark, CORPUS[:20]), []
     model = ngram_scores.fit(docs, order=1)

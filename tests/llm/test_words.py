@@ -12,7 +12,7 @@ from waybill.llm.arrays import hash_numbers, portions
 from waybill.llm.words import Words, split_sentences
 from waybill.session import session_settings
 
-PIECES = ["a", "A", "é", "É", "abcdefgh", "7", " ", ". ", "\n", "—", "📦"]
+PIECES = ["a", "A", "é", "É", "abcdefgh", "7", " ", ". ", "\n", "—", "«", "\xa0", "語", "𐌰", "📦"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map("".join))
 
 
