@@ -94,6 +94,24 @@ def test_a_credential_is_found_inside_encoded_text():
     assert not found(b64(b"nothing to see in this sentence"))
 
 
+@pytest.mark.parametrize("encode", [b64, lambda data: data.hex().upper()])
+def test_keys_of_any_size_are_found(encode):
+    large = {
+        "key_store": der(0x30, der(2, b"\3"), der(0x30, der(6, noise(9)), der(0xA0, der(4, noise(300_000))))),
+        "openssh_key": KEYS["openssh_key"][:-140] + fields(noise(300_000)),
+    }
+    for kind, key in large.items():
+        assert (kind, encode(key)) in found(f"key {encode(key)} end")
+        assert kind not in dict(found(encode(key[:-3])))
+
+
+@pytest.mark.parametrize("inner, kinds", [("password: not-real", ["encoded_secret"]), ("nothing to see in here", [])])
+def test_any_number_of_encodings_is_undone(inner, kinds):
+    for _ in range(25):
+        inner = base64.encodebytes(inner.encode()).decode()
+    assert [span.kind for span in find_secrets(inner)] == kinds
+
+
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
     rows = [(1, f'é token = "{"a" * 40}.tail" and {b64(RSA)} end'), *ODD_ROWS]
     expected = [(1, 'é token = "[REDACTED]" and [REDACTED] end'), *ODD_ROWS[:6], (907, "[REDACTED]"), *ODD_ROWS[7:]]

@@ -33,15 +33,23 @@ SIGNATURE_BYTES = {
 
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and size of the private key that the bytes begin with, if all its nested lengths are consistent."""
+    end = declared_size(data)
+    if end > len(data):
+        return None
+    if data.startswith(OPENSSH_MAGIC):
+        return "openssh_key", end
     try:
-        if data.startswith(OPENSSH_MAGIC):
-            return "openssh_key", _openssh_end(data)
-        outline, end = _outline(data, 0, len(data), _MAX_NESTING)
+        outline, _ = _outline(data, 0, end, _MAX_NESTING)
     except ValueError:
         return None
     return next(((kind, end) for kind, shape in KEY_OUTLINES.items() if re.fullmatch(shape, outline)), None)
 
 
+def declared_size(data: bytes) -> int:
+    """The size of a key that begins with these bytes. If it exceeds theirs, more bytes may show it to be larger yet."""
+    return _openssh_end(data) if data.startswith(OPENSSH_MAGIC) else _content(data, 0)[1]
+
+
 def is_signed_token(header: bytes, signature: bytes) -> bool:
     """Whether the header is a JSON object that names a signing algorithm, and the signature has that one's size."""
     try:
@@ -50,17 +58,23 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
         return False
 
 
+def _content(data: bytes, start: int) -> tuple[int, int]:
+    """Where the content of the DER element at ``start`` begins and ends, according to its header."""
+    size = int.from_bytes(data[start + 1 : start + 2], "big")
+    if size < 0x80:
+        return start + 2, start + 2 + size
+    content = start + 2 + size - 0x80
+    return content, content + int.from_bytes(data[start + 2 : content], "big")
+
+
 def _outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str, int]:
     """The outline and the end of the DER element at ``start``, which must end by ``limit``."""
     if start + 2 > limit or not depth:
         raise ValueError("no element here")
-    tag, size, content = data[start], data[start + 1], start + 2
-    if size >= 0x80:
-        content += size - 0x80
-        size = int.from_bytes(data[start + 2 : content], "big")
-        if size < 0x80:
-            raise ValueError("a length in other than its shortest form")
-    end = content + size
+    content, end = _content(data, start)
+    tag, size = data[start], end - content
+    if size < 0x80 <= data[start + 1]:
+        raise ValueError("a length in other than its shortest form")
     if end > limit:
         raise ValueError("an element that overruns its container")
     if not tag & _CONSTRUCTED:
@@ -80,9 +94,9 @@ def _openssh_end(data: bytes) -> int:
 
     def skip(at: int, fields: int) -> int:
         for _ in range(fields):
-            at += 4 + number(at)
             if at > len(data):
-                raise ValueError("a field that overruns the key")
+                break
+            at += 4 + number(at)
         return at
 
     at = skip(len(OPENSSH_MAGIC), 3)

@@ -9,7 +9,7 @@ import base64
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import document_id, map_slices, of_text, whole_text
-from waybill.llm.key_formats import is_signed_token, private_key
+from waybill.llm.key_formats import declared_size, is_signed_token, private_key
 
 REDACTION = "[REDACTED]"
 
@@ -43,9 +43,8 @@ _SIGNED_TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,})\.[\w-]*\.([\w-]{43,}
 # Every text with a finding matches this, which one pass of a linear-time engine decides for a whole batch.
 _WORTH_SCANNING = rf"""(?i:{_KEYWORDS})["']? *[:=]|{_DIGIT}{{20}}"""
 
-_MAX_ENCODINGS = 3
-# The hex digits of 64 KB. The largest RSA keys in use take 10 KB.
-_MAX_KEY_DIGITS = 2**17
+# Enough of a key to tell its format and the first length that it declares.
+_HEADER_BYTES = 16
 
 
 class Span(NamedTuple):
@@ -83,8 +82,16 @@ def redact_secrets(docs: DataFrame, replacement: str = REDACTION) -> DataFrame:
     return docs.withColumn("text", F.coalesce(of_text(redacted, "string"), "text"))
 
 
-def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Span]:
-    """The secrets of a text by their start. Different kinds may overlap; on a tie the plain ones come first."""
+def find_secrets(text: str) -> list[Span]:
+    """The secrets of a text by their start. Different kinds may overlap; on a tie the plain ones come first.
+
+    Keys may have any size, and lie under any number of encodings.
+    """
+    return _find(text, {})
+
+
+def _find(text: str, judged: dict[str, bool]) -> list[Span]:
+    """``judged`` has the digits decoded so far. Without it, each further encoding could double the work."""
     spans = [
         Span(kind, *match.span(), match.start(1) - match.start())
         for kind, (pattern, shortest) in PLAIN_KINDS.items()
@@ -96,12 +103,12 @@ def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Span]:
     for match in _SIGNED_TOKEN.finditer(unescaped):
         if is_signed_token(_from_base64(match[1]), _from_base64(match[2])):
             spans.append(Span("signed_token", match.start(), match.end(2)))
-    for run in _ENCODED_RUN.finditer(unescaped) if encodings else ():
-        spans += _confirmed(list(_ENCODED_LINE.finditer(unescaped, *run.span())), encodings)
+    for run in _ENCODED_RUN.finditer(unescaped):
+        spans += _confirmed(list(_ENCODED_LINE.finditer(unescaped, *run.span())), judged)
     return sorted(spans, key=lambda span: span.start)
 
 
-def _confirmed(lines: list[re.Match], encodings: int) -> Iterator[Span]:
+def _confirmed(lines: list[re.Match], judged: dict[str, bool]) -> Iterator[Span]:
     """The secrets in consecutive lines of digits. A key may start at any line, and tells by itself where it ends."""
     digits = "".join(line[0] for line in lines)
     starts = [0, *accumulate(len(line[0]) for line in lines)]
@@ -115,16 +122,18 @@ def _confirmed(lines: list[re.Match], encodings: int) -> Iterator[Span]:
             number, found = last, True
         number += 1
     if not found:
-        yield from _encoded_texts(lines, encodings - 1)
+        yield from _encoded_texts(lines, judged)
 
 
-def _encoded_texts(lines: list[re.Match], encodings: int) -> list[Span]:
+def _encoded_texts(lines: list[re.Match], judged: dict[str, bool]) -> list[Span]:
     """Text doesn't tell where it ends. The last line may be the next word, and the lines may be unrelated values."""
 
     def holds_secret(some: list[re.Match]) -> bool:
         digits = "".join(line[0] for line in some)
-        decode = _from_hex if re.fullmatch("[0-9a-fA-F]+", digits) else _from_base64
-        return _has_credential(decode(digits), encodings)
+        if digits not in judged:
+            decode = _from_hex if re.fullmatch("[0-9a-fA-F]+", digits) else _from_base64
+            judged[digits] = _has_credential(decode(digits), judged)
+        return judged[digits]
 
     wrapped = next(filter(holds_secret, [lines, lines[:-1]]), None)
     secrets = [wrapped] if wrapped else [[line] for line in lines if len(lines) > 1 and holds_secret([line])]
@@ -134,16 +143,27 @@ def _encoded_texts(lines: list[re.Match], encodings: int) -> list[Span]:
 def _encoded_key(digits: str, start: int) -> tuple[str, int] | None:
     """The kind of the private key that begins at this digit, and its number of digits."""
     for opening, decode, bits in ((_BASE64_OPENING, _from_base64, 6), (_HEX_OPENING, _from_hex, 4)):
-        key = opening.match(digits, start) and private_key(decode(digits[start : start + _MAX_KEY_DIGITS]))
+        key = opening.match(digits, start) and private_key(_declared_bytes(digits, start, decode, bits))
         if key:
             return key[0], math.ceil(8 * key[1] / bits)
     return None
 
 
-def _has_credential(data: bytes, encodings: int) -> bool:
+def _declared_bytes(digits: str, start: int, decode: Callable[[str], bytes], bits: int) -> bytes:
+    """Decode from this digit on, in doubling steps, until the bytes hold what they declare or the digits can't."""
+    data, wanted = b"", _HEADER_BYTES
+    while len(data) < wanted <= (len(digits) - start) * bits // 8:
+        data = decode(digits[start : start + 2 * 8 * wanted // bits])
+        if len(data) < wanted:
+            break
+        wanted = declared_size(data)
+    return data
+
+
+def _has_credential(data: bytes, judged: dict[str, bool]) -> bool:
     """Whether the bytes are text with a credential. Hex digits alone are too weak a sign at second hand."""
     try:
-        return any(span.kind != "hex" for span in find_secrets(data.decode(), encodings))
+        return any(span.kind != "hex" for span in _find(data.decode(), judged))
     except UnicodeDecodeError:
         return False
 
