@@ -20,6 +20,10 @@ Values = np.ndarray | pa.Array | list
 # Array code needs some tens of bytes for each byte of text, so this bounds a task's memory. No text is ever cut.
 SLICE_BYTES = 2**20
 
+# Executors and Python workers keep several buffers as large as the largest Arrow batch, long after its task has ended.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 # A broadcast table of this many ids and hashes takes about 100 MB.
 MAX_BROADCAST_DOCUMENTS = 1_000_000
 
@@ -56,8 +60,11 @@ def map_slices(
 ) -> DataFrame:
     """Call ``work`` with the columns of a few rows at a time, and make rows of the columns that it returns.
 
-    The last column, a text or a list, decides how many rows are taken together.
+    The last column, a text or a list, decides how many rows are taken together. A session that has no size of its own
+    for Arrow batches is given a small one, and keeps it, because the result is computed later.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +72,7 @@ def map_slices(
             for part in portions(_byte_sizes(batch.columns[-1]), slice_bytes):
                 columns = zip(work(*batch[part].columns), fields.types, strict=True)
                 yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import borders, cut_bytes, cut_lists, flat_bytes, hash_numbers
-from waybill.llm.corpus import document_id, map_slices, short_lived_shuffles, whole_text
+from waybill.llm.corpus import BATCH_SETTING, document_id, map_slices, short_lived_shuffles, whole_text
 from waybill.llm.words import Words
 from waybill.operators.stacking import union_all
 from waybill.session import session_settings
@@ -46,7 +46,10 @@ FREQUENT_NGRAMS = 2**20
 _UNIT = 2.0**-30
 _ARRAY_LENGTH = 2048
 _TALLY = {"prefix": np.int64, "suffix": np.int64, "length": np.int8, "count": np.int32}
+# Counts are merged once per Arrow batch, so a hash partition should arrive in one.
+_WHOLE_PARTITIONS = {BATCH_SETTING: "64m"}
 _FOR_HASHES = {
+    **_WHOLE_PARTITIONS,
     "parquet.enable.dictionary#gram": "false",
     "parquet.enable.dictionary#prefix": "false",
     "parquet.enable.dictionary#suffix": "false",
@@ -131,7 +134,7 @@ def score(
     """
     texts, common, sums = docs.select(document_id(), whole_text()), _most_frequent(model.ngrams, frequent), []
     totals = F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), session_settings(docs.sparkSession, _WHOLE_PARTITIONS):
         for one in _plan(texts, max(_text_bytes(texts), model.text_bytes), passes):
             table = one.partitioned(model.ngrams.select("gram", "gain"))
             terms = _with_gains(_exploded(texts, model, common, one), table)
