@@ -8,16 +8,34 @@ from waybill.llm.license_templates import LICENSE_TEXTS
 from waybill.llm.licenses import scan_licenses
 
 
+def plain_scores(text, wanted):
+    """The score of each run of words from the start of a streak of wanted bigrams to the end of one."""
+    bigrams = windows(plain_words(text), 2)
+    goes_on = [at > 0 for sentence in re.split(r"[.\n]", text) for at in range(len(plain_words(sentence)))] + [False]
+    starts = [at for at, bigram in enumerate(bigrams) if bigram in wanted and wanted.isdisjoint(bigrams[:at][-1:])]
+    ends = [at for at, bigram in enumerate(bigrams, 1) if bigram in wanted and wanted.isdisjoint(bigrams[at:][:1])]
+    for start, end in ((start, end) for start in starts for end in ends if start < end):
+        run, widened = set(bigrams[start:end]), set(bigrams[start - goes_on[start] : end + goes_on[end + 1]])
+        yield 2 * len(run & wanted) / (max(len(run), min(len(widened), len(wanted))) + len(wanted))
+
+
 def test_scores_equal_those_of_comparing_every_passage_with_every_template(spark):
     generator = random.Random(2)
     templates = [(f"L{size:02}", prose(size % 3, size)) for size in (2, 3, 5, 7, 10, 13, 16, 19, 25, 40)]
     lines = [prose(generator.randrange(4), generator.randrange(60)) for _ in range(400)]
     rows = list(enumerate(map("\n".join, zip(lines[::2], lines[1::2]))))
+    # Made-up damage: the first word is lost and stray ones are put in, so that scores lie around the threshold.
+    for doc_id in range(200, 400):
+        words = [word + " x" * (generator.random() < 0.15) for word in generator.choice(templates)[1].split()[1:]]
+        rows.append((doc_id, " ".join([prose(doc_id, 5), *words, prose(doc_id + 200, 5)])))
 
     def best(text):
-        passages = [set(windows(plain_words(passage), 2)) for passage in [text, *text.split("\n")]]
         known = [(name, set(windows(plain_words(template), 2))) for name, template in templates]
-        dice, _, name = min((-2 * len(p & t) / (len(p) + len(t)), -len(t), name) for p in passages for name, t in known)
+        scores = [(-dice, -len(t), name) for name, t in known for dice in plain_scores(text, t)]
+        dice, _, name = min(scores, default=(0, 0, None))
+        passages = [set(windows(plain_words(passage), 2)) for passage in [text, *text.split("\n")]]
+        by_lines = max(2 * len(p & t) / (len(p) + len(t)) for p in passages for _, t in known)
+        assert by_lines < 0.8 or -dice >= by_lines
         return (name, -dice) if -dice >= 0.8 else (None, None)
 
     found = scan_licenses(documents(spark, rows), templates).drop("licenses").collect()
@@ -48,6 +66,26 @@ def test_notices_headers_and_whole_files_are_recognised(spark):
     assert plan.count("zip_with") == 1 and not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", plan)
 
 
+def test_a_licence_is_found_wherever_it_starts_and_ends(spark):
+    texts, before, after = dict(LICENSE_TEXTS), prose(1, 500), prose(2, 500)
+    # The copyright holder and the Kalomi License are made up.
+    cases = [
+        ("Released under the MIT License. See LICENSE for details.", ["MIT"]),
+        (f"{prose(3, 30_000)} released under the MIT License {after}", ["MIT"]),
+        ("Copyright 2020 Nobody, released under the MIT License", ["MIT"]),
+        (f"{before}\n{textwrap.fill(texts['MIT'], 70)}\n{after}", ["MIT"]),
+        (f"{textwrap.fill(texts['Apache-2.0'], 30)}\n{after}", ["Apache-2.0"]),
+        (" ".join([before, texts["BSD-2-Clause"].replace(". ", ".\n\n"), after]), ["BSD-2-Clause"]),
+        (f"{texts['BSD-2-Clause']} {texts['BSD-3-Clause']}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("Licensed under the GNU GPL version 2 and available under the GNU GPL version 3", ["GPL-2.0", "GPL-3.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.1. " * 100, ["LGPL-2.1"]),
+        ("This project is licensed under the Kalomi License.", []),
+        ("The proceeds were distributed under the terms of the will.", []),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])).sort("doc_id").collect()
+    assert [(row.licenses, row.dice) for row in found] == [(names, 1.0 if names else None) for _, names in cases]
+
+
 def test_nothing_is_found_without_documents_or_without_templates(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert scan_licenses(documents(spark, [(1, "All rights reserved")]), []).collect() == [(1, None, None, [])]

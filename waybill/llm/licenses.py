@@ -1,28 +1,37 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark's own functions only.
 
-A licence may be a whole file, a header or one line in a long text, so every line, every paragraph and the whole text
-are compared with the templates. Two sets of a and b bigrams reach a Dice coefficient of t only if each has at least
-t / (2 - t) times the size of the other. Those bounds drop the passages that no template can match, and the templates
-that can't match a passage, before any overlap is counted.
+A licence may be a whole file, a header or part of a line in a long text, so a passage is any run of words. Two sets of
+bigrams reach a Dice coefficient of t only if they share at least t / (2 - t) of each. A text is searched only for the
+templates of which it holds that many bigrams.
+
+Adding a bigram of the template never lowers a score, so the best passages start and end where streaks of such hits do.
+They are found by branch and bound. A cell stands for all passages that start in one range of streaks and end in
+another. None of them shares more bigrams with the template than the longest, or has fewer foreign ones than the
+shortest, which bounds their scores. The ranges are halved until they are single streaks, and a cell is given up once
+its bound misses the threshold or loses to an overlapping passage.
 """
 
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import document_id, whole_text
+from waybill.llm.corpus import document_id, match_documents, text_hash, whole_text
 from waybill.llm.license_templates import standard_templates
 from waybill.operators.joins import join_on_equal
 from waybill.sources.scratch import materialize
 
 MIN_DICE = 0.8
 
-# Web addresses, and a copyright statement up to the end of its sentence, differ from copy to copy.
-_VARIABLE_PARTS = r"https?://\S+|(?:copyright|©)[ ©]*(?:\(c\) *)?\d{4}[^.\n]*"
+# Web addresses and the dates of copyright statements differ from copy to copy.
+_VARIABLE_PARTS = r"https?://\S+|(?:copyright|©)[ ©]*(?:\(c\) *)?\d{4}"
 _NOT_A_WORD = r"[^a-z0-9\p{L}]+"
+_SENTENCE_END = r"\n|[.!?]\s"
 _ROUNDING = 1e-9
+_TEXT = ["doc_id", "text_hash"]
+# A cell is held against this many neighbours on each side. One that only a farther cell beats is searched on.
+_NEIGHBOURS = 8
 
 
 def scan_licenses(
@@ -30,63 +39,164 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per ``doc_id``: the best-matching ``license``, its ``dice``, and all ``licenses`` found.
 
-    ``templates`` are pairs of a licence's name and a text. Each passage counts for its closest template alone. Ties go
-    to the longer template, then to the first name. Without a match, as for a null or empty text, the first two are
-    null and the list is empty. Rows with the same id, null included, are one document. Long texts are searched whole,
-    other columns are ignored, and an empty table gives no rows.
+    ``templates`` are pairs of a licence's name and a text. Where matches overlap, one counts only if it is the closest
+    over most of its length. Ties go to the longer template, then to the first name. Without a match, as for a null or
+    empty text, the first two are null and the list is empty. Rows with the same id, null included, are one document.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    index = _template_index(docs.sparkSession, standard_templates() if templates is None else templates, min_dice)
-    smallest, largest = index.agg(F.min("min_size"), F.max("max_size")).first()
-    # Nothing here filters or can be null. Spark would push a filter below the projection and compute the bigrams twice.
-    sized = _passages(docs).withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)))
-    fitting = F.when(F.col("size").between(smallest, largest), F.col("bigrams"))
-    shared = (
-        sized.select("doc_id", "passage", "size", fitting.alias("bigrams"))
-        .select("doc_id", "passage", "size", F.explode_outer("bigrams").alias("bigram"))
-        .join(F.broadcast(index), "bigram")
-        .where(F.col("size").between(F.col("min_size"), F.col("max_size")))
-        .groupBy("doc_id", "passage", "size", "template", "license", "template_size")
-        .agg((2 * F.count_distinct("place") / (F.col("size") + F.col("template_size"))).alias("dice"))
-        .where(F.col("dice") >= min_dice)
-    )
-    preference = F.struct(-F.col("dice"), -F.col("template_size"), "license", "dice")
-    closest = shared.groupBy("doc_id", "passage").agg(F.min(preference).alias("match"))
+    known = _template_table(docs.sparkSession, standard_templates() if templates is None else templates)
+    closest = _closest(_matches(docs, _candidates(docs, known, min_dice), known, min_dice))
     found = closest.groupBy("doc_id").agg(F.min("match").alias("best"), F.collect_set("match.license").alias("all"))
     return join_on_equal(docs.select(document_id()).distinct(), found, ["doc_id"], "left").select(
         "doc_id", "best.license", "best.dice", F.sort_array(F.coalesce("all", F.array())).alias("licenses")
     )
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    parts = F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r#*/]*\n"), F.array("text"))
-    passages = docs.select(document_id(), whole_text()).withColumn("text", F.explode(F.array_distinct(parts)))
-    return _with_bigrams(passages.withColumn("passage", F.xxhash64("text")))
+def _candidates(docs: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """The texts that hold enough bigrams of some template for a match, with the streaks of hits in ``templates``."""
+    index = known.select("template", "template_size", F.explode("wanted").alias("bigram"))
+    texts = _with_bigrams(docs.select(document_id(), text_hash(), whole_text()))
+    # A stock phrase is in many templates, so hits are paired with their templates only after the shuffle.
+    hits = (
+        texts.select(*_TEXT, F.posexplode_outer("bigrams").alias("at", "bigram"))
+        .join(F.broadcast(index.select("bigram")), "bigram", "left_semi")
+        .groupBy(*_TEXT)
+        .agg(F.collect_set(F.struct("at", "bigram")).alias("hits"))
+    )
+    enough = (
+        hits.select(*_TEXT, F.inline("hits"))
+        .join(F.broadcast(index), "bigram")
+        .groupBy(*_TEXT, "template", "template_size")
+        .agg(F.size(F.collect_set("bigram")).alias("shared"), F.sort_array(F.collect_list("at")).alias("places"))
+        .where(F.col("shared") >= F.col("template_size") * (min_dice / (2 - min_dice)) - _ROUNDING)
+    )
+
+    def edges(step: int) -> Column:
+        return F.filter("places", lambda at, n: ~F.get("places", n + step).eqNullSafe(at + step))
+
+    streaks = F.struct("template", edges(-1).alias("starts"), edges(1).alias("ends"))
+    return materialize(enough.groupBy(*_TEXT).agg(F.collect_list(streaks).alias("templates")), "license-candidates")
+
+
+def _matches(docs: DataFrame, candidates: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """The passages, from bigram ``first`` to ``last``, that match a template."""
+    listed = match_documents(docs.select(document_id(), "text"), candidates, "left_semi")
+    texts = join_on_equal(listed.select("doc_id", text_hash(), whole_text()), candidates, _TEXT)
+    sentences = F.split(_plain_text(), _SENTENCE_END)
+    goes_on = F.flatten(F.transform(sentences, lambda one: F.transform(_words(one), lambda _, at: at > 0)))
+    return (
+        _with_bigrams(texts.withColumn("goes_on", F.array_append(goes_on, False)))
+        .select(*_TEXT, "bigrams", "goes_on", F.inline("templates"))
+        .join(F.broadcast(known), "template")
+        .select("*", F.inline(_best_passages(min_dice)))
+        .withColumns({"first": F.get("starts", "first"), "last": F.get("ends", "last")})
+        .select(*_TEXT, "license", "template_size", "first", "last", F.col("reached").alias("dice"))
+        .where(F.col("dice") >= min_dice)
+    )
+
+
+def _best_passages(min_dice: float) -> Column:
+    """The passages, from streak ``first`` to ``last``, that come closer to a row's template than those around them.
+
+    A passage smaller than its template also counts the next word wherever it breaks off within a sentence. Otherwise
+    "distributed under the terms of the" would pass for a notice, whatever came after it.
+    """
+    streaks = F.size("starts")
+
+    def halve(cells: Column, width: Column) -> Column:
+        def quarters(cell: Column) -> Column:
+            corners = [(cell["first"] + a * width, cell["last"] + b * width) for a in (0, 1) for b in (0, 1)]
+            parts = F.array(*[F.struct(first.alias("first"), last.alias("last")) for first, last in corners])
+            return F.filter(parts, lambda part: part["last"].between(part["first"], streaks - 1))
+
+        def counted(cell: Column) -> Column:
+            first, last = cell["first"], cell["last"]
+            start, end = F.get("starts", first), F.get("ends", F.least(last + width, streaks) - 1)
+            longest, shortest = _passage(start, end), _passage(F.get("starts", first + width - 1), F.get("ends", last))
+            before, after = (F.get("goes_on", word).cast("int") for word in (start, end + 2))
+            return F.struct(
+                first.alias("first"),
+                last.alias("last"),
+                F.size(F.array_distinct(longest)).alias("size"),
+                F.size(F.array_distinct(_passage(start - before, end + after))).alias("widened"),
+                F.size(F.array_intersect(longest, "wanted")).alias("shared"),
+                F.size(F.array_except(shortest, "wanted")).alias("foreign"),
+            )
+
+        def scored(cell: Column) -> Column:
+            size = F.greatest(cell["size"], F.least(cell["widened"], "template_size"))
+            return F.struct(
+                cell["first"].alias("first"),
+                cell["last"].alias("last"),
+                _dice(cell["shared"], size).alias("reached"),
+                _dice(cell["shared"], cell["shared"] + cell["foreign"]).alias("bound"),
+            )
+
+        def beats(rival: Column, cell: Column) -> Column:
+            """Whether the rival's longest passage overlaps all of the cell's, and is closer or as close but shorter."""
+            end, start = rival["last"] + width - 1, cell["first"] + width - 1
+            better = (rival["reached"] > cell["bound"]) | (end - rival["first"] < cell["last"] - start)
+            return (rival["reached"] >= cell["bound"]) & (start <= end) & (rival["first"] <= cell["last"]) & better
+
+        def unbeaten(ordered: Column) -> Column:
+            def stands(cell: Column, at: Column) -> Column:
+                low, high = F.greatest(at - _NEIGHBOURS, F.lit(0)), F.least(at + _NEIGHBOURS, F.size(ordered) - 1)
+                return ~F.exists(F.sequence(low, high), lambda other: beats(ordered[other], cell))
+
+            return F.filter(ordered, stands)
+
+        parts = F.transform(F.transform(F.flatten(F.transform(cells, quarters)), counted), scored)
+        hopeful = F.sort_array(F.filter(parts, lambda cell: cell["bound"] >= min_dice))
+        # As the argument of a function, the array is computed once rather than for each of its cells.
+        return F.transform(F.array(hopeful), unbeaten)[0]
+
+    levels = F.sequence(F.ceil(F.log2(streaks)), F.lit(0))
+    widths = F.transform(levels, lambda level: F.pow(2, level).cast("int"))
+    whole = F.expr("struct(0 AS first, 0 AS last, 0d AS reached, 1d AS bound)")
+    return F.aggregate(widths, F.array(whole), halve)
+
+
+def _closest(matches: DataFrame) -> DataFrame:
+    """Each ``match`` that is the closest one at more than half of its positions."""
+    preference = F.struct(-F.col("dice"), -F.col("template_size"), "license", "dice", "first", "last")
+    places = matches.distinct().select(
+        *_TEXT, preference.alias("match"), F.explode(F.sequence("first", "last")).alias("at")
+    )
+    won = places.groupBy(*_TEXT, "at").agg(F.min("match").alias("match")).groupBy(*_TEXT, "match").count()
+    return won.where(2 * F.col("count") > F.col("match.last") - F.col("match.first") + 1)
+
+
+def _dice(shared: Column, size: Column) -> Column:
+    return 2 * shared / (size + F.col("template_size"))
+
+
+def _passage(first: Column, last: Column) -> Column:
+    """The bigrams between two positions. Inside a lambda, ``slice`` would copy the whole text for each passage."""
+    places = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    return F.transform(places, lambda at: F.col("bigrams")[at])
+
+
+def _plain_text() -> Column:
+    return F.replace(F.regexp_replace(F.lower("text"), _VARIABLE_PARTS, "\n"), F.lit("licence"), F.lit("license"))
+
+
+def _words(plain: Column) -> Column:
+    return F.array_remove(F.split(plain, _NOT_A_WORD), "")
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct ``bigrams``, regardless of case, punctuation, spelling and variable parts."""
-    plain = F.replace(F.regexp_replace(F.lower("text"), _VARIABLE_PARTS, " "), F.lit("licence"), F.lit("license"))
+    """Replace ``text`` by its ``bigrams`` in order, regardless of case, punctuation, spelling and variable parts."""
     firsts, seconds = (F.slice("words", start, F.greatest(F.size("words") - 1, F.lit(0))) for start in (1, 2))
-    bigrams = F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second)))
-    split = rows.withColumn("words", F.array_remove(F.split(plain, _NOT_A_WORD), ""))
-    return split.withColumn("bigrams", bigrams).drop("text", "words")
+    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    return rows.withColumn("words", _words(_plain_text())).withColumn("bigrams", bigrams).drop("text", "words")
 
 
-def _template_index(spark: SparkSession, templates: Iterable[tuple[str, str]], min_dice: float) -> DataFrame:
-    """A row per bigram of each template, with the sizes of passage that could match. The caller's list bounds it."""
+def _template_table(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
+    """A row per template, with its distinct bigrams as ``wanted``. The caller's list bounds it."""
     listed = json.dumps([{"license": name, "text": text} for name, text in templates])
     entries = F.posexplode(F.from_json(F.lit(listed), "array<struct<license: string, text: string>>"))
     numbered = spark.range(1, numPartitions=1).select(entries.alias("template", "entry"))
-    rows = _with_bigrams(numbered.select("template", "entry.*"))
-    size, ratio = F.size("bigrams"), min_dice / (2 - min_dice)
-    index = rows.select(
-        "template",
-        "license",
-        size.alias("template_size"),
-        F.ceil(size * ratio - _ROUNDING).alias("min_size"),
-        F.floor(size / ratio + _ROUNDING).alias("max_size"),
-        F.posexplode_outer("bigrams").alias("place", "bigram"),
-    )
-    return materialize(index, "license-templates")
+    rows = _with_bigrams(numbered.select("template", "entry.*")).withColumn("wanted", F.array_distinct("bigrams"))
+    return materialize(rows.drop("bigrams").withColumn("template_size", F.size("wanted")), "license-templates")
