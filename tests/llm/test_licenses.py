@@ -4,7 +4,7 @@ import textwrap
 
 from tests.llm.texts import ODD_ROWS, documents, plain_words, prose, windows
 from tests.support import assert_same_rows, by_key, final_plan
-from waybill.llm.license_templates import LICENSE_TEXTS
+from waybill.llm.license_templates import LICENSE_TEXTS, published_texts
 from waybill.llm.licenses import scan_licenses
 
 
@@ -86,6 +86,21 @@ def test_a_licence_is_found_wherever_it_starts_and_ends(spark):
     assert [(row.licenses, row.dice) for row in found] == [(names, 1.0 if names else None) for _, names in cases]
 
 
+def test_whole_published_texts_count_for_their_own_licence_alone(spark):
+    texts = dict(published_texts())
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= texts.keys()
+    terms = texts["Apache-2.0"].partition("APPENDIX")[0]
+    # Made-up damage: every hundredth word is replaced.
+    damaged = " ".join(word if n % 100 else "x" for n, word in enumerate(texts["LGPL-3.0"].split()))
+    # A made-up relative of a published licence, which only its title tells apart.
+    relative = texts["CC-BY-SA-4.0"].replace("Attribution-ShareAlike 4.0", "Attribution-NonCommercial-ShareAlike 4.0")
+    embedded = f"{prose(1, 2000)} {terms} {prose(2, 2000)}"
+    cases = [*texts.items(), ("Apache-2.0", embedded), ("CC-BY-NC-SA-4.0", relative), ("LGPL-3.0", damaged)]
+    found = scan_licenses(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])).sort("doc_id").collect()
+    assert [row.licenses for row in found] == [[name] for name, _ in cases]
+    assert {row.dice for row in found[:-1]} == {1.0} and 0.9 < found[-1].dice < 1
+
+
 def test_nothing_is_found_without_documents_or_without_templates(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert scan_licenses(documents(spark, [(1, "All rights reserved")]), []).collect() == [(1, None, None, [])]

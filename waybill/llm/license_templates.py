@@ -1,6 +1,7 @@
 """The licence texts and notices that a scan looks for unless it is given others, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 # How a one-line notice opens, and the names that it may call each licence by.
 NOTICE_OPENINGS = (
@@ -88,9 +89,39 @@ LICENSE_TEXTS = (
 )
 
 
+def published_texts() -> Iterator[tuple[str, str]]:
+    """The whole text of each licence that has a file, named by its identifier, in ``license_texts``."""
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+def _retitled_texts() -> Iterator[tuple[str, str]]:
+    """Stand-ins for licences without a file: a close relative's text under their title, lest they be taken for it."""
+    texts = dict(published_texts())
+    affero = texts["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    yield "AGPL-3.0", affero.replace("29 June 2007", "19 November 2007")
+    for identifier in LICENSE_NAMES:
+        if identifier.startswith("CC-") and identifier not in texts:
+            same_terms = identifier.replace("-NC", "").replace("-ND", "")
+            relative = same_terms if same_terms in texts else "CC-BY-SA-4.0"
+            yield identifier, texts[relative].replace(_commons_title(relative), _commons_title(identifier))
+
+
+def _commons_title(identifier: str) -> str:
+    _, *terms, version = identifier.split("-")
+    return f"{'-'.join(map(_COMMONS_TERMS.get, terms))} {version}"
+
+
 def standard_templates() -> Iterator[tuple[str, str]]:
     """Pairs of a licence's identifier and one way of stating it."""
     yield from LICENSE_TEXTS
+    yield from _retitled_texts()
+    for identifier, text in published_texts():
+        yield identifier, text
+        # Copies often leave out the appendix on how to apply the licence.
+        terms, _, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        if appendix:
+            yield identifier, terms
     for code, (title, versions) in _GNU_TITLES.items():
         for version in versions:
             yield f"{code}-{float(version)}", _GNU_HEADER.format(title=title, version=version)
