@@ -13,7 +13,13 @@ def benchmark(spark, items):
 
 
 def shingles(text):
-    return set(windows(plain_words(text), 5))
+    words = plain_words(text)
+    return set(windows(words, min(len(words), 5) or 1))
+
+
+def ngrams(text):
+    words = plain_words(text)
+    return {gram for size in range(1, 6) for gram in windows(words, size)}
 
 
 @pytest.mark.parametrize(("percent", "block_shingles"), [(80, 10**6), (50, 200), (100, 10**6)])
@@ -24,7 +30,7 @@ def test_matches_equal_those_of_comparing_everything(spark, percent, block_shing
     items = [(item_id, shingles(text)) for item_id, text in set(ITEMS + ODD_ITEMS)]
     expected = [
         (doc_id, item_id, len(own & wanted), len(wanted))
-        for doc_id, own in [(doc_id, shingles(text)) for doc_id, text in rows]
+        for doc_id, own in [(doc_id, ngrams(text)) for doc_id, text in rows]
         for item_id, wanted in items
         if wanted and 100 * len(own & wanted) >= percent * len(wanted)
     ]
@@ -39,6 +45,14 @@ def test_the_shortest_item_is_found_at_the_end_of_a_very_long_text(spark):
     assert bag(kept) == bag(with_extras(ODD_ROWS))
 
 
+def test_items_shorter_than_a_shingle_are_found_if_they_occur_whole(spark):
+    items = [(1, "Fox"), (2, "red hen"), (3, "one two three"), (4, "up and then down"), (5, "?!")]
+    texts = ["fox", f"{prose(1, 500)} RED,\nhen", "one two three four five", "Up and then down!"]
+    misses = ["foxes", "hen red", "one two", "three", "up and then not down", "?!"]
+    found = find_contamination(documents(spark, list(enumerate(texts + misses, 1))), benchmark(spark, items))
+    assert bag(found.drop("text_hash")) == bag((n, n, 1, 1, 1.0) for n in range(1, 5))
+
+
 def test_empty_tables_have_no_matches(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     assert find_contamination(documents(spark, ODD_ROWS), benchmark(spark, [])).isEmpty()

@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
 The containment of an item in a document is the share of the item's distinct shingles that the document has too. Unlike
-the Jaccard similarity it doesn't fade as the document grows.
+the Jaccard similarity it doesn't fade as the document grows. An item shorter than a shingle is one shingle of its own
+length, which is looked for among the document's runs of that many words.
 
 Items are partitioned by their number of shingles. An item's sketch is its k least shingle hashes (a bottom-k MinHash),
 and each partition sets k above the number of shingles that its largest item may lack in a match. A document's sketch
@@ -105,10 +106,11 @@ def find_contamination(
     """A row for each document and each benchmark item (``item_id``, ``text``) that it contains.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
-    Case, punctuation and spacing don't matter. A null text or one shorter than a shingle contains nothing and is
-    contained in nothing. Repeated documents are each reported, a repeated item once, and null ids like any other.
-    Long texts are searched whole, other columns are ignored, and if either table is empty so is the result. The
-    documents are read once per block of the benchmark, and never shuffled.
+    Case, punctuation and spacing don't matter. An item shorter than a shingle must occur whole, and one that is a
+    common word is found in many documents. A null text or one without words contains nothing and is contained in
+    nothing. Repeated documents are each reported, a repeated item once, and null ids like any other. Long texts are
+    searched whole, other columns are ignored, and if either table is empty so is the result. The documents are read
+    once per block of the benchmark, and never shuffled.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -138,26 +140,41 @@ def _item_blocks(items: DataFrame, shingle_words: int, block_shingles: int) -> I
     """The items' shingle sets, fetched in blocks that hold under ``block_shingles`` without their last item."""
 
     def shingle_sets(keys: pa.Array, texts: pa.Array) -> tuple:
-        text, hashes = Words(texts).shingles(shingle_words)
+        words, shingles = Words(texts), []
+        widths = np.clip(words.counts, 1, shingle_words)
+        for width in np.union1d(widths, shingle_words):
+            text, hashes = words.shingles(width)
+            own = widths[text] == width
+            shingles.append((text[own], hashes[own]))
+        text, hashes = map(np.concatenate, zip(*shingles))
         values, rank = np.unique(hashes, return_inverse=True)
         text, rank = distinct_pairs(text, rank)
         sizes = np.bincount(text, minlength=len(texts))
-        return keys, sizes, cut_lists(values[rank], sizes)
+        return keys, widths, sizes, cut_lists(values[rank], sizes)
 
-    sets = map_slices(items, shingle_sets, "item_key bigint, size bigint, shingles array<bigint>").where("size > 0")
+    schema = "item_key bigint, width bigint, size bigint, shingles array<bigint>"
+    sets = map_slices(items, shingle_sets, schema).where("size > 0")
     placed = running_totals(sets, [F.col("item_key")], "size")
     total = placed.agg(F.max("grand_total")).first()[0] or 1
     for start in range(0, total, block_shingles):
         block = placed.where(F.col("total_before").between(start, start + block_shingles - 1))
-        yield block.select("item_key", "shingles").toArrow()
+        yield block.select("item_key", "width", "shingles").toArrow()
 
 
 def _search(texts: DataFrame, block: pa.Table, min_containment: float, shingle_words: int) -> DataFrame:
-    index, keys = ContainmentIndex(block["shingles"].combine_chunks(), min_containment), block["item_key"].to_numpy()
+    widths, indexes = block["width"].to_numpy(), []
+    for width in np.union1d(widths, shingle_words):
+        items = block.filter(widths == width)
+        index = ContainmentIndex(items["shingles"].combine_chunks(), min_containment)
+        indexes.append((width, index, items["item_key"].to_numpy()))
 
     def matches(ids: pa.Array, hashes: pa.Array, contents: pa.Array) -> tuple:
-        text, item, shared = index.search(*Words(contents).shingles(shingle_words)).T
-        return ids.take(text), hashes.take(text), keys[item], shared, index.sizes[item]
+        words, found = Words(contents), []
+        for width, index, keys in indexes:
+            text, item, shared = index.search(*words.shingles(width)).T
+            found.append((text, keys[item], shared, index.sizes[item]))
+        text, *columns = map(np.concatenate, zip(*found))
+        return ids.take(text), hashes.take(text), *columns
 
     schema = "doc_id bigint, text_hash bigint, item_key bigint, shared_shingles bigint, item_shingles bigint"
     return materialize(map_slices(texts, matches, schema), "contained-items")
