@@ -1,7 +1,9 @@
 """Quality filtering with thresholds that adapt to each language and source, in Spark's own functions only.
 
-A word length that is odd in English is usual in German, so no cutoff is fixed. Every signal is summarised per language
-and source in a quantile sketch, and a document fails if it lies far outside the quartiles of its kind.
+A word length that is odd in English is usual in German. So every signal is summarised per language and source in a
+quantile sketch, and a document fails if it lies far outside the quartiles of its kind: by a multiple of their distance,
+and at least by the signal's fixed margin. Where both quartiles are near zero, as those of symbols, capitals, duplicate
+lines and repeated words are in ordinary prose, that margin is in effect a fixed cutoff.
 
 The sketch counts values in logarithmic buckets (Masson, Rim and Lee, "DDSketch", VLDB 2019). Sketches merge by adding
 counts: across tasks, across batches, and from a small source into its language. Unlike a sampling sketch it gives the
