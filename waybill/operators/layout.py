@@ -18,8 +18,10 @@ from waybill.operators.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
 
-# Below this size per shuffle partition, a better layout saves less than measuring costs.
+# Unless a table fills a few buckets of this size, a better layout saves less than measuring costs. What it saves
+# depends on the table alone, so a session with more shuffle partitions doesn't ask for a larger one.
 MIN_BUCKET_BYTES = 4 * 2**20
+MIN_FILLED_BUCKETS = 4
 
 # A bucket is overfull with more than this many times its fair share of the rows.
 MAX_IMBALANCE = 1.5
@@ -75,7 +77,7 @@ def choose_layout(rows: DataFrame, key: str, stored_buckets: int | None = None)
     """
     spark = rows.sparkSession
     buckets = stored_buckets or min(_shuffle_partitions(spark), max_buckets(spark))
-    if estimated_bytes(rows) < buckets * MIN_BUCKET_BYTES:
+    if estimated_bytes(rows) < min(buckets, MIN_FILLED_BUCKETS) * MIN_BUCKET_BYTES:
         return Layout(key, stored_buckets)
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())

@@ -93,9 +93,9 @@ def may_span_lines(options: Mapping[str, object]) -> bool:
     return str(options.get("multiLine")).lower() != "false"
 
 
-def write_export(rows: DataFrame, location: str) -> None:
+def write_export(rows: DataFrame, location: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files that :func:`read_export` reads back unchanged."""
-    rows.write.options(**CSV_DIALECT).csv(location)
+    rows.write.options(**CSV_DIALECT).csv(location, compression=compression)
 
 
 def with_provenance(rows: DataFrame, file_name: str = "_metadata.file_name") -> DataFrame:

@@ -7,6 +7,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Snappy, Spark's default, only shortens repeats, and so stores random ids at full length. They are most of every table.
+TABLE_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class StoragePath:
