@@ -6,8 +6,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import bag, frame
 from waybill.operators import layout
+from waybill.operators.dedupe import latest_row
 from waybill.session import session_settings
+from waybill.sources import buckets, keyed_table
+from waybill.streaming.totals import RunningTotals
 
 
 def files(table):
@@ -28,3 +32,38 @@ def test_more_shuffle_partitions_do_not_cost_a_table_its_buckets(spark, warehous
     warehouse.replace("ids", made_up_ids(spark, 1_200_000))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         assert layout.choose_layout(warehouse.read("ids"), "order_id").buckets == partitions
+
+
+@pytest.mark.parametrize(("count", "is_shuffled"), [(3, False), (40, True)])
+def test_only_many_buckets_are_worth_a_shuffle_of_their_own(spark, tmp_path, count, is_shuffled):
+    context, location = spark.sparkContext, str(tmp_path / "buckets")
+    context.setLocalProperty("spark.jobGroup.id", location)
+    try:
+        buckets.write_buckets(spark.range(1000), location, "id", count)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(buckets.read_buckets(spark, location, "id bigint", "id", count)) == bag(spark.range(1000))
+    assert (len(context.statusTracker().getJobIdsForGroup(location)) > 1) == is_shuffled
+
+
+def test_a_row_replaced_in_a_large_folder_is_no_candidate(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    schema = "shelf bigint, units bigint"
+    table = keyed_table.KeyedTable(spark, str(tmp_path), schema, ["shelf"])
+    table.upsert(0, frame(spark, schema, [(1, -1), (2, -1)]))
+    table.upsert(1, spark.range(20_000).selectExpr("id AS shelf", "id AS units"))
+    assert len(list(tmp_path.glob("*buckets*"))) == 1
+    assert bag(table.candidates(frame(spark, schema, [(1, 0)]))) == bag([(1, 1)])
+
+
+def test_merges_and_totals_leave_another_key_with_the_same_hash_alone(spark, tmp_path):
+    # Spark's hashes skip nulls, so (1, null) and (null, 1) collide.
+    schema, keys = "shelf int, slot int, units int", {"shelf": "int", "slot": "int"}
+    table = keyed_table.KeyedTable(spark, str(tmp_path / "rows"), schema, list(keys))
+    totals = RunningTotals(spark, str(tmp_path / "totals"), keys, {"units": "bigint"})
+    for batch, row in enumerate([(1, None, 5), (None, 1, 8)]):
+        table.merge(batch, frame(spark, schema, [row]), latest_row(["units"], ["units"]))
+        totals.adjust(batch, table.changes(batch))
+    assert bag(table.changes(1)) == bag([(None, 1, 8, 1)])
+    assert bag(totals.read()) == bag([(1, None, 1, 5, 1), (None, 1, 1, 8, 1)])
+    assert spark.read.parquet(f"{tmp_path}/totals/*").count() == 2

@@ -10,13 +10,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.sources.files import StoragePath
+from waybill.sources.files import TABLE_COMPRESSION, StoragePath
+
+# Up to so many buckets, a file for each from every task costs less than shuffling the rows.
+MAX_FILES_PER_TASK = 32
 
 
 def write_buckets(rows: DataFrame, location: str, column: str, count: int) -> None:
     """Fill an empty folder with so many buckets. A crowded one is still written by several tasks."""
     spark, bucket = rows.sparkSession, F.pmod(F.hash(column), F.lit(count))
-    writer = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket").write
+    if count > MAX_FILES_PER_TASK:
+        rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writer = rows.write.option("compression", TABLE_COMPRESSION)
     with _passing_name(spark) as name:
         writer.bucketBy(count, column).saveAsTable(name, "parquet", path=StoragePath(spark, location).absolute())
 

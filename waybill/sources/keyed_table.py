@@ -22,7 +22,7 @@ from waybill.operators.joins import join_on_equal, key_hashes, prefilter
 from waybill.operators.layout import max_buckets
 from waybill.operators.stacking import union_all
 from waybill.sources.buckets import read_buckets, write_buckets
-from waybill.sources.files import NewFolder, StoragePath
+from waybill.sources.files import TABLE_COMPRESSION, NewFolder, StoragePath
 from waybill.sources.inputs import no_rows
 from waybill.sources.scratch import cached
 
@@ -92,6 +92,17 @@ class KeyedTable:
         """The current rows whose key occurs in ``rows``."""
         return self._present(self._newest_rows(self._versions(rows, self.keys)))
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows of :meth:`matching` and any others with the same hash, for a caller that compares the keys anyway.
+
+        Only hashes of the wanted keys are shuffled, never the keys themselves.
+        """
+        small, *large = self._narrowed(rows)
+        # Every folder must let the same keys through, or an old version could pass for the newest.
+        hashes = key_hashes(rows, self._found_by, self._stored_type)
+        small = small.join(hashes, F.xxhash64(*self._found_by) == F.col("_hash"), "left_semi")
+        return self._present(self._newest_rows(union_all([small, *large])))
+
     def changes(self, since: int) -> DataFrame:
         """The rows that batch ``since`` and any later ones put and withdrew, with their sign."""
         folders = []
@@ -113,7 +124,8 @@ class KeyedTable:
         A row that loses its place is recorded as withdrawn, so that :meth:`changes` tells aggregates what to take back.
         """
         with cached(offers.select(self.columns)) as offered:
-            stored = self.matching(offered).withColumn("_stored", F.struct(*self.values))
+            # A stored row without offers wins its own contest, and so is no change.
+            stored = self.candidates(offered).withColumn("_stored", F.struct(*self.values))
             contest = (
                 offered.unionByName(stored, allowMissingColumns=True)
                 .groupBy(self.keys)
@@ -139,6 +151,10 @@ class KeyedTable:
 
     def _versions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """All stored versions that equal one of the rows in the given columns, which include those it is found by."""
+        return join_on_equal(union_all(self._narrowed(rows)), rows.select(columns).distinct(), columns, "left_semi")
+
+    def _narrowed(self, rows: DataFrame) -> list[DataFrame]:
+        """The versions that may be the rows': from the small folders, maybe unfiltered, and from each large one."""
         folders, parts = self._live_folders(), []
         if large := [folder for folder in folders if folder.buckets]:
             hashes, schema = key_hashes(rows, self._found_by, self._stored_type), f"{self._stored_schema}, _hash bigint"
@@ -147,7 +163,7 @@ class KeyedTable:
                 wanted = hashes.repartition(folder.buckets, "_hash")
                 parts.append(stored.join(wanted, "_hash", "left_semi").drop("_hash"))
         small = prefilter(self._scan([folder for folder in folders if not folder.buckets]), rows, self._found_by)
-        return join_on_equal(union_all([small, *parts]), rows.select(columns).distinct(), columns, "left_semi")
+        return [small, *parts]
 
     def _commit(self, batch: int, signed: DataFrame) -> None:
         last = self.last_batch()
@@ -163,7 +179,8 @@ class KeyedTable:
     def _write(self, batch: int, kind: str, signed: DataFrame) -> None:
         """Only a written folder tells its size, so a large one is then written again, in buckets."""
         folder = NewFolder(self._root, f"{batch:012d}-{kind}")
-        signed.withColumn(BATCH, F.lit(batch)).to(self._stored_type).write.parquet(folder.location, "append")
+        writer = signed.withColumn(BATCH, F.lit(batch)).to(self._stored_type).write
+        writer.parquet(folder.location, "append", compression=TABLE_COMPRESSION)
         size = StoragePath(self.spark, folder.location).size()
         if size > BUCKET_BYTES:
             buckets = min(math.ceil(size / BUCKET_BYTES), max_buckets(self.spark))

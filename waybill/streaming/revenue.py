@@ -57,7 +57,7 @@ class SupplierRevenue(StreamJob):
         def apply(items: DataFrame, batch: int) -> None:
             self._lines.merge(batch, silver.typed_items(items), first_row(self._lines.values))
             movements = self._lines.changes(batch)
-            dated = lookup(movements, self._purchases.matching(movements), "order_id", "inner")
+            dated = lookup(movements, self._purchases.candidates(movements), "order_id", "inner")
             self._weeks.adjust(batch, with_euro_amounts(dated, daily_rates).select("*", purchase_week()))
 
         return self._launch(raw_items.writeStream.foreachBatch(apply))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.sources.keyed_table import SIGN, KeyedTable
@@ -37,7 +37,10 @@ class RunningTotals:
             terms[f"{name}_count"] = sign * F.isnotnull(name).cast("int")
         changes_something = F.greatest(*[F.col(name) != 0 for name in table.values])
         with cached(self._sum(movements.withColumns(terms)).where(changes_something)) as deltas:
-            table.upsert(batch, self._sum(deltas.unionByName(table.matching(deltas))), delete_if=F.col("rows") == 0)
+            moved = deltas.withColumn("_moved", F.lit(True))
+            parts = moved.unionByName(table.candidates(deltas), allowMissingColumns=True)
+            totals = self._sum(parts, F.bool_or("_moved").alias("_moved")).where("_moved")
+            table.upsert(batch, totals, delete_if=F.col("rows") == 0)
 
-    def _sum(self, terms: DataFrame) -> DataFrame:
-        return terms.groupBy(self._table.keys).agg(*[F.sum(name).alias(name) for name in self._table.values])
+    def _sum(self, terms: DataFrame, *others: Column) -> DataFrame:
+        return terms.groupBy(self._table.keys).agg(*[F.sum(name).alias(name) for name in self._table.values], *others)
