@@ -1,14 +1,19 @@
 """How many bytes the jobs store and shuffle."""
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
+from waybill.model.marketplace import Marketplace
 from waybill.operators import layout
 from waybill.operators.dedupe import latest_row
+from waybill.plans import scorecard
+from waybill.plans.order_book import OrderBook
 from waybill.session import session_settings
 from waybill.sources import buckets, keyed_table
 from waybill.streaming.totals import RunningTotals
@@ -18,6 +23,11 @@ def files(table):
     return [Path(urlparse(file).path) for file in table.inputFiles()]
 
 
+def codecs(*tables):
+    footers = [pq.read_metadata(file) for table in tables for file in files(table)]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def made_up_ids(spark, count):
     return spark.range(count).select(F.md5(F.col("id").cast("string")).alias("order_id"))
 
@@ -67,3 +77,13 @@ def test_merges_and_totals_leave_another_key_with_the_same_hash_alone(spark, tmp
     assert bag(table.changes(1)) == bag([(None, 1, 8, 1)])
     assert bag(totals.read()) == bag([(1, None, 1, 5, 1), (None, 1, 1, 8, 1)])
     assert spark.read.parquet(f"{tmp_path}/totals/*").count() == 2
+
+
+def test_a_scorecard_refresh_keeps_only_the_order_columns_that_it_needs(spark, folders, tmp_path):
+    market, book = Marketplace(spark, folders["odd"]), OrderBook(spark, str(tmp_path / "orders"))
+    stored = scorecard.StoredScorecard(spark, str(tmp_path / "scorecard"))
+    book.seed(market.orders)
+    with mock.patch.object(scorecard, "cached", wraps=scorecard.cached) as cached:
+        stored.refresh(book, market)
+    assert cached.call_args.args[0].columns == ["order_id", "purchase_date", "approved_ts", "delivered_carrier_ts"]
+    assert codecs(book.current(), stored.read()) == {"ZSTD"}

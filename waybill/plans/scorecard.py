@@ -13,7 +13,7 @@ from waybill.model.rates import with_euro_amounts
 from waybill.operators.joins import prefilter
 from waybill.plans.order_book import OrderBook
 from waybill.settings import DEFAULTS, Settings
-from waybill.sources.files import StoragePath
+from waybill.sources.files import TABLE_COMPRESSION, StoragePath
 from waybill.sources.inputs import no_rows
 from waybill.sources.scratch import cached, materialize, release
 
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# All that the scorecard needs of an order. Spark can't prune the columns of a cached table by itself.
+_ORDER_COLUMNS = ("order_id", "purchase_date", "approved_ts", "delivered_carrier_ts")
+
 
 class StoredScorecard:
     """The supplier scorecard as plain Parquet, partitioned by month so that a refresh rewrites only some months."""
@@ -47,11 +50,12 @@ class StoredScorecard:
         if first > last:
             return
         months = _months_of(book.movements(first), "purchase_ts")
-        with cached(facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))) as orders:
+        touched = facts.with_delivery(book.current().where(_partition_of("purchase_ts").isin(months)))
+        with cached(touched.select(*_ORDER_COLUMNS)) as orders:
             lines, reviews = (prefilter(rows, orders, ["order_id"]) for rows in (market.lines, market.reviews))
             outcomes = facts.with_complaints(orders, reviews, self._settings.complaint_max_score)
             item_facts = with_euro_amounts(facts.with_order(lines, outcomes, market.layout), market.daily_rates)
-            rebuilt = materialize(kpis.supplier_scorecard(item_facts), "scorecard-months")
+            rebuilt = materialize(kpis.supplier_scorecard(item_facts), "scorecard-months", TABLE_COMPRESSION)
         self._replace_months(months, rebuilt)
         release(rebuilt)
         (self._finished_batches / str(last)).touch()
@@ -59,7 +63,7 @@ class StoredScorecard:
 
     def _replace_months(self, months: set[str], rows: DataFrame) -> None:
         writer = rows.hint("rebalance", "month").write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.location, mode="overwrite")
+        writer.parquet(self._root.location, mode="overwrite", compression=TABLE_COMPRESSION)
         # A dynamic overwrite skips the partitions that it has no rows for.
         for emptied in months - _months_of(rows, "month"):
             self._empty.drop("month").write.parquet((self._root / f"month={emptied}").location, mode="overwrite")
