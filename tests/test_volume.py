@@ -8,12 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 from waybill.model.marketplace import Marketplace
 from waybill.operators import layout
 from waybill.operators.dedupe import latest_row
+from waybill.operators.sizes import estimated_bytes
 from waybill.plans import scorecard
+from waybill.plans.gate import publish_gold
+from waybill.plans.gold import GOLD_TABLES, derive_facts
 from waybill.plans.order_book import OrderBook
+from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.session import session_settings
 from waybill.sources import buckets, keyed_table
 from waybill.streaming.totals import RunningTotals
@@ -87,3 +91,15 @@ def test_a_scorecard_refresh_keeps_only_the_order_columns_that_it_needs(spark, f
         stored.refresh(book, market)
     assert cached.call_args.args[0].columns == ["order_id", "purchase_date", "approved_ts", "delivered_carrier_ts"]
     assert codecs(book.current(), stored.read()) == {"ZSTD"}
+
+
+def test_a_release_of_middling_size_is_joined_in_place_and_stored_compactly(spark, folders, warehouse, monkeypatch):
+    bronze = inputs_as_bronze(spark, folders["odd"])
+    # The items fill five of the session's eight buckets.
+    monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", estimated_bytes(bronze("bronze_order_items")) // 5)
+    monkeypatch.setattr(layout, "MAX_IMBALANCE", float("inf"))
+    build_sales_tables(warehouse, bronze)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in "".join(map(final_plan, derive_facts(warehouse).values()))
+    publish_gold(warehouse, {})
+    assert codecs(*map(warehouse.read, GOLD_TABLES)) == {"ZSTD"}
