@@ -85,6 +85,11 @@ def test_a_restarted_run_stores_the_same_tables_as_the_sql(restarted, inputs, ta
     assert_matches_sql(restarted.read(table), inputs, duckdb_sql(STATEMENTS[table]))
 
 
+def test_every_table_that_a_run_replaces_is_stored_compactly(restarted):
+    for table in [*(export.table for export in export_manifest()), *STATEMENTS]:
+        assert {file.split(".")[-2] for file in restarted.read(table).inputFiles()} == {"zstd"}, table
+
+
 def test_a_restart_adds_a_run_to_the_history_but_no_rates(restarted, inputs):
     assert_matches_sql(stored_totals(restarted), inputs, duckdb_sql("control_totals"))
     assert [count for _, count in restarted.read(HISTORY_TABLE).groupBy("run_ts").count().collect()] == [13, 13]
