@@ -13,10 +13,11 @@ from waybill.model.marketplace import Marketplace
 from waybill.operators import layout
 from waybill.operators.dedupe import latest_row
 from waybill.operators.sizes import estimated_bytes
-from waybill.plans import scorecard
+from waybill.plans import scorecard, star
 from waybill.plans.gate import publish_gold
 from waybill.plans.gold import GOLD_TABLES, derive_facts
 from waybill.plans.order_book import OrderBook
+from waybill.plans.queries import star_schema_build
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.session import session_settings
 from waybill.sources import buckets, keyed_table
@@ -103,3 +104,8 @@ def test_a_release_of_middling_size_is_joined_in_place_and_stored_compactly(spar
         assert "Exchange" not in "".join(map(final_plan, derive_facts(warehouse).values()))
     publish_gold(warehouse, {})
     assert codecs(*map(warehouse.read, GOLD_TABLES)) == {"ZSTD"}
+
+
+def test_dimensions_and_keyed_facts_are_stored_compactly(spark, folders, warehouse):
+    star_schema_build(spark, folders["odd"], warehouse)
+    assert codecs(*map(warehouse.read, [*star.DIMENSIONS, *star.FACTS])) == {"ZSTD"}
