@@ -3,7 +3,9 @@
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from waybill.session import build_session
 from waybill.sources.inputs import INPUT_SCHEMAS, input_location
+from waybill.sources.warehouse import Warehouse
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -101,6 +104,35 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result):
+    """Run the query, and add up what its shuffles wrote. Those that fill a cache aren't its own."""
+
+    def under(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return under(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        return own + sum(under(children.apply(position)) for position in range(children.size()))
+
+    result.collect()
+    return under(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_by_table():
+    """The bytes shuffled for each table that is replaced inside the block."""
+    shuffled, replace = {}, Warehouse.replace
+
+    def measured(warehouse, table, rows, *args, **kwargs):
+        shuffled[table] = shuffled_bytes(rows)
+        replace(warehouse, table, rows, *args, **kwargs)
+
+    with mock.patch.object(Warehouse, "replace", measured):
+        yield shuffled
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions import money
 from waybill.functions.measures import flag_rate, mean, misses
 from waybill.functions.periods import Period, month_of, week_of
+from waybill.operators.joins import join_on_equal
 from waybill.settings import ANALYSIS_PERIOD
 
 SCORECARD_SCHEMA = (
@@ -13,6 +14,8 @@ SCORECARD_SCHEMA = (
     "late_handovers bigint, avg_seller_processing_days double, complaint_rate double"
 )
 
+MAX_WEEKS_IN_MONTH = 6
+
 
 def purchase_week() -> Column:
     """The ``week_start`` column: the Monday of the purchase."""
@@ -59,24 +62,48 @@ def customer_weeks(order_facts: DataFrame) -> DataFrame:
     return order_facts.groupBy(purchase_week()).agg(*delivery_measures(), complaint_rate())
 
 
-def supplier_weeks(item_facts: DataFrame) -> DataFrame:
-    """The supplier's view of each purchase week."""
-    return item_facts.groupBy(purchase_week()).agg(
-        *sales_measures(),
-        money.total("price_brl").alias("revenue_brl"),
-        *handover_measures(),
-        F.count_distinct("seller_id").alias("active_suppliers"),
-    )
+def supplier_weeks(item_facts: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """The supplier's view of each purchase week.
 
+    Counting suppliers shuffles an id for nearly every item. A caller that has the same items' :func:`supplier_months`
+    at hand saves most of that by passing them as ``months``.
+    """
+    weeks = item_facts.groupBy(purchase_week())
+    measures = [*sales_measures(), money.total("price_brl").alias("revenue_brl"), *handover_measures()]
+    if months is None:
+        return weeks.agg(*measures, F.count_distinct("seller_id").alias("active_suppliers"))
+    return join_on_equal(weeks.agg(*measures), _active_suppliers(months), ["week_start"])
 
-def weekly_kpis(order_facts: DataFrame, item_facts: DataFrame, analysis_period: Period = ANALYSIS_PERIOD) -> DataFrame:
+
+def weekly_kpis(
+    order_facts: DataFrame,
+    item_facts: DataFrame,
+    analysis_period: Period = ANALYSIS_PERIOD,
+    months: DataFrame | None = None,
+) -> DataFrame:
     """Both views side by side. Undated orders and undated items can't be aligned, so each get a row of their own."""
-    weeks = customer_weeks(order_facts).join(supplier_weeks(item_facts), "week_start", "full")
+    weeks = customer_weeks(order_facts).join(supplier_weeks(item_facts, months), "week_start", "full")
     return weeks.withColumn("is_analysis_period", analysis_period.contains("week_start"))
 
 
-def supplier_scorecard(item_facts: DataFrame) -> DataFrame:
+def supplier_scorecard(item_facts: DataFrame, *more_measures: Column) -> DataFrame:
     """Each supplier's months. The complaint rate counts items here, so an order weighs once per item."""
     return item_facts.groupBy("seller_id", purchase_month()).agg(
-        *sales_measures(), *handover_measures(), complaint_rate()
+        *sales_measures(), *handover_measures(), complaint_rate(), *more_measures
     )
+
+
+def supplier_months(item_facts: DataFrame) -> DataFrame:
+    """The scorecard with ``active_weeks``: a bit for each week of the month with a sale. Undated sales set bit 0."""
+    week = F.zeroifnull(F.date_diff("purchase_date", week_of(month_of("purchase_date"))) / 7).cast("int")
+    return supplier_scorecard(item_facts, F.bit_or(F.call_function("shiftleft", F.lit(1), week)).alias("active_weeks"))
+
+
+def _active_suppliers(months: DataFrame) -> DataFrame:
+    """Each week's number of suppliers. Only a week that spans two months can list one twice, and needs their ids."""
+    active = F.filter(F.lit(list(range(MAX_WEEKS_IN_MONTH))), lambda week: F.getbit("active_weeks", week) == 1)
+    monday = F.date_add(week_of("month"), F.col("week") * 7)
+    weeks = months.withColumn("week", F.explode(active)).select("seller_id", monday.alias("week_start"))
+    in_one_month, seller = month_of("week_start").eqNullSafe(month_of(F.date_add("week_start", 6))), F.col("seller_id")
+    suppliers = F.count(F.when(in_one_month, seller)) + F.count_distinct(F.when(~in_one_month, seller))
+    return weeks.groupBy("week_start").agg(suppliers.alias("active_suppliers"))

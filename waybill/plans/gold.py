@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from waybill.model import facts, kpis
 from waybill.plans.inventory import log_row_counts
 from waybill.settings import DEFAULTS, Settings
+from waybill.sources.scratch import cached
 from waybill.sources.warehouse import TableDoc, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,11 +48,12 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     target.replace_all(fact_tables, GOLD_DOCS, partition_by="purchase_date" if settings.partition_facts else None)
 
     order_facts, item_facts = map(target.read, fact_tables)
-    kpi_tables = {
-        "gold_weekly_kpis": kpis.weekly_kpis(order_facts, item_facts, settings.analysis_period),
-        "gold_supplier_scorecard": kpis.supplier_scorecard(item_facts),
-    }
-    target.replace_all(kpi_tables, GOLD_DOCS)
+    with cached(kpis.supplier_months(item_facts)) as months:
+        kpi_tables = {
+            "gold_weekly_kpis": kpis.weekly_kpis(order_facts, item_facts, settings.analysis_period, months),
+            "gold_supplier_scorecard": months.drop("active_weeks"),
+        }
+        target.replace_all(kpi_tables, GOLD_DOCS)
 
     log_row_counts(target, GOLD_TABLES)
     _log_weeks(target)
