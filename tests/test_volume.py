@@ -42,6 +42,15 @@ def test_a_stored_id_of_32_hex_digits_takes_under_20_bytes(spark, warehouse):
     assert sum(file.stat().st_size for file in files(warehouse.read("ids"))) < 20 * 100_000
 
 
+def test_stored_ids_take_less_room_than_at_the_default_compression_level(spark, warehouse, tmp_path):
+    ids, location = made_up_ids(spark, 400_000), str(tmp_path / "ids")
+    warehouse.replace("ids", ids)
+    ids.write.parquet(location, compression="zstd")
+    tables = warehouse.read("ids"), spark.read.parquet(location)
+    stored, by_default = (sum(file.stat().st_size for file in files(table)) for table in tables)
+    assert stored < 0.98 * by_default
+
+
 @pytest.mark.parametrize("partitions", [12, 200])
 def test_more_shuffle_partitions_do_not_cost_a_table_its_buckets(spark, warehouse, partitions):
     warehouse.replace("ids", made_up_ids(spark, 1_200_000))

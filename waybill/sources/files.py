@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Snappy, Spark's default, only shortens repeats, and so stores random ids at full length. They are most of every table.
 TABLE_COMPRESSION = "zstd"
 
+# The default level, 3, hunts for short repeats. In random ids those are chance, and take more room than they save.
+TABLE_OPTIONS = {"compression": TABLE_COMPRESSION, "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class StoragePath:

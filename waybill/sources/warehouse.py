@@ -22,7 +22,7 @@ from waybill.operators.dedupe import first_per_key
 from waybill.operators.joins import join_on_equal, prefilter
 from waybill.operators.layout import Layout, choose_layout
 from waybill.session import map_concurrently
-from waybill.sources.files import TABLE_COMPRESSION, StoragePath
+from waybill.sources.files import TABLE_OPTIONS, StoragePath
 from waybill.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,7 @@ class Warehouse:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         if layout and layout.buckets:
             writer = writer.bucketBy(layout.buckets, layout.key).sortBy(layout.key)
-        writer = writer.option("compression", TABLE_COMPRESSION)
+        writer = writer.options(**TABLE_OPTIONS)
         writer.saveAsTable(self.name(table), "parquet", "overwrite", path=self._folder(table))
         self._set_comment(table, doc.comment)
 
