@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, by_key
+from tests.support import assert_matches_sql, bag, by_key, shuffles_by_table
 from waybill import cli
 from waybill.crosscheck import duckdb_sql
 from waybill.plans import star
@@ -27,3 +27,9 @@ def test_every_fact_finds_exactly_its_member_even_if_hashes_collide(
     joined = orders.join(warehouse.read("dim_customer"), "customer_key").join(warehouse.read("dim_date"), "date_key")
     columns = ["order_id", "customer_id", "purchase_date"]
     assert bag(joined[columns]) == bag(warehouse.read("gold_fact_orders")[columns])
+
+
+def test_members_are_not_shuffled_again_to_get_their_keys(spark, folders, warehouse):
+    with shuffles_by_table() as shuffled:
+        star_schema_build(spark, folders["sample"], warehouse)
+    assert [shuffled[table] for table in ("dim_customer", "dim_seller", "dim_product")] == [0, 0, 0]

@@ -5,6 +5,7 @@ has a member for "none". A member's key is a hash of its id, so it is the same i
 without being shuffled. Its last bits number the few ids whose hashes are equal.
 """
 
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,9 @@ from waybill.functions.periods import month_of, week_of
 from waybill.operators.joins import lookup
 from waybill.operators.stacking import union_all
 from waybill.operators.timeseries import calendar_spine
+from waybill.session import map_concurrently
 from waybill.settings import UNKNOWN
+from waybill.sources.scratch import cached
 from waybill.sources.warehouse import Warehouse
 
 FACTS = {"star_fact_orders": "gold_fact_orders", "star_fact_order_items": "gold_fact_order_items"}
@@ -46,8 +49,7 @@ _MASTERED = {table: dimension for table, dimension in DIMENSIONS.items() if dime
 def build_star(warehouse: Warehouse) -> list[str]:
     """Replace the dimensions and the keyed facts from the stored silver and gold tables, and return their names."""
     facts = {table: warehouse.read(gold) for table, gold in FACTS.items()}
-    members = {table: _members(warehouse.read(d.master), list(facts.values()), d) for table, d in _MASTERED.items()}
-    warehouse.replace_all(members | {"dim_date": _days(facts["star_fact_orders"])})
+    _replace_dimensions(warehouse, facts)
     for table, dimension in _MASTERED.items():
         ties = _ties(warehouse.read(table), dimension)
         for name, rows in facts.items():
@@ -76,6 +78,17 @@ def member_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(totals(*entry) for entry in DIMENSIONS.items())
 
 
+def _replace_dimensions(warehouse: Warehouse, facts: dict[str, DataFrame]) -> None:
+    """Store the four dimensions. Whole members are shuffled once, by id; finding ties shuffles only their hashes."""
+    with ExitStack() as kept:
+        members, shared = {}, {}
+        for table, d in _MASTERED.items():
+            members[table] = kept.enter_context(cached(_members(warehouse.read(d.master), list(facts.values()), d)))
+            shared[table] = kept.enter_context(cached(_shared_hashes(members[table], d)))
+        keyed = map_concurrently(warehouse.spark, lambda t: _numbered(members[t], shared[t], _MASTERED[t]), members)
+        warehouse.replace_all(dict(zip(members, keyed)) | {"dim_date": _days(facts["star_fact_orders"])})
+
+
 def _members(master: DataFrame, facts: list[DataFrame], dimension: Dimension) -> DataFrame:
     """One row per id, with the least non-null value of each attribute."""
     rows = master.where(F.isnotnull(dimension.id)).withColumn("is_listed", F.lit(True))
@@ -84,8 +97,20 @@ def _members(master: DataFrame, facts: list[DataFrame], dimension: Dimension) ->
         rows = rows.unionByName(ids, allowMissingColumns=True)
     attributes = [F.min(column).alias(column) for column in master.drop(dimension.id).columns]
     is_inferred = (F.isnotnull(dimension.id) & (F.count("is_listed") == 0)).alias("is_inferred")
+    return rows.groupBy(dimension.id).agg(*attributes, is_inferred)
+
+
+def _shared_hashes(members: DataFrame, dimension: Dimension) -> DataFrame:
+    return members.groupBy(_hash(dimension).alias("shared_hash")).count().where("count > 1").drop("count")
+
+
+def _numbered(members: DataFrame, shared_hashes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add each member's key. Those with a hash of their own stay where they are."""
+    shared, is_shared = _broadcast_if_few(shared_hashes), _hash(dimension) == F.col("shared_hash")
     tie = F.row_number().over(Window.partitionBy(_hash(dimension)).orderBy(dimension.id)) - 1
-    return rows.groupBy(dimension.id).agg(*attributes, is_inferred).withColumn(dimension.key, _hash(dimension) + tie)
+    alone = members.join(shared, is_shared, "left_anti").withColumn(dimension.key, _hash(dimension))
+    tied = members.join(shared, is_shared, "left_semi").withColumn(dimension.key, _hash(dimension) + tie)
+    return alone.unionByName(tied)
 
 
 def _days(order_facts: DataFrame) -> DataFrame:
@@ -98,6 +123,10 @@ def _days(order_facts: DataFrame) -> DataFrame:
 def _ties(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members whose key isn't just their hash."""
     ties = members.where(F.col(dimension.key) != _hash(dimension)).select(dimension.id, dimension.key)
+    return _broadcast_if_few(ties)
+
+
+def _broadcast_if_few(ties: DataFrame) -> DataFrame:
     return F.broadcast(ties) if ties.count() <= MAX_BROADCAST_TIES else ties
 
 
