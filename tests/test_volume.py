@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, frame
+from tests.support import bag, final_plan, frame, input_frame
 from waybill.model.marketplace import Marketplace
 from waybill.operators import layout
 from waybill.operators.dedupe import latest_row
@@ -21,6 +21,7 @@ from waybill.plans.queries import star_schema_build
 from waybill.plans.silver import build_sales_tables, inputs_as_bronze
 from waybill.session import session_settings
 from waybill.sources import buckets, keyed_table
+from waybill.sources.inputs import EXPORT_COLUMNS
 from waybill.streaming.totals import RunningTotals
 
 
@@ -37,6 +38,11 @@ def made_up_ids(spark, count):
     return spark.range(count).select(F.md5(F.col("id").cast("string")).alias("order_id"))
 
 
+def store_made_up_export(warehouse, export, count, **values):
+    columns = [F.expr(values.get(name, "NULL")).cast("string").alias(name) for name in EXPORT_COLUMNS[export]]
+    warehouse.replace(f"bronze_{export}", warehouse.spark.range(count).select(columns))
+
+
 def test_a_stored_id_of_32_hex_digits_takes_under_20_bytes(spark, warehouse):
     warehouse.replace("ids", made_up_ids(spark, 100_000))
     assert sum(file.stat().st_size for file in files(warehouse.read("ids"))) < 20 * 100_000
@@ -58,6 +64,34 @@ def test_more_shuffle_partitions_do_not_cost_a_table_its_buckets(spark, warehous
         assert layout.choose_layout(warehouse.read("ids"), "order_id").buckets == partitions
 
 
+def test_more_items_make_more_buckets_that_gold_still_joins_in_place(spark, warehouse):
+    own_id, shared_id = "md5(string(id))", "md5(string(id div 7))"
+    store_made_up_export(warehouse, "orders", 100_000, order_id=own_id)
+    store_made_up_export(warehouse, "order_reviews", 1000, order_id=own_id)
+    line = {"order_id": shared_id, "order_item_id": "id % 7", "product_id": "sha2(string(id), 256)"}
+    store_made_up_export(warehouse, "order_items", 700_000, **line)
+    warehouse.replace("bronze_fx_rates", input_frame(spark, "rate_snapshot", []))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        settings = spark.conf.getAll
+        _, *sales = map(warehouse.read, build_sales_tables(warehouse, warehouse.read))
+        assert max(pq.read_metadata(file).num_rows for table in sales for file in files(table)) < 300_000
+        assert [len(files(table)) for table in sales] == [3, 3, 3]
+        assert spark.conf.getAll == settings
+        for fact, rows in zip(derive_facts(warehouse).values(), [100_000, 700_000], strict=True):
+            totals = fact.agg(*map(F.count, fact.columns))
+            assert "Exchange hashpartitioning" not in final_plan(totals) and totals.collect()[0][0] == rows
+
+
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+@pytest.mark.parametrize(("rows", "buckets"), [(0, 4), (400, 4), (401, 5), (5000, 20)])
+def test_partitions_follow_the_largest_table_within_the_sessions_bounds(spark, monkeypatch, setting, rows, buckets):
+    monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", 0)
+    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 100)
+    bounds = {f"spark.sql.{setting}": "4", "spark.sql.sources.bucketing.maxBuckets": "20"}
+    with session_settings(spark, bounds), layout.partitions_for(spark.range(10), spark.range(rows)):
+        assert layout.choose_layout(spark.range(10), "id").buckets == buckets
+
+
 @pytest.mark.parametrize(("count", "is_shuffled"), [(3, False), (40, True)])
 def test_only_many_buckets_are_worth_a_shuffle_of_their_own(spark, tmp_path, count, is_shuffled):
     context, location = spark.sparkContext, str(tmp_path / "buckets")

@@ -7,7 +7,9 @@ few parents are broadcast to them. All other rows keep their buckets.
 """
 
 import logging
+import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup, lookup_in_place
 from waybill.operators.sizes import estimated_bytes
+from waybill.session import session_settings
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +26,18 @@ log = logging.getLogger(__name__)
 MIN_BUCKET_BYTES = 4 * 2**20
 MIN_FILLED_BUCKETS = 4
 
+# One task sorts a whole bucket, in silver and again in gold. This many items and their orders take about 100 MB.
+MAX_PARTITION_ROWS = 300_000
+
 # A bucket is overfull with more than this many times its fair share of the rows.
 MAX_IMBALANCE = 1.5
 
 # There, a key with more than this part of a fair share is hot. That allows at most four hot keys per bucket.
 HOT_SHARE = 0.25
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -89,11 +98,25 @@ def choose_layout(rows: DataFrame, key: str, stored_buckets: int | None = None)
     return Layout(key, buckets, hot_keys)
 
 
+def partitions_for(*tables: DataFrame) -> AbstractContextManager:
+    """A block whose shuffles, and so the buckets chosen in it, have enough partitions for the largest of these tables.
+
+    Adaptive execution merges small partitions but splits neither those of a grouping nor a stored bucket. With a fixed
+    number of them, each grows with the table until every sort goes through the disk. Large tables are counted, so pass
+    stored ones. The session's own number is never lowered, and holds again after the block.
+    """
+    spark = tables[0].sparkSession
+    counts = [rows.count() for rows in tables if estimated_bytes(rows) >= MIN_FILLED_BUCKETS * MIN_BUCKET_BYTES]
+    needed = min(math.ceil(max(counts, default=0) / MAX_PARTITION_ROWS), max_buckets(spark))
+    if needed <= _shuffle_partitions(spark):
+        return nullcontext()
+    return session_settings(spark, dict.fromkeys([_PARTITIONS, _ADAPTIVE_PARTITIONS], str(needed)))
+
+
 def max_buckets(spark: SparkSession) -> int:
     """The most buckets that a stored table may have."""
     return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from waybill.model import facts, kpis
+from waybill.operators.layout import partitions_for
 from waybill.plans.inventory import log_row_counts
 from waybill.settings import DEFAULTS, Settings
 from waybill.sources.scratch import cached
@@ -48,7 +49,7 @@ def build_gold(warehouse: Warehouse, settings: Settings = DEFAULTS, into: Wareho
     target.replace_all(fact_tables, GOLD_DOCS, partition_by="purchase_date" if settings.partition_facts else None)
 
     order_facts, item_facts = map(target.read, fact_tables)
-    with cached(kpis.supplier_months(item_facts)) as months:
+    with partitions_for(item_facts), cached(kpis.supplier_months(item_facts)) as months:
         kpi_tables = {
             "gold_weekly_kpis": kpis.weekly_kpis(order_facts, item_facts, settings.analysis_period, months),
             "gold_supplier_scorecard": months.drop("active_weeks"),

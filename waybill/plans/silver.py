@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.model import silver
 from waybill.model.marketplace import Source, open_market
 from waybill.model.rates import daily_sales_rates
-from waybill.operators.layout import choose_layout
+from waybill.operators.layout import choose_layout, partitions_for
 from waybill.plans.inventory import log_row_counts
 from waybill.plans.rates import RATE_TABLE
 from waybill.quality.checks import Suite, run_suites
@@ -58,18 +58,19 @@ def build_sales_tables(warehouse: Warehouse, bronze: BronzeReader, settings: Set
     """Replace the silver tables that gold is built from. Items come last, as they need the stored orders and rates.
 
     Large tables of orders, reviews and items are stored in the same buckets by order, so that the checks and the gold
-    stage join them without a shuffle.
+    stage join them without a shuffle. More rows make more buckets, not larger ones.
     """
     raw_orders, raw_items, raw_reviews = map(bronze, ["bronze_orders", "bronze_order_items", "bronze_order_reviews"])
-    layout = choose_layout(raw_items, "order_id")
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.replace("silver_fx_daily", daily_sales_rates(bronze(RATE_TABLE), settings.rate_period)),
-        lambda: warehouse.replace("silver_orders", silver.orders(raw_orders), layout=layout),
-        lambda: warehouse.replace("silver_order_reviews", silver.order_reviews(raw_reviews), layout=layout),
-    )
-    items = silver.order_items(raw_items, warehouse.read("silver_orders"), warehouse.read("silver_fx_daily"), layout)
-    warehouse.replace("silver_order_items", items, layout=layout)
+    with partitions_for(raw_orders, raw_items, raw_reviews):
+        layout = choose_layout(raw_items, "order_id")
+        run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace("silver_fx_daily", daily_sales_rates(bronze(RATE_TABLE), settings.rate_period)),
+            lambda: warehouse.replace("silver_orders", silver.orders(raw_orders), layout=layout),
+            lambda: warehouse.replace("silver_order_reviews", silver.order_reviews(raw_reviews), layout=layout),
+        )
+        orders, rates = map(warehouse.read, ["silver_orders", "silver_fx_daily"])
+        warehouse.replace("silver_order_items", silver.order_items(raw_items, orders, rates, layout), layout=layout)
     return ["silver_fx_daily", "silver_orders", "silver_order_reviews", "silver_order_items"]
 
 
