@@ -1,5 +1,6 @@
 """How many bytes the jobs store and shuffle."""
 
+import re
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, frame, input_frame
+from tests.support import bag, final_plan, frame, input_frame, write_inputs
 from waybill.model.marketplace import Marketplace
 from waybill.operators import layout
 from waybill.operators.dedupe import latest_row
@@ -18,7 +19,8 @@ from waybill.plans.gate import publish_gold
 from waybill.plans.gold import GOLD_TABLES, derive_facts
 from waybill.plans.order_book import OrderBook
 from waybill.plans.queries import star_schema_build
-from waybill.plans.silver import build_sales_tables, inputs_as_bronze
+from waybill.plans.silver import build_sales_tables, build_silver, inputs_as_bronze
+from waybill.quality.history import HISTORY_TABLE, record_run
 from waybill.session import session_settings
 from waybill.sources import buckets, keyed_table
 from waybill.sources.inputs import EXPORT_COLUMNS
@@ -92,6 +94,23 @@ def test_partitions_follow_the_largest_table_within_the_sessions_bounds(spark, m
         assert layout.choose_layout(spark.range(10), "id").buckets == buckets
 
 
+def test_more_reviews_are_checked_in_more_partitions(spark, warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", 0)
+    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 10)
+    reviews = [{"review_id": f"review {number % 100}", "order_id": f"order {number}"} for number in range(120)]
+    partitions = set()
+
+    def record(warehouse, results, run_ts):
+        partitions.update(re.findall(r"Exchange hashpartitioning\(review_id#\d+, (\d+)\)", final_plan(results)))
+        return record_run(warehouse, results, run_ts)
+
+    monkeypatch.setattr("waybill.plans.silver.record_run", record)
+    build_silver(warehouse, bronze=inputs_as_bronze(spark, write_inputs(tmp_path, raw_order_reviews=reviews)))
+    assert partitions == {"12"}
+    repeats = warehouse.read(HISTORY_TABLE).where("check_id = 10")
+    assert bag(repeats.select("failed_rows", "total_rows")) == bag([(20, 120)])
+
+
 @pytest.mark.parametrize(("count", "is_shuffled"), [(3, False), (40, True)])
 def test_only_many_buckets_are_worth_a_shuffle_of_their_own(spark, tmp_path, count, is_shuffled):
     context, location = spark.sparkContext, str(tmp_path / "buckets")

@@ -48,7 +48,10 @@ def build_silver(
         lambda: build_sales_tables(warehouse, bronze, settings),
         lambda: build_master_tables(warehouse, bronze, settings),
     )
-    _log_checks(record_run(warehouse, run_suites(stored_suites(warehouse, bronze)), run_ts))
+    suites = stored_suites(warehouse, bronze)
+    with partitions_for(*[suite.rows for suite in suites]):
+        recorded = record_run(warehouse, run_suites(suites), run_ts)
+    _log_checks(recorded)
     tables = [*sales, *masters, HISTORY_TABLE]
     log_row_counts(warehouse, tables)
     return tables
